@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400
 
@@ -44,4 +45,9 @@ def date_text(date: Column) -> Column:
 def utc_text(instant: Column | str) -> Column:
     """An instant as ``YYYY-MM-DD HH:MM:SS`` on the UTC clock, with fractions of a second cut off."""
     since_epoch = F.expr("INTERVAL '1' SECOND") * F.unix_seconds(instant)
-    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
+    return (F.expr(_EPOCH_CLOCK) + since_epoch).cast("string")
+
+
+def from_utc_clock(reading: Column) -> Column:
+    """The instant at which the UTC clock showed a reading, given as text or as a time without a zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_CLOCK), reading.cast("timestamp_ntz")))

@@ -13,6 +13,8 @@ SIGNAL_PLACES = 6
 # Rankings compare values at this many decimal places, so noise never breaks a tie.
 RANKING_PLACES = 9
 
+_ROUNDING_NOISE = 1e-14
+
 
 def nan_to_null(value: Column | str) -> Column:
     """The value with NaN as null. Spark treats NaN as a number greater than all others."""
@@ -51,8 +53,12 @@ def ranking_value(value: Column | str) -> Column:
 
 
 def varies(value: Column | str) -> Column:
-    """Aggregate: whether the group holds two different values. Unlike a variance, this is exact."""
-    return F.min(value) < F.max(value)
+    """Aggregate: whether the group's values differ by more than rounding noise.
+
+    The returns of a price that grows at a fixed rate differ in their last bits, and correlating those
+    bits would give an arbitrary number.
+    """
+    return F.max(value) - F.min(value) > _ROUNDING_NOISE
 
 
 def correlation(left: Column | str, right: Column | str) -> Column:

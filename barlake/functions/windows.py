@@ -8,8 +8,9 @@ short blocks: a 200-row sum reads one 25-row frame and eight block totals. Unlik
 running totals, this never subtracts, so a wild price leaves no trace once it is out of the frame.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import add
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import SYMBOL
 
-_BLOCK_ROWS = 25
+_SUM_BLOCK_ROWS = 25
 
 
 def series() -> WindowSpec:
@@ -83,7 +84,7 @@ def run_start(state: Column) -> Column:
 
 def rolling_sum(value: Column | str, rows: int) -> Column:
     """The sum of the last ``rows`` values; null unless all of them exist."""
-    return reduce(add, _blocks(value, rows, lambda frame, _: F.sum(value).over(frame)))
+    return reduce(add, block_aggregates(F.sum, value, block_sizes(rows, _SUM_BLOCK_ROWS)))
 
 
 def rolling_mean(value: Column | str, rows: int) -> Column:
@@ -91,42 +92,22 @@ def rolling_mean(value: Column | str, rows: int) -> Column:
     return rolling_sum(value, rows) / rows
 
 
-def rolling_stddev(value: Column | str, rows: int) -> Column:
-    """The sample standard deviation of the last ``rows`` values; null unless all of them exist."""
-    if rows <= _BLOCK_ROWS:
-        return _blocks(value, rows, lambda frame, _: F.stddev_samp(value).over(frame))[0]
-
-    def moments(frame: WindowSpec, size: int) -> Column:
-        return _moments(F.lit(float(size)), F.avg(value).over(frame), F.var_pop(value).over(frame) * size)
-
-    first, *others = _blocks(value, rows, moments)
-    return F.sqrt(F.aggregate(F.array(*others), first, _merge_moments)["squares"] / (rows - 1))
-
-
-def _blocks(value: Column | str, rows: int, summary: Callable[[WindowSpec, int], Column]) -> list[Column]:
-    """Summaries of adjoining blocks that make up the last ``rows`` rows; null for an incomplete block."""
+def block_sizes(rows: int, block_rows: int) -> list[int]:
+    """A frame of ``rows`` rows cut into whole blocks and a remainder."""
     if rows < 1:
         raise ValueError(f"a rolling window needs at least one row, not {rows}")
-
-    def complete(size: int) -> Column:
-        frame = trailing(size)
-        return F.when(F.count(value).over(frame) == size, summary(frame, size))
-
-    remainder = rows % _BLOCK_ROWS
-    blocks = [complete(remainder)] if remainder else []
-    if rows >= _BLOCK_ROWS:
-        block, ordered = complete(_BLOCK_ROWS), series()
-        blocks += [F.lag(block, back).over(ordered) for back in range(remainder, rows, _BLOCK_ROWS)]
-    return blocks
-
-
-def _moments(size: Column, mean: Column, squares: Column) -> Column:
-    return F.struct(size.alias("size"), mean.alias("mean"), squares.alias("squares"))
-
-
-def _merge_moments(left: Column, right: Column) -> Column:
-    """The stable pairwise update of a sum of squared deviations (Chan, Golub and LeVeque, 1979)."""
-    size = left["size"] + right["size"]
-    shift = right["mean"] - left["mean"]
-    pull = shift * right["size"] / size
-    return _moments(size, left["mean"] + pull, left["squares"] + right["squares"] + shift * pull * left["size"])
+    return [min(block_rows, rows - start) for start in range(0, rows, block_rows)]
+
+
+def block_aggregates(
+    aggregate: Callable[[Column | str], Column], value: Column | str, sizes: Sequence[int]
+) -> list[Column]:
+    """An aggregate over adjoining blocks, back from the current row; null for a block that lacks a value."""
+    complete = {
+        size: F.when(F.count(value).over(trailing(size)) == size, aggregate(value).over(trailing(size)))
+        for size in set(sizes)
+    }
+    if len(sizes) == 1:
+        return list(complete.values())
+    ordered = series()
+    return [F.lag(complete[size], back).over(ordered) for size, back in zip(sizes, accumulate(sizes, initial=0))]

@@ -15,6 +15,9 @@ from barlake.session import run_together
 # K-means only finds a local optimum, so it is started this many times and the best result is kept.
 KMEANS_STARTS = 8
 
+# A start has settled when no centre moves further than this, in standard units.
+_SETTLED = 0.01
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -41,7 +44,7 @@ class Centres:
             return scaling
         vectors = as_vectors(points.select(F.array(*scaling.standardised()).alias("features"))).cache()
         try:
-            starts = [partial(KMeans(k=clusters, seed=seed).fit, vectors) for seed in range(KMEANS_STARTS)]
+            starts = [partial(KMeans(k=clusters, seed=seed, tol=_SETTLED).fit, vectors) for seed in range(KMEANS_STARTS)]
             best = min(run_together(points.sparkSession, starts), key=lambda model: model.summary.trainingCost)
         finally:
             vectors.unpersist()

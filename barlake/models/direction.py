@@ -1,19 +1,16 @@
 """How likely a share is to close higher in its next session: logistic regression on Gold's indicators."""
 
 import datetime as dt
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import following
 from barlake.models.training import as_vectors, bounded, save_record, with_neutral_examples
 from barlake.operators.indicators import past_warm_up, with_indicators
 from barlake.schemas import SYMBOL
-from barlake.session import run_together
 from barlake.sources.scratch import materialize
 
 # Features that mean the same at any price level, each with the size at which it is cut off, so that
@@ -29,6 +26,8 @@ _FEATURE_LIMITS = {
     "try_divide(ma50, ma200) - 1": 0.5,
 }
 
+_BINS_PER_UNIT = 10_000
+
 
 def direction_examples(closes: DataFrame) -> DataFrame:
     """Every Gold row with its features, and with ``went_up`` and ``outcome_date`` unless it is the last."""
@@ -55,14 +54,20 @@ def score_direction(examples: DataFrame, model_path: str) -> DataFrame:
 
 
 def direction_quality(scored: DataFrame) -> dict[str, float | None]:
-    """The area under the ROC curve, beside that of simply ranking by the day's return."""
-    labelled = scored.where("went_up IS NOT NULL").withColumn("label", F.col("went_up").cast("double"))
-    rows, rises = labelled.agg(F.count("*"), F.count_if("went_up")).first()
-    areas = [None, None]
-    if 0 < rises < rows:
-        evaluators = [BinaryClassificationEvaluator(rawPredictionCol=score) for score in ("p_up", "baseline")]
-        areas = run_together(scored.sparkSession, [partial(one.evaluate, labelled) for one in evaluators])
-    return {"test_rows": rows, "model_auc": areas[0], "baseline_auc": areas[1]}
+    """The area under the ROC curve, beside that of simply ranking by the day's return.
+
+    Scores are counted in narrow bins, so the ranking sorts a bounded number of rows.
+    """
+    bins = (
+        scored.where("went_up IS NOT NULL")
+        .unpivot("went_up", ["p_up", "baseline"], "ranking", "score")
+        .groupBy("ranking", F.floor(bounded("score", -1.0, 1.0) * _BINS_PER_UNIT).alias("bin"))
+        .agg(F.expr("double(count_if(went_up)) AS rises"), F.expr("double(count_if(NOT went_up)) AS others"))
+    )
+    beaten = F.sum("others").over(Window.partitionBy("ranking").orderBy("bin")) - F.col("others") / 2
+    area = F.expr("try_divide(sum(rises * beaten), sum(rises) * sum(others))")
+    areas = dict(bins.withColumn("beaten", beaten).groupBy("ranking").agg(area).collect())
+    return {"model_auc": areas.get("p_up"), "baseline_auc": areas.get("baseline")}
 
 
 def predict_direction(closes: DataFrame, test_from: dt.date, model_dir: str) -> DataFrame:

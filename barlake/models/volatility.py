@@ -1,7 +1,9 @@
 """Forecasting a share's volatility over its next 20 sessions.
 
-A linear model reads the size of recent moves over a week, two months and eight months, after the
-heterogeneous autoregression of Corsi (2009), and so learns how fast volatility returns to its usual level.
+Twenty returns measure a volatility poorly. A better guess is how lively the share usually is compared
+with the market, times how lively the market is right now, which thousands of shares measure well. A
+linear model learns how to blend that guess with the share's own recent past. It has no constant term:
+a few years hold too few phases of the market to learn a level that the market returns to.
 """
 
 import datetime as dt
@@ -20,30 +22,36 @@ from barlake.sources.scratch import materialize
 # A volatility from this level on comes from bad prints; it is neither learned from nor tested on.
 MAX_PLAUSIBLE_VOLATILITY = 1.0
 
-_LOOKBACKS = (5, 50, 175)
+_RECENT_ROWS = 5
+_USUAL_ROWS = 175
 _MAX_MOVE = 0.15
+_FEATURES = ("volatility", "recent", "usual * market_heat")
 
 
 def volatility_examples(closes: DataFrame, horizon: int = VOLATILITY_PERIOD) -> DataFrame:
     """Every Gold row that has a volatility, with its features and the volatility ``horizon`` rows on."""
     rows = with_volatility(with_returns(closes)).withColumn("move", bounded(F.abs("daily_return"), 0.0, _MAX_MOVE))
-    levels = [F.col("volatility"), *(annualized(rolling_mean("move", back)) for back in _LOOKBACKS)]
     described = rows.select(
         "date",
         SYMBOL,
         "volatility",
         following("volatility", horizon).alias("future_volatility"),
         following("date", horizon).alias("outcome_date"),
-        F.array(*map(_damped, levels)).alias("features"),
+        annualized(rolling_mean("move", _RECENT_ROWS)).alias("recent"),
+        annualized(rolling_mean("move", _USUAL_ROWS)).alias("usual"),
     )
-    return past_warm_up(described).where("volatility IS NOT NULL").drop("bar_no")
+    shares = materialize(past_warm_up(described).where("volatility IS NOT NULL").drop("bar_no"))
+    # One row per calendar day, whatever the number of symbols.
+    market = F.broadcast(shares.groupBy("date").agg(F.expr("try_divide(sum(recent), sum(usual)) AS market_heat")))
+    features = F.array(*(_damped(F.expr(formula)) for formula in _FEATURES))
+    return shares.join(market, "date").withColumn("features", features).drop("recent", "usual", "market_heat")
 
 
 def train_volatility(examples: DataFrame, model_path: str) -> None:
     """Fits the change in volatility, so that a model without examples forecasts none, and saves it."""
     labelled = _plausible(examples).withColumn("label", _damped("future_volatility") - _damped("volatility"))
-    training = with_neutral_examples(labelled, 1 + len(_LOOKBACKS), [0.0])
-    LinearRegression(regParam=1e-4, solver="normal").fit(training).save(model_path)
+    training = with_neutral_examples(labelled, len(_FEATURES), [0.0])
+    LinearRegression(fitIntercept=False, regParam=1e-4, solver="normal").fit(training).save(model_path)
 
 
 def score_volatility(examples: DataFrame, model_path: str) -> DataFrame:
@@ -68,7 +76,7 @@ def forecast_volatility(closes: DataFrame, test_from: dt.date, model_dir: str) -
 
     ``model_dir`` receives the ``model`` and a ``quality`` report.
     """
-    examples = materialize(volatility_examples(closes))
+    examples = volatility_examples(closes)
     train_volatility(examples.where(F.col("outcome_date") < test_from), f"{model_dir}/model")
     scored = score_volatility(examples.where(F.col("date") >= test_from), f"{model_dir}/model")
     save_record(closes.sparkSession, volatility_quality(scored), f"{model_dir}/quality")

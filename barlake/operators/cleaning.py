@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.numbers import nan_to_null
 from barlake.functions.windows import fill_gaps
+from barlake.operators.keys import latest_in_series
 from barlake.operators.skew import HOT_KEY_ROWS, hot_keys
 from barlake.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS, SILVER, SYMBOL
 
@@ -31,15 +32,9 @@ def current_bars(
         .groupBy(*BAR_KEY)
         .agg(F.max(_INGESTED).alias(_INGESTED), *(F.max_by(name, _INGESTED).alias(name) for name in values))
     )
-    next_date = F.lead("date").over(Window.partitionBy(SYMBOL).orderBy("date", _INGESTED))
+    latest = latest_in_series(versions.join(hot, SYMBOL, "left_anti").unionByName(reduced), [_INGESTED])
     without_nan = [nan_to_null(name).alias(name) if name in _BRONZE_PRICES else name for name in values]
-    return (
-        versions.join(hot, SYMBOL, "left_anti")
-        .unionByName(reduced)
-        .withColumn("_superseded", next_date.eqNullSafe(F.col("date")))
-        .where("NOT _superseded")
-        .select("date", SYMBOL, *without_nan, _INGESTED)
-    )
+    return latest.select("date", SYMBOL, *without_nan, _INGESTED)
 
 
 def fill_bars(bars: DataFrame) -> DataFrame:

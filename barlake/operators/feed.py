@@ -40,7 +40,7 @@ def rejected_fetches(feed: DataFrame) -> DataFrame:
 def rejected_rows(feed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Every row of the rejected fetches once, as it came, with the reason."""
     absent = {name: F.lit(None) for name in PRICE_FEED.optional if name not in feed.columns}
-    return feed.join(rejected, "fetch_id").dropDuplicates(list(PRICE_FEED.key)).withColumns(absent)
+    return feed.join(rejected, "fetch_id").distinct().withColumns(absent)
 
 
 def deliveries(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

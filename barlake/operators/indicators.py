@@ -7,11 +7,11 @@ chain with ``DataFrame.transform``. None of them shuffles rows that are already
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numbers import annualized, gain, loss, relative_change
-from barlake.functions.windows import bar_number, previous, rolling_mean, rolling_stddev, series
+from barlake.functions.windows import bar_number, block_aggregates, block_sizes, previous, rolling_mean, series
 from barlake.schemas import GOLD, INDICATOR_COLUMNS, SYMBOL
 
 # Periods of the Gold indicators, in rows.
@@ -76,10 +76,26 @@ def with_volatility(returns: DataFrame, periods: Mapping[str, int] | None = None
 
     ``periods`` maps each new column to its number of returns; the default is Gold's ``volatility``.
     """
-    periods = periods or {"volatility": VOLATILITY_PERIOD}
-    return returns.withColumns(
-        {name: annualized(rolling_stddev("daily_return", period)) for name, period in periods.items()}
-    )
+    blocks, pooled = {}, {}
+    for name, period in (periods or {"volatility": VOLATILITY_PERIOD}).items():
+        sizes = block_sizes(period, VOLATILITY_PERIOD)
+        blocks[f"_means_{name}"] = F.array(*block_aggregates(F.avg, "daily_return", sizes))
+        blocks[f"_variances_{name}"] = F.array(*block_aggregates(F.var_pop, "daily_return", sizes))
+        pooled[name] = annualized(_pooled_stddev(f"`_means_{name}`", f"`_variances_{name}`", sizes))
+    return returns.withColumns(blocks).withColumns(pooled).drop(*blocks)
+
+
+def _pooled_stddev(means: str, variances: str, sizes: Sequence[int]) -> Column:
+    """The sample standard deviation of several blocks: the spread within them plus that between them.
+
+    Means are measured from the first block's, so that steady returns give 0 and not rounding noise.
+    """
+    squares = " + ".join(f"{size} * {variances}[{i}]" for i, size in enumerate(sizes))
+    if shifts := [(size, f"({means}[{i}] - {means}[0])") for i, size in enumerate(sizes) if i]:
+        net = " + ".join(f"{size} * {shift}" for size, shift in shifts)
+        between = " + ".join(f"{size} * {shift} * {shift}" for size, shift in shifts)
+        squares += f" + {between} - ({net}) * ({net}) / {sum(sizes)}"
+    return F.expr(f"sqrt(try_divide({squares}, {sum(sizes) - 1}))")
 
 
 def with_rsi(returns: DataFrame, period: int = RSI_PERIOD) -> DataFrame:

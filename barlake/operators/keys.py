@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.schemas import SYMBOL
@@ -18,10 +18,21 @@ def latest_per_key(
 
     Every task reduces its own rows before the shuffle, so a key with very many versions is harmless.
     """
-    values = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    grouped = rows.groupBy(*key).agg(latest, *aggregates)
-    return grouped.select(*key, "_latest.*", *grouped.columns[len(key) + 1 :])
+    order = list(order)
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    grouped = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_latest"), *aggregates)
+    whole_row = [name if name in key else f"_latest.{name}" for name in rows.columns]
+    return grouped.select(*whole_row, *grouped.columns[len(key) + 1 :])
+
+
+def latest_in_series(rows: DataFrame, order: Iterable[str], step: str = "date") -> DataFrame:
+    """``latest_per_key`` for the key of symbol and ``step``, by one sort of each symbol's rows.
+
+    It needs no shuffle on a bucketed table, and leaves the rows in the order that series windows need.
+    The caller must make sure that no symbol has too many rows for one task.
+    """
+    next_step = F.lead(step).over(Window.partitionBy(SYMBOL).orderBy(step, *order))
+    return rows.withColumn("_superseded", next_step.eqNullSafe(F.col(step))).where("NOT _superseded").drop("_superseded")
 
 
 def diff_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], deletes: bool = False) -> DataFrame:

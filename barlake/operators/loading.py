@@ -68,12 +68,16 @@ def any_age_batch(
 
 
 def corrected_closes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored bars whose close the provider has since changed, with that close and its delivery."""
+    """The stored bars whose close the provider has since changed, with that close and its delivery.
+
+    Bars that are already stamped with that delivery are listed again, so that a job which stopped after
+    correcting them still knows which symbols to recompute.
+    """
     newest = latest_deliveries(delivered, ["close_price"])
     return (
         stored.withColumnRenamed("close_price", "stored_close")
         .join(newest, list(BAR_KEY))
-        .where("close_price IS DISTINCT FROM stored_close")
+        .where("close_price IS DISTINCT FROM stored_close OR data_ingestion_timestamp = fetched_at")
         .drop("stored_close")
     )
 
@@ -90,4 +94,4 @@ def as_utc(moment: dt.datetime) -> dt.datetime:
 
 
 def _from_cursor(bars: DataFrame, starts: DataFrame) -> DataFrame:
-    return bars.join(starts, SYMBOL).where("date >= start_date").select(*bars.columns)
+    return bars.join(starts.hint("merge"), SYMBOL).where("date >= start_date").select(*bars.columns)

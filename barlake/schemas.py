@@ -30,7 +30,8 @@ class TableSpec:
         optional: Further columns that are read only from an input that has them.
         precedence: Stored columns that decide between two versions of a key, the greatest winning.
             Without them, and between equals, the version written last wins.
-        bucketed: Whether stored rows are bucketed by symbol and sorted by key.
+        bucketed: Whether stored rows are bucketed by symbol and sorted by key, which must then be
+            the symbol and a date.
     """
 
     name: str
@@ -139,6 +140,9 @@ LOAD_LOG = TableSpec(
     key=(SYMBOL, "run_time", "first_date"),
 )
 
+# Symbols whose backfill has begun but has not reached Gold yet.
+PENDING_BACKFILLS = TableSpec("pending_backfills", {SYMBOL: "string"}, key=(SYMBOL,))
+
 KEY_FINDINGS = TableSpec(
     "key_findings",
     {"table_name": "string", "rule": "string", "offending_key": "string", "row_count": "bigint"},

@@ -1,7 +1,8 @@
 """The Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,18 +10,17 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 # No result depends on these settings; they only make jobs faster or their files more portable.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets tables that are bucketed by symbol join on symbol and date without a shuffle.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Keeps streaming state on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _JOINS_NEED_ALL_KEYS: "false",
+    # One micro-batch generates more classes than the default cache holds, so each would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -35,6 +35,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
+    """Lets rows that are partitioned by symbol join on symbol and date without another shuffle."""
+    earlier = spark.conf.get(_JOINS_NEED_ALL_KEYS)
+    spark.conf.set(_JOINS_NEED_ALL_KEYS, "false")
+    try:
+        yield
+    finally:
+        if earlier != "false":
+            spark.conf.set(_JOINS_NEED_ALL_KEYS, earlier)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that one job's tail doesn't leave the cluster idle.
 

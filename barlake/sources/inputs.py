@@ -1,10 +1,17 @@
 """Reading Parquet inputs with their declared schemas."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Collection, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barlake.functions.dates import from_utc_clock
 from barlake.schemas import WATCHLIST, TableSpec, ddl
+from barlake.sources.filesystem import Location
+
+_SMALL_BYTES = 32 * 2**20
 
 
 class MissingColumnsError(ValueError):
@@ -15,14 +22,21 @@ def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The declared columns of a Parquet file or folder, and those optional ones that it has.
 
     Spark would read an absent column as all null, and a load would then blank stored values. So the
-    files' own columns are checked first, before anything is written.
+    files' own columns are checked first, before anything is written. A column that is stored in another
+    type, such as a date kept as text, is converted, and a value that doesn't convert is an error.
     """
-    present = set(spark.read.parquet(path).columns)
-    missing = [name for name in spec.columns if name not in present]
-    if missing:
+    stored = dict(spark.read.parquet(path).dtypes)
+    declared = declared_columns(spec, stored, path)
+    rows = spark.read.schema(ddl({name: stored[name] for name in declared})).parquet(path)
+    converted = {name: _converted(name, stored[name], to) for name, to in declared.items() if stored[name] != to}
+    return rows.withColumns(converted) if converted else rows
+
+
+def declared_columns(spec: TableSpec, present: Collection[str], path: str) -> dict[str, str]:
+    """The columns to read from an input that has the ``present`` ones; fails if a required one is absent."""
+    if missing := [name for name in spec.columns if name not in present]:
         raise MissingColumnsError(f"{spec.name} at {path} lacks the columns {', '.join(missing)}")
-    optional = {name: data_type for name, data_type in spec.optional.items() if name in present}
-    return spark.read.schema(ddl({**spec.columns, **optional})).parquet(path)
+    return {**spec.columns, **{name: to for name, to in spec.optional.items() if name in present}}
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -35,7 +49,31 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return read_declared(spark, table_path(data_dir, spec), spec)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deals out the rows of a few small files, which one task would otherwise have to work through.
+
+    Worth it before work that is costly per row. Larger inputs already split well and are left alone.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    small = 0 < len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < _SMALL_BYTES
+    return rows.repartition(cores) if small else rows
+
+
 def watchlist_from_mapping(spark: SparkSession, symbol_by_name: Mapping[str, str]) -> DataFrame:
     """A watchlist from company names and their tickers, in the mapping's order."""
     entries = [(place, *entry) for place, entry in enumerate(symbol_by_name.items(), start=1)]
     return spark.createDataFrame(entries, ddl(WATCHLIST.columns))
+
+
+def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """A watchlist from a Parquet table, or from a hand-kept ``.json`` object of names and tickers."""
+    if not path.endswith(".json"):
+        return read_declared(spark, path, WATCHLIST)
+    return watchlist_from_mapping(spark, json.loads(spark.read.text(path, wholetext=True).first()[0]))
+
+
+def _converted(name: str, stored_type: str, declared_type: str) -> Column:
+    if declared_type == "timestamp" and stored_type in ("string", "timestamp_ntz"):
+        return from_utc_clock(F.col(name))
+    return F.col(name).cast(declared_type)

@@ -12,11 +12,12 @@ A table has one writer at a time.
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.keys import diff_rows
+from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key
 from barlake.schemas import SYMBOL, TableSpec, ddl
+from barlake.session import joins_within_buckets
 from barlake.sources.filesystem import Location
 
 # A table is compacted when it has more batches than this, which bounds the cost of reading it.
@@ -69,9 +70,7 @@ class KeyedTable:
         live = self._live_batches()
         rows = self._scan(live)
         if len(live) > 1:
-            newest_first = [F.desc(name) for name in (*self.spec.precedence, "batch")]
-            place = F.row_number().over(Window.partitionBy(*self.spec.key).orderBy(*newest_first))
-            rows = rows.withColumn("_place", place).where("_place = 1 AND NOT removed")
+            rows = self._newest_versions(rows).where("NOT removed")
         return rows.select(*self.spec.columns, *(self.spec.precedence if with_precedence else ()))
 
     def is_new(self) -> bool:
@@ -105,6 +104,10 @@ class KeyedTable:
         """Makes the whole table equal to ``rows``."""
         return self._append(rows.withColumn("removed", F.lit(False)), _FULL)
 
+    def clear(self) -> None:
+        """Empties the table."""
+        self._commit(self._claim_batch(), _FULL)
+
     def compact(self) -> None:
         """Folds all batches into one."""
         self.replace(self.read(with_precedence=True))
@@ -116,20 +119,29 @@ class KeyedTable:
         finished = sorted(batch for batch in written.difference(live) if batch < max(live, default=0))
         return [f"{self.location.uri}/batch={batch}" for batch in finished]
 
+    def _newest_versions(self, rows: DataFrame) -> DataFrame:
+        order = (*self.spec.precedence, "batch")
+        if self.spec.bucketed:
+            return latest_in_series(rows, order, step=self.spec.key[1])
+        return latest_per_key(rows, self.spec.key, order)
+
     def _append(self, rows: DataFrame, kind: str) -> DataFrame:
-        name = self.create()
-        # A number is claimed before it is used, so the files of a broken write never join a later batch.
-        batch = max(self._markers(_STARTED), default=0) + 1
-        self._mark(batch, _STARTED)
+        name, batch = self.create(), self._claim_batch()
         typed = [f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in self._stored_columns.items()]
         rows = rows.selectExpr(*typed, f"{batch} AS batch")
-        spread = rows.repartition(self._buckets, SYMBOL) if self.spec.bucketed else rows.hint("rebalance")
-        spread.write.insertInto(name)
+        with joins_within_buckets(rows.sparkSession):
+            (rows.repartition(self._buckets, SYMBOL) if self.spec.bucketed else rows).write.insertInto(name)
         self._catalogued_batches.add(batch)
         if kind == _FULL or (self.location / f"batch={batch}").exists():
             self._commit(batch, kind)
         return self._scan([batch]).where("NOT removed").select(*self.spec.columns)
 
+    def _claim_batch(self) -> int:
+        """A number is claimed before it is used, so the files of a broken write never join a later batch."""
+        batch = max(self._markers(_STARTED), default=0) + 1
+        self._mark(batch, _STARTED)
+        return batch
+
     def _commit(self, batch: int, kind: str) -> None:
         self._mark(batch, kind)
         if len(self._live_batches()) > MAX_LIVE_BATCHES:

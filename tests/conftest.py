@@ -5,6 +5,7 @@ import pytest
 
 from barlake.session import build_session
 from barlake.sources.warehouse import Warehouse
+from tests.odd_market import write_odd_market
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        # The tests' queries are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -30,3 +33,15 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    """A small folder of tables in which nearly every row is awkward in some way."""
+    return write_odd_market(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["odd", "sample"])
+def tables(request, odd_tables, data_root) -> str:
+    """The odd folder of tables, and then the sample one."""
+    return odd_tables if request.param == "odd" else str(data_root / "sf0.01")

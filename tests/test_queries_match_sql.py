@@ -23,3 +23,8 @@ STATED = [pytest.param(query, sql, id=name) for name, query in all_queries().ite
 def test_on_sample_tables(spark, data_root, query, statement):
     folder = str(data_root / "sf0.01")
     assert assert_matches_sql(query(spark, folder), folder, statement) > 0
+
+
+@pytest.mark.parametrize(("query", "statement"), STATED)
+def test_on_odd_rows(spark, odd_tables, query, statement):
+    assert assert_matches_sql(query(spark, odd_tables), odd_tables, statement) > 0
