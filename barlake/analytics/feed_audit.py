@@ -12,6 +12,7 @@ from barlake.operators.feed import bar_date, deliveries, latest_deliveries, reje
 from barlake.operators.keys import latest_per_key
 from barlake.operators.loading import DEFAULT_START_DATE, cursors, latest_dates
 from barlake.operators.runs import collapse_runs
+from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_KEY, BAR_VALUES, SYMBOL
 
 _LANDING = ("fetched_at", "feed_seq")
@@ -48,7 +49,7 @@ def load_accounts(
     """
     accepted_date = F.when(F.col("reason").isNull(), bar_date())
     per_day = (
-        feed.join(rejected_fetches(feed), "fetch_id", "left")
+        join_lookup(feed, rejected_fetches(feed), ["fetch_id"], "left")
         .groupBy(SYMBOL, accepted_date.alias("date"))
         .agg(F.count_distinct("feed_seq").alias("delivered"))
     )
@@ -115,9 +116,9 @@ def revision_history(delivered: DataFrame) -> DataFrame:
         "date",
         SYMBOL,
         "run_no AS version_no",
-        *(f"first.{name}" for name in BAR_VALUES),
-        "first.fetched_at AS valid_from",
-        "next.fetched_at AS valid_to",
+        *BAR_VALUES,
+        "fetched_at AS valid_from",
+        "next_fetched_at AS valid_to",
         "events AS deliveries",
     )
 

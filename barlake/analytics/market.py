@@ -101,9 +101,10 @@ def value_at_risk(closes: DataFrame, stocks: DataFrame) -> DataFrame:
     """The tails and the middle of daily returns per sector and year, from mergeable quantile sketches."""
     returns = with_returns(closes).where("daily_return IS NOT NULL")
     estimates = F.percentile_approx("daily_return", list(QUANTILES.values()), _QUANTILE_ACCURACY)
+    one_column_each = (f"estimates[{place}] AS {name}" for place, name in enumerate(QUANTILES))
     return (
         with_groups(returns, stocks, ["sector"])
         .groupBy("sector", F.year("date").alias("year"))
         .agg(F.count("*").alias("observations"), estimates.alias("estimates"))
-        .selectExpr("sector", "year", "observations", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+        .selectExpr("sector", "year", "observations", *one_column_each)
     )

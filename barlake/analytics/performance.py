@@ -110,8 +110,9 @@ def _with_lookback_range(closes: DataFrame, days: int) -> DataFrame:
     own_start = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
     lent_end = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
     lent_close = F.expr("IF(lent, close_price, NULL)")
+    lent_range = {"highest": F.max(lent_close).over(lent_end), "lowest": F.min(lent_close).over(lent_end)}
     return (
-        both_blocks.withColumns({"highest": F.max(lent_close).over(lent_end), "lowest": F.min(lent_close).over(lent_end)})
+        both_blocks.withColumns(lent_range)
         .where("NOT lent")
         .select(
             *closes.columns,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.windows import forward_fill, previous, previous_positive, run_start
-from barlake.operators.cleaning import fill_bars, priced
+from barlake.operators.cleaning import current_bars, fill_bars, priced
 from barlake.operators.indicators import FIRST_GOLD_BAR, with_bar_numbers
 from barlake.schemas import BAR_VALUES, PRICE_COLUMNS, SYMBOL
 
@@ -95,23 +95,24 @@ def suspect_bars(bars: DataFrame, jump_factor: float = 2.0) -> DataFrame:
     )
 
 
-def session_gaps(bars: DataFrame) -> DataFrame:
+def session_gaps(bronze: DataFrame) -> DataFrame:
     """Runs of sessions that a symbol lacks between its own first and last date.
 
     The sessions of an exchange, which is named after a symbol's last dot, are the dates on which any of
     its symbols has a bar. They are numbered, so a gap is a jump in the numbers of two neighbouring bars,
     and no symbol is ever laid out against the whole calendar.
     """
-    days = bars.select(SYMBOL, "date", F.regexp_extract(SYMBOL, r"\.([^.]*)\z", 1).alias("exchange"))
+    exchange = F.when(F.col(SYMBOL).contains("."), F.substring_index(SYMBOL, ".", -1)).otherwise("").alias("exchange")
     in_order = Window.partitionBy("exchange").orderBy("date")
     session = F.struct(
         F.row_number().over(in_order).alias("number"),
         F.lag("date").over(in_order).alias("before"),
         F.lead("date").over(in_order).alias("after"),
     )
-    calendar = days.select("exchange", "date").distinct().withColumn("session", session)
+    calendar = bronze.select(exchange, "date").distinct().withColumn("session", session)
     return (
-        days.withColumn("paused", previous("date"))
+        current_bars(bronze, values=())
+        .select(SYMBOL, "date", exchange, previous("date").alias("paused"))
         .where("datediff(date, paused) > 1")
         .join(calendar.toDF("exchange", "paused", "pause"), ["exchange", "paused"])
         .join(calendar.toDF("exchange", "date", "resumption"), ["exchange", "date"])

@@ -36,7 +36,12 @@ def direction_examples(closes: DataFrame) -> DataFrame:
     )
     features = F.array(*(bounded(F.expr(formula), -limit, limit) for formula, limit in _FEATURE_LIMITS.items()))
     return past_warm_up(with_indicators(outcomes)).select(
-        "date", SYMBOL, "went_up", "outcome_date", F.zeroifnull("daily_return").alias("baseline"), features.alias("features")
+        "date",
+        SYMBOL,
+        "went_up",
+        "outcome_date",
+        F.zeroifnull("daily_return").alias("baseline"),
+        features.alias("features"),
     )
 
 

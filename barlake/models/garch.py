@@ -15,8 +15,8 @@ from barlake.functions.numbers import TRADING_DAYS_PER_YEAR
 from barlake.operators.indicators import plausible_returns
 from barlake.schemas import SYMBOL
 
-# Parameters are multiples of one in this many, and add up to less than 1.
-_GRID_STEPS = 100
+# The values that alpha and beta may take. Together they may not exceed the last one.
+_GRID = np.arange(100) / 100
 
 _FIT_COLUMNS = ("alpha", "beta", "log_likelihood", "next_volatility")
 
@@ -46,26 +46,53 @@ def fit_garch(closes: DataFrame, min_returns: int = 200) -> DataFrame:
 
 
 def most_likely_fit(returns: np.ndarray) -> tuple[float, float, float, float]:
-    """``alpha``, ``beta``, the log-likelihood and the next volatility at the best point of the grid.
-
-    The likelihood can have several peaks, so the whole grid is searched. That is affordable because
-    ``h / v = 1 + alpha * memory``, where the memory of past shocks depends on ``beta`` alone.
-    """
+    """``alpha``, ``beta``, the log-likelihood and the next volatility at the best point of the grid."""
     level = float(np.mean(returns**2))
     shocks = returns**2 / level
-    grid = np.arange(_GRID_STEPS) / _GRID_STEPS
-    memory = np.zeros((len(returns) + 1, _GRID_STEPS))
-    for day, shock in enumerate(shocks - 1):
-        memory[day + 1] = shock + grid * memory[day]
-
-    # Single precision is ample for choosing a point; its likelihood is then worked out in full.
-    rough_memory, rough_shocks = memory[:-1].T.astype(np.float32, order="C"), shocks.astype(np.float32)
-    cost = np.full((_GRID_STEPS, _GRID_STEPS), np.inf)
-    for step, alpha in enumerate(grid.tolist()):
-        relative = 1 + alpha * rough_memory[: _GRID_STEPS - step]
-        cost[step, : len(relative)] = (np.log(relative) + rough_shocks / relative).sum(axis=1)
-    alpha_step, beta_step = np.unravel_index(cost.argmin(), cost.shape)
-
-    variance = level * (1 + grid[alpha_step] * memory[:, beta_step])
+    memory = _memory(shocks)
+    alpha, beta = _best_grid_point(shocks.astype(np.float32), memory[:, :-1].astype(np.float32, order="C"))
+    variance = level * (1 + _GRID[alpha] * memory[beta])
     log_likelihood = -np.sum(np.log(variance[:-1]) + returns**2 / variance[:-1]) / 2
-    return grid[alpha_step], grid[beta_step], log_likelihood, math.sqrt(TRADING_DAYS_PER_YEAR * variance[-1])
+    return _GRID[alpha], _GRID[beta], log_likelihood, math.sqrt(TRADING_DAYS_PER_YEAR * variance[-1])
+
+
+def _memory(shocks: np.ndarray) -> np.ndarray:
+    """For each beta and day, the fading sum of earlier excess shocks, with ``h / v = 1 + alpha * memory``.
+
+    Each pass doubles how far back the sums reach.
+    """
+    memory = np.zeros((len(shocks) + 1, len(_GRID)))
+    memory[1:] = shocks[:, None] - 1
+    reach = 1
+    while reach < len(shocks):
+        memory[reach:] += _GRID**reach * memory[:-reach]
+        reach *= 2
+    return memory.T
+
+
+def _best_grid_point(shocks: np.ndarray, memory: np.ndarray) -> tuple[int, int]:
+    """The grid positions of the most likely alpha and beta, by branch and bound.
+
+    The likelihood can have several peaks, so climbing is not safe. But for a fixed beta its negative is
+    a concave plus a convex function of alpha, and between two alphas it can sag no further than the
+    convex part's slopes allow. Ranges that cannot beat the best point so far are skipped.
+    """
+    cost, slope = np.full((2, len(_GRID), len(_GRID)), np.inf)
+
+    def evaluate(alpha: np.ndarray, beta: np.ndarray) -> None:
+        inverse = 1 / (1 + _GRID[alpha, None].astype(memory.dtype) * memory[beta])
+        cost[alpha, beta] = inverse @ shocks - np.log(inverse).sum(axis=1)
+        slope[alpha, beta] = -(inverse * inverse * memory[beta]) @ shocks
+
+    beta = np.arange(len(_GRID))
+    low, high = np.zeros_like(beta), beta[::-1]
+    evaluate(low, beta)
+    evaluate(high, beta)
+    while len(beta):
+        sag = (_GRID[high] - _GRID[low]) * (slope[high, beta] - slope[low, beta]) / 4
+        promising = (high - low > 1) & (np.minimum(cost[low, beta], cost[high, beta]) - sag < cost.min())
+        low, high, beta = low[promising], high[promising], beta[promising]
+        middle = (low + high) // 2
+        evaluate(middle, beta)
+        low, high, beta = np.append(low, middle), np.append(middle, high), np.append(beta, beta)
+    return np.unravel_index(cost.argmin(), cost.shape)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.numbers import TRADING_DAYS_PER_YEAR, annualized
 from barlake.models.clustering import Centres
-from barlake.operators.indicators import MAX_PLAUSIBLE_RETURN, with_returns
+from barlake.operators.indicators import plausible_return, with_returns
 from barlake.schemas import SYMBOL
 from barlake.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ PROFILE_FEATURES = ("annual_return", "volatility", "log_volume")
 
 def risk_profiles(closes: DataFrame, min_returns: int = 60) -> DataFrame:
     """The three features of every symbol with enough plausible returns. ``closes`` needs ``volume``."""
-    plausible = F.when(F.abs("daily_return") <= MAX_PLAUSIBLE_RETURN, F.col("daily_return"))
+    plausible = plausible_return()
     return (
         with_returns(closes)
         .groupBy(SYMBOL)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlake.functions.numbers import annualized
 from barlake.functions.windows import trailing
 from barlake.models.clustering import Centres
-from barlake.operators.indicators import MAX_PLAUSIBLE_RETURN, VOLATILITY_PERIOD, with_returns
+from barlake.operators.indicators import VOLATILITY_PERIOD, plausible_return, with_returns
 from barlake.sources.scratch import materialize
 
 REGIMES = ("calm", "trending", "stressed")
@@ -23,7 +23,7 @@ def market_states(closes: DataFrame, period: int = VOLATILITY_PERIOD) -> DataFra
     of all their movement: the RSI, on a scale from -1 to 1. Bad prints and suspended shares are left out.
     """
     recent = trailing(period)
-    move = F.when(F.abs("daily_return") <= MAX_PLAUSIBLE_RETURN, F.col("daily_return"))
+    move = plausible_return()
     movement = F.sum(F.abs(move)).over(recent)
     counts = (F.count(move).over(recent) >= _MIN_RETURNS) & (movement > 0)
     shares = with_returns(closes).select(

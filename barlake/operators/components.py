@@ -7,6 +7,7 @@ Each step is a pre-aggregated minimum and a join, so no neighbourhood is ever ga
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.skew import join_lookup
 from barlake.sources.scratch import materialize
 
 
@@ -25,15 +26,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Points each node's larger neighbours at the smallest node of its neighbourhood."""
-    lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, F.expr("root = via"), "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    return join_lookup(links, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Points each node, and its smaller neighbours, at the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    moved = links.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
-    return moved.distinct()
+    paired = join_lookup(links, lowest, ["node"], "inner")
+    return paired.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

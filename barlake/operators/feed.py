@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.dates import trading_day
+from barlake.functions.dates import day_text, trading_day
 from barlake.functions.numbers import nan_to_null
 from barlake.operators.keys import latest_per_key
+from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICE_FEED, SYMBOL
 from barlake.sources.scratch import materialize
 
@@ -29,10 +30,9 @@ def bar_date() -> Column:
 def rejected_fetches(feed: DataFrame) -> DataFrame:
     """The ``fetch_id`` of every fetch that holds an unreadable date, with a ``reason``.
 
-    The list is stored, so Spark knows its true size: it is broadcast when small, sparing the feed a
-    shuffle, and joined by key otherwise.
+    The list is stored, so its true size is known, and a small one spares the feed a shuffle.
     """
-    example = F.min(F.coalesce(F.concat(F.lit("'"), "bar_time", F.lit("'")), F.lit("null")))
+    example = F.min(F.coalesce(F.concat(F.lit("'"), day_text("bar_time"), F.lit("'")), F.lit("null")))
     reason = F.concat(F.lit("bar_time holds no real YYYY-MM-DD day: "), example)
     return materialize(feed.where(bar_date().isNull()).groupBy("fetch_id").agg(reason.alias("reason")))
 
@@ -40,7 +40,7 @@ def rejected_fetches(feed: DataFrame) -> DataFrame:
 def rejected_rows(feed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Every row of the rejected fetches once, as it came, with the reason."""
     absent = {name: F.lit(None) for name in PRICE_FEED.optional if name not in feed.columns}
-    return feed.join(rejected, "fetch_id").distinct().withColumns(absent)
+    return join_lookup(feed, rejected, ["fetch_id"], "inner").distinct().withColumns(absent)
 
 
 def deliveries(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def deliveries(feed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     if rejected is None:
         rejected = rejected_fetches(feed)
     adjusted = "adj_close" if "adj_close" in feed.columns else "close"
-    return feed.join(rejected, "fetch_id", "left_anti").select(
+    return join_lookup(feed, rejected, ["fetch_id"], "left_anti").select(
         bar_date().alias("date"),
         SYMBOL,
         *(nan_to_null(name).alias(renamed) for name, renamed in _PRICE_NAMES.items()),

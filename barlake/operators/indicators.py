@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.numbers import annualized, gain, loss, relative_change
-from barlake.functions.windows import bar_number, block_aggregates, block_sizes, previous, rolling_mean, series
+from barlake.functions.windows import (
+    bar_number,
+    block_aggregates,
+    block_sizes,
+    following,
+    previous,
+    rolling_mean,
+    series,
+)
 from barlake.schemas import GOLD, INDICATOR_COLUMNS, SYMBOL
 
 # Periods of the Gold indicators, in rows.
@@ -45,6 +53,11 @@ def past_warm_up(rows: DataFrame) -> DataFrame:
     return with_bar_numbers(rows).where(F.col("bar_no") >= FIRST_GOLD_BAR)
 
 
+def newest_rows(rows: DataFrame, count: int = 1) -> DataFrame:
+    """Each symbol's last rows, found without reversing the order of the series."""
+    return rows.withColumn("_later", following("date", count)).where("_later IS NULL").drop("_later")
+
+
 def with_returns(closes: DataFrame) -> DataFrame:
     """Adds ``previous_close``, ``price_delta`` and ``daily_return``, which is null after a zero close."""
     return closes.withColumn("previous_close", previous("close_price")).withColumns(
@@ -55,13 +68,14 @@ def with_returns(closes: DataFrame) -> DataFrame:
     )
 
 
+def plausible_return() -> Column:
+    """A row's ``daily_return``, or null if it must be a bad print."""
+    return F.when(F.abs("daily_return") <= MAX_PLAUSIBLE_RETURN, F.col("daily_return"))
+
+
 def plausible_returns(closes: DataFrame) -> DataFrame:
     """Each symbol's ``daily_return`` by date, without undefined returns and bad prints."""
-    return (
-        with_returns(closes)
-        .where(F.abs("daily_return") <= MAX_PLAUSIBLE_RETURN)
-        .select(SYMBOL, "date", "daily_return")
-    )
+    return with_returns(closes).where(plausible_return().isNotNull()).select(SYMBOL, "date", "daily_return")
 
 
 def with_moving_averages(
@@ -164,10 +178,15 @@ def with_macd(closes: DataFrame, fast: int = MACD_FAST_SPAN, slow: int = MACD_SL
     )
 
 
+def with_rolling_indicators(closes: DataFrame) -> DataFrame:
+    """Adds ``bar_no`` and the Gold indicators that need only the last 200 rows, which is all but MACD."""
+    computed = with_rsi(with_volatility(with_moving_averages(with_returns(with_bar_numbers(closes)))))
+    return computed.drop("previous_close", "price_delta", "gain", "loss", "avg_gain", "avg_loss")
+
+
 def with_indicators(closes: DataFrame) -> DataFrame:
     """Adds ``bar_no`` and the six Gold indicators, each from the first row for which it exists."""
-    computed = with_rsi(with_volatility(with_moving_averages(with_returns(with_macd(closes)))))
-    return computed.select(*dict.fromkeys([*closes.columns, "bar_no", *INDICATOR_COLUMNS]))
+    return with_macd(with_rolling_indicators(closes))
 
 
 def with_gold_columns(closes: DataFrame) -> DataFrame:

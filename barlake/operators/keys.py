@@ -32,7 +32,8 @@ def latest_in_series(rows: DataFrame, order: Iterable[str], step: str = "date")
     The caller must make sure that no symbol has too many rows for one task.
     """
     next_step = F.lead(step).over(Window.partitionBy(SYMBOL).orderBy(step, *order))
-    return rows.withColumn("_superseded", next_step.eqNullSafe(F.col(step))).where("NOT _superseded").drop("_superseded")
+    marked = rows.withColumn("_superseded", next_step.eqNullSafe(F.col(step)))
+    return marked.where("NOT _superseded").drop("_superseded")
 
 
 def diff_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], deletes: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.skew import with_slices
+from barlake.operators.skew import join_lookup, with_slices
 
 
 def with_running_total(
@@ -52,4 +52,4 @@ def with_rank_from_top(rows: DataFrame, group: Sequence[str], score: Column) ->
     ranks = with_running_total(with_slices(ties, [*group, *order]), group, order, F.col("_ties")).select(
         *group, "_score", F.expr("running_total - _ties + 1 AS rank")
     )
-    return scored.join(ranks, [*group, "_score"], "left").drop("_score")
+    return join_lookup(scored, ranks, [*group, "_score"], "left").drop("_score")

@@ -19,41 +19,63 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per maximal run of a key's consecutive events that agree in the ``state`` columns.
 
-    Events that are equal in ``order`` must be copies, and count once. Null equals null. Beside the key,
-    a run has ``run_no`` (from 1), ``events``, its whole ``first`` event, and the ``order`` columns of its
-    ``last`` event and of the ``next`` one after it, which is null for a key's final run.
+    Events that are equal in ``order`` must be copies, and count once. Null equals null. A run has the
+    columns of its first event, ``run_no`` (from 1) and the number of its ``events``. For each ``order``
+    column, ``last_<column>`` is that of its last event and ``next_<column>`` that of the event after it.
 
     An ordinary key is handled by one window. A hot key is spread over many tasks.
     """
+    key = list(key)
     rows = events.select(
         *key,
         F.struct(*order).alias("position"),
         F.struct(*state).alias("state"),
         *(name for name in events.columns if name not in (*key, *order, *state)),
     )
+
+    def flat(runs: DataFrame) -> DataFrame:
+        ends = (f"{end}.{name} AS {end}_{name}" for end in ("last", "next") for name in order)
+        others = (name for name in rows.columns if name not in ("position", "state"))
+        return runs.selectExpr(*others, "position.*", "state.*", "run_no", "events", *ends)
+
     hot = hot_keys(events, key, hot_rows)
     if hot.isEmpty():
-        return _runs_by_window(rows, key)
+        return flat(_runs_by_window(rows, key))
     hot = F.broadcast(materialize(hot))
-    ordinary = _runs_by_window(rows.join(hot, list(key), "left_anti"), key)
-    return ordinary.unionByName(_runs_by_slices(rows.join(hot, list(key), "left_semi"), key))
+    ordinary = flat(_runs_by_window(rows.join(hot, key, "left_anti"), key))
+    return ordinary.unionByName(flat(_runs_by_slices(rows.join(hot, key, "left_semi"), key)))
 
 
-def _runs_by_window(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _runs_by_window(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keeps the events that start a run. Each learns where its run ends from the next one kept."""
     in_order = Window.partitionBy(*key).orderBy("position")
-    marked = rows.withColumns(
-        {
-            "_copy": F.lag("position").over(in_order).eqNullSafe(F.col("position")),
-            "_starts": ~F.lag("state").over(in_order).eqNullSafe(F.col("state")),
-        }
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = (
+        rows.withColumns(
+            {
+                "_event_no": F.dense_rank().over(in_order).cast("bigint"),
+                "_starts": ~F.lag("state").over(in_order).eqNullSafe(F.col("state")),
+                "_before": F.lag("position").over(in_order),
+                "_final": F.last("position").over(whole),
+            }
+        )
+        .where("_starts OR position = _final")
+        .withColumn("_after", F.lead(F.struct("_starts", "_event_no", "_before", "position")).over(in_order))
+        .withColumn("run_no", F.row_number().over(in_order).cast("bigint"))
+        .where("_starts")
+    )
+    return starts.selectExpr(
+        *rows.columns,
+        "run_no",
+        "coalesce(_after._event_no - _event_no + int(NOT _after._starts), 1) AS events",
+        "IF(_after._starts, _after._before, _final) AS last",
+        "IF(_after._starts, _after.position, NULL) AS next",
     )
-    run_no = F.count_if("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    runs = _summaries(marked.where("NOT _copy").select(*rows.columns, run_no.alias("run_no")), key)
-    return runs.withColumn("next", F.lead("_start").over(Window.partitionBy(*key).orderBy("run_no"))).drop("_start")
 
 
-def _runs_by_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    sliced = with_slices(rows.dropDuplicates([*key, "position"]), [*key, "position"])
+def _runs_by_slices(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Numbers the runs slice by slice, each slice starting from the state in which the one before ended."""
+    sliced = with_slices(rows.distinct(), [*key, "position"])
     handed_over = F.lag("_final").over(Window.partitionBy(*key).orderBy("slice"))
     borders = (
         sliced.groupBy(*key, "slice")
@@ -62,17 +84,14 @@ def _runs_by_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     before = F.coalesce(F.lag("state").over(Window.partitionBy(*key, "slice").orderBy("position")), "_handed_over")
     marked = sliced.join(borders, [*key, "slice"]).withColumn("_starts", ~before.eqNullSafe(F.col("state")))
-    numbered = with_running_total(marked, key, ["position"], F.col("_starts").cast("bigint"))
-    runs = materialize(_summaries(numbered.select(*rows.columns, F.col("running_total").alias("run_no")), key))
-    successors = runs.select(*key, F.expr("run_no - 1 AS run_no"), F.col("_start").alias("next"))
-    return runs.join(successors, [*key, "run_no"], "left").drop("_start")
-
-
-def _summaries(numbered: DataFrame, key: Sequence[str]) -> DataFrame:
-    others = [name for name in numbered.columns if name not in (*key, "position", "state", "run_no")]
-    return numbered.groupBy(*key, "run_no").agg(
-        F.count("*").alias("events"),
-        F.min_by(F.struct("position.*", "state.*", *others), "position").alias("first"),
-        F.max("position").alias("last"),
-        F.min("position").alias("_start"),
+    runs = materialize(
+        with_running_total(marked, key, ["position"], F.col("_starts").cast("bigint"))
+        .groupBy(*key, F.col("running_total").alias("run_no"))
+        .agg(
+            F.count("*").alias("events"),
+            F.max("position").alias("last"),
+            *(F.min_by(name, "position").alias(name) for name in rows.columns if name not in key),
+        )
     )
+    successors = runs.selectExpr(*key, "run_no - 1 AS run_no", "position AS next")
+    return runs.join(successors, [*key, "run_no"], "left")

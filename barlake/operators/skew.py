@@ -1,10 +1,12 @@
-"""Finding keys that hold too many rows for one task, and cutting ordered rows into even slices."""
+"""Spreading work evenly over tasks, even where one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.sources.filesystem import Location
 from barlake.sources.scratch import materialize
 
 # A key is hot above this many rows; eighty years of one symbol's daily bars stay below it.
@@ -13,6 +15,10 @@ HOT_KEY_ROWS = 20_000
 # Bounds the broadcast list of hot keys. Any other key holds under a ten-thousandth of all rows.
 MAX_HOT_KEYS = 10_000
 
+# Rows count as small if they come from at most this many files of this total size.
+_SMALL_FILES = 64
+_SMALL_BYTES = 8 * 2**20
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The heaviest keys with more than ``hot_rows`` rows, marked for broadcast.
@@ -24,6 +30,32 @@ def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS)
     return F.broadcast(heavy.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).select(*key))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Joins rows that may have hot keys to a lookup with one row per key.
+
+    A small lookup is broadcast. Of a larger one only the entries for hot keys are, so the rows of those
+    keys stay where they are while all others are joined by a shuffle.
+    """
+    key = list(key)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = hot_keys(rows, key, hot_rows)
+    hot_entries = F.broadcast(lookup.join(hot, key, "left_semi"))
+    ordinary = rows.join(hot, key, "left_anti").join(lookup, key, how)
+    return ordinary.union(rows.join(hot, key, "left_semi").join(hot_entries, key, how))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deals out the rows of a few small files, which one task would otherwise have to work through.
+
+    Worth it before work that is costly per row. Larger inputs already split well and are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _is_small(rows, max_files=cores - 1) else rows
+
+
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Adds ``slice``, which cuts the rows into even, numbered ranges of the given order.
 
@@ -32,3 +64,10 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id()))
+
+
+def _is_small(rows: DataFrame, max_files: int = _SMALL_FILES) -> bool:
+    """Whether the files that the rows are selected from are known to be small."""
+    files = rows.inputFiles()
+    sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= max_files and sum(sizes) <= _SMALL_BYTES

@@ -46,7 +46,8 @@ def mean_close(count: int) -> str:
 
 def volatility(count: int) -> str:
     frame = last_rows(count)
-    return f"CASE WHEN count(daily_return) OVER {frame} = {count} THEN stddev_samp(daily_return) OVER {frame} * sqrt(252) END"
+    complete = f"count(daily_return) OVER {frame} = {count}"
+    return f"CASE WHEN {complete} THEN stddev_samp(daily_return) OVER {frame} * sqrt(252) END"
 
 
 def zone(rsi: str) -> str:
@@ -128,7 +129,11 @@ winners AS (
     SELECT * FROM accepted
     QUALIFY row_number() OVER (PARTITION BY stock_symbol, date ORDER BY fetched_at DESC, feed_seq DESC) = 1)"""
 
+# ``tracked``: the watchlist's part of ``bronze``.
+TRACKED = f"tracked AS (SELECT * FROM bronze WHERE {IS_TRACKED})"
+
 # ``plausible``: the returns that are no bad prints.
-PLAUSIBLE = "plausible AS (SELECT date, stock_symbol, daily_return FROM returns WHERE daily_return BETWEEN -0.5 AND 0.5)"
+PLAUSIBLE = """
+plausible AS (SELECT date, stock_symbol, daily_return FROM returns WHERE daily_return BETWEEN -0.5 AND 0.5)"""
 
 FROM_STORED = with_tables(STORED, layers("stored"), PLAUSIBLE)

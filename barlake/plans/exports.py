@@ -19,7 +19,7 @@ def export_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each table's status, with the rows, symbols and dates found in the lake afterwards.
     """
     tables = TableFolder(spark, data_dir)
-    warehouse = tables.empty_warehouse()
+    warehouse = tables.warehouse()
     warehouse.silver.upsert(tables.silver())
     refresh_gold(warehouse)
     exports = [

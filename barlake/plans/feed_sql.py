@@ -36,7 +36,8 @@ marked AS (
     SELECT *, struct_pack({BAR_VALUES}) IS DISTINCT FROM lag(struct_pack({BAR_VALUES})) OVER landing AS starts
     FROM accepted WINDOW landing AS (PARTITION BY stock_symbol, date ORDER BY fetched_at, feed_seq)),
 versions AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY stock_symbol, date ORDER BY fetched_at, feed_seq) AS version_no
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY stock_symbol, date ORDER BY fetched_at, feed_seq)
+                  AS version_no
     FROM marked)
 SELECT date, stock_symbol, version_no, {BAR_VALUES}, min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY stock_symbol, date ORDER BY version_no) AS valid_to,

@@ -18,10 +18,10 @@ def scan_json_files(spark: SparkSession, data_dir: str, landing_dir: str | None
     return _scan(TableFolder(spark, data_dir), landing_dir, "json")
 
 
-def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each answer failed, is empty, is bad or can be loaded. Bad ones go to the quarantine."""
+def file_outcomes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Whether each answer failed, is empty, is bad or can be loaded. Bad ones go to the warehouse's quarantine."""
     tables = TableFolder(spark, data_dir)
-    return answer_outcomes(screen_answers(tables.empty_warehouse(), tables.answers()))
+    return answer_outcomes(screen_answers(tables.warehouse(warehouse_dir), tables.answers()))
 
 
 def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:

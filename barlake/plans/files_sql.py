@@ -23,7 +23,8 @@ named AS (
     UNION ALL
     SELECT file_id, stock_symbol, fetched_at, file_format, line_no,
            CASE WHEN json_valid(line) THEN list_transform({_FIELDS}, lambda f:
-                CASE f WHEN 'Date' THEN json_extract_string(line, '/Date') ELSE json_extract(line, '/' || f)::VARCHAR END)
+                CASE f WHEN 'Date' THEN json_extract_string(line, '/Date')
+                       ELSE json_extract(line, '/' || f)::VARCHAR END)
            END
     FROM numbered WHERE file_format = 'json'),
 typed AS (

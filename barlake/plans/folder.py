@@ -49,14 +49,14 @@ class TableFolder:
     def delivered(self) -> DataFrame:
         return deliveries(self.feed())
 
-    def empty_warehouse(self) -> Warehouse:
-        """A new warehouse in scratch space, with enough buckets for these tables."""
+    def warehouse(self, root: str | None = None) -> Warehouse:
+        """The warehouse at ``root``, or a new one in scratch space, with enough buckets for these tables."""
         inputs = (Location(self.spark, table_path(self.path, spec)) for spec in (BRONZE, PRICE_FEED, FEED_FILES))
         size = sum(location.size() for location in inputs if location.exists())
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), bucket_count(self.spark, size))
+        return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), bucket_count(self.spark, size))
 
     def bronze_warehouse(self) -> Warehouse:
         """A new warehouse whose Bronze table starts as the folder's ``raw_stock_data``."""
-        warehouse = self.empty_warehouse()
+        warehouse = self.warehouse()
         import_bronze(warehouse, self.bronze())
         return warehouse

@@ -9,6 +9,7 @@ from barlake.plans.common_sql import (
     INDICATORS,
     IS_TRACKED,
     STORED,
+    TRACKED,
     layers,
     merged_bronze,
     utc_clock,
@@ -29,13 +30,13 @@ _AFTER_LOAD = (
     STORED,
     CURSORS,
     FEED,
-    merged_bronze(f"SELECT {BRONZE_VALUES}, {_RUN_TIME} FROM winners JOIN cursors USING (stock_symbol) WHERE date >= start_date"),
+    merged_bronze(
+        f"SELECT {BRONZE_VALUES}, {_RUN_TIME} FROM winners JOIN cursors USING (stock_symbol) WHERE date >= start_date"
+    ),
 )
 
 # ``dimension``, ``bronze``, ``silver`` and ``gold`` as the daily job leaves them.
-AFTER_DAILY_JOB = with_tables(
-    _DIMENSION, *_AFTER_LOAD, f"tracked AS (SELECT * FROM bronze WHERE {IS_TRACKED})", layers("tracked")
-)
+AFTER_DAILY_JOB = with_tables(_DIMENSION, *_AFTER_LOAD, TRACKED, layers("tracked"))
 
 WAREHOUSE_SETUP = f"{with_tables(_DIMENSION)} SELECT * FROM dimension"
 
@@ -72,7 +73,8 @@ USING (date, stock_symbol)"""
 
 _CORRECTED = """
 corrected AS (
-    SELECT stored.* REPLACE (CASE WHEN feed_seq IS NULL THEN stored.close_price ELSE winners.close_price END AS close_price)
+    SELECT stored.* REPLACE (
+        CASE WHEN feed_seq IS NULL THEN stored.close_price ELSE winners.close_price END AS close_price)
     FROM stored LEFT JOIN winners USING (date, stock_symbol))"""
 
 _ANY_MOVED = " OR ".join(

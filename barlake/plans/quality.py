@@ -8,11 +8,11 @@ from barlake.plans.folder import TableFolder
 from barlake.schemas import BRONZE, FEED_FILES, KEY_FINDINGS, PRICE_FEED
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each declared key and not-null rule. The offending keys go to ``key_findings``."""
+def key_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The verdict on each key and not-null rule. Offending keys go to the warehouse's ``key_findings``."""
     tables = TableFolder(spark, data_dir)
     checks = constraints.declared_checks(tables.stocks(), tables.watchlist(), tables.bronze(), tables.feed())
-    found = tables.empty_warehouse().table(KEY_FINDINGS).replace(constraints.findings(checks))
+    found = tables.warehouse(warehouse_dir).table(KEY_FINDINGS).replace(constraints.findings(checks))
     return constraints.verdicts(checks, found)
 
 
@@ -26,7 +26,7 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds Silver and Gold, and reconciles each symbol's row counts through the three layers."""
     tables = TableFolder(spark, data_dir)
-    warehouse = tables.empty_warehouse()
+    warehouse = tables.warehouse()
     warehouse.silver.upsert(tables.silver())
     refresh_gold(warehouse)
     return quality.reconcile_layers(tables.bronze(), warehouse.silver.read(), warehouse.gold.read())
@@ -44,7 +44,7 @@ def bar_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days to fetch again, because a symbol's history lacks them."""
-    return quality.session_gaps(TableFolder(spark, data_dir).bars())
+    return quality.session_gaps(TableFolder(spark, data_dir).bronze())
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from barlake.plans.common_sql import (
     IS_TRACKED,
     SERIES,
     STORED,
+    TRACKED,
     layers,
     merged_bronze,
     utc_clock,
@@ -19,9 +20,7 @@ _ANY_AGE = f"""
     SELECT {BRONZE_VALUES}, fetched_at AS data_ingestion_timestamp
     FROM winners WHERE {IS_TRACKED} AND date >= DATE '2020-01-01'"""
 
-_AFTER_STREAM = with_tables(
-    STORED, CURSORS, FEED, merged_bronze(_ANY_AGE), f"tracked AS (SELECT * FROM bronze WHERE {IS_TRACKED})", layers("tracked")
-)
+_AFTER_STREAM = with_tables(STORED, CURSORS, FEED, merged_bronze(_ANY_AGE), TRACKED, layers("tracked"))
 
 STREAM_BRONZE = f"{_AFTER_STREAM} SELECT * FROM bronze"
 

@@ -31,7 +31,7 @@ class TableSpec:
         precedence: Stored columns that decide between two versions of a key, the greatest winning.
             Without them, and between equals, the version written last wins.
         bucketed: Whether stored rows are bucketed by symbol and sorted by key, which must then be
-            the symbol and a date.
+            the symbol and a point in time.
     """
 
     name: str

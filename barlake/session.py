@@ -18,7 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    _JOINS_NEED_ALL_KEYS: "false",
     # One micro-batch generates more classes than the default cache holds, so each would be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,7 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
-    """Lets rows that are partitioned by symbol join on symbol and date without another shuffle."""
+    """For a while, lets rows that are bucketed by symbol join on symbol and date without a shuffle.
+
+    This is no setting for a whole session: elsewhere, a join on only part of its key could gather a huge
+    group in one task.
+    """
     earlier = spark.conf.get(_JOINS_NEED_ALL_KEYS)
     spark.conf.set(_JOINS_NEED_ALL_KEYS, "false")
     try:

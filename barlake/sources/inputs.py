@@ -2,16 +2,12 @@
 
 import json
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import from_utc_clock
 from barlake.schemas import WATCHLIST, TableSpec, ddl
-from barlake.sources.filesystem import Location
-
-_SMALL_BYTES = 32 * 2**20
 
 
 class MissingColumnsError(ValueError):
@@ -49,17 +45,6 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return read_declared(spark, table_path(data_dir, spec), spec)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deals out the rows of a few small files, which one task would otherwise have to work through.
-
-    Worth it before work that is costly per row. Larger inputs already split well and are left alone.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    small = 0 < len(files) < cores and sum(Location(spark, unquote(file)).size() for file in files) < _SMALL_BYTES
-    return rows.repartition(cores) if small else rows
-
-
 def watchlist_from_mapping(spark: SparkSession, symbol_by_name: Mapping[str, str]) -> DataFrame:
     """A watchlist from company names and their tickers, in the mapping's order."""
     entries = [(place, *entry) for place, entry in enumerate(symbol_by_name.items(), start=1)]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key
+from barlake.operators.skew import join_lookup
 from barlake.schemas import SYMBOL, TableSpec, ddl
 from barlake.session import joins_within_buckets
 from barlake.sources.filesystem import Location
@@ -96,7 +97,7 @@ class KeyedTable:
         """
         if self.is_new():
             return self.upsert(rows)
-        stored = self.read().join(scope, scope.columns, "left_semi")
+        stored = join_lookup(self.read(), scope, scope.columns, "left_semi")
         changes = diff_rows(rows.select(*self.spec.columns), stored, self.spec.key, deletes=True)
         return self._append(changes.withColumn("removed", F.expr("change = 'delete'")), _CHANGES)
 
@@ -129,8 +130,11 @@ class KeyedTable:
         name, batch = self.create(), self._claim_batch()
         typed = [f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in self._stored_columns.items()]
         rows = rows.selectExpr(*typed, f"{batch} AS batch")
-        with joins_within_buckets(rows.sparkSession):
-            (rows.repartition(self._buckets, SYMBOL) if self.spec.bucketed else rows).write.insertInto(name)
+        if self.spec.bucketed:
+            with joins_within_buckets(rows.sparkSession):
+                rows.repartition(self._buckets, SYMBOL).write.insertInto(name)
+        else:
+            rows.write.insertInto(name)
         self._catalogued_batches.add(batch)
         if kind == _FULL or (self.location / f"batch={batch}").exists():
             self._commit(batch, kind)

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.labels import rsi_zone
-from barlake.functions.windows import following
 from barlake.operators.cleaning import fill_bars, priced
 from barlake.operators.dimension import with_company_name
 from barlake.operators.feed import deliveries, latest_deliveries
-from barlake.operators.indicators import RSI_PERIOD, with_bar_numbers, with_returns, with_rsi
+from barlake.operators.indicators import RSI_PERIOD, newest_rows, with_bar_numbers, with_returns, with_rsi
 from barlake.operators.keys import read_symbols
 from barlake.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICE_COLUMNS, SILVER, SYMBOL, TableSpec
 from barlake.sources.warehouse import Warehouse
@@ -90,7 +89,7 @@ class QuoteBoard(FeedView):
     def update(self, bars: DataFrame, arrived: DataFrame) -> None:
         touched = arrived.select(SYMBOL).distinct()
         quoted = read_symbols(bars, touched).where("close_price IS NOT NULL")
-        self.table.sync(with_company_name(_newest(with_returns(quoted)), self.stocks), touched)
+        self.table.sync(with_company_name(newest_rows(with_returns(quoted)), self.stocks), touched)
 
 
 class RsiWatch(FeedView):
@@ -101,7 +100,7 @@ class RsiWatch(FeedView):
 
     def update(self, bars: DataFrame, arrived: DataFrame) -> None:
         touched = arrived.select(SYMBOL).distinct()
-        recent = _newest(priced(fill_bars(read_symbols(bars, touched))), RSI_PERIOD + 1)
+        recent = newest_rows(priced(fill_bars(read_symbols(bars, touched))), RSI_PERIOD + 1)
         current = with_rsi(with_returns(with_bar_numbers(recent))).where(F.col("bar_no") > RSI_PERIOD)
         self.table.sync(current.withColumn("zone", rsi_zone(F.col("rsi"))), touched)
 
@@ -131,10 +130,5 @@ class WeeklyBars(FeedView):
         self.table.upsert(weeks)
 
 
-def _newest(bars: DataFrame, rows: int = 1) -> DataFrame:
-    """Each symbol's last rows, found without reversing the order of the series."""
-    return bars.withColumn("_later", following("date", rows)).where("_later IS NULL").drop("_later")
-
-
 def _date_if_known(price: str) -> Column:
     return F.when(F.isnotnull(price), F.col("date"))

@@ -6,37 +6,44 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import utc_day, utc_hour
 from barlake.functions.numbers import nan_to_null
 from barlake.operators.feed import bar_date
-from barlake.operators.keys import only_symbols
 from barlake.operators.runs import collapse_runs
+from barlake.operators.skew import join_lookup
 from barlake.schemas import FEED_FILES, SYMBOL, TableSpec
 from barlake.streaming.job import StreamJob
 
 # A row is old if its bar lies more than this many days before the day of the fetch.
 OLD_AFTER_DAYS = 7
 
-_FLAGS = ("undated", "old", "no_close")
+_ROW_COUNTS = ("distinct_rows", "undated_rows", "old_rows", "no_close_rows")
 
 FEED_HOURS = TableSpec(
     "feed_hours",
     {
         "hour_start": "timestamp",
-        **dict.fromkeys(("landed_rows", "distinct_rows", "symbols", *(f"{flag}_rows" for flag in _FLAGS)), "bigint"),
+        "landed_rows": "bigint",
+        "distinct_rows": "bigint",
+        "symbols": "bigint",
+        "undated_rows": "bigint",
+        "old_rows": "bigint",
+        "no_close_rows": "bigint",
     },
     key=("hour_start",),
 )
 
-# How often each feed row landed in each micro-batch. A replayed batch replaces its own entries.
-FEED_SIGHTINGS = TableSpec(
-    "feed_sightings",
-    {
-        "hour_start": "timestamp",
-        "feed_seq": "bigint",
-        "batch_id": "bigint",
-        SYMBOL: "string",
-        **dict.fromkeys(_FLAGS, "boolean"),
-        "copies": "bigint",
-    },
-    key=("hour_start", "feed_seq", "batch_id"),
+# Which rows each micro-batch brought: for every 64 consecutive values of feed_seq, one bit mask per
+# count. Masks of different batches combine without counting a row twice, and a replayed batch replaces
+# its own entries.
+FEED_ROW_MASKS = TableSpec(
+    "feed_row_masks",
+    {"hour_start": "timestamp", **dict.fromkeys(("word", "batch_id", "landed_rows", *_ROW_COUNTS), "bigint")},
+    key=("hour_start", "word", "batch_id"),
+)
+
+FEED_SYMBOL_HOURS = TableSpec(
+    "feed_symbol_hours",
+    {SYMBOL: "string", "hour_start": "timestamp"},
+    key=(SYMBOL, "hour_start"),
+    bucketed=True,
 )
 
 FETCH_LOG = TableSpec(
@@ -69,9 +76,14 @@ class FeedMonitor(StreamJob):
     output = FEED_HOURS
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = self.warehouse.table(FEED_SIGHTINGS)
-        touched = sightings.upsert(_sightings(batch, batch_id)).select("hour_start").distinct()
-        self.table.upsert(_hourly_counts(sightings.read().join(touched, "hour_start", "left_semi")))
+        masks, symbol_hours = self.warehouse.table(FEED_ROW_MASKS), self.warehouse.table(FEED_SYMBOL_HOURS)
+        rows = batch.withColumn("hour_start", utc_hour("fetched_at"))
+        symbol_hours.upsert(rows.select(*FEED_SYMBOL_HOURS.columns).distinct())
+        # The calendar bounds the hours, however many rows they hold.
+        touched = F.broadcast(masks.upsert(_row_masks(rows, batch_id)).select("hour_start").distinct())
+        self.table.upsert(
+            _hourly_counts(*(table.read().join(touched, "hour_start", "left_semi") for table in (masks, symbol_hours)))
+        )
 
 
 class OutageTracker(StreamJob):
@@ -83,46 +95,46 @@ class OutageTracker(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(FETCH_LOG)
         touched = log.upsert(batch.select(*FETCH_LOG.columns).distinct()).select(SYMBOL).distinct()
-        self.table.sync(outages(only_symbols(log.read(), touched)), touched)
+        self.table.sync(outages(join_lookup(log.read(), touched, [SYMBOL], "left_semi")), touched)
 
 
 def outages(fetches: DataFrame) -> DataFrame:
     """The maximal runs of a symbol's answers with a ``fetch_error``, and when fetching worked again."""
     events = fetches.select(*FETCH_LOG.columns, F.isnotnull("fetch_error").alias("failed"))
     runs = collapse_runs(events, [SYMBOL], ["fetched_at", "file_id"], ["failed"])
-    return runs.where("first.failed").selectExpr(
-        "first.file_id AS first_file_id",
+    return runs.where("failed").selectExpr(
+        "file_id AS first_file_id",
         SYMBOL,
-        "first.fetched_at AS started_at",
-        "last.fetched_at AS last_failed_at",
-        "next.fetched_at AS recovered_at",
+        "fetched_at AS started_at",
+        "last_fetched_at AS last_failed_at",
+        "next_fetched_at AS recovered_at",
         "events AS failures",
-        "first.fetch_error AS first_error",
+        "fetch_error AS first_error",
     )
 
 
-def _sightings(batch: DataFrame, batch_id: int) -> DataFrame:
-    age = F.datediff(utc_day("fetched_at"), "date")
+def _row_masks(rows: DataFrame, batch_id: int) -> DataFrame:
+    bit = F.expr("shiftleft(1L, int(feed_seq & 63))")
+    counted = (
+        F.lit(True),
+        F.isnull("date"),
+        F.datediff(utc_day("fetched_at"), "date") > OLD_AFTER_DAYS,
+        nan_to_null("close").isNull(),
+    )
+    masks = (F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in zip(_ROW_COUNTS, counted))
     return (
-        batch.withColumn("date", bar_date())
-        .groupBy(
-            utc_hour("fetched_at").alias("hour_start"),
-            "feed_seq",
-            SYMBOL,
-            F.isnull("date").alias("undated"),
-            (age > OLD_AFTER_DAYS).alias("old"),
-            nan_to_null("close").isNull().alias("no_close"),
-        )
-        .agg(F.count("*").alias("copies"))
-        .withColumn("batch_id", F.lit(batch_id))
+        rows.withColumn("date", bar_date())
+        .groupBy("hour_start", F.shiftright("feed_seq", 6).alias("word"))
+        .agg(F.lit(batch_id).alias("batch_id"), F.count("*").alias("landed_rows"), *masks)
     )
 
 
-def _hourly_counts(sightings: DataFrame) -> DataFrame:
-    rows = sightings.groupBy("hour_start", "feed_seq", SYMBOL, *_FLAGS).agg(F.sum("copies").alias("copies"))
-    return rows.groupBy("hour_start").agg(
-        F.sum("copies").alias("landed_rows"),
-        F.count("*").alias("distinct_rows"),
-        F.count_distinct(SYMBOL).alias("symbols"),
-        *(F.count_if(flag).alias(f"{flag}_rows") for flag in _FLAGS),
+def _hourly_counts(masks: DataFrame, symbol_hours: DataFrame) -> DataFrame:
+    bits_set = (F.bit_count(F.bit_or(name)).alias(name) for name in _ROW_COUNTS)
+    return (
+        masks.groupBy("hour_start", "word")
+        .agg(F.sum("landed_rows").alias("landed_rows"), *bits_set)
+        .groupBy("hour_start")
+        .agg(*(F.sum(name).alias(name) for name in ("landed_rows", *_ROW_COUNTS)))
+        .join(symbol_hours.groupBy("hour_start").agg(F.count("*").alias("symbols")), "hour_start")
     )

@@ -88,7 +88,7 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
 
 def closes_frame(spark: SparkSession, series: Mapping[str, Sequence[float]]) -> DataFrame:
     """Clean closes on consecutive days."""
-    rows = (bar(symbol, number, float(close)) for symbol, closes in series.items() for number, close in enumerate(closes))
+    rows = (bar(symbol, n, float(close)) for symbol, closes in series.items() for n, close in enumerate(closes))
     return frame(spark, BRONZE, rows).select("date", "stock_symbol", "close_price", "volume")
 
 

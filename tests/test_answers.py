@@ -152,7 +152,8 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path):
 
 def test_a_load_quarantines_bad_answers_and_takes_the_last_line_of_the_newest(spark, warehouse):
     twice = f"{HEADER}\n{LINE}1\n{LINE}2"
-    rows = [answer(1, twice, hours=1), answer(2, f"{HEADER}\n{LINE}"), answer(3, "<html>"), answer(4, None, fetch_error="x")]
+    rows = [answer(1, twice, hours=1), answer(2, f"{HEADER}\n{LINE}")]
+    rows += [answer(3, "<html>"), answer(4, None, fetch_error="timeout")]
     for _ in range(2):
         ingest_answers(warehouse, frame(spark, FEED_FILES, rows), frame(spark, WATCHLIST, entries("A")))
     assert values(warehouse.bronze.read(), "volume") == [102]

@@ -88,5 +88,6 @@ def test_text_dates_are_utc_and_can_be_read_in_again(spark, tmp_path, exporting)
     export = bars(spark, BRONZE, 1.0).with_text_dates()
     exporting(export)
     columns = ("date", "data_ingestion_timestamp")
-    assert values(read_published(spark, str(tmp_path), export.spec), *columns) == [("2020-01-01", "2022-12-30 22:00:00")]
+    published = read_published(spark, str(tmp_path), export.spec)
+    assert values(published, *columns) == [("2020-01-01", "2022-12-30 22:00:00")]
     assert values(read_table(spark, str(tmp_path / "local"), BRONZE), *columns) == [(day(0), LOADED)]

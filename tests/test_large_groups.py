@@ -11,6 +11,8 @@ from barlake.operators.components import connected_components
 from barlake.operators.ranking import with_places, with_rank_from_top
 from barlake.operators.runs import collapse_runs
 from barlake.operators.similarity import CosineSearch, Hashing
+from barlake.operators.skew import join_lookup
+from barlake.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
 
@@ -28,9 +30,19 @@ def scores():
     return [(chance.choice("aaab"), name, chance.choice([0.0, -0.0, None, chance.random()])) for name in range(400)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_rows_of_a_plain_join_by_either_route(spark, how):
+    rows = spark.range(200).selectExpr("IF(id < 150, id % 3, nullif(id, 199)) AS key", "id")
+    lookup = spark.range(0, 400, 2).selectExpr("id AS key", "-id AS found")
+    expected = rows.join(lookup, "key", how).collect()
+    for of_unknown_or_small_size in (lookup, materialize(lookup)):
+        assert_same_rows(join_lookup(rows, of_unknown_or_small_size, ["key"], how, hot_rows=10).collect(), expected)
+
+
 def test_places_run_on_across_slices(spark, scores):
     known = [row for row in scores if row[2] is not None]
-    placed = with_places(spark.createDataFrame(known, "team string, name int, score double"), ["team"], ["score", "name"])
+    rows = spark.createDataFrame(known, "team string, name int, score double")
+    placed = with_places(rows, ["team"], ["score", "name"])
     expected = []
     for _, members in itertools.groupby(sorted(known, key=lambda row: (row[0], row[2], row[1])), lambda row: row[0]):
         names = [name for _, name, _ in members]
@@ -66,7 +78,7 @@ def test_runs_are_the_same_for_hot_and_ordinary_keys(spark, hot_rows):
             times = [at for at, _ in run]
             after = times[-1] + 1 if times[-1] + 1 < len(series) else None
             expected.append((key, number, len(times), state, f"note {times[0]}", times[-1], after))
-    found = runs.select("key", "run_no", "events", "first.level", "first.note", "last.at", "next.at")
+    found = runs.select("key", "run_no", "events", "level", "note", "last_at", "next_at")
     assert_same_rows(found.collect(), expected)
 
 

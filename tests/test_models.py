@@ -142,7 +142,7 @@ def test_the_volatility_forecast_beats_no_change_and_never_looks_ahead(spark, da
     tables = str(data_root / "sf0.01")
     scored = models.volatility_forecast(spark, tables, model_dir=str(tmp_path))
     held_out = scored.where("volatility < 1 AND future_volatility < 1").toArrow().to_pandas()
-    model, baseline = (abs(held_out[name] - held_out["future_volatility"]).mean() for name in ("forecast", "volatility"))
+    model, baseline = held_out[["forecast", "volatility"]].sub(held_out["future_volatility"], axis=0).abs().mean()
     assert model <= 0.95 * baseline
     reported = load_record(spark, str(tmp_path / "quality"))
     assert reported == pytest.approx({"test_rows": len(held_out), "model_error": model, "baseline_error": baseline})
@@ -173,7 +173,8 @@ def test_planted_errors_score_high_and_lasting_moves_do_not(spark, tmp_path):
             history[number] = {**history[number], field: wrong} if field else bar(f"S{symbol}", number, wrong)
             planted.add((f"S{symbol}", day(number)))
         rows += history
-    flagged = set(values(score_bars(frame(spark, BRONZE, rows), str(tmp_path)).where("score > 0.5"), "stock_symbol", "date"))
+    scores = score_bars(frame(spark, BRONZE, rows), str(tmp_path))
+    flagged = set(values(scores.where("score > 0.5"), "stock_symbol", "date"))
     assert planted <= flagged
     assert len(flagged) <= 1.05 * len(planted)
     assert not any(date == day(200) for _, date in flagged)
@@ -182,7 +183,8 @@ def test_planted_errors_score_high_and_lasting_moves_do_not(spark, tmp_path):
 def test_every_bar_gets_a_score_and_impossible_ones_the_highest(spark, tables):
     scores = models.bad_print_scores(spark, tables)
     bars = f"{FROM_STORED} SELECT date, stock_symbol, close_price FROM stored"
-    assert_matches_sql(scores.where("score BETWEEN 0 AND 1").select("date", "stock_symbol", "close_price"), tables, bars)
+    scored = scores.where("score BETWEEN 0 AND 1").select("date", "stock_symbol", "close_price")
+    assert_matches_sql(scored, tables, bars)
     assert set(values(scores.where("close_price <= 0"), "score", "reason")) == {(1, "non_positive_price")}
 
 

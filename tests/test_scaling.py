@@ -13,6 +13,7 @@ from barlake.operators.keys import diff_rows, read_symbols
 from barlake.plans import dashboards, feed, indicators, market
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BAR_KEY
+from barlake.session import joins_within_buckets
 from barlake.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
@@ -42,7 +43,8 @@ def test_a_refresh_neither_shuffles_nor_leaves_the_jvm(spark, odd_tables, plan_o
         diff_rows(silver_rows(warehouse.bronze.read()), warehouse.silver.read(), BAR_KEY),
         diff_rows(gold_rows(warehouse.silver.read()), warehouse.gold.read(), BAR_KEY),
     ):
-        assert not re.search("Exchange|Python|Pandas|Arrow", plan_of(changes))
+        with joins_within_buckets(spark):
+            assert not re.search("Exchange|Python|Pandas|Arrow", plan_of(changes))
 
 
 def test_a_few_symbols_are_read_from_their_buckets_only(spark, odd_tables, plan_of):
@@ -52,11 +54,14 @@ def test_a_few_symbols_are_read_from_their_buckets_only(spark, odd_tables, plan_
 
 
 def test_a_company_filter_reaches_the_scan(spark, odd_tables, plan_of):
-    scans = re.findall(r"raw_stock_data.*PushedFilters: \[(.*?)ReadSchema", plan_of(dashboards.company_slice(spark, odd_tables)))
+    plan = plan_of(dashboards.company_slice(spark, odd_tables))
+    scans = re.findall(r"raw_stock_data.*PushedFilters: \[(.*?)ReadSchema", plan)
     assert scans and all("In(stock_symbol" in pushed for pushed in scans)
 
 
-@pytest.mark.parametrize("query", [indicators.macd_signal_cross, indicators.rsi_episodes, indicators.trend_rule_returns])
+@pytest.mark.parametrize(
+    "query", [indicators.macd_signal_cross, indicators.rsi_episodes, indicators.trend_rule_returns]
+)
 def test_series_reports_read_only_closes_and_need_no_shuffle_after_deduplication(spark, odd_tables, plan_of, query):
     plan = plan_of(query(spark, odd_tables))
     assert "open_price" not in plan
@@ -67,7 +72,9 @@ def test_top_movers_are_limited_before_they_are_shuffled_by_day(spark, odd_table
     assert re.search(r"WindowGroupLimit \[date.*Partial", plan_of(market.top_movers(spark, odd_tables)))
 
 
-@pytest.mark.parametrize("query", [feed.load_cursors, feed.prices_as_known, market.correlated_pairs, market.market_beta])
+@pytest.mark.parametrize(
+    "query", [feed.load_cursors, feed.prices_as_known, market.correlated_pairs, market.market_beta]
+)
 def test_no_join_pairs_all_rows(spark, odd_tables, plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(query(spark, odd_tables)))
 
