@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_text, utc_day, utc_month
-from barlake.functions.windows import previous, previous_positive
+from barlake.functions.labels import exchange
 from barlake.operators.cleaning import current_bars
 from barlake.operators.feed import bar_date, deliveries, latest_deliveries, rejected_fetches
 from barlake.operators.keys import latest_per_key
-from barlake.operators.loading import DEFAULT_START_DATE, cursors, latest_dates
+from barlake.operators.loading import DEFAULT_START_DATE, cursors, latest_dates, newest_stored_date
 from barlake.operators.runs import collapse_runs
 from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_KEY, BAR_VALUES, SYMBOL
@@ -29,13 +29,12 @@ def cursor_report(watchlist: DataFrame, bronze: DataFrame, start_date: dt.date =
     stored = bronze.groupBy(SYMBOL).agg(
         F.max("date").alias("latest_date"), F.count_distinct("date").alias("stored_days")
     )
-    newest = bronze.agg(F.max("date")).scalar()
     return cursors(watchlist, stored, start_date).select(
         SYMBOL,
         "latest_date",
         "start_date",
         F.zeroifnull("stored_days").alias("stored_days"),
-        F.datediff(newest, "latest_date").cast("bigint").alias("days_behind"),
+        F.datediff(newest_stored_date(bronze), "latest_date").cast("bigint").alias("days_behind"),
     )
 
 
@@ -84,7 +83,8 @@ def unapplied_corrections(
     """Deliveries behind their symbol's cursor that Bronze lacks (``missing``) or contradicts (``changed``)."""
     values = F.struct(*BAR_VALUES)
     stored = current_bars(bronze, BAR_VALUES).select(*BAR_KEY, values.alias("stored"))
-    newest = latest_deliveries(delivered.where(F.col("date") >= start_date), BAR_VALUES)
+    in_stored_years = F.col("date").between(start_date, newest_stored_date(bronze))
+    newest = latest_deliveries(delivered.where(in_stored_years), BAR_VALUES)
     behind = (
         newest.select(*BAR_KEY, values.alias("feed"), "fetched_at")
         .join(latest_dates(bronze), SYMBOL)
@@ -106,6 +106,31 @@ def unapplied_corrections(
     )
 
 
+def disagreements(from_feed: DataFrame, from_files: DataFrame) -> DataFrame:
+    """One row per bar and column in which the newest deliveries of the two channels differ.
+
+    A missing value contradicts nothing. ``feed_seq`` and ``file_id`` lead back to the two deliveries.
+    """
+
+    def newest(delivered: DataFrame, channel: str, number: str) -> DataFrame:
+        bars = latest_deliveries(delivered, BAR_VALUES)
+        return bars.select(*BAR_KEY, F.struct(*BAR_VALUES).alias(channel), F.col("feed_seq").alias(number))
+
+    cells = ", ".join(f"'{name}', double(feed.{name}), double(file.{name})" for name in BAR_VALUES)
+    return (
+        newest(from_feed, "feed", "feed_seq")
+        .join(newest(from_files, "file", "file_id"), list(BAR_KEY))
+        .selectExpr(
+            "date",
+            SYMBOL,
+            f"stack({len(BAR_VALUES)}, {cells}) AS (column_name, feed_value, file_value)",
+            "feed_seq",
+            "file_id",
+        )
+        .where("feed_value != file_value")
+    )
+
+
 def revision_history(delivered: DataFrame) -> DataFrame:
     """Every state that a bar went through, with the time during which it was current.
 
@@ -123,6 +148,23 @@ def revision_history(delivered: DataFrame) -> DataFrame:
     )
 
 
+def revision_delays(delivered: DataFrame) -> DataFrame:
+    """Per exchange, how many days after their trading day bars are revised, and the share seen by then.
+
+    It tells how far behind the cursor a load would have to start to catch a given share of corrections.
+    """
+    days_late = F.datediff(utc_day("valid_from"), "date").cast("bigint")
+    delays = (
+        revision_history(delivered)
+        .where("version_no > 1")
+        .groupBy(exchange(F.col(SYMBOL)).alias("exchange"), days_late.alias("days_late"))
+        .agg(F.count("*").alias("revisions"), F.count_distinct(SYMBOL).alias("symbols"))
+    )
+    venue = Window.partitionBy("exchange")
+    seen = F.sum("revisions").over(venue.orderBy("days_late")) / F.sum("revisions").over(venue)
+    return delays.withColumn("share_seen", seen)
+
+
 def closes_as_known(feed: DataFrame) -> DataFrame:
     """Each symbol's newest close as it stood at the end of every month of the feed, and as it ended up.
 
@@ -150,42 +192,6 @@ def closes_as_known(feed: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_closes(bars: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Stored closes on today's share basis, for the bars that were loaded before a later split.
-
-    A symbol's splits cut time into spans, each with the product of all ratios still to come. A bar
-    falls into at most one span, by the day on which it was loaded.
-    """
-    splits = latest_deliveries(delivered, ["stock_splits"]).where("stock_splits > 0")
-    still_to_come = Window.partitionBy(SYMBOL).orderBy(F.desc("date"))
-    spans = splits.select(
-        SYMBOL,
-        previous("date").alias("loaded_from"),
-        F.col("date").alias("loaded_before"),
-        F.product("stock_splits").over(still_to_come).alias("split_factor"),
-    )
-    return (
-        bars.withColumn("loaded", utc_day("data_ingestion_timestamp"))
-        .join(spans, SYMBOL)
-        .where("loaded < loaded_before AND (loaded_from IS NULL OR loaded >= loaded_from)")
-        .selectExpr(
-            "date", SYMBOL, "close_price", "split_factor", "try_divide(close_price, split_factor) AS restated_close"
-        )
-    )
-
-
-def dividends(delivered: DataFrame) -> DataFrame:
-    """Each payment that the newest version of a bar reports, with its yield on the close before."""
-    return (
-        latest_deliveries(delivered, ["close_price", "dividends"])
-        .withColumn("previous_close", previous_positive(F.col("close_price")))
-        .where("dividends > 0")
-        .selectExpr(
-            "date", SYMBOL, "dividends AS dividend", "previous_close", "dividends / previous_close AS dividend_yield"
-        )
-    )
-
-
 def distinct_counts(feed: DataFrame) -> DataFrame:
     """Rows, and estimates of different symbols and bars, per UTC month and for the period ``all``.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.labels import exchange
 from barlake.functions.windows import forward_fill, previous, previous_positive, run_start
 from barlake.operators.cleaning import current_bars, fill_bars, priced
 from barlake.operators.indicators import FIRST_GOLD_BAR, with_bar_numbers
@@ -102,17 +103,17 @@ def session_gaps(bronze: DataFrame) -> DataFrame:
     its symbols has a bar. They are numbered, so a gap is a jump in the numbers of two neighbouring bars,
     and no symbol is ever laid out against the whole calendar.
     """
-    exchange = F.when(F.col(SYMBOL).contains("."), F.substring_index(SYMBOL, ".", -1)).otherwise("").alias("exchange")
+    venue = exchange(F.col(SYMBOL)).alias("exchange")
     in_order = Window.partitionBy("exchange").orderBy("date")
     session = F.struct(
         F.row_number().over(in_order).alias("number"),
         F.lag("date").over(in_order).alias("before"),
         F.lead("date").over(in_order).alias("after"),
     )
-    calendar = bronze.select(exchange, "date").distinct().withColumn("session", session)
+    calendar = bronze.select(venue, "date").distinct().withColumn("session", session)
     return (
         current_bars(bronze, values=())
-        .select(SYMBOL, "date", exchange, previous("date").alias("paused"))
+        .select(SYMBOL, "date", venue, previous("date").alias("paused"))
         .where("datediff(date, paused) > 1")
         .join(calendar.toDF("exchange", "paused", "pause"), ["exchange", "paused"])
         .join(calendar.toDF("exchange", "date", "resumption"), ["exchange", "date"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs.daily import DailySettings, current_run_time, onboard, run_daily
 from barlake.jobs.export import ExportStatus, export_tables, warehouse_exports
-from barlake.jobs.ingest import catch_up, ingest_answers, ingest_feed
+from barlake.jobs.ingest import catch_up, ingest_answers, ingest_both_channels, ingest_feed
 from barlake.jobs.refresh import refresh_layers, restate
 from barlake.jobs.setup import import_bronze, import_stocks, set_up
 from barlake.operators.loading import DEFAULT_START_DATE
@@ -46,6 +46,11 @@ class Run:
     def feed(self) -> DataFrame:
         return read_declared(self.spark, self.options.feed, PRICE_FEED)
 
+    def answers(self) -> DataFrame:
+        if self.options.text_files:
+            return read_answer_folder(self.spark, self.options.landing)
+        return read_declared(self.spark, self.options.landing, FEED_FILES)
+
 
 STREAM_JOBS: dict[str, Callable[[Run], StreamJob]] = {
     "bronze": lambda run: BronzeStream(run.warehouse(), run.watchlist(), run.options.start_date),
@@ -93,10 +98,12 @@ def _setup(run: Run) -> DataFrame:
 
 def _import(run: Run) -> None:
     """Move an existing company dimension and raw table into the warehouse."""
+    warehouse = run.warehouse()
+    warehouse.create()
     if run.options.stocks:
-        import_stocks(run.warehouse(), read_declared(run.spark, run.options.stocks, STOCKS))
+        import_stocks(warehouse, read_declared(run.spark, run.options.stocks, STOCKS))
     if run.options.bronze:
-        import_bronze(run.warehouse(), read_declared(run.spark, run.options.bronze, BRONZE))
+        import_bronze(warehouse, read_declared(run.spark, run.options.bronze, BRONZE))
 
 
 def _ingest(run: Run) -> DataFrame:
@@ -106,14 +113,15 @@ def _ingest(run: Run) -> DataFrame:
 
 def _ingest_files(run: Run) -> DataFrame:
     """Load new bars from landed CSV and JSON answers into Bronze."""
-    if run.options.text_files:
-        answers = read_answer_folder(run.spark, run.options.landing)
-    else:
-        answers = read_declared(run.spark, run.options.landing, FEED_FILES)
-    outcomes = ingest_answers(run.warehouse(), answers, run.watchlist(), run.options.start_date)
+    outcomes = ingest_answers(run.warehouse(), run.answers(), run.watchlist(), run.options.start_date)
     return outcomes.groupBy("outcome").count()
 
 
+def _ingest_both(run: Run) -> None:
+    """Load new bars from the feed and from landed answers together."""
+    ingest_both_channels(run.warehouse(), run.feed(), run.answers(), run.watchlist(), run.options.start_date)
+
+
 def _catch_up(run: Run) -> None:
     """Load a backlog of several days as the daily loads would have."""
     catch_up(run.warehouse(), run.feed(), run.watchlist(), run.options.start_date)
@@ -161,6 +169,8 @@ def _stream(run: Run) -> None:
     """Keep a table current from a landing folder."""
     options = run.options
     job = STREAM_JOBS[options.job](run)
+    if options.text_files and job.source is not FEED_FILES:
+        raise SystemExit(f"the {options.job} stream reads the typed feed, not text files")
     if options.text_files:
         stream = answer_stream(run.spark, options.landing)
     else:
@@ -185,6 +195,7 @@ _COMMANDS = {
     "import": (_import, (*_WAREHOUSE, "--stocks", "--bronze")),
     "ingest": (_ingest, (*_LOAD, "--feed", "--run-time", "--output")),
     "ingest-files": (_ingest_files, (*_LOAD, "--landing", "--text-files", "--output")),
+    "ingest-both": (_ingest_both, (*_LOAD, "--feed", "--landing", "--text-files")),
     "catch-up": (_catch_up, (*_LOAD, "--feed")),
     "onboard": (_onboard, (*_LOAD, "--feed", "--run-time", "--output")),
     "refresh": (_refresh, (*_WAREHOUSE, "--watchlist")),

@@ -1,4 +1,4 @@
-"""The words that traders attach to indicator values."""
+"""The words that traders attach to symbols and indicator values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ OVERBOUGHT_ABOVE = 70
 OVERSOLD_BELOW = 30
 
 
+def exchange(symbol: Column) -> Column:
+    """The text after a symbol's last dot; empty if it has none."""
+    return F.when(symbol.contains("."), F.substring_index(symbol, ".", -1)).otherwise("")
+
+
 def rsi_zone(rsi: Column, upper: float = OVERBOUGHT_ABOVE, lower: float = OVERSOLD_BELOW) -> Column:
     """``overbought``, ``oversold`` or ``neutral``; the limits themselves are neutral. Null stays null."""
     return (

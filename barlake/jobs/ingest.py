@@ -5,11 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.feed import deliveries, rejected_fetches, rejected_rows
+from barlake.operators.feed import deliveries, latest_deliveries, rejected_fetches, rejected_rows
+from barlake.operators.keys import latest_in_series
 from barlake.operators.loading import (
     DEFAULT_START_DATE,
     catch_up_batch,
     cursors,
+    from_cursor,
     incremental_batch,
     latest_dates,
     stamped,
@@ -77,5 +79,23 @@ def ingest_answers(
     return answer_outcomes(parsed)
 
 
+def ingest_both_channels(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    answers: DataFrame,
+    watchlist: DataFrame,
+    start_date: dt.date = DEFAULT_START_DATE,
+) -> DataFrame:
+    """One incremental load from the typed feed and the landed answers together. Returns the bars written.
+
+    Loading one channel after the other would move the cursor past days that only the second one has.
+    The newest answer wins; at the same instant a file does, because it may carry an adjusted close.
+    """
+    channels = (screen_feed(warehouse, feed), answer_deliveries(screen_answers(warehouse, answers)))
+    newest = (latest_deliveries(rows).withColumn("channel", F.lit(rank)) for rank, rows in enumerate(channels))
+    merged = latest_in_series(DataFrame.unionByName(*newest), ["fetched_at", "channel"])
+    return warehouse.bronze.upsert(stamped(from_cursor(merged, _cursors(warehouse, watchlist, start_date))))
+
+
 def _cursors(warehouse: Warehouse, watchlist: DataFrame, start_date: dt.date) -> DataFrame:
     return cursors(watchlist, latest_dates(warehouse.bronze.read()), start_date)

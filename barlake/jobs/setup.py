@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlake.operators.cleaning import current_bars
 from barlake.operators.dimension import new_companies
 from barlake.schemas import DELIVERY_ORDER
-from barlake.sources.warehouse import STAR_SCHEMA, Warehouse
+from barlake.sources.warehouse import Warehouse
 
 
 def set_up(warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
@@ -14,8 +14,7 @@ def set_up(warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
 
     Stored companies are never changed, since they may have been edited by hand. Returns the added rows.
     """
-    for spec in STAR_SCHEMA:
-        warehouse.table(spec).create()
+    warehouse.create()
     return warehouse.stocks.upsert(new_companies(watchlist, warehouse.stocks.read()))
 
 

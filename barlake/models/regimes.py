@@ -17,10 +17,12 @@ _MIN_RETURNS = 5
 
 
 def market_states(closes: DataFrame, period: int = VOLATILITY_PERIOD) -> DataFrame:
-    """One row per trading day that sums up the last ``period`` returns of the shares traded on it.
+    """One row per trading day that sums up the last ``period`` returns of all shares.
 
     ``volatility`` is the mean of their volatilities and ``momentum`` that of their net moves, as a share
     of all their movement: the RSI, on a scale from -1 to 1. Bad prints and suspended shares are left out.
+    Readings are pooled over the past week, so a day on which one small exchange trades alone doesn't
+    speak for the whole market.
     """
     recent = trailing(period)
     move = plausible_return()
@@ -31,10 +33,23 @@ def market_states(closes: DataFrame, period: int = VOLATILITY_PERIOD) -> DataFra
         F.when(counts, annualized(F.stddev_samp(move).over(recent))).alias("volatility"),
         F.when(counts, F.sum(move).over(recent) / movement).alias("momentum"),
     )
-    days = shares.groupBy("date").agg(
-        F.count("*").alias("symbols"), F.avg("volatility").alias("volatility"), F.avg("momentum").alias("momentum")
+    days = shares.groupBy(F.col("date").alias("day")).agg(
+        F.count("*").alias("symbols"),
+        F.count("volatility").alias("readings"),
+        F.sum("volatility").alias("volatility"),
+        F.sum("momentum").alias("momentum"),
+    )
+    return (
+        days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+        .groupBy(F.date_add("day", "age").alias("date"))
+        .agg(
+            F.expr("max(IF(age = 0, symbols, NULL)) AS symbols"),
+            F.expr("try_divide(sum(volatility), sum(readings)) AS volatility"),
+            F.expr("try_divide(sum(momentum), sum(readings)) AS momentum"),
+        )
+        .where("symbols IS NOT NULL")
+        .withColumn("trend_strength", F.abs("momentum"))
     )
-    return days.withColumn("trend_strength", F.abs("momentum"))
 
 
 def label_regimes(closes: DataFrame, model_dir: str) -> DataFrame:

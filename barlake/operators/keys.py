@@ -68,9 +68,3 @@ def symbol_filter(symbols: DataFrame) -> Column:
     if len(few) > MAX_LITERAL_SYMBOLS:
         return F.lit(True)
     return F.col(SYMBOL).isin([row[SYMBOL] for row in few])
-
-
-def read_symbols(table: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``only_symbols`` for a stored table; if the symbols are few, only their buckets are read."""
-    distinct = symbols.select(SYMBOL).distinct()
-    return only_symbols(table.where(symbol_filter(distinct)), distinct)

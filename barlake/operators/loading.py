@@ -6,7 +6,7 @@ reaches the join with no more rows than its calendar has days.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_day
@@ -23,6 +23,11 @@ def latest_dates(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(SYMBOL).agg(F.max("date").alias("latest_date"))
 
 
+def newest_stored_date(bronze: DataFrame) -> Column:
+    """The greatest date of all symbols, for use in an expression."""
+    return bronze.agg(F.max("date")).scalar()
+
+
 def cursors(watchlist: DataFrame, stored: DataFrame, start_date: dt.date = DEFAULT_START_DATE) -> DataFrame:
     """Each tracked symbol's ``start_date``, beside the columns of ``stored``, which has ``latest_date``.
 
@@ -36,9 +41,14 @@ def cursors(watchlist: DataFrame, stored: DataFrame, start_date: dt.date = DEFAU
     )
 
 
+def from_cursor(bars: DataFrame, starts: DataFrame) -> DataFrame:
+    """The bars dated on or after their symbol's cursor; untracked symbols have none."""
+    return bars.join(starts.hint("merge"), SYMBOL).where("date >= start_date").select(*bars.columns)
+
+
 def incremental_batch(delivered: DataFrame, starts: DataFrame) -> DataFrame:
-    """The newest delivery of each bar from its symbol's cursor on; untracked symbols have no cursor."""
-    return _from_cursor(latest_deliveries(delivered), starts)
+    """The newest delivery of each bar from its symbol's cursor on."""
+    return from_cursor(latest_deliveries(delivered), starts)
 
 
 def catch_up_batch(delivered: DataFrame, starts: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def catch_up_batch(delivered: DataFrame, starts: DataFrame) -> DataFrame:
         *DELIVERY_ORDER,
         F.unix_date(utc_day("fetched_at")).alias("load_day"),
     )
-    offered = _from_cursor(latest_per_key(by_day, [*BAR_KEY, "load_day"], DELIVERY_ORDER), starts)
+    offered = from_cursor(latest_per_key(by_day, [*BAR_KEY, "load_day"], DELIVERY_ORDER), starts)
     earlier_loads = Window.partitionBy(SYMBOL).orderBy("load_day").rangeBetween(Window.unboundedPreceding, -1)
     taken = offered.withColumn("cursor", F.max("date").over(earlier_loads))
     return latest_deliveries(taken.where("cursor IS NULL OR date >= cursor"))
@@ -73,7 +83,7 @@ def corrected_closes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     Bars that are already stamped with that delivery are listed again, so that a job which stopped after
     correcting them still knows which symbols to recompute.
     """
-    newest = latest_deliveries(delivered, ["close_price"])
+    newest = latest_deliveries(delivered.where(F.col("date") <= newest_stored_date(stored)), ["close_price"])
     return (
         stored.withColumnRenamed("close_price", "stored_close")
         .join(newest, list(BAR_KEY))
@@ -91,7 +101,3 @@ def stamped(batch: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
 def as_utc(moment: dt.datetime) -> dt.datetime:
     """The moment as an instant; one without a zone is read on the UTC clock, not the machine's."""
     return moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
-
-
-def _from_cursor(bars: DataFrame, starts: DataFrame) -> DataFrame:
-    return bars.join(starts.hint("merge"), SYMBOL).where("date >= start_date").select(*bars.columns)

@@ -9,6 +9,7 @@ BAR_VALUES = "open_price, high_price, low_price, close_price, volume"
 BRONZE_VALUES = "date, stock_symbol, open_price, high_price, low_price, close_price, adjusted_close, volume"
 INDICATORS = "daily_return, ma50, ma200, volatility, rsi, macd"
 SERIES = "PARTITION BY stock_symbol ORDER BY date"
+EXCHANGE = "CASE WHEN contains(stock_symbol, '.') THEN string_split(stock_symbol, '.')[-1] ELSE '' END"
 IS_TRACKED = "stock_symbol IN (SELECT stock_symbol FROM watchlist)"
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.analytics import feed_audit
+from barlake.analytics import corporate_actions, feed_audit
 from barlake.plans.folder import TableFolder
 
 
@@ -34,6 +34,11 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.revision_history(TableFolder(spark, data_dir).delivered())
 
 
+def correction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late revisions come, which tells how far back a load would have to look to catch them."""
+    return feed_audit.revision_delays(TableFolder(spark, data_dir).delivered())
+
+
 def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest close as known at each month's end, beside its final value."""
     return feed_audit.closes_as_known(TableFolder(spark, data_dir).feed())
@@ -42,12 +47,17 @@ def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored closes on today's share basis, for bars that were loaded before a split."""
     tables = TableFolder(spark, data_dir)
-    return feed_audit.split_adjusted_closes(tables.bars(), tables.delivered())
+    return corporate_actions.split_adjusted_closes(tables.bars(), tables.delivered())
 
 
 def dividend_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividends that loads drop, once each, with their yield on the close before."""
-    return feed_audit.dividends(TableFolder(spark, data_dir).delivered())
+    return corporate_actions.dividends(TableFolder(spark, data_dir).delivered())
+
+
+def dividend_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A true adjusted close for the typed feed, where loads can only copy the close."""
+    return corporate_actions.total_return_closes(TableFolder(spark, data_dir).delivered())
 
 
 def feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The feed reports as DuckDB SQL."""
 
-from barlake.plans.common_sql import BAR_VALUES, CURSORS, FEED, STORED, utc_clock, with_tables
+from barlake.plans.common_sql import BAR_VALUES, CURSORS, EXCHANGE, FEED, STORED, utc_clock, with_tables
 
 LOAD_CURSORS = f"""{with_tables(CURSORS)}
 SELECT *, (SELECT max(date) FROM raw_stock_data) - latest_date AS days_behind FROM cursors"""
@@ -67,3 +67,17 @@ SELECT paid.date, paid.stock_symbol, paid.dividend, earlier.close_price AS previ
 FROM (SELECT * FROM winners WHERE dividend > 0) AS paid
 ASOF LEFT JOIN (SELECT * FROM winners WHERE close_price > 0) AS earlier
 ON paid.stock_symbol = earlier.stock_symbol AND paid.date > earlier.date"""
+
+DIVIDEND_ADJUSTED_CLOSES = f"""{with_tables(FEED)},
+payments AS (SELECT * FROM ({DIVIDEND_YIELDS}) WHERE dividend < previous_close)
+SELECT winners.date, winners.stock_symbol, close_price, coalesce(product(1 - dividend_yield), 1) AS dividend_factor,
+       close_price * dividend_factor AS adjusted_close
+FROM winners LEFT JOIN payments ON payments.stock_symbol = winners.stock_symbol AND payments.date > winners.date
+GROUP BY winners.date, winners.stock_symbol, close_price"""
+
+CORRECTION_DELAYS = f"""
+SELECT {EXCHANGE} AS exchange, {utc_clock("valid_from")}::DATE - date AS days_late, count(*) AS revisions,
+       count(DISTINCT stock_symbol) AS symbols,
+       sum(count(*)) OVER (PARTITION BY exchange ORDER BY days_late)
+           / sum(count(*)) OVER (PARTITION BY exchange) AS share_seen
+FROM ({BAR_REVISION_HISTORY}) WHERE version_no > 1 GROUP BY exchange, days_late"""

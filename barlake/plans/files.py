@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.jobs.ingest import ingest_answers, screen_answers
+from barlake.analytics.feed_audit import disagreements
+from barlake.jobs.ingest import ingest_answers, ingest_both_channels, screen_answers
 from barlake.plans.folder import TableFolder
-from barlake.sources.answers import answer_bars, answer_outcomes, parse_answers, read_answer_folder
+from barlake.sources.answers import answer_bars, answer_deliveries, answer_outcomes, parse_answers, read_answer_folder
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
@@ -33,6 +34,21 @@ def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bronze.read()
 
 
+def bronze_ingest_both_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after one incremental load of the typed feed and the landed answers together."""
+    tables = TableFolder(spark, data_dir)
+    feed, answers, watchlist = tables.feed(), tables.answers(), tables.watchlist()
+    warehouse = tables.bronze_warehouse()
+    ingest_both_channels(warehouse, feed, answers, watchlist)
+    return warehouse.bronze.read()
+
+
+def channel_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values on which the typed feed and the landed answers contradict each other."""
+    tables = TableFolder(spark, data_dir)
+    return disagreements(tables.delivered(), answer_deliveries(parse_answers(tables.answers())))
+
+
 def _scan(tables: TableFolder, landing_dir: str | None, file_format: str) -> DataFrame:
     answers = read_answer_folder(tables.spark, landing_dir) if landing_dir else tables.answers()
     return answer_bars(parse_answers(answers.where(F.col("file_format") == file_format))).drop("fetched_at")

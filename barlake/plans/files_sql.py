@@ -1,6 +1,15 @@
 """The bars that landed answers must give, as DuckDB SQL."""
 
-from barlake.plans.common_sql import BRONZE_VALUES, CURSORS, STORED, merged_bronze, real_day, with_tables
+from barlake.plans.common_sql import (
+    BAR_VALUES,
+    BRONZE_VALUES,
+    CURSORS,
+    FEED,
+    STORED,
+    merged_bronze,
+    real_day,
+    with_tables,
+)
 
 _FIELDS = "['Date', 'Open', 'High', 'Low', 'Close', 'Volume', 'Adj Close']"
 
@@ -58,3 +67,21 @@ _FROM_CURSOR = f"""
     FROM file_winners JOIN cursors USING (stock_symbol) WHERE date >= start_date"""
 
 BRONZE_INGEST_FILES = f"{with_tables(STORED, CURSORS, FILE_BARS, merged_bronze(_FROM_CURSOR))} SELECT * FROM bronze"
+
+_NEWEST_OF_BOTH = f"""
+    SELECT {BRONZE_VALUES}, data_ingestion_timestamp
+    FROM (SELECT * FROM file_winners UNION ALL SELECT {BRONZE_VALUES}, fetched_at, NULL FROM winners)
+    JOIN cursors USING (stock_symbol) WHERE date >= start_date
+    QUALIFY row_number() OVER (
+        PARTITION BY stock_symbol, date ORDER BY data_ingestion_timestamp DESC, file_id NULLS LAST) = 1"""
+
+BRONZE_INGEST_BOTH_CHANNELS = f"""{with_tables(STORED, CURSORS, FEED, FILE_BARS, merged_bronze(_NEWEST_OF_BOTH))}
+SELECT * FROM bronze"""
+
+CHANNEL_DISAGREEMENTS = with_tables(FEED, FILE_BARS) + " UNION ALL ".join(
+    f"""
+    SELECT date, stock_symbol, '{name}' AS column_name, winners.{name}::DOUBLE AS feed_value,
+           file_winners.{name}::DOUBLE AS file_value, feed_seq, file_id
+    FROM winners JOIN file_winners USING (date, stock_symbol) WHERE winners.{name} <> file_winners.{name}"""
+    for name in BAR_VALUES.split(", ")
+)

@@ -1,6 +1,6 @@
 """The quality reports as DuckDB SQL."""
 
-from barlake.plans.common_sql import BAR_VALUES, FROM_STORED, IS_TRACKED, SERIES, STORED, with_tables
+from barlake.plans.common_sql import BAR_VALUES, EXCHANGE, FROM_STORED, IS_TRACKED, SERIES, STORED, with_tables
 
 
 def _unique_key(table: str, key: str, having: str = "true") -> str:
@@ -79,10 +79,9 @@ SELECT date, stock_symbol, rule, close_price FROM (
     UNION ALL SELECT *, 'price_jump' FROM bars
     WHERE close_price > 0 AND (close_price > 2 * earlier OR close_price < earlier / 2))"""
 
-MISSING_SESSIONS = """
+MISSING_SESSIONS = f"""
 WITH days AS (
-    SELECT DISTINCT stock_symbol, date,
-           CASE WHEN contains(stock_symbol, '.') THEN string_split(stock_symbol, '.')[-1] ELSE '' END AS exchange
+    SELECT DISTINCT stock_symbol, date, {EXCHANGE} AS exchange
     FROM raw_stock_data),
 sessions AS (
     SELECT exchange, date, row_number() OVER (PARTITION BY exchange ORDER BY date) AS number

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,13 +41,11 @@ def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
     This is no setting for a whole session: elsewhere, a join on only part of its key could gather a huge
     group in one task.
     """
-    earlier = spark.conf.get(_JOINS_NEED_ALL_KEYS)
-    spark.conf.set(_JOINS_NEED_ALL_KEYS, "false")
-    try:
+    with ExitStack() as afterwards:
+        if spark.conf.get(_JOINS_NEED_ALL_KEYS) != "false":
+            spark.conf.set(_JOINS_NEED_ALL_KEYS, "false")
+            afterwards.callback(spark.conf.set, _JOINS_NEED_ALL_KEYS, "true")
         yield
-    finally:
-        if earlier != "false":
-            spark.conf.set(_JOINS_NEED_ALL_KEYS, earlier)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key
+from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key, symbol_filter
 from barlake.operators.skew import join_lookup
 from barlake.schemas import SYMBOL, TableSpec, ddl
 from barlake.session import joins_within_buckets
@@ -31,6 +31,10 @@ _CHANGES = "changes"
 _FULL = "full"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote one table at the same time, so the earlier one's rows may have been superseded."""
+
+
 class KeyedTable:
     """A stored table with one row per key, in the folder ``spec.name`` below ``root``.
 
@@ -66,10 +70,16 @@ class KeyedTable:
         self._catalog_name = name
         return name
 
-    def read(self, with_precedence: bool = False) -> DataFrame:
-        """The table as it stands now; later writes don't change the result."""
+    def read(self, scope: DataFrame | None = None, with_precedence: bool = False) -> DataFrame:
+        """The table as it stands now; later writes don't change the result.
+
+        ``scope`` holds distinct values of some key columns. It selects rows before their versions are
+        sorted out, which makes reading a small part cheap.
+        """
         live = self._live_batches()
         rows = self._scan(live)
+        if scope is not None:
+            rows = self._within(rows, scope)
         if len(live) > 1:
             rows = self._newest_versions(rows).where("NOT removed")
         return rows.select(*self.spec.columns, *(self.spec.precedence if with_precedence else ()))
@@ -86,19 +96,21 @@ class KeyedTable:
         """
         return self._append(rows.withColumn("removed", F.lit(False)), _CHANGES)
 
-    def upsert_changed(self, rows: DataFrame) -> DataFrame:
-        """Like ``upsert``, but writes and returns only the rows that differ from the stored ones."""
-        return self.upsert(rows if self.is_new() else diff_rows(rows, self.read(), self.spec.key))
+    def upsert_changed(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+        """Like ``upsert``, but writes and returns only the rows that differ from the stored ones.
+
+        If all rows lie within a known ``scope``, only that part of the table is read.
+        """
+        return self.upsert(rows if self.is_new() else diff_rows(rows, self.read(scope), self.spec.key))
 
     def sync(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
-        """Makes the part of the table that matches ``scope`` on its columns equal to ``rows``.
+        """Makes the part of the table within ``scope`` equal to ``rows``.
 
         Stored rows within the scope that don't come again are withdrawn; all others are left alone.
         """
         if self.is_new():
             return self.upsert(rows)
-        stored = join_lookup(self.read(), scope, scope.columns, "left_semi")
-        changes = diff_rows(rows.select(*self.spec.columns), stored, self.spec.key, deletes=True)
+        changes = diff_rows(rows.select(*self.spec.columns), self.read(scope), self.spec.key, deletes=True)
         return self._append(changes.withColumn("removed", F.expr("change = 'delete'")), _CHANGES)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -110,8 +122,9 @@ class KeyedTable:
         self._commit(self._claim_batch(), _FULL)
 
     def compact(self) -> None:
-        """Folds all batches into one."""
-        self.replace(self.read(with_precedence=True))
+        """Folds all batches into one. Its number is claimed first, so it can't hide a batch that it didn't read."""
+        batch = self._claim_batch()
+        self._append(self.read(with_precedence=True).withColumn("removed", F.lit(False)), _FULL, batch)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of compacted or abandoned batches, which a retention policy may expire."""
@@ -120,14 +133,20 @@ class KeyedTable:
         finished = sorted(batch for batch in written.difference(live) if batch < max(live, default=0))
         return [f"{self.location.uri}/batch={batch}" for batch in finished]
 
+    def _within(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
+        if self.spec.bucketed and SYMBOL in scope.columns:
+            by_bucket = scope.repartition(self._buckets, SYMBOL).hint("shuffle_hash")
+            return rows.where(symbol_filter(scope)).join(by_bucket, scope.columns, "left_semi")
+        return join_lookup(rows, scope, scope.columns, "left_semi")
+
     def _newest_versions(self, rows: DataFrame) -> DataFrame:
         order = (*self.spec.precedence, "batch")
         if self.spec.bucketed:
             return latest_in_series(rows, order, step=self.spec.key[1])
         return latest_per_key(rows, self.spec.key, order)
 
-    def _append(self, rows: DataFrame, kind: str) -> DataFrame:
-        name, batch = self.create(), self._claim_batch()
+    def _append(self, rows: DataFrame, kind: str, claimed: int | None = None) -> DataFrame:
+        name, batch = self.create(), claimed or self._claim_batch()
         typed = [f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in self._stored_columns.items()]
         rows = rows.selectExpr(*typed, f"{batch} AS batch")
         if self.spec.bucketed:
@@ -148,6 +167,8 @@ class KeyedTable:
 
     def _commit(self, batch: int, kind: str) -> None:
         self._mark(batch, kind)
+        if max(self._markers(_STARTED)) > batch:
+            raise ConcurrentWriteError(f"another job is writing {self.location.uri}; run this one again after it")
         if len(self._live_batches()) > MAX_LIVE_BATCHES:
             self.compact()
 

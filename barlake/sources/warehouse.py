@@ -30,6 +30,11 @@ class Warehouse:
         self.buckets = buckets or bucket_count(spark)
         self._tables: dict[str, KeyedTable] = {}
 
+    def create(self) -> None:
+        """Creates the dimension and the three layers where absent."""
+        for spec in STAR_SCHEMA:
+            self.table(spec).create()
+
     def table(self, spec: TableSpec) -> KeyedTable:
         if spec.name not in self._tables:
             self._tables[spec.name] = KeyedTable(self.spark, self.root, spec, self.buckets)

@@ -11,7 +11,6 @@ from barlake.operators.cleaning import fill_bars, priced
 from barlake.operators.dimension import with_company_name
 from barlake.operators.feed import deliveries, latest_deliveries
 from barlake.operators.indicators import RSI_PERIOD, newest_rows, with_bar_numbers, with_returns, with_rsi
-from barlake.operators.keys import read_symbols
 from barlake.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICE_COLUMNS, SILVER, SYMBOL, TableSpec
 from barlake.sources.warehouse import Warehouse
 from barlake.streaming.job import StreamJob
@@ -68,12 +67,11 @@ class FeedView(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.bars.upsert(latest_deliveries(deliveries(batch), self.values))
-        self.update(self.bars.read(with_precedence=True), arrived)
+        self.update(self.bars.upsert(latest_deliveries(deliveries(batch), self.values)))
 
     @abstractmethod
-    def update(self, bars: DataFrame, arrived: DataFrame) -> None:
-        """Recomputes, from all ``bars``, the part of the view that the ``arrived`` ones touch."""
+    def update(self, arrived: DataFrame) -> None:
+        """Recomputes the part of the view that the newly arrived bars touch."""
 
 
 class QuoteBoard(FeedView):
@@ -86,9 +84,9 @@ class QuoteBoard(FeedView):
         super().__init__(warehouse)
         self.stocks = stocks
 
-    def update(self, bars: DataFrame, arrived: DataFrame) -> None:
+    def update(self, arrived: DataFrame) -> None:
         touched = arrived.select(SYMBOL).distinct()
-        quoted = read_symbols(bars, touched).where("close_price IS NOT NULL")
+        quoted = self.bars.read(touched, with_precedence=True).where("close_price IS NOT NULL")
         self.table.sync(with_company_name(newest_rows(with_returns(quoted)), self.stocks), touched)
 
 
@@ -98,9 +96,9 @@ class RsiWatch(FeedView):
     output = RSI_WATCH
     values = ("close_price",)
 
-    def update(self, bars: DataFrame, arrived: DataFrame) -> None:
+    def update(self, arrived: DataFrame) -> None:
         touched = arrived.select(SYMBOL).distinct()
-        recent = newest_rows(priced(fill_bars(read_symbols(bars, touched))), RSI_PERIOD + 1)
+        recent = newest_rows(priced(fill_bars(self.bars.read(touched))), RSI_PERIOD + 1)
         current = with_rsi(with_returns(with_bar_numbers(recent))).where(F.col("bar_no") > RSI_PERIOD)
         self.table.sync(current.withColumn("zone", rsi_zone(F.col("rsi"))), touched)
 
@@ -111,13 +109,17 @@ class WeeklyBars(FeedView):
     output = WEEKLY_BARS
     values = BAR_VALUES
 
-    def update(self, bars: DataFrame, arrived: DataFrame) -> None:
-        week_start = F.trunc("date", "week").alias("week_start")
-        touched = arrived.select(SYMBOL, week_start).distinct()
+    def update(self, arrived: DataFrame) -> None:
+        week_start = F.trunc("date", "week")
+        touched_days = (
+            arrived.select(SYMBOL, week_start.alias("monday"))
+            .distinct()
+            .selectExpr(SYMBOL, "monday", "explode(sequence(0, 6)) AS weekday")
+            .selectExpr(SYMBOL, "date_add(monday, weekday) AS date")
+        )
         weeks = (
-            bars.select("*", week_start)
-            .join(touched, touched.columns, "left_semi")
-            .groupBy(*touched.columns)
+            self.bars.read(touched_days)
+            .groupBy(SYMBOL, week_start.alias("week_start"))
             .agg(
                 F.min_by("open_price", _date_if_known("open_price")).alias("open_price"),
                 F.max("high_price").alias("high_price"),

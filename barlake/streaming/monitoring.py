@@ -7,8 +7,8 @@ from barlake.functions.dates import utc_day, utc_hour
 from barlake.functions.numbers import nan_to_null
 from barlake.operators.feed import bar_date
 from barlake.operators.runs import collapse_runs
-from barlake.operators.skew import join_lookup
 from barlake.schemas import FEED_FILES, SYMBOL, TableSpec
+from barlake.sources.scratch import materialize
 from barlake.streaming.job import StreamJob
 
 # A row is old if its bar lies more than this many days before the day of the fetch.
@@ -79,11 +79,8 @@ class FeedMonitor(StreamJob):
         masks, symbol_hours = self.warehouse.table(FEED_ROW_MASKS), self.warehouse.table(FEED_SYMBOL_HOURS)
         rows = batch.withColumn("hour_start", utc_hour("fetched_at"))
         symbol_hours.upsert(rows.select(*FEED_SYMBOL_HOURS.columns).distinct())
-        # The calendar bounds the hours, however many rows they hold.
-        touched = F.broadcast(masks.upsert(_row_masks(rows, batch_id)).select("hour_start").distinct())
-        self.table.upsert(
-            _hourly_counts(*(table.read().join(touched, "hour_start", "left_semi") for table in (masks, symbol_hours)))
-        )
+        touched = materialize(masks.upsert(_row_masks(rows, batch_id)).select("hour_start").distinct())
+        self.table.upsert(_hourly_counts(masks.read(touched), symbol_hours.read(touched)))
 
 
 class OutageTracker(StreamJob):
@@ -95,7 +92,7 @@ class OutageTracker(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(FETCH_LOG)
         touched = log.upsert(batch.select(*FETCH_LOG.columns).distinct()).select(SYMBOL).distinct()
-        self.table.sync(outages(join_lookup(log.read(), touched, [SYMBOL], "left_semi")), touched)
+        self.table.sync(outages(log.read(touched)), touched)
 
 
 def outages(fetches: DataFrame) -> DataFrame:

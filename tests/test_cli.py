@@ -57,6 +57,7 @@ def test_each_stage_runs_alone(run, warehouse, capsys):
         ("catch-up {load} {feed}", 201),
         ("onboard {load} {feed}", 200),
         ("ingest-files {load} --landing {dir}/feed_files.parquet", 200),
+        ("ingest-both {load} {feed} --landing {dir}/feed_files.parquet", 202),
         ("stream bronze {load} --landing {dir}/price_feed* --checkpoint {dir}/checkpoint", 201),
     ],
 )

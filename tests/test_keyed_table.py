@@ -78,6 +78,18 @@ def test_a_write_that_fails_or_is_not_committed_loses_and_adds_nothing(spark, wa
     assert values(table.read(), "close_price") == [10, 11]
 
 
+def test_a_write_that_another_overtakes_fails_instead_of_vanishing(spark, warehouse):
+    table, rival = warehouse.silver, Warehouse(spark, warehouse.root).silver
+    commit = table._commit
+
+    def commit_after_the_rival(batch, kind):
+        rival.compact()
+        commit(batch, kind)
+
+    with mock.patch.object(table, "_commit", commit_after_the_rival), pytest.raises(keyed_table.ConcurrentWriteError):
+        table.upsert(silver(spark, ("A", 1, 1.0)))
+
+
 def test_a_table_keeps_its_buckets_when_opened_with_another_number(spark, warehouse):
     symbols = [f"S{number}" for number in range(10)]
     warehouse.silver.upsert(silver(spark, *((symbol, 1, 1.0) for symbol in symbols)))

@@ -15,6 +15,8 @@ from barlake.operators.skew import join_lookup
 from barlake.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
+DIMENSIONS = 40
+
 
 def plain_components(edges) -> dict:
     groups = {}
@@ -94,44 +96,45 @@ def test_components_of_a_long_chain_a_hub_and_loose_edges(spark):
     assert_same_rows(found, plain_components(edges).items())
 
 
-class TestCosineSearch:
-    DIMENSIONS = 40
-
-    @pytest.fixture(scope="class")
-    def points(self, spark):
-        """Noisy copies of a few directions and a crowd of exact copies, with all pairs that reach 0.8."""
-        chance = np.random.default_rng(0)
-        matrix = chance.normal(size=(60, self.DIMENSIONS)).repeat(10, axis=0)
-        matrix += chance.normal(scale=0.5, size=matrix.shape)
-        matrix[:50] = matrix[0]
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        rows = [(1, f"{number:03}", list(range(self.DIMENSIONS)), row.tolist()) for number, row in enumerate(matrix)]
-        rows.append((2, "other scope", *rows[0][2:]))
-        cosines = np.triu(matrix @ matrix.T, 1)
-        pairs = {(f"{a:03}", f"{b:03}"): cosines[a, b] for a, b in zip(*np.nonzero(cosines >= 0.8))}
-        return spark.createDataFrame(rows, "scope int, id string, indices array<int>, values array<double>"), pairs
-
-    @pytest.mark.parametrize("chunk_vectors", [100, 1000])
-    def test_without_hashing_every_pair_is_found(self, points, chunk_vectors):
-        vectors, pairs = points
-        search = CosineSearch(self.DIMENSIONS, 0.8, chunk_vectors=chunk_vectors)
-        assert_same_rows(search.pairs(vectors).collect(), [(1, *pair, cosine) for pair, cosine in pairs.items()])
-        assert plain_components(search.links(vectors).collect()) == plain_components(pairs)
-
-    def test_a_crowd_of_copies_gives_few_links(self, points):
-        vectors, pairs = points
-        assert CosineSearch(self.DIMENSIONS, 0.8).links(vectors).count() == len(plain_components(pairs))
-
-    def test_hashing_finds_nearly_all_pairs_and_no_false_ones(self, points):
-        vectors, pairs = points
-        search = CosineSearch(self.DIMENSIONS, 0.8, Hashing(bits=4, tables=8), chunk_vectors=40)
-        found = {(row.id_a, row.id_b): row.cosine for row in search.pairs(vectors).collect()}
-        assert found == pytest.approx({pair: pairs[pair] for pair in found})
-        borderline = [pair for pair, cosine in pairs.items() if cosine < 0.85]
-        assert sum(pair in found for pair in borderline) >= 0.95 * len(borderline)
-
-    def test_small_inputs_are_searched_exactly_and_large_ones_within_the_allowed_miss(self):
-        assert Hashing.cheapest(10_000, 0.8, 0.02) == Hashing.cheapest(10**9, 0.8, 0) == Hashing()
-        large = Hashing.cheapest(10**8, 0.8, 1e-12)
-        assert large.bits > 10
-        assert (1 - (1 - np.arccos(0.8) / np.pi) ** large.bits) ** large.tables <= 1e-12
+@pytest.fixture(scope="module")
+def points(spark):
+    """Noisy copies of a few directions and a crowd of exact copies, with all pairs that reach 0.8."""
+    chance = np.random.default_rng(0)
+    matrix = chance.normal(size=(60, DIMENSIONS)).repeat(10, axis=0)
+    matrix += chance.normal(scale=0.5, size=matrix.shape)
+    matrix[:50] = matrix[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    rows = [(1, f"{number:03}", list(range(DIMENSIONS)), row.tolist()) for number, row in enumerate(matrix)]
+    rows.append((2, "other scope", *rows[0][2:]))
+    cosines = np.triu(matrix @ matrix.T, 1)
+    pairs = {(f"{a:03}", f"{b:03}"): cosines[a, b] for a, b in zip(*np.nonzero(cosines >= 0.8))}
+    return spark.createDataFrame(rows, "scope int, id string, indices array<int>, values array<double>"), pairs
+
+
+@pytest.mark.parametrize("chunk_vectors", [100, 1000])
+def test_without_hashing_every_pair_is_found(points, chunk_vectors):
+    vectors, pairs = points
+    search = CosineSearch(DIMENSIONS, 0.8, chunk_vectors=chunk_vectors)
+    assert_same_rows(search.pairs(vectors).collect(), [(1, *pair, cosine) for pair, cosine in pairs.items()])
+    assert plain_components(search.links(vectors).collect()) == plain_components(pairs)
+
+
+def test_a_crowd_of_copies_gives_few_links(points):
+    vectors, pairs = points
+    assert CosineSearch(DIMENSIONS, 0.8).links(vectors).count() == len(plain_components(pairs))
+
+
+def test_hashing_finds_nearly_all_pairs_and_no_false_ones(points):
+    vectors, pairs = points
+    search = CosineSearch(DIMENSIONS, 0.8, Hashing(bits=4, tables=8), chunk_vectors=40)
+    found = {(row.id_a, row.id_b): row.cosine for row in search.pairs(vectors).collect()}
+    assert found == pytest.approx({pair: pairs[pair] for pair in found})
+    borderline = [pair for pair, cosine in pairs.items() if cosine < 0.85]
+    assert sum(pair in found for pair in borderline) >= 0.95 * len(borderline)
+
+
+def test_small_inputs_are_searched_exactly_and_large_ones_within_the_allowed_miss():
+    assert Hashing.cheapest(10_000, 0.8, 0.02) == Hashing.cheapest(10**9, 0.8, 0) == Hashing()
+    large = Hashing.cheapest(10**8, 0.8, 1e-12)
+    assert large.bits > 10
+    assert (1 - (1 - np.arccos(0.8) / np.pi) ** large.bits) ** large.tables <= 1e-12

@@ -1,30 +1,38 @@
-"""Every query that SQL can state is compared with its SQL."""
+"""Every query that SQL can state is compared with its SQL, on the sample tables and on the odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from barlake.plans.catalog import all_queries
 from tests.comparing import assert_matches_sql
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if find_spec(module := f"{query.__module__}_sql")
+    and (statement := getattr(import_module(module), name.upper(), None))
+}
 
-def _statement(query) -> str | None:
-    try:
-        statements = import_module(f"{query.__module__}_sql")
-    except ModuleNotFoundError:
-        return None
-    return getattr(statements, query.__name__.upper(), None)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_tables):
+    """Runs the selected comparisons side by side, since one small query leaves most cores idle."""
+    folders = {"sample": str(data_root / "sf0.01"), "odd": odd_tables}
 
-STATED = [pytest.param(query, sql, id=name) for name, query in all_queries().items() if (sql := _statement(query))]
+    def compare(name: str, kind: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, folders[kind]), folders[kind], STATEMENTS[name])
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["kind"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_sample_tables(spark, data_root, query, statement):
-    folder = str(data_root / "sf0.01")
-    assert assert_matches_sql(query(spark, folder), folder, statement) > 0
 
-
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_on_odd_rows(spark, odd_tables, query, statement):
-    assert assert_matches_sql(query(spark, odd_tables), odd_tables, statement) > 0
+@pytest.mark.parametrize("kind", ["sample", "odd"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_has_rows_and_they_match_its_sql(comparisons, name, kind):
+    assert comparisons[name, kind].result() > 0

@@ -9,7 +9,7 @@ import pytest
 
 from barlake.operators.cleaning import silver_rows
 from barlake.operators.indicators import gold_rows
-from barlake.operators.keys import diff_rows, read_symbols
+from barlake.operators.keys import diff_rows
 from barlake.plans import dashboards, feed, indicators, market
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BAR_KEY
@@ -48,8 +48,8 @@ def test_a_refresh_neither_shuffles_nor_leaves_the_jvm(spark, odd_tables, plan_o
 
 
 def test_a_few_symbols_are_read_from_their_buckets_only(spark, odd_tables, plan_of):
-    bronze = TableFolder(spark, odd_tables).bronze_warehouse().bronze.read()
-    one = read_symbols(bronze, spark.createDataFrame([("AAA.XN",)], "stock_symbol string"))
+    bronze = TableFolder(spark, odd_tables).bronze_warehouse().bronze
+    one = bronze.read(spark.createDataFrame([("AAA.XN",)], "stock_symbol string"))
     assert "SelectedBucketsCount: 1 out of" in plan_of(silver_rows(one))
 
 
