@@ -127,7 +127,7 @@ def with_rsi(returns: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
 
 
 def with_emas(rows: DataFrame, spans: Mapping[str, int], value: str = "close_price") -> DataFrame:
-    """Adds ``bar_no`` and an exponential moving average of ``value`` for each name and span.
+    """Adds an exponential moving average of ``value`` for each name and span.
 
     An average starts at the symbol's first value and gives each new one the weight ``2 / (span + 1)``.
 
@@ -136,7 +136,7 @@ def with_emas(rows: DataFrame, spans: Mapping[str, int], value: str = "close_pri
     """
     if any(span < 2 for span in spans.values()):
         raise ValueError(f"an exponential average needs a span of at least 2: {dict(spans)}")
-    rows = with_bar_numbers(rows)
+    rows = rows.withColumn("_row", bar_number() - 1)
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
     while decays:
         # The fastest decay sets the stretch; slower ones join it if they fade out within one stretch.
@@ -144,19 +144,19 @@ def with_emas(rows: DataFrame, spans: Mapping[str, int], value: str = "close_pri
         sharing = {name: decay for name, decay in decays.items() if decay**stretch < _NEGLIGIBLE_EMA_WEIGHT}
         rows = _with_decayed_sums(rows, value, sharing, stretch)
         decays = {name: decay for name, decay in decays.items() if name not in sharing}
-    return rows
+    return rows.drop("_row")
 
 
 def _with_decayed_sums(rows: DataFrame, value: str, decays: Mapping[str, float], stretch: int) -> DataFrame:
     """Restarts the weights every ``stretch`` rows, before they overflow, and carries the last sum over."""
-    rows = rows.selectExpr("*", f"(bar_no - 1) DIV {stretch} AS _stretch", f"(bar_no - 1) % {stretch} AS _step")
+    rows = rows.selectExpr("*", f"_row DIV {stretch} AS _stretch", f"_row % {stretch} AS _step")
     in_stretch = Window.partitionBy(SYMBOL, "_stretch").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     earlier = series().rowsBetween(Window.unboundedPreceding, -1)
 
     growth, sums, averages = {}, {}, {}
     for name, decay in decays.items():
         growth[f"_g_{name}"] = F.expr(f"pow({decay!r}D, -_step)")
-        term = F.expr(f"IF(bar_no = 1, 1D, {1 - decay!r}D) * `{value}` * `_g_{name}`")
+        term = F.expr(f"IF(_row = 0, 1D, {1 - decay!r}D) * `{value}` * `_g_{name}`")
         sums[f"_s_{name}"] = F.sum(term).over(in_stretch)
         closing = F.expr(f"IF(_step = {stretch - 1}, {decay!r}D * `_s_{name}` / `_g_{name}`, NULL)")
         carried = F.coalesce(F.last(closing, ignorenulls=True).over(earlier), F.lit(0.0))
@@ -170,7 +170,7 @@ def _with_decayed_sums(rows: DataFrame, value: str, decays: Mapping[str, float],
 
 
 def with_macd(closes: DataFrame, fast: int = MACD_FAST_SPAN, slow: int = MACD_SLOW_SPAN) -> DataFrame:
-    """Adds ``bar_no`` and ``macd``: the fast exponential average of the close minus the slow one."""
+    """Adds ``macd``: the fast exponential average of the close minus the slow one."""
     return (
         with_emas(closes, {"_fast": fast, "_slow": slow})
         .withColumn("macd", F.expr("_fast - _slow"))

@@ -50,26 +50,24 @@ def _runs_by_window(rows: DataFrame, key: list[str]) -> DataFrame:
     """Keeps the events that start a run. Each learns where its run ends from the next one kept."""
     in_order = Window.partitionBy(*key).orderBy("position")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        rows.withColumns(
-            {
-                "_event_no": F.dense_rank().over(in_order).cast("bigint"),
-                "_starts": ~F.lag("state").over(in_order).eqNullSafe(F.col("state")),
-                "_before": F.lag("position").over(in_order),
-                "_final": F.last("position").over(whole),
-            }
-        )
-        .where("_starts OR position = _final")
-        .withColumn("_after", F.lead(F.struct("_starts", "_event_no", "_before", "position")).over(in_order))
+    neighbours = {
+        "_event_no": F.dense_rank().over(in_order).cast("bigint"),
+        "_earlier_state": F.lag("state").over(in_order),
+        "_earlier_position": F.lag("position").over(in_order),
+    }
+    return (
+        rows.withColumns(neighbours)
+        .withColumn("_final", F.last(F.struct("_event_no", "position")).over(whole))
+        .where("state IS DISTINCT FROM _earlier_state")
+        .withColumn("_next", F.lead(F.struct("_event_no", "_earlier_position", "position")).over(in_order))
         .withColumn("run_no", F.row_number().over(in_order).cast("bigint"))
-        .where("_starts")
-    )
-    return starts.selectExpr(
-        *rows.columns,
-        "run_no",
-        "coalesce(_after._event_no - _event_no + int(NOT _after._starts), 1) AS events",
-        "IF(_after._starts, _after._before, _final) AS last",
-        "IF(_after._starts, _after.position, NULL) AS next",
+        .selectExpr(
+            *rows.columns,
+            "run_no",
+            "coalesce(_next._event_no, _final._event_no + 1) - _event_no AS events",
+            "coalesce(_next._earlier_position, _final.position) AS last",
+            "_next.position AS next",
+        )
     )
 
 

@@ -47,7 +47,7 @@ def moving_averages(
     """Simple and exponential moving averages of the close, warm-up rows included."""
     closes = TableFolder(spark, data_dir).closes()
     emas = {f"ema{span}": span for span in spans}
-    averages = with_moving_averages(with_emas(closes, emas), periods)
+    averages = with_emas(with_moving_averages(closes, periods), emas)
     return averages.select(*closes.columns, *(f"ma{period}" for period in periods), *emas)
 
 

@@ -49,7 +49,7 @@ def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent actions at once, so that one job's tail doesn't leave the cluster idle.
+    """Runs independent actions at once, so that one job's tail doesn't leave the cluster idle.
 
     The actions inherit the caller's job group and tags. Results come back in the order given.
     """

@@ -70,7 +70,8 @@ FETCH_OUTAGES = TableSpec(
 class FeedMonitor(StreamJob):
     """Exact counts per UTC hour of what came, and of what was repeated, undated, old or without a close.
 
-    A row that lands late counts in the hour in which it was fetched.
+    A row that lands late counts in the hour in which it was fetched. The monitor's tables record batch
+    numbers, so a new checkpoint needs a new warehouse.
     """
 
     output = FEED_HOURS
