@@ -4,29 +4,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_day
-from barlake.functions.windows import previous, previous_positive
+from barlake.functions.windows import previous_positive
 from barlake.operators.feed import latest_deliveries
-from barlake.schemas import SYMBOL
+from barlake.operators.keys import only_symbols
+from barlake.operators.skew import join_lookup
+from barlake.schemas import BAR_KEY, SYMBOL
+from barlake.sources.scratch import materialize
 
 
 def split_adjusted_closes(bars: DataFrame, delivered: DataFrame) -> DataFrame:
     """Stored closes on today's share basis, for the bars that were loaded before a later split.
 
-    A symbol's splits cut time into spans, each with the product of all ratios still to come. A bar
-    falls into at most one span, by the day on which it was loaded.
+    A symbol's splits and the loads of its bars are laid on one timeline. Walking it backwards, a running
+    product gives each bar the ratios of all splits after the day on which it was loaded.
     """
-    splits = latest_deliveries(delivered, ["stock_splits"]).where("stock_splits > 0")
-    still_to_come = Window.partitionBy(SYMBOL).orderBy(F.desc("date"))
-    spans = splits.select(
-        SYMBOL,
-        previous("date").alias("loaded_from"),
-        F.col("date").alias("loaded_before"),
-        F.product("stock_splits").over(still_to_come).alias("split_factor"),
+    reported = materialize(delivered.where("stock_splits > 0").select(*BAR_KEY).distinct())
+    versions = join_lookup(delivered, reported, BAR_KEY, "left_semi")
+    splits = latest_deliveries(versions, ["stock_splits"]).where("stock_splits > 0")
+    timeline = (
+        only_symbols(bars, reported)
+        .select("date", SYMBOL, "close_price", utc_day("data_ingestion_timestamp").alias("day"))
+        .unionByName(splits.select(SYMBOL, F.col("date").alias("day"), "stock_splits"), allowMissingColumns=True)
     )
+    later_days = Window.partitionBy(SYMBOL).orderBy(-F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        bars.withColumn("loaded", utc_day("data_ingestion_timestamp"))
-        .join(spans, SYMBOL)
-        .where("loaded < loaded_before AND (loaded_from IS NULL OR loaded >= loaded_from)")
+        timeline.withColumn("split_factor", F.product("stock_splits").over(later_days))
+        .where("date IS NOT NULL AND split_factor IS NOT NULL")
         .selectExpr(
             "date", SYMBOL, "close_price", "split_factor", "try_divide(close_price, split_factor) AS restated_close"
         )

@@ -73,8 +73,9 @@ def load_accounts(
 def latest_versions(delivered: DataFrame) -> DataFrame:
     """The newest version of each bar, with the number of different feed rows that brought the bar."""
     rows = delivered.select("date", SYMBOL, *BAR_VALUES, *_LANDING)
-    versions = F.count_distinct("feed_seq").alias("versions")
-    return latest_per_key(rows, ["date", SYMBOL], _LANDING, versions)
+    key = ["date", SYMBOL]
+    versions = rows.groupBy(*key).agg(F.count_distinct("feed_seq").alias("versions"))
+    return latest_per_key(rows, key, _LANDING).join(versions.hint("merge"), key)
 
 
 def unapplied_corrections(

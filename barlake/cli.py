@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs.daily import DailySettings, current_run_time, onboard, run_daily
 from barlake.jobs.export import ExportStatus, export_tables, warehouse_exports
-from barlake.jobs.ingest import catch_up, ingest_answers, ingest_both_channels, ingest_feed
+from barlake.jobs.ingest import catch_up, ingest_answers, ingest_both_channels, ingest_feed, ingest_from_provider
 from barlake.jobs.refresh import refresh_layers, restate
 from barlake.jobs.setup import import_bronze, import_stocks, set_up
 from barlake.operators.loading import DEFAULT_START_DATE
@@ -20,12 +20,13 @@ from barlake.schemas import BRONZE, FEED_FILES, PRICE_FEED, STOCKS
 from barlake.session import build_session
 from barlake.sources.answers import read_answer_folder
 from barlake.sources.inputs import read_declared, read_watchlist
+from barlake.sources.provider import load_provider
 from barlake.sources.warehouse import STAR_SCHEMA, Warehouse
 from barlake.streaming.boards import QuoteBoard, RsiWatch, WeeklyBars
 from barlake.streaming.job import StreamJob
 from barlake.streaming.landing import answer_stream, parquet_stream
 from barlake.streaming.layers import AnswerStream, BronzeStream, CrossAlertStream, GoldStream
-from barlake.streaming.monitoring import FeedMonitor, OutageTracker
+from barlake.streaming.monitoring import AnswerHealth, FeedMonitor, OutageTracker
 
 
 class Run:
@@ -35,8 +36,13 @@ class Run:
         self.spark = spark
         self.options = options
 
+    def chosen(self, *names: str) -> dict[str, object]:
+        """The named options, to pass on as keyword arguments."""
+        return {name: getattr(self.options, name) for name in names}
+
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.buckets)
+        inputs = filter(None, (vars(self.options).get(name) for name in ("bronze", "feed", "landing")))
+        return Warehouse(self.spark, self.options.warehouse, self.options.buckets, inputs)
 
     def watchlist(self) -> DataFrame:
         if not self.options.watchlist:
@@ -61,14 +67,18 @@ STREAM_JOBS: dict[str, Callable[[Run], StreamJob]] = {
     "rsi": lambda run: RsiWatch(run.warehouse()),
     "weekly-bars": lambda run: WeeklyBars(run.warehouse()),
     "monitor": lambda run: FeedMonitor(run.warehouse()),
+    "answer-health": lambda run: AnswerHealth(run.warehouse()),
     "outages": lambda run: OutageTracker(run.warehouse()),
 }
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
-    "--buckets": {"type": int, "help": "buckets of a new warehouse (default: one per core)"},
-    "--watchlist": {"help": "Parquet table, or JSON object of company names and tickers"},
+    "--buckets": {"type": int, "help": "buckets of a new warehouse (default: to suit the cores and the input)"},
+    "--watchlist": {"required": True, "help": "Parquet table, or JSON object of company names and tickers"},
     "--feed": {"required": True, "help": "Parquet file or folder of the typed feed"},
+    "--provider": {"required": True, "type": load_provider, "help": "MODULE:FUNCTION that returns a symbol's bars"},
+    "--connections": {"type": int, "help": "most requests to the provider at once (default: one per core)"},
+    "--lookback-days": {"type": int, "default": 0, "help": "also reload so many days before the last stored one"},
     "--landing": {"required": True, "help": "folder in which Parquet files of the job's input land"},
     "--text-files": {"action": "store_true", "help": "the landing folder holds CSV and JSON answers instead"},
     "--stocks": {"help": "Parquet table of an existing company dimension"},
@@ -80,7 +90,7 @@ _OPTIONS = {
     "--text-dates": {"action": "store_true", "help": "export dates and times as text"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute' (default: catch up and stop)"},
-    "--tables": {"required": True, "help": "folder of NAME.parquet tables, such as the snapshot folder"},
+    "--tables": {"required": True, "help": "a warehouse, or a folder of NAME.parquet tables"},
     "--set": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE"), "help": "a parameter"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
     "job": {"choices": list(STREAM_JOBS)},
@@ -88,7 +98,14 @@ _OPTIONS = {
 }
 
 # How the text of a query's parameter is read, by the type of its default. Lists are written as JSON.
-_PARAMETER_READERS = {dt.date: dt.date.fromisoformat, dt.datetime: dt.datetime.fromisoformat, tuple: json.loads}
+_PARAMETER_READERS = {
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: dt.datetime.fromisoformat,
+    int: int,
+    tuple: json.loads,
+}
+
+_LOAD_SETTINGS = ("run_time", "start_date", "lookback_days")
 
 
 def _setup(run: Run) -> DataFrame:
@@ -108,7 +125,13 @@ def _import(run: Run) -> None:
 
 def _ingest(run: Run) -> DataFrame:
     """Load new bars from the feed into Bronze."""
-    return ingest_feed(run.warehouse(), run.feed(), run.watchlist(), run.options.run_time, run.options.start_date)
+    return ingest_feed(run.warehouse(), run.feed(), run.watchlist(), **run.chosen(*_LOAD_SETTINGS))
+
+
+def _fetch(run: Run) -> DataFrame:
+    """Ask a provider for each tracked symbol's new bars and load them into Bronze."""
+    settings = run.chosen(*_LOAD_SETTINGS, "connections")
+    return ingest_from_provider(run.warehouse(), run.options.provider, run.watchlist(), **settings)
 
 
 def _ingest_files(run: Run) -> DataFrame:
@@ -149,11 +172,12 @@ def _export(run: Run) -> None:
 
 
 def _daily(run: Run) -> None:
-    """Run setup, ingest, refresh and export in order."""
+    """Run setup, ingest (with --feed) or fetch (with --provider), refresh and export in order."""
     options = run.options
-    settings = DailySettings(
-        options.watchlist, options.feed, options.snapshots, options.lake, options.start_date, options.run_time
-    )
+    if bool(options.feed) == bool(options.provider):
+        raise SystemExit("this job needs either --feed or --provider")
+    others = run.chosen(*_LOAD_SETTINGS, "provider", "connections")
+    settings = DailySettings(options.watchlist, options.feed, options.snapshots, options.lake, **others)
     _report(run_daily(run.warehouse(), settings))
 
 
@@ -188,12 +212,14 @@ def _query(run: Run) -> DataFrame:
 
 _WAREHOUSE = ("--warehouse", "--buckets")
 _LOAD = (*_WAREHOUSE, "--watchlist", "--start-date")
+_TIMED_LOAD = (*_LOAD, "--run-time", "--lookback-days")
 
 _COMMANDS = {
-    "daily": (_daily, (*_LOAD, "--feed", "--run-time", "--snapshots", "--lake")),
+    "daily": (_daily, (*_TIMED_LOAD, "--feed", "--provider", "--connections", "--snapshots", "--lake")),
     "setup": (_setup, (*_WAREHOUSE, "--watchlist", "--output")),
     "import": (_import, (*_WAREHOUSE, "--stocks", "--bronze")),
-    "ingest": (_ingest, (*_LOAD, "--feed", "--run-time", "--output")),
+    "ingest": (_ingest, (*_TIMED_LOAD, "--feed", "--output")),
+    "fetch": (_fetch, (*_TIMED_LOAD, "--provider", "--connections", "--output")),
     "ingest-files": (_ingest_files, (*_LOAD, "--landing", "--text-files", "--output")),
     "ingest-both": (_ingest_both, (*_LOAD, "--feed", "--landing", "--text-files")),
     "catch-up": (_catch_up, (*_LOAD, "--feed")),
@@ -205,7 +231,9 @@ _COMMANDS = {
     "stream": (_stream, ("job", *_LOAD, "--landing", "--text-files", "--checkpoint", "--interval")),
     "query": (_query, ("query", "--tables", "--set", "--output")),
 }
-_WATCHLIST_OPTIONAL = ("refresh", "stream")
+
+# Options that these commands can do without, although the others require them.
+_OPTIONAL = {"daily": ("--feed", "--provider"), "refresh": ("--watchlist",), "stream": ("--watchlist",)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -216,8 +244,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options:
             argument = command.add_argument(option, **_OPTIONS[option])
-            if option == "--watchlist":
-                argument.required = name not in _WATCHLIST_OPTIONAL
+            if option in _OPTIONAL.get(name, ()):
+                argument.required = False
         command.set_defaults(action=action, run_time=current_run_time())
     return parser
 

@@ -82,6 +82,12 @@ def run_start(state: Column) -> Column:
     return forward_fill(F.when(starts, F.col("date")))
 
 
+def full_window(aggregate: Callable[[Column | str], Column], value: Column | str, rows: int) -> Column:
+    """An aggregate of the last ``rows`` values; null unless all of them exist. Meant for short frames."""
+    frame = trailing(rows)
+    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+
+
 def rolling_sum(value: Column | str, rows: int) -> Column:
     """The sum of the last ``rows`` values; null unless all of them exist."""
     return reduce(add, block_aggregates(F.sum, value, block_sizes(rows, _SUM_BLOCK_ROWS)))
@@ -103,10 +109,7 @@ def block_aggregates(
     aggregate: Callable[[Column | str], Column], value: Column | str, sizes: Sequence[int]
 ) -> list[Column]:
     """An aggregate over adjoining blocks, back from the current row; null for a block that lacks a value."""
-    complete = {
-        size: F.when(F.count(value).over(trailing(size)) == size, aggregate(value).over(trailing(size)))
-        for size in set(sizes)
-    }
+    complete = {size: full_window(aggregate, value, size) for size in set(sizes)}
     if len(sizes) == 1:
         return list(complete.values())
     ordered = series()

@@ -1,4 +1,4 @@
-"""Loading the provider's bars into Bronze, from the typed feed or from landed text files."""
+"""Loading the provider's bars into Bronze, from the typed feed, from landed text files or by asking for them."""
 
 import datetime as dt
 
@@ -18,6 +18,7 @@ from barlake.operators.loading import (
 )
 from barlake.schemas import LOAD_LOG, REJECTED_FETCHES, REJECTED_FILES, SYMBOL
 from barlake.sources.answers import answer_deliveries, answer_outcomes, parse_answers, rejected_answers
+from barlake.sources.provider import Provider, fetch_answers
 from barlake.sources.scratch import materialize
 from barlake.sources.warehouse import Warehouse
 
@@ -43,19 +44,35 @@ def ingest_feed(
     watchlist: DataFrame,
     run_time: dt.datetime,
     start_date: dt.date = DEFAULT_START_DATE,
+    lookback_days: int = 0,
 ) -> DataFrame:
     """The incremental load: upserts each tracked symbol's bars from its last stored date on.
 
-    Symbols without stored bars are loaded from ``start_date``. A loaded bar replaces the stored one
-    whole, even with nulls, and is stamped with ``run_time``. Returns the rows taken per symbol, which
-    are also kept in the ``load_log`` table.
+    Symbols without stored bars are loaded from ``start_date``, and ``lookback_days`` lets in corrections
+    of recent bars. A loaded bar replaces the stored one whole, even with nulls, and is stamped with
+    ``run_time``. Returns the rows taken per symbol, which are also kept in the ``load_log`` table.
     """
-    batch = incremental_batch(screen_feed(warehouse, feed), _cursors(warehouse, watchlist, start_date))
-    loaded = warehouse.bronze.upsert(stamped(batch, run_time))
-    taken = loaded.groupBy(F.col("data_ingestion_timestamp").alias("run_time"), SYMBOL).agg(
-        F.count("*").alias("rows_taken"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    )
-    return warehouse.table(LOAD_LOG).upsert(taken)
+    starts = _cursors(warehouse, watchlist, start_date, lookback_days)
+    return _load_and_log(warehouse, incremental_batch(screen_feed(warehouse, feed), starts), run_time)
+
+
+def ingest_from_provider(
+    warehouse: Warehouse,
+    provider: Provider,
+    watchlist: DataFrame,
+    run_time: dt.datetime,
+    start_date: dt.date = DEFAULT_START_DATE,
+    lookback_days: int = 0,
+    connections: int | None = None,
+) -> DataFrame:
+    """Like ``ingest_feed``, but asks the provider for just the bars that each symbol needs.
+
+    A symbol whose request fails or whose answer is unreadable is listed in ``rejected_files``. Its cursor
+    stays where it is, so the next load asks for the same days again.
+    """
+    starts = materialize(_cursors(warehouse, watchlist, start_date, lookback_days))
+    parsed = screen_answers(warehouse, fetch_answers(starts, provider, connections))
+    return _load_and_log(warehouse, incremental_batch(answer_deliveries(parsed), starts), run_time)
 
 
 def catch_up(
@@ -97,5 +114,13 @@ def ingest_both_channels(
     return warehouse.bronze.upsert(stamped(from_cursor(merged, _cursors(warehouse, watchlist, start_date))))
 
 
-def _cursors(warehouse: Warehouse, watchlist: DataFrame, start_date: dt.date) -> DataFrame:
-    return cursors(watchlist, latest_dates(warehouse.bronze.read()), start_date)
+def _cursors(warehouse: Warehouse, watchlist: DataFrame, start_date: dt.date, lookback_days: int = 0) -> DataFrame:
+    return cursors(watchlist, latest_dates(warehouse.bronze.written_keys()), start_date, lookback_days)
+
+
+def _load_and_log(warehouse: Warehouse, batch: DataFrame, run_time: dt.datetime) -> DataFrame:
+    loaded = warehouse.bronze.upsert(stamped(batch, run_time))
+    taken = loaded.groupBy(F.col("data_ingestion_timestamp").alias("run_time"), SYMBOL).agg(
+        F.count("*").alias("rows_taken"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    )
+    return warehouse.table(LOAD_LOG).upsert(taken)

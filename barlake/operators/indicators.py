@@ -10,16 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.indicators import rsi, volatility
 from barlake.functions.numbers import annualized, gain, loss, relative_change
-from barlake.functions.windows import (
-    bar_number,
-    block_aggregates,
-    block_sizes,
-    following,
-    previous,
-    rolling_mean,
-    series,
-)
+from barlake.functions.windows import bar_number, block_aggregates, block_sizes, following, previous, rolling_mean
 from barlake.schemas import GOLD, INDICATOR_COLUMNS, SYMBOL
 
 # Periods of the Gold indicators, in rows.
@@ -90,13 +83,16 @@ def with_volatility(returns: DataFrame, periods: Mapping[str, int] | None = None
 
     ``periods`` maps each new column to its number of returns; the default is Gold's ``volatility``.
     """
-    blocks, pooled = {}, {}
+    blocks, deviations = {}, {}
     for name, period in (periods or {"volatility": VOLATILITY_PERIOD}).items():
         sizes = block_sizes(period, VOLATILITY_PERIOD)
-        blocks[f"_means_{name}"] = F.array(*block_aggregates(F.avg, "daily_return", sizes))
-        blocks[f"_variances_{name}"] = F.array(*block_aggregates(F.var_pop, "daily_return", sizes))
-        pooled[name] = annualized(_pooled_stddev(f"`_means_{name}`", f"`_variances_{name}`", sizes))
-    return returns.withColumns(blocks).withColumns(pooled).drop(*blocks)
+        if len(sizes) == 1:
+            blocks[name] = volatility("daily_return", period)
+        else:
+            blocks[name] = F.array(*block_aggregates(F.var_pop, "daily_return", sizes))
+            blocks[f"_means_{name}"] = F.array(*block_aggregates(F.avg, "daily_return", sizes))
+            deviations[name] = annualized(_pooled_stddev(f"`_means_{name}`", f"`{name}`", sizes))
+    return returns.withColumns(blocks).withColumns(deviations).drop(*(f"_means_{name}" for name in deviations))
 
 
 def _pooled_stddev(means: str, variances: str, sizes: Sequence[int]) -> Column:
@@ -104,28 +100,26 @@ def _pooled_stddev(means: str, variances: str, sizes: Sequence[int]) -> Column:
 
     Means are measured from the first block's, so that steady returns give 0 and not rounding noise.
     """
-    squares = " + ".join(f"{size} * {variances}[{i}]" for i, size in enumerate(sizes))
-    if shifts := [(size, f"({means}[{i}] - {means}[0])") for i, size in enumerate(sizes) if i]:
-        net = " + ".join(f"{size} * {shift}" for size, shift in shifts)
-        between = " + ".join(f"{size} * {shift} * {shift}" for size, shift in shifts)
-        squares += f" + {between} - ({net}) * ({net}) / {sum(sizes)}"
-    return F.expr(f"sqrt(try_divide({squares}, {sum(sizes) - 1}))")
+    shifts = [(size, f"({means}[{i}] - {means}[0])") for i, size in enumerate(sizes) if i]
+    within = " + ".join(f"{size} * {variances}[{i}]" for i, size in enumerate(sizes))
+    between = " + ".join(f"{size} * {shift} * {shift}" for size, shift in shifts)
+    net = " + ".join(f"{size} * {shift}" for size, shift in shifts)
+    return F.expr(f"sqrt(({within} + {between} - ({net}) * ({net}) / {sum(sizes)}) / {sum(sizes) - 1})")
 
 
-def with_rsi(returns: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
-    """Adds ``gain``, ``loss``, ``avg_gain``, ``avg_loss`` and ``rsi`` to the result of ``with_returns``.
-
-    The RSI is the share of rises in all recent movement, in percent, from simple means. It is 100
-    without falls, 0 without rises, and null if the close never moved.
-    """
+def with_gains_and_losses(returns: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
+    """Adds ``gain`` and ``loss``, and their means ``avg_gain`` and ``avg_loss``, to the result of ``with_returns``."""
     delta = F.col("price_delta")
-    return (
-        returns.withColumns({"gain": gain(delta), "loss": loss(delta)})
-        .withColumns({"avg_gain": rolling_mean("gain", period), "avg_loss": rolling_mean("loss", period)})
-        .withColumn("rsi", F.expr("100 * try_divide(avg_gain, avg_gain + avg_loss)"))
+    return returns.withColumns({"gain": gain(delta), "loss": loss(delta)}).withColumns(
+        {"avg_gain": rolling_mean("gain", period), "avg_loss": rolling_mean("loss", period)}
     )
 
 
+def with_rsi(returns: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
+    """Adds ``rsi`` to the result of ``with_returns``."""
+    return returns.withColumn("rsi", rsi(F.col("price_delta"), period))
+
+
 def with_emas(rows: DataFrame, spans: Mapping[str, int], value: str = "close_price") -> DataFrame:
     """Adds an exponential moving average of ``value`` for each name and span.
 
@@ -151,7 +145,8 @@ def _with_decayed_sums(rows: DataFrame, value: str, decays: Mapping[str, float],
     """Restarts the weights every ``stretch`` rows, before they overflow, and carries the last sum over."""
     rows = rows.selectExpr("*", f"_row DIV {stretch} AS _stretch", f"_row % {stretch} AS _step")
     in_stretch = Window.partitionBy(SYMBOL, "_stretch").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = series().rowsBetween(Window.unboundedPreceding, -1)
+    # This is date order too, but spelled so that the rows need not be sorted again.
+    earlier = Window.partitionBy(SYMBOL).orderBy("_stretch", "date").rowsBetween(Window.unboundedPreceding, -1)
 
     growth, sums, averages = {}, {}, {}
     for name, decay in decays.items():
@@ -180,8 +175,17 @@ def with_macd(closes: DataFrame, fast: int = MACD_FAST_SPAN, slow: int = MACD_SL
 
 def with_rolling_indicators(closes: DataFrame) -> DataFrame:
     """Adds ``bar_no`` and the Gold indicators that need only the last 200 rows, which is all but MACD."""
-    computed = with_rsi(with_volatility(with_moving_averages(with_returns(with_bar_numbers(closes)))))
-    return computed.drop("previous_close", "price_delta", "gain", "loss", "avg_gain", "avg_loss")
+    close, close_before = F.col("close_price"), previous("close_price")
+    daily_return = relative_change(close, close_before)
+    return with_bar_numbers(closes).withColumns(
+        {
+            "daily_return": daily_return,
+            "ma50": rolling_mean(close, MEDIUM_TREND_PERIOD),
+            "ma200": rolling_mean(close, LONG_TREND_PERIOD),
+            "volatility": volatility(daily_return, VOLATILITY_PERIOD),
+            "rsi": rsi(close - close_before, RSI_PERIOD),
+        }
+    )
 
 
 def with_indicators(closes: DataFrame) -> DataFrame:

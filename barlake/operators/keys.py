@@ -11,18 +11,14 @@ from barlake.schemas import SYMBOL
 MAX_LITERAL_SYMBOLS = 100
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Iterable[str], *aggregates: Column
-) -> DataFrame:
-    """One whole row per key: the greatest by the ``order`` columns, with any further aggregates.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str]) -> DataFrame:
+    """One whole row per key: the greatest by the ``order`` columns, in which null is least.
 
-    Every task reduces its own rows before the shuffle, so a key with very many versions is harmless.
+    Spark applies the limit of one row in every task before the shuffle, so a key with very many versions
+    is harmless.
     """
-    order = list(order)
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    grouped = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_latest"), *aggregates)
-    whole_row = [name if name in key else f"_latest.{name}" for name in rows.columns]
-    return grouped.select(*whole_row, *grouped.columns[len(key) + 1 :])
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def latest_in_series(rows: DataFrame, order: Iterable[str], step: str = "date") -> DataFrame:

@@ -28,17 +28,18 @@ def newest_stored_date(bronze: DataFrame) -> Column:
     return bronze.agg(F.max("date")).scalar()
 
 
-def cursors(watchlist: DataFrame, stored: DataFrame, start_date: dt.date = DEFAULT_START_DATE) -> DataFrame:
+def cursors(
+    watchlist: DataFrame, stored: DataFrame, start_date: dt.date = DEFAULT_START_DATE, lookback_days: int = 0
+) -> DataFrame:
     """Each tracked symbol's ``start_date``, beside the columns of ``stored``, which has ``latest_date``.
 
-    The last stored day is taken again, since it may have been loaded before the session settled.
+    The last stored day is taken again, since it may have been loaded before the session settled. To
+    catch corrections, so are the ``lookback_days`` before it, but none before ``start_date``.
     """
-    return (
-        watchlist.select(SYMBOL)
-        .distinct()
-        .join(stored, SYMBOL, "left")
-        .withColumn("start_date", F.coalesce("latest_date", F.lit(start_date)))
-    )
+    if lookback_days < 0:
+        raise ValueError(f"a load that looks back {lookback_days} days would skip new bars")
+    first_day = F.greatest(F.date_sub("latest_date", lookback_days), F.least("latest_date", F.lit(start_date)))
+    return watchlist.select(SYMBOL).distinct().join(stored, SYMBOL, "left").withColumn("start_date", first_day)
 
 
 def from_cursor(bars: DataFrame, starts: DataFrame) -> DataFrame:

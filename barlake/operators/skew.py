@@ -68,6 +68,6 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _is_small(rows: DataFrame, max_files: int = _SMALL_FILES) -> bool:
     """Whether the files that the rows are selected from are known to be small."""
-    files = rows.inputFiles()
+    files = [] if rows.isStreaming else rows.inputFiles()
     sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
     return 0 < len(files) <= max_files and sum(sizes) <= _SMALL_BYTES

@@ -2,7 +2,8 @@
 
 The folder holds ``watchlist``, ``stocks``, ``raw_stock_data``, ``price_feed`` and ``feed_files``, each as
 ``NAME.parquet``; a query reads only those that it needs and never changes them. Queries that run a job
-do so in a warehouse of their own in the shared scratch folder, as a trial run.
+do so in a warehouse of their own in the shared scratch folder, as a trial run. The folder may also be
+the root of a warehouse; reports then start from its stored layers.
 
 Beside each module, ``*_sql`` states the same results in plain DuckDB SQL, and the tests compare the two.
 """

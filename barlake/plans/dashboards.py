@@ -4,39 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import dashboards
 from barlake.analytics.thinning import thin_lines
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 
 DEFAULT_COMPANY = "Quorvane Union Bank"
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of raw values, clean values and indicators, with company, sector and country."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return dashboards.wide_facts(tables.stocks(), tables.bars())
 
 
 def company_slice(spark: SparkSession, data_dir: str, company_name: str = DEFAULT_COMPANY) -> DataFrame:
     """The prices and indicators behind one company's trend, RSI, MACD and volatility charts."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return dashboards.company_history(tables.stocks(), tables.bronze(), company_name)
 
 
 def latest_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning screen: each tracked company's newest indicators and what they signal."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return dashboards.morning_screen(tables.watchlist(), tables.closes())
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly, quarterly and yearly bars."""
-    return dashboards.roll_up(TableFolder(spark, data_dir).silver())
+    return dashboards.roll_up(open_tables(spark, data_dir).silver())
 
 
 def calendar_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every calendar day, so that charts of different exchanges line up."""
-    return dashboards.every_calendar_day(TableFolder(spark, data_dir).closes(also=["volume"]))
+    return dashboards.every_calendar_day(open_tables(spark, data_dir).closes(also=["volume"]))
 
 
 def chart_line_thinning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest points that draw each price line within 2% of every close."""
-    return thin_lines(TableFolder(spark, data_dir).closes())
+    return thin_lines(open_tables(spark, data_dir).closes())

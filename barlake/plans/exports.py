@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.jobs.export import Export, ExportStatus, export_tables, published_rows
 from barlake.jobs.refresh import refresh_gold
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 from barlake.schemas import BRONZE, GOLD, SILVER, STOCKS, SYMBOL
 from barlake.sources.lake import lake_path, read_published, write_snapshot
 from barlake.sources.scratch import scratch_folder
@@ -18,7 +18,7 @@ def export_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each table's status, with the rows, symbols and dates found in the lake afterwards.
     """
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     warehouse = tables.warehouse()
     warehouse.silver.upsert(tables.silver())
     refresh_gold(warehouse)
@@ -36,7 +36,7 @@ def export_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current raw bars as published for dashboards that expect dates and audit times as text."""
-    export = Export(BRONZE, TableFolder(spark, data_dir).bars).with_text_dates()
+    export = Export(BRONZE, open_tables(spark, data_dir).bars).with_text_dates()
     lake_root = scratch_folder(spark, "lake")
     write_snapshot(export.read(), lake_path(lake_root, export.spec))
     return read_published(spark, lake_root, export.spec)

@@ -3,68 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import corporate_actions, feed_audit
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 
 
 def load_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date from which each tracked symbol must be fetched next, and how far it lags."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return feed_audit.cursor_report(tables.watchlist(), tables.bronze())
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked symbol, the rows that a load rejects, skips and takes, and the bars it writes."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return feed_audit.load_accounts(tables.watchlist(), tables.bronze(), tables.feed())
 
 
 def feed_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every delivered bar, and how often the bar came."""
-    return feed_audit.latest_versions(TableFolder(spark, data_dir).delivered())
+    return feed_audit.latest_versions(open_tables(spark, data_dir).delivered())
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections that the incremental load never applies, because they lie behind the cursor."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return feed_audit.unapplied_corrections(tables.bronze(), tables.delivered())
 
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of every bar: its states, and when each was current."""
-    return feed_audit.revision_history(TableFolder(spark, data_dir).delivered())
+    return feed_audit.revision_history(open_tables(spark, data_dir).delivered())
 
 
 def correction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late revisions come, which tells how far back a load would have to look to catch them."""
-    return feed_audit.revision_delays(TableFolder(spark, data_dir).delivered())
+    return feed_audit.revision_delays(open_tables(spark, data_dir).delivered())
 
 
 def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest close as known at each month's end, beside its final value."""
-    return feed_audit.closes_as_known(TableFolder(spark, data_dir).feed())
+    return feed_audit.closes_as_known(open_tables(spark, data_dir).feed())
 
 
 def split_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored closes on today's share basis, for bars that were loaded before a split."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return corporate_actions.split_adjusted_closes(tables.bars(), tables.delivered())
 
 
 def dividend_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dividends that loads drop, once each, with their yield on the close before."""
-    return corporate_actions.dividends(TableFolder(spark, data_dir).delivered())
+    return corporate_actions.dividends(open_tables(spark, data_dir).delivered())
 
 
 def dividend_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A true adjusted close for the typed feed, where loads can only copy the close."""
-    return corporate_actions.total_return_closes(TableFolder(spark, data_dir).delivered())
+    return corporate_actions.total_return_closes(open_tables(spark, data_dir).delivered())
 
 
 def feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against estimated distinct symbols and bars, which shows how much is fetched again."""
-    return feed_audit.distinct_counts(TableFolder(spark, data_dir).feed())
+    return feed_audit.distinct_counts(open_tables(spark, data_dir).feed())
 
 
 def feed_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that flood the feed in each month."""
-    return feed_audit.heavy_symbols(TableFolder(spark, data_dir).feed())
+    return feed_audit.heavy_symbols(open_tables(spark, data_dir).feed())

@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from barlake.analytics.feed_audit import disagreements
 from barlake.jobs.ingest import ingest_answers, ingest_both_channels, screen_answers
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 from barlake.sources.answers import answer_bars, answer_deliveries, answer_outcomes, parse_answers, read_answer_folder
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The typed bars of all readable CSV answers in ``feed_files``, or in a folder of such files."""
-    return _scan(TableFolder(spark, data_dir), landing_dir, "csv")
+    return _scan(spark, data_dir, landing_dir, "csv")
 
 
 def scan_json_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The typed bars of all readable JSON answers in ``feed_files``, or in a folder of such files."""
-    return _scan(TableFolder(spark, data_dir), landing_dir, "json")
+    return _scan(spark, data_dir, landing_dir, "json")
 
 
 def file_outcomes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether each answer failed, is empty, is bad or can be loaded. Bad ones go to the warehouse's quarantine."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return answer_outcomes(screen_answers(tables.warehouse(warehouse_dir), tables.answers()))
 
 
 def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after one incremental load of the landed answers on top of the stored bars."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     answers, watchlist = tables.answers(), tables.watchlist()
     warehouse = tables.bronze_warehouse()
     ingest_answers(warehouse, answers, watchlist)
@@ -36,7 +36,7 @@ def bronze_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest_both_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after one incremental load of the typed feed and the landed answers together."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     feed, answers, watchlist = tables.feed(), tables.answers(), tables.watchlist()
     warehouse = tables.bronze_warehouse()
     ingest_both_channels(warehouse, feed, answers, watchlist)
@@ -45,10 +45,10 @@ def bronze_ingest_both_channels(spark: SparkSession, data_dir: str) -> DataFrame
 
 def channel_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values on which the typed feed and the landed answers contradict each other."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return disagreements(tables.delivered(), answer_deliveries(parse_answers(tables.answers())))
 
 
-def _scan(tables: TableFolder, landing_dir: str | None, file_format: str) -> DataFrame:
-    answers = read_answer_folder(tables.spark, landing_dir) if landing_dir else tables.answers()
+def _scan(spark: SparkSession, data_dir: str, landing_dir: str | None, file_format: str) -> DataFrame:
+    answers = read_answer_folder(spark, landing_dir) if landing_dir else open_tables(spark, data_dir).answers()
     return answer_bars(parse_answers(answers.where(F.col("file_format") == file_format))).drop("fetched_at")

@@ -1,4 +1,4 @@
-"""A folder of tables as the starting point of a query."""
+"""A folder of tables, or a warehouse, as the starting point of a query."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,13 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs.setup import import_bronze
-from barlake.operators.cleaning import clean_bars, clean_closes, current_bars
+from barlake.operators.cleaning import clean_bars, clean_closes, current_bars, priced
 from barlake.operators.feed import deliveries
-from barlake.schemas import BRONZE, FEED_FILES, PRICE_FEED, STOCKS, WATCHLIST
-from barlake.sources.filesystem import Location
+from barlake.schemas import BRONZE, FEED_FILES, PRICE_FEED, STOCKS, SYMBOL, WATCHLIST
 from barlake.sources.inputs import read_table, table_path
 from barlake.sources.scratch import scratch_folder
-from barlake.sources.warehouse import Warehouse, bucket_count
+from barlake.sources.warehouse import Warehouse, stored_buckets
 
 
 @dataclass(frozen=True)
@@ -51,12 +50,42 @@ class TableFolder:
 
     def warehouse(self, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or a new one in scratch space, with enough buckets for these tables."""
-        inputs = (Location(self.spark, table_path(self.path, spec)) for spec in (BRONZE, PRICE_FEED, FEED_FILES))
-        size = sum(location.size() for location in inputs if location.exists())
-        return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), bucket_count(self.spark, size))
+        inputs = (table_path(self.path, spec) for spec in (BRONZE, PRICE_FEED, FEED_FILES))
+        buckets = stored_buckets(self.spark, self.path)
+        return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), buckets, inputs)
 
     def bronze_warehouse(self) -> Warehouse:
         """A new warehouse whose Bronze table starts as the folder's ``raw_stock_data``."""
         warehouse = self.warehouse()
         import_bronze(warehouse, self.bronze())
         return warehouse
+
+
+class WarehouseFolder(TableFolder):
+    """The root of a warehouse. Its layers are already clean and bucketed, so series reports need no shuffle.
+
+    The watchlist and the feed are looked for beside its tables.
+    """
+
+    def stocks(self) -> DataFrame:
+        return self._stored().stocks.read()
+
+    def bronze(self) -> DataFrame:
+        return self._stored().bronze.read()
+
+    def bars(self) -> DataFrame:
+        return self.bronze()
+
+    def silver(self) -> DataFrame:
+        return self._stored().silver.read()
+
+    def closes(self, also: Sequence[str] = ()) -> DataFrame:
+        return priced(self.silver().select("date", SYMBOL, "close_price", *also))
+
+    def _stored(self) -> Warehouse:
+        return Warehouse(self.spark, self.path)
+
+
+def open_tables(spark: SparkSession, path: str) -> TableFolder:
+    """The tables at ``path``, which may be a folder of ``NAME.parquet`` tables or the root of a warehouse."""
+    return WarehouseFolder(spark, path) if stored_buckets(spark, path) else TableFolder(spark, path)

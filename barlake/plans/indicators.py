@@ -10,18 +10,18 @@ from barlake.functions.windows import previous
 from barlake.operators.indicators import (
     with_bar_numbers,
     with_emas,
+    with_gains_and_losses,
     with_moving_averages,
     with_returns,
-    with_rsi,
     with_volatility,
 )
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 from barlake.schemas import SYMBOL
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's change from the previous close: as amount, as gain or loss, and as return."""
-    changes = with_rsi(with_returns(with_bar_numbers(TableFolder(spark, data_dir).closes())))
+    changes = with_gains_and_losses(with_returns(with_bar_numbers(open_tables(spark, data_dir).closes())))
     return changes.select(
         "date",
         SYMBOL,
@@ -45,7 +45,7 @@ def moving_averages(
     spans: Sequence[int] = (12, 26, 200),
 ) -> DataFrame:
     """Simple and exponential moving averages of the close, warm-up rows included."""
-    closes = TableFolder(spark, data_dir).closes()
+    closes = open_tables(spark, data_dir).closes()
     emas = {f"ema{span}": span for span in spans}
     averages = with_emas(with_moving_averages(closes, periods), emas)
     return averages.select(*closes.columns, *(f"ma{period}" for period in periods), *emas)
@@ -54,39 +54,39 @@ def moving_averages(
 def rolling_volatility(spark: SparkSession, data_dir: str, periods: Sequence[int] = (20, 60, 252)) -> DataFrame:
     """Annualised volatility day by day; by default over a month, a quarter and a year of trading."""
     named = {f"volatility_{period}": period for period in periods}
-    return with_volatility(with_returns(TableFolder(spark, data_dir).closes()), named).select("date", SYMBOL, *named)
+    return with_volatility(with_returns(open_tables(spark, data_dir).closes()), named).select("date", SYMBOL, *named)
 
 
 def rsi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Gold row as overbought, oversold or neutral."""
-    return signals.rsi_zones(TableFolder(spark, data_dir).closes())
+    return signals.rsi_zones(open_tables(spark, data_dir).closes())
 
 
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken overbought or oversold spell."""
-    return signals.rsi_spells(TableFolder(spark, data_dir).closes())
+    return signals.rsi_spells(open_tables(spark, data_dir).closes())
 
 
 def macd_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Gold row as bullish or bearish, and since when."""
-    return signals.macd_regimes(TableFolder(spark, data_dir).closes())
+    return signals.macd_regimes(open_tables(spark, data_dir).closes())
 
 
 def macd_signal_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum turns: the days on which MACD crosses its signal line."""
-    return signals.macd_turns(TableFolder(spark, data_dir).closes())
+    return signals.macd_turns(open_tables(spark, data_dir).closes())
 
 
 def ma_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses of the 50-day and 200-day averages."""
-    return signals.average_crosses(TableFolder(spark, data_dir).closes())
+    return signals.average_crosses(open_tables(spark, data_dir).closes())
 
 
 def cross_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices did in the 5, 20 and 60 sessions after each kind of cross."""
-    return signals.returns_after_crosses(TableFolder(spark, data_dir).closes())
+    return signals.returns_after_crosses(open_tables(spark, data_dir).closes())
 
 
 def trend_rule_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of holding a share from each golden cross to the next death cross."""
-    return signals.trend_holdings(TableFolder(spark, data_dir).closes())
+    return signals.trend_holdings(open_tables(spark, data_dir).closes())

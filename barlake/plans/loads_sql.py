@@ -45,6 +45,12 @@ SELECT {BRONZE_VALUES}, {_RUN_TIME} FROM winners WHERE {IS_TRACKED} AND date >=
 
 BRONZE_INGEST = f"{with_tables(*_AFTER_LOAD)} SELECT * FROM bronze"
 
+_LAST_QUARTER = f"""
+    SELECT {BRONZE_VALUES}, {_RUN_TIME} FROM winners JOIN cursors USING (stock_symbol)
+    WHERE date >= start_date OR (latest_date - date <= 90 AND date >= DATE '2020-01-01')"""
+
+BRONZE_INGEST_LOOKBACK = f"{with_tables(STORED, CURSORS, FEED, merged_bronze(_LAST_QUARTER))} SELECT * FROM bronze"
+
 _DAILY_LOADS = f"""
 offered AS (
     SELECT accepted.*, {utc_clock("fetched_at")}::DATE AS load_day

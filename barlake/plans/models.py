@@ -11,7 +11,7 @@ from barlake.models.garch import fit_garch
 from barlake.models.peer_groups import peer_groups
 from barlake.models.regimes import label_regimes
 from barlake.models.volatility import forecast_volatility
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 from barlake.sources.scratch import scratch_folder
 
 DEFAULT_TEST_FROM = dt.date(2022, 1, 1)
@@ -19,19 +19,19 @@ DEFAULT_TEST_FROM = dt.date(2022, 1, 1)
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share's loading on the one factor that explains most of all daily moves."""
-    return factor_loadings(TableFolder(spark, data_dir).closes())
+    return factor_loadings(open_tables(spark, data_dir).closes())
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """A GARCH(1,1) fit for every share, with its forecast for the next session."""
-    return fit_garch(TableFolder(spark, data_dir).closes())
+    return fit_garch(open_tables(spark, data_dir).closes())
 
 
 def next_day_direction(
     spark: SparkSession, data_dir: str, test_from: dt.date = DEFAULT_TEST_FROM, model_dir: str | None = None
 ) -> DataFrame:
     """How likely each share is to close higher in its next session, on dates after the training period."""
-    closes = TableFolder(spark, data_dir).closes()
+    closes = open_tables(spark, data_dir).closes()
     return predict_direction(closes, test_from, model_dir or scratch_folder(spark, "model"))
 
 
@@ -39,21 +39,21 @@ def volatility_forecast(
     spark: SparkSession, data_dir: str, test_from: dt.date = DEFAULT_TEST_FROM, model_dir: str | None = None
 ) -> DataFrame:
     """Each share's forecast and actual volatility 20 sessions on, on dates after the training period."""
-    closes = TableFolder(spark, data_dir).closes()
+    closes = open_tables(spark, data_dir).closes()
     return forecast_volatility(closes, test_from, model_dir or scratch_folder(spark, "model"))
 
 
 def risk_profile_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Four peer groups of shares with similar return, risk and trading volume."""
-    closes = TableFolder(spark, data_dir).closes(also=["volume"])
+    closes = open_tables(spark, data_dir).closes(also=["volume"])
     return peer_groups(closes, model_dir or scratch_folder(spark, "model"))
 
 
 def bad_print_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """How likely each stored bar is a provider's error rather than a real move."""
-    return score_bars(TableFolder(spark, data_dir).bars(), model_dir or scratch_folder(spark, "model"))
+    return score_bars(open_tables(spark, data_dir).bars(), model_dir or scratch_folder(spark, "model"))
 
 
 def market_regimes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every trading day as part of a calm, trending or stressed phase of the market."""
-    return label_regimes(TableFolder(spark, data_dir).closes(), model_dir or scratch_folder(spark, "model"))
+    return label_regimes(open_tables(spark, data_dir).closes(), model_dir or scratch_folder(spark, "model"))

@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import performance
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns over the past 1, 3, 6 and 12 calendar months, at every month's end."""
-    return performance.month_end_returns(TableFolder(spark, data_dir).closes())
+    return performance.month_end_returns(open_tables(spark, data_dir).closes())
 
 
 def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's year in figures, and its rank within its sector."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return performance.yearly_scores(tables.closes(), tables.stocks())
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's deepest fall from a peak, and when it recovered."""
-    return performance.deepest_drawdowns(TableFolder(spark, data_dir).closes())
+    return performance.deepest_drawdowns(open_tables(spark, data_dir).closes())
 
 
 def year_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a share closes at a new 52-week high or low."""
-    return performance.breakouts(TableFolder(spark, data_dir).closes())
+    return performance.breakouts(open_tables(spark, data_dir).closes())
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of unusually heavy trading, with the price move that came with them."""
-    return performance.heavy_trading_days(TableFolder(spark, data_dir).silver())
+    return performance.heavy_trading_days(open_tables(spark, data_dir).silver())
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shares from calm to erratic at each month's end, and how they moved between risk groups."""
-    return performance.risk_ranks(TableFolder(spark, data_dir).closes())
+    return performance.risk_ranks(open_tables(spark, data_dir).closes())

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import constraints, quality
 from barlake.jobs.refresh import refresh_gold
-from barlake.plans.folder import TableFolder
+from barlake.plans.folder import open_tables
 from barlake.schemas import BRONZE, FEED_FILES, KEY_FINDINGS, PRICE_FEED
 
 
 def key_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The verdict on each key and not-null rule. Offending keys go to the warehouse's ``key_findings``."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     checks = constraints.declared_checks(tables.stocks(), tables.watchlist(), tables.bronze(), tables.feed())
     found = tables.warehouse(warehouse_dir).table(KEY_FINDINGS).replace(constraints.findings(checks))
     return constraints.verdicts(checks, found)
@@ -18,14 +18,14 @@ def key_violations(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols of stored and incoming rows that the company dimension lacks."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     facts = {BRONZE.name: tables.bronze(), PRICE_FEED.name: tables.feed(), FEED_FILES.name: tables.answers()}
     return constraints.orphans(facts, tables.stocks(), tables.watchlist())
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds Silver and Gold, and reconciles each symbol's row counts through the three layers."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     warehouse = tables.warehouse()
     warehouse.silver.upsert(tables.silver())
     refresh_gold(warehouse)
@@ -34,19 +34,19 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each symbol's clean data is patched, column by column."""
-    return quality.patched_cells(TableFolder(spark, data_dir).bars())
+    return quality.patched_cells(open_tables(spark, data_dir).bars())
 
 
 def bar_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars with impossible or suspect values, which cleaning passes on."""
-    return quality.suspect_bars(TableFolder(spark, data_dir).bars())
+    return quality.suspect_bars(open_tables(spark, data_dir).bars())
 
 
 def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days to fetch again, because a symbol's history lacks them."""
-    return quality.session_gaps(TableFolder(spark, data_dir).bronze())
+    return quality.session_gaps(open_tables(spark, data_dir).bronze())
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which the clean close never moves, which flatten volatility and blank the RSI."""
-    return quality.frozen_runs(TableFolder(spark, data_dir).bars())
+    return quality.frozen_runs(open_tables(spark, data_dir).bars())

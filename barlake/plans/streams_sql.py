@@ -3,6 +3,7 @@
 from barlake.plans.common_sql import (
     BRONZE_VALUES,
     CURSORS,
+    EXCHANGE,
     FEED,
     IS_TRACKED,
     SERIES,
@@ -59,6 +60,22 @@ SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, sum(c
 FROM dated JOIN (SELECT feed_seq, count(*) AS copies FROM price_feed GROUP BY ALL) USING (feed_seq)
 GROUP BY hour_start"""
 
+STREAM_ANSWER_HEALTH = f"""{with_tables(FILE_BARS)},
+judged AS (
+    SELECT feed_files.stock_symbol, feed_files.fetched_at, bars,
+           CASE WHEN fetch_error IS NOT NULL THEN 'failed' WHEN bars > 0 THEN 'ok'
+                WHEN coalesce(len(lines), 0) = 0 THEN 'empty'
+                WHEN texts.file_format = 'csv' AND len(lines) = 1 AND list_has_all(
+                    string_split(lines[1], ','), ['Date', 'Open', 'High', 'Low', 'Close', 'Volume']) THEN 'empty'
+                ELSE 'bad' END AS outcome
+    FROM feed_files LEFT JOIN texts USING (file_id)
+    LEFT JOIN (SELECT file_id, count(*) AS bars FROM file_bars GROUP BY file_id) USING (file_id))
+SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS hour_start, {EXCHANGE} AS exchange,
+       count(*) AS answers, count(*) FILTER (outcome = 'ok') AS ok_answers,
+       count(*) FILTER (outcome = 'empty') AS empty_answers, count(*) FILTER (outcome = 'bad') AS bad_answers,
+       count(*) FILTER (outcome = 'failed') AS failed_answers, coalesce(sum(bars), 0)::BIGINT AS bars
+FROM judged GROUP BY hour_start, exchange"""
+
 STREAM_FETCH_OUTAGES = """
 WITH answers AS (
     SELECT *, count(*) FILTER (fetch_error IS NULL) OVER landing AS successes,

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +12,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(uri)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")(uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -41,11 +41,11 @@ class Location:
         """The names in this folder, sorted; none if it doesn't exist."""
         if not self.exists():
             return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
         if not len(paths):
             return []
         # Fetched as one text, "{uri,uri}", because a call into the JVM for each entry is slow.
-        listing = self._spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def make_folder(self) -> None:
@@ -61,6 +61,9 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
 
 class TemporaryFolder(Location):
     """A folder with a fresh name, made on construction and removed when the application ends.

@@ -11,8 +11,9 @@ A table has one writer at a time.
 """
 
 import hashlib
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key, symbol_filter
@@ -35,6 +36,19 @@ class ConcurrentWriteError(RuntimeError):
     """Two jobs wrote one table at the same time, so the earlier one's rows may have been superseded."""
 
 
+class Scope:
+    """A part of a table: its rows that agree with any of the given ``rows`` in some key ``columns``."""
+
+    def __init__(self, rows: DataFrame, *columns: str):
+        self.columns = list(columns)
+        self.keys = rows.select(*columns).distinct()
+
+    @cached_property
+    def scan_filter(self) -> Column:
+        """Lets scans skip other symbols. It is worked out once, however many tables are read."""
+        return symbol_filter(self.keys)
+
+
 class KeyedTable:
     """A stored table with one row per key, in the folder ``spec.name`` below ``root``.
 
@@ -55,8 +69,8 @@ class KeyedTable:
         """Creates the table where absent, leaving stored rows alone, and returns its catalog name."""
         if self._catalog_name:
             return self._catalog_name
-        if recorded := self._markers(_BUCKETS):
-            self._buckets = min(recorded)
+        if recorded := self.stored_buckets():
+            self._buckets = recorded
         else:
             self._mark(self._buckets, _BUCKETS)
         uri = self.location.qualified()
@@ -70,11 +84,14 @@ class KeyedTable:
         self._catalog_name = name
         return name
 
-    def read(self, scope: DataFrame | None = None, with_precedence: bool = False) -> DataFrame:
+    def stored_buckets(self) -> int | None:
+        """The number of buckets with which the table was created; none if it doesn't exist yet."""
+        return min(self._markers(_BUCKETS), default=None)
+
+    def read(self, scope: Scope | None = None, with_precedence: bool = False) -> DataFrame:
         """The table as it stands now; later writes don't change the result.
 
-        ``scope`` holds distinct values of some key columns. It selects rows before their versions are
-        sorted out, which makes reading a small part cheap.
+        A ``scope`` selects rows before their versions are sorted out, which makes reading a small part cheap.
         """
         live = self._live_batches()
         rows = self._scan(live)
@@ -84,6 +101,13 @@ class KeyedTable:
             rows = self._newest_versions(rows).where("NOT removed")
         return rows.select(*self.spec.columns, *(self.spec.precedence if with_precedence else ()))
 
+    def written_keys(self) -> DataFrame:
+        """The key of every stored version, so keys repeat and withdrawn ones may appear.
+
+        This is a plain scan of the key columns, for questions that don't depend on which version is current.
+        """
+        return self._scan(self._live_batches()).select(*self.spec.key)
+
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
         return not self._live_batches()
@@ -96,14 +120,14 @@ class KeyedTable:
         """
         return self._append(rows.withColumn("removed", F.lit(False)), _CHANGES)
 
-    def upsert_changed(self, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    def upsert_changed(self, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Like ``upsert``, but writes and returns only the rows that differ from the stored ones.
 
         If all rows lie within a known ``scope``, only that part of the table is read.
         """
         return self.upsert(rows if self.is_new() else diff_rows(rows, self.read(scope), self.spec.key))
 
-    def sync(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
+    def sync(self, rows: DataFrame, scope: Scope) -> DataFrame:
         """Makes the part of the table within ``scope`` equal to ``rows``.
 
         Stored rows within the scope that don't come again are withdrawn; all others are left alone.
@@ -133,11 +157,11 @@ class KeyedTable:
         finished = sorted(batch for batch in written.difference(live) if batch < max(live, default=0))
         return [f"{self.location.uri}/batch={batch}" for batch in finished]
 
-    def _within(self, rows: DataFrame, scope: DataFrame) -> DataFrame:
+    def _within(self, rows: DataFrame, scope: Scope) -> DataFrame:
         if self.spec.bucketed and SYMBOL in scope.columns:
-            by_bucket = scope.repartition(self._buckets, SYMBOL).hint("shuffle_hash")
-            return rows.where(symbol_filter(scope)).join(by_bucket, scope.columns, "left_semi")
-        return join_lookup(rows, scope, scope.columns, "left_semi")
+            by_bucket = scope.keys.repartition(self._buckets, SYMBOL).hint("shuffle_hash")
+            return rows.where(scope.scan_filter).join(by_bucket, scope.columns, "left_semi")
+        return join_lookup(rows, scope.keys, scope.columns, "left_semi")
 
     def _newest_versions(self, rows: DataFrame) -> DataFrame:
         order = (*self.spec.precedence, "batch")

@@ -1,8 +1,11 @@
 """The warehouse: the company dimension, the three price layers and their side tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from barlake.schemas import BRONZE, GOLD, SILVER, STOCKS, TableSpec
+from barlake.sources.filesystem import Location
 from barlake.sources.keyed_table import KeyedTable
 
 STAR_SCHEMA = (STOCKS, BRONZE, SILVER, GOLD)
@@ -13,21 +16,29 @@ _BYTES_PER_BUCKET = 128 * 2**20
 _MAX_BUCKETS = 100_000
 
 
-def bucket_count(spark: SparkSession, bronze_bytes: int = 0) -> int:
-    """Enough buckets to keep every core busy and each bucket of so large a Bronze table task-sized."""
-    return min(max(spark.sparkContext.defaultParallelism, bronze_bytes // _BYTES_PER_BUCKET), _MAX_BUCKETS)
+def bucket_count(spark: SparkSession, inputs: Iterable[str] = ()) -> int:
+    """Enough buckets to keep every core busy, and each bucket task-sized once these paths are loaded."""
+    locations = (Location(spark, path) for path in inputs)
+    size = sum(location.size() for location in locations if location.exists())
+    return min(max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_BUCKET), _MAX_BUCKETS)
+
+
+def stored_buckets(spark: SparkSession, root: str) -> int | None:
+    """The number of buckets of the warehouse at ``root``; none if there is no warehouse."""
+    return KeyedTable(spark, root, BRONZE, buckets=1).stored_buckets()
 
 
 class Warehouse:
     """The keyed tables below one root folder.
 
-    All price tables get the same number of buckets, so rows stay in their bucket from Bronze to Gold.
+    All price tables get Bronze's number of buckets, so rows stay in their bucket from Bronze to Gold.
+    For a new warehouse that is ``buckets``, or else a number that suits the size of the first ``inputs``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, inputs: Iterable[str] = ()):
         self.spark = spark
         self.root = root
-        self.buckets = buckets or bucket_count(spark)
+        self.buckets = stored_buckets(spark, root) or buckets or bucket_count(spark, inputs)
         self._tables: dict[str, KeyedTable] = {}
 
     def create(self) -> None:

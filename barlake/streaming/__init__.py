@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep tables current as deliveries land.
 
-A correction may be years late and must still apply, so no watermark could ever release state. The
-state therefore lives in keyed tables instead of Spark's state store. Each micro-batch upserts its rows,
-where the newest *delivery* wins whatever the order of arrival, and recomputes the results it touches.
-Both steps can be repeated, so batch cuts, replays and restarts don't change the outcome.
+A correction may be years late and must still apply, so no watermark could ever release state. State
+that grows with the market therefore lives in keyed tables, and only hourly totals in Spark's state store.
+Each micro-batch upserts its rows, where the newest *delivery* wins whatever the order of arrival, and
+recomputes the results it touches. Both steps can be repeated, so batch cuts, replays and restarts don't
+change the outcome.
 """

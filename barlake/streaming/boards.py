@@ -12,6 +12,7 @@ from barlake.operators.dimension import with_company_name
 from barlake.operators.feed import deliveries, latest_deliveries
 from barlake.operators.indicators import RSI_PERIOD, newest_rows, with_bar_numbers, with_returns, with_rsi
 from barlake.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICE_COLUMNS, SILVER, SYMBOL, TableSpec
+from barlake.sources.keyed_table import Scope
 from barlake.sources.warehouse import Warehouse
 from barlake.streaming.job import StreamJob
 
@@ -85,7 +86,7 @@ class QuoteBoard(FeedView):
         self.stocks = stocks
 
     def update(self, arrived: DataFrame) -> None:
-        touched = arrived.select(SYMBOL).distinct()
+        touched = Scope(arrived, SYMBOL)
         quoted = self.bars.read(touched, with_precedence=True).where("close_price IS NOT NULL")
         self.table.sync(with_company_name(newest_rows(with_returns(quoted)), self.stocks), touched)
 
@@ -97,7 +98,7 @@ class RsiWatch(FeedView):
     values = ("close_price",)
 
     def update(self, arrived: DataFrame) -> None:
-        touched = arrived.select(SYMBOL).distinct()
+        touched = Scope(arrived, SYMBOL)
         recent = newest_rows(priced(fill_bars(self.bars.read(touched))), RSI_PERIOD + 1)
         current = with_rsi(with_returns(with_bar_numbers(recent))).where(F.col("bar_no") > RSI_PERIOD)
         self.table.sync(current.withColumn("zone", rsi_zone(F.col("rsi"))), touched)
@@ -118,7 +119,7 @@ class WeeklyBars(FeedView):
             .selectExpr(SYMBOL, "date_add(monday, weekday) AS date")
         )
         weeks = (
-            self.bars.read(touched_days)
+            self.bars.read(Scope(touched_days, *BAR_KEY))
             .groupBy(SYMBOL, week_start.alias("week_start"))
             .agg(
                 F.min_by("open_price", _date_if_known("open_price")).alias("open_price"),

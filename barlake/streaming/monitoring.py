@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_day, utc_hour
+from barlake.functions.labels import exchange
 from barlake.functions.numbers import nan_to_null
 from barlake.operators.feed import bar_date
 from barlake.operators.runs import collapse_runs
 from barlake.schemas import FEED_FILES, SYMBOL, TableSpec
+from barlake.sources.answers import OUTCOMES, parse_answers
+from barlake.sources.keyed_table import Scope
 from barlake.sources.scratch import materialize
 from barlake.streaming.job import StreamJob
 
@@ -46,6 +49,16 @@ FEED_SYMBOL_HOURS = TableSpec(
     bucketed=True,
 )
 
+ANSWER_HOURS = TableSpec(
+    "answer_hours",
+    {
+        "hour_start": "timestamp",
+        "exchange": "string",
+        **dict.fromkeys(("answers", *(f"{outcome}_answers" for outcome in OUTCOMES), "bars"), "bigint"),
+    },
+    key=("hour_start", "exchange"),
+)
+
 FETCH_LOG = TableSpec(
     "fetch_log",
     {name: FEED_FILES.columns[name] for name in ("file_id", SYMBOL, "fetched_at", "fetch_error")},
@@ -80,10 +93,34 @@ class FeedMonitor(StreamJob):
         masks, symbol_hours = self.warehouse.table(FEED_ROW_MASKS), self.warehouse.table(FEED_SYMBOL_HOURS)
         rows = batch.withColumn("hour_start", utc_hour("fetched_at"))
         symbol_hours.upsert(rows.select(*FEED_SYMBOL_HOURS.columns).distinct())
-        touched = materialize(masks.upsert(_row_masks(rows, batch_id)).select("hour_start").distinct())
+        hours = materialize(masks.upsert(_row_masks(rows, batch_id)).select("hour_start").distinct())
+        touched = Scope(hours, "hour_start")
         self.table.upsert(_hourly_counts(masks.read(touched), symbol_hours.read(touched)))
 
 
+class AnswerHealth(StreamJob):
+    """Per UTC hour and exchange, how many answers were loadable, empty, bad or failed, and the bars they gave.
+
+    It tells trouble at the provider or at one exchange from trouble with single symbols. The totals are
+    so few that they are never expired, and an answer counts in its own hour however late it lands.
+    """
+
+    source = FEED_FILES
+    output = ANSWER_HOURS
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        by_outcome = (F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_answers") for outcome in OUTCOMES)
+        return (
+            parse_answers(stream)
+            .groupBy(F.window("fetched_at", "1 hour"), exchange(F.col(SYMBOL)).alias("exchange"))
+            .agg(F.count("*").alias("answers"), *by_outcome, F.zeroifnull(F.sum(F.array_size("bars"))).alias("bars"))
+            .withColumn("hour_start", F.col("window.start"))
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch)
+
+
 class OutageTracker(StreamJob):
     """Each run of failed fetches of a symbol. A late answer can extend, split or withdraw an outage."""
 
@@ -92,7 +129,7 @@ class OutageTracker(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(FETCH_LOG)
-        touched = log.upsert(batch.select(*FETCH_LOG.columns).distinct()).select(SYMBOL).distinct()
+        touched = Scope(log.upsert(batch.select(*FETCH_LOG.columns).distinct()), SYMBOL)
         self.table.sync(outages(log.read(touched)), touched)
 
 

@@ -39,6 +39,13 @@ def test_the_daily_command_publishes_and_its_snapshots_can_be_queried(spark, run
     assert values(spark.read.parquet(str(tmp_path / "result")), "ma2", "ema3")[199] == pytest.approx((101, 101))
 
 
+def test_the_daily_command_can_ask_a_provider_and_its_warehouse_can_be_queried(spark, run, tmp_path):
+    run("daily {load} --provider tests.made_up_provider:history --snapshots {dir}/snapshots")
+    run("query rsi_zone --tables {dir}/warehouse --output {dir}/result")
+    zones = values(spark.read.parquet(str(tmp_path / "result")), "stock_symbol", "zone")
+    assert zones == [("A", "overbought")] * 3 + [("B", "overbought")] * 3
+
+
 def test_each_stage_runs_alone(run, warehouse, capsys):
     run("setup {load}")
     run("ingest {load} {feed} --run-time 2024-01-01T00:00:00")
@@ -55,6 +62,7 @@ def test_each_stage_runs_alone(run, warehouse, capsys):
     ("line", "bars"),
     [
         ("catch-up {load} {feed}", 201),
+        ("fetch {load} --provider tests.made_up_provider:history --connections 2 --lookback-days 5", 404),
         ("onboard {load} {feed}", 200),
         ("ingest-files {load} --landing {dir}/feed_files.parquet", 200),
         ("ingest-both {load} {feed} --landing {dir}/feed_files.parquet", 202),

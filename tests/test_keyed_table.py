@@ -57,7 +57,7 @@ def test_a_read_keeps_showing_the_table_as_it_was(spark, warehouse):
 
 def test_sync_withdraws_rows_only_within_its_scope_and_they_can_return(spark, warehouse):
     warehouse.silver.upsert(silver(spark, ("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)))
-    scope = spark.createDataFrame([("A",)], "stock_symbol string")
+    scope = keyed_table.Scope(spark.createDataFrame([("A",)], "stock_symbol string"), "stock_symbol")
     warehouse.silver.sync(silver(spark, ("A", 2, 2.5)), scope)
     assert values(warehouse.silver.read(), "close_price") == [2.5, 3]
     warehouse.silver.sync(silver(spark, ("A", 1, 1.0)), scope)
@@ -98,6 +98,20 @@ def test_a_table_keeps_its_buckets_when_opened_with_another_number(spark, wareho
     assert values(table.read(), "stock_symbol", "close_price") == [(symbol, 2) for symbol in symbols]
 
 
+def test_a_later_table_gets_the_buckets_of_bronze(spark, warehouse):
+    warehouse.bronze.create()
+    later = Warehouse(spark, warehouse.root, buckets=7).gold
+    later.create()
+    assert later.stored_buckets() == warehouse.buckets
+
+
+def test_a_new_warehouse_gets_buckets_for_the_size_of_its_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barlake.sources.warehouse._BYTES_PER_BUCKET", 10)
+    (tmp_path / "input").write_bytes(bytes(50_000))
+    inputs = [str(tmp_path / "input"), str(tmp_path / "absent")]
+    assert Warehouse(spark, str(tmp_path / "new"), inputs=inputs).buckets == 5000
+
+
 def test_many_batches_are_compacted_and_then_listed_as_obsolete(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LIVE_BATCHES", 2)
     for number in range(4):

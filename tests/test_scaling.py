@@ -7,14 +7,19 @@ from urllib.parse import urlparse
 
 import pytest
 
+from barlake.jobs.refresh import refresh_silver
 from barlake.operators.cleaning import silver_rows
+from barlake.operators.feed import latest_deliveries
 from barlake.operators.indicators import gold_rows
 from barlake.operators.keys import diff_rows
-from barlake.plans import dashboards, feed, indicators, market
+from barlake.operators.loading import latest_dates
+from barlake.plans import dashboards, feed, indicators, market, quality
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BAR_KEY
 from barlake.session import joins_within_buckets
+from barlake.sources.keyed_table import Scope
 from barlake.sources.scratch import materialize, scratch_folder, scratch_scope
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -49,10 +54,31 @@ def test_a_refresh_neither_shuffles_nor_leaves_the_jvm(spark, odd_tables, plan_o
 
 def test_a_few_symbols_are_read_from_their_buckets_only(spark, odd_tables, plan_of):
     bronze = TableFolder(spark, odd_tables).bronze_warehouse().bronze
-    one = bronze.read(spark.createDataFrame([("AAA.XN",)], "stock_symbol string"))
+    one = bronze.read(Scope(spark.createDataFrame([("AAA.XN",)], "stock_symbol string"), "stock_symbol"))
     assert "SelectedBucketsCount: 1 out of" in plan_of(silver_rows(one))
 
 
+def test_series_reports_on_a_warehouse_need_no_shuffle(spark, odd_tables, plan_of):
+    warehouse = TableFolder(spark, odd_tables).bronze_warehouse()
+    refresh_silver(warehouse)
+    for query in (indicators.macd_regime, dashboards.period_bars, quality.fill_audit):
+        on_stored_layers = query(spark, warehouse.root)
+        assert "Exchange" not in plan_of(on_stored_layers)
+        assert_same_rows(on_stored_layers.collect(), query(spark, odd_tables).collect())
+
+
+def test_cursors_are_found_without_sorting_out_versions(spark, odd_tables, plan_of):
+    bronze = TableFolder(spark, odd_tables).bronze_warehouse().bronze
+    bronze.upsert(bronze.read(with_precedence=True))
+    assert not re.search("Sort|Window|fetched_at", plan_of(latest_dates(bronze.written_keys())))
+    assert_same_rows(latest_dates(bronze.written_keys()).collect(), latest_dates(bronze.read()).collect())
+
+
+def test_versions_of_a_bar_are_reduced_before_they_are_shuffled(spark, odd_tables, plan_of):
+    newest = latest_deliveries(TableFolder(spark, odd_tables).delivered())
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(newest))
+
+
 def test_a_company_filter_reaches_the_scan(spark, odd_tables, plan_of):
     plan = plan_of(dashboards.company_slice(spark, odd_tables))
     scans = re.findall(r"raw_stock_data.*PushedFilters: \[(.*?)ReadSchema", plan)
