@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import day_text, utc_day, utc_month
 from barlake.functions.labels import exchange
+from barlake.functions.numbers import mask_bit, mask_word
 from barlake.operators.cleaning import current_bars
 from barlake.operators.feed import bar_date, deliveries, latest_deliveries, rejected_fetches
 from barlake.operators.keys import latest_per_key
@@ -26,8 +27,12 @@ _TRACKED_SYMBOLS = 4096
 
 def cursor_report(watchlist: DataFrame, bronze: DataFrame, start_date: dt.date = DEFAULT_START_DATE) -> DataFrame:
     """Where each tracked symbol's next fetch starts, and how many days it lags the newest stored bar."""
-    stored = bronze.groupBy(SYMBOL).agg(
-        F.max("date").alias("latest_date"), F.count_distinct("date").alias("stored_days")
+    day = F.unix_date("date")
+    stored = (
+        bronze.groupBy(SYMBOL, mask_word(day))
+        .agg(F.max("date").alias("date"), F.bit_or(mask_bit(day)).alias("days"))
+        .groupBy(SYMBOL)
+        .agg(F.max("date").alias("latest_date"), F.sum(F.bit_count("days")).alias("stored_days"))
     )
     return cursors(watchlist, stored, start_date).select(
         SYMBOL,

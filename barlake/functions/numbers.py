@@ -1,4 +1,4 @@
-"""Arithmetic on prices and returns."""
+"""Arithmetic on prices, returns and counts."""
 
 import math
 
@@ -65,3 +65,17 @@ def correlation(left: Column | str, right: Column | str) -> Column:
     """Aggregate: Pearson's correlation of two columns without nulls; null if either doesn't vary."""
     spread = F.stddev_pop(left) * F.stddev_pop(right)
     return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))
+
+
+def mask_word(number: Column | str) -> Column:
+    """Which run of 64 consecutive whole numbers holds this one; see ``mask_bit``."""
+    return F.shiftright(number, 6)
+
+
+def mask_bit(number: Column | str) -> Column:
+    """A whole number as one bit of its ``mask_word``.
+
+    Combining a word's bits with ``bit_or`` and counting them gives an exact distinct count, for which
+    only one row per word is shuffled.
+    """
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))

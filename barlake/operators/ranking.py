@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.skew import join_lookup, with_slices
+from barlake.sources.scratch import materialize
 
 
 def with_running_total(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column
 ) -> DataFrame:
-    """Adds ``running_total`` and ``group_total`` of an amount to the result of ``with_slices``."""
+    """Adds the ``running_total`` of an amount within each group, in the given order, and the ``group_total``."""
+    sliced = materialize(with_slices(rows, [*group, *order]))
     slices = Window.partitionBy(*group).orderBy("slice")
     offsets = (
         sliced.groupBy(*group, "slice")
@@ -37,7 +39,7 @@ def with_running_total(
 
 def with_places(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Adds ``place``, from 1, in an order without ties, and ``group_size``. Groups must not be null."""
-    numbered = with_running_total(with_slices(rows, [*group, *order]), group, order, F.lit(1))
+    numbered = with_running_total(rows, group, order, F.lit(1))
     return numbered.withColumnsRenamed({"running_total": "place", "group_total": "group_size"})
 
 
@@ -49,7 +51,7 @@ def with_rank_from_top(rows: DataFrame, group: Sequence[str], score: Column) ->
     scored = rows.withColumn("_score", score)
     ties = scored.where("_score IS NOT NULL").groupBy(*group, "_score").agg(F.count("*").alias("_ties"))
     order = [F.desc("_score")]
-    ranks = with_running_total(with_slices(ties, [*group, *order]), group, order, F.col("_ties")).select(
+    ranks = with_running_total(ties, group, order, F.col("_ties")).select(
         *group, "_score", F.expr("running_total - _ties + 1 AS rank")
     )
     return join_lookup(scored, ranks, [*group, "_score"], "left").drop("_score")

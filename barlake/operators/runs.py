@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.ranking import with_running_total
 from barlake.operators.skew import HOT_KEY_ROWS, hot_keys, with_slices
 from barlake.sources.scratch import materialize
 
@@ -38,12 +37,11 @@ def collapse_runs(
         others = (name for name in rows.columns if name not in ("position", "state"))
         return runs.selectExpr(*others, "position.*", "state.*", "run_no", "events", *ends)
 
-    hot = hot_keys(events, key, hot_rows)
+    hot = materialize(hot_keys(events, key, hot_rows))
     if hot.isEmpty():
         return flat(_runs_by_window(rows, key))
-    hot = F.broadcast(materialize(hot))
-    ordinary = flat(_runs_by_window(rows.join(hot, key, "left_anti"), key))
-    return ordinary.unionByName(flat(_runs_by_slices(rows.join(hot, key, "left_semi"), key)))
+    ordinary, crowded = (rows.join(F.broadcast(hot), key, how) for how in ("left_anti", "left_semi"))
+    return flat(_runs_by_window(ordinary, key)).unionByName(flat(_runs_by_slices(crowded, key)))
 
 
 def _runs_by_window(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -72,24 +70,39 @@ def _runs_by_window(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _runs_by_slices(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Numbers the runs slice by slice, each slice starting from the state in which the one before ended."""
+    """Finds the runs within each slice of a key's events, and merges the pieces that a cut has parted."""
     sliced = with_slices(rows.distinct(), [*key, "position"])
-    handed_over = F.lag("_final").over(Window.partitionBy(*key).orderBy("slice"))
-    borders = (
-        sliced.groupBy(*key, "slice")
-        .agg(F.max_by("state", "position").alias("_final"))
-        .select(*key, "slice", handed_over.alias("_handed_over"))
-    )
-    before = F.coalesce(F.lag("state").over(Window.partitionBy(*key, "slice").orderBy("position")), "_handed_over")
-    marked = sliced.join(borders, [*key, "slice"]).withColumn("_starts", ~before.eqNullSafe(F.col("state")))
-    runs = materialize(
-        with_running_total(marked, key, ["position"], F.col("_starts").cast("bigint"))
-        .groupBy(*key, F.col("running_total").alias("run_no"))
+    pieces = materialize(_runs_by_window(sliced, [*key, "slice"]))
+    # Slices are ranges, so there are at most as many borders as hot keys and slices together.
+    borders = F.broadcast(_slice_borders(pieces, key))
+    return (
+        pieces.join(borders, [*key, "slice"])
+        .groupBy(*key, F.expr("run_no + runs_before AS run_no"))
         .agg(
-            F.count("*").alias("events"),
-            F.max("position").alias("last"),
             *(F.min_by(name, "position").alias(name) for name in rows.columns if name not in key),
+            F.sum("events").alias("events"),
+            F.max("last").alias("last"),
+            F.max_by(F.coalesce("next", "next_slice"), "position").alias("next"),
+        )
+    )
+
+
+def _slice_borders(pieces: DataFrame, key: list[str]) -> DataFrame:
+    """Per key and slice, the number of runs that ended before it and the position at which the next begins."""
+    in_order = Window.partitionBy(*key).orderBy("slice")
+    return (
+        pieces.groupBy(*key, "slice")
+        .agg(
+            F.count("*").alias("pieces"),
+            F.min("position").alias("position"),
+            F.min_by("state", "run_no").alias("opening"),
+            F.max_by("state", "run_no").alias("closing"),
+        )
+        .withColumn("continued", F.lag("closing").over(in_order).eqNullSafe(F.col("opening")).cast("int"))
+        .select(
+            *key,
+            "slice",
+            (F.sum(F.expr("pieces - continued")).over(in_order) - F.col("pieces")).alias("runs_before"),
+            F.lead("position").over(in_order).alias("next_slice"),
         )
     )
-    successors = runs.selectExpr(*key, "run_no - 1 AS run_no", "position AS next")
-    return runs.join(successors, [*key, "run_no"], "left")

@@ -1,13 +1,11 @@
 """Spreading work evenly over tasks, even where one key holds a large share of all rows."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.sources.filesystem import Location
-from barlake.sources.scratch import materialize
+from barlake.sources.filesystem import input_size
 
 # A key is hot above this many rows; eighty years of one symbol's daily bars stay below it.
 HOT_KEY_ROWS = 20_000
@@ -60,14 +58,13 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Adds ``slice``, which cuts the rows into even, numbered ranges of the given order.
 
     A window can then be partitioned by group and slice instead of by group alone. The cuts are found
-    by sampling, so the result is stored for all readers to see the same ones.
+    by sampling, so whatever is derived from them must be stored before it is read twice.
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id()))
+    return rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
 
 
 def _is_small(rows: DataFrame, max_files: int = _SMALL_FILES) -> bool:
     """Whether the files that the rows are selected from are known to be small."""
-    files = [] if rows.isStreaming else rows.inputFiles()
-    sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return 0 < len(files) <= max_files and sum(sizes) <= _SMALL_BYTES
+    size = input_size(rows, max_files)
+    return size is not None and size <= _SMALL_BYTES

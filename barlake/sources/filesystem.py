@@ -1,9 +1,10 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -80,3 +81,12 @@ class TemporaryFolder(Location):
         """Removes the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def input_size(rows: DataFrame, max_files: int) -> int | None:
+    """The bytes in the files that the rows come from; none if there are no such files, or too many."""
+    # The list stays in the JVM until it is known to be short, since a landing folder may hold millions.
+    files = () if rows.isStreaming else rows._jdf.inputFiles()
+    if not 0 < len(files) <= max_files:
+        return None
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_day, utc_hour
 from barlake.functions.labels import exchange
-from barlake.functions.numbers import nan_to_null
+from barlake.functions.numbers import mask_bit, mask_word, nan_to_null
 from barlake.operators.feed import bar_date
 from barlake.operators.runs import collapse_runs
 from barlake.schemas import FEED_FILES, SYMBOL, TableSpec
@@ -149,7 +149,7 @@ def outages(fetches: DataFrame) -> DataFrame:
 
 
 def _row_masks(rows: DataFrame, batch_id: int) -> DataFrame:
-    bit = F.expr("shiftleft(1L, int(feed_seq & 63))")
+    bit = mask_bit("feed_seq")
     counted = (
         F.lit(True),
         F.isnull("date"),
@@ -159,7 +159,7 @@ def _row_masks(rows: DataFrame, batch_id: int) -> DataFrame:
     masks = (F.bit_or(F.when(condition, bit).otherwise(0)).alias(name) for name, condition in zip(_ROW_COUNTS, counted))
     return (
         rows.withColumn("date", bar_date())
-        .groupBy("hour_start", F.shiftright("feed_seq", 6).alias("word"))
+        .groupBy("hour_start", mask_word("feed_seq").alias("word"))
         .agg(F.lit(batch_id).alias("batch_id"), F.count("*").alias("landed_rows"), *masks)
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import from_utc_clock, trading_day, utc_day, utc_hour, utc_month, utc_text
 from barlake.functions.labels import crossing, regime, rsi_zone
+from barlake.functions.numbers import mask_bit, mask_word
 from tests.odd_market import BAD_TIMES
 from tests.rows import closes_frame, values
 
@@ -55,3 +56,10 @@ def test_leaving_zero_is_a_cross_but_touching_it_is_not(spark):
     spreads = closes_frame(spark, {"A": [1, 0, 1, 2, -1, 0, 0, -1]})
     turns = values(spreads.withColumn("turn", crossing(F.col("close_price"), "up", "down")), "turn")
     assert turns == [None, None, "up", None, "down", None, None, "down"]
+
+
+def test_bit_masks_count_distinct_numbers_exactly(spark):
+    numbers = [*range(-130, 130, 3), *range(-70, 70), -(2**63), 2**63 - 1]
+    rows = spark.createDataFrame([(number,) for number in numbers], "number bigint")
+    words = rows.groupBy(mask_word("number")).agg(F.bit_count(F.bit_or(mask_bit("number"))).alias("bits"))
+    assert sum(values(words, "bits")) == len(set(numbers))
