@@ -23,12 +23,13 @@ _MODULES = (loads, exports, files, feed, quality, indicators, dashboards, perfor
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of a session and a folder of tables."""
+    """Every public function of a session and a folder of tables."""
     return {
         name: member
         for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and not name.startswith("_")
         and member.__module__ == module.__name__
         and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -28,6 +28,8 @@ class TableSpec:
         columns: Column names and Spark SQL types, in order.
         key: The columns that identify a row.
         optional: Further columns that are read only from an input that has them.
+        guarded: Numeric columns that are checked in every file of an input, and not just in one, because
+            a file without them would blank stored values.
         precedence: Stored columns that decide between two versions of a key, the greatest winning.
             Without them, and between equals, the version written last wins.
         bucketed: Whether stored rows are bucketed by symbol and sorted by key, which must then be
@@ -38,6 +40,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     optional: Mapping[str, str] = field(default_factory=dict)
+    guarded: tuple[str, ...] = ()
     precedence: Mapping[str, str] = field(default_factory=dict)
     bucketed: bool = False
 
@@ -67,6 +70,7 @@ PRICE_FEED = TableSpec(
     },
     key=("feed_seq",),
     optional={"adj_close": "double", "dividends": "double", "stock_splits": "double"},
+    guarded=("open", "high", "low", "close", "volume"),
 )
 
 FEED_FILES = TableSpec(

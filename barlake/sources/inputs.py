@@ -3,12 +3,17 @@
 import json
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from barlake.functions.dates import from_utc_clock
 from barlake.schemas import WATCHLIST, TableSpec, ddl
 
+# What a guarded column holds in a file that lacks it: a number that no price or volume ever is.
+_ABSENT = -(2**62) + 2**40
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its declaration requires."""
@@ -23,11 +28,29 @@ def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """
     stored = dict(spark.read.parquet(path).dtypes)
     declared = declared_columns(spec, stored, path)
-    rows = spark.read.schema(ddl({name: stored[name] for name in declared})).parquet(path)
+    rows = load_parquet(spark.read, path, spec, {name: stored[name] for name in declared})
     converted = {name: _converted(name, stored[name], to) for name, to in declared.items() if stored[name] != to}
     return rows.withColumns(converted) if converted else rows
 
 
+def load_parquet(
+    reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec, columns: Mapping[str, str]
+) -> DataFrame:
+    """The given columns, read so that any file without one of the guarded ones fails the job that uses it.
+
+    Spark fills a column that a file lacks with the column's default, which tells it from a column of nulls
+    without another pass over the files.
+    """
+    schema, checked = StructType.fromDDL(ddl(columns)), {}
+    for name in spec.guarded:
+        if columns[name] in ("float", "double", "bigint"):
+            schema[name].metadata = {"EXISTS_DEFAULT": f"CAST({_ABSENT} AS {columns[name]})"}
+            error = f"raise_error('a file of {spec.name} lacks the column {name}')"
+            checked[name] = F.expr(f"IF({name} = {_ABSENT}, {error}, {name})")
+    rows = reader.schema(schema).parquet(path)
+    return rows.withColumns(checked) if checked else rows
+
+
 def declared_columns(spec: TableSpec, present: Collection[str], path: str) -> dict[str, str]:
     """The columns to read from an input that has the ``present`` ones; fails if a required one is absent."""
     if missing := [name for name in spec.columns if name not in present]:
