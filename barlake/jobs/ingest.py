@@ -1,6 +1,7 @@
 """Loading the provider's bars into Bronze, from the typed feed, from landed text files or by asking for them."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from barlake.sources.provider import Provider, fetch_answers
 from barlake.sources.scratch import materialize
 from barlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def screen_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Puts rejected fetches into the quarantine table and returns the deliveries of all others."""
@@ -72,6 +75,8 @@ def ingest_from_provider(
     """
     starts = materialize(_cursors(warehouse, watchlist, start_date, lookback_days))
     parsed = screen_answers(warehouse, fetch_answers(starts, provider, connections))
+    if unanswered := rejected_answers(parsed).count():
+        log.warning("no usable answer for %d of the symbols; see the table %s", unanswered, REJECTED_FILES.name)
     return _load_and_log(warehouse, incremental_batch(answer_deliveries(parsed), starts), run_time)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import SYMBOL
 
-# Up to this many symbols are written into the plan as a filter that reaches the Parquet scan.
-MAX_LITERAL_SYMBOLS = 100
+# Up to this many values are written into the plan as a filter that reaches the Parquet scan.
+MAX_LITERAL_VALUES = 100
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Iterable[str]) -> DataFrame:
@@ -54,13 +54,12 @@ def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(symbols.select(SYMBOL), SYMBOL, "left_semi").select(*rows.columns)
 
 
-def symbol_filter(symbols: DataFrame) -> Column:
-    """A condition that lets a scan skip the buckets and row groups without any of the symbols.
+def pruning_filter(rows: DataFrame, column: str = SYMBOL) -> Column:
+    """A condition that lets a scan skip the buckets and row groups without any of the rows' values.
 
     Only a short list is spelled out. For a longer one the condition is always true, so it speeds up a
-    join by symbol but does not replace it.
+    join on the column but does not replace it.
     """
-    few = symbols.select(SYMBOL).distinct().take(MAX_LITERAL_SYMBOLS + 1)
-    if len(few) > MAX_LITERAL_SYMBOLS:
-        return F.lit(True)
-    return F.col(SYMBOL).isin([row[SYMBOL] for row in few])
+    # Arrow keeps instants in UTC, whereas collected rows hold local times, which can be ambiguous.
+    few = rows.select(column).distinct().limit(MAX_LITERAL_VALUES + 1).toArrow()[column].to_pylist()
+    return F.col(column).isin(few) if len(few) <= MAX_LITERAL_VALUES else F.lit(True)

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key, symbol_filter
+from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key, pruning_filter
 from barlake.operators.skew import join_lookup
 from barlake.schemas import SYMBOL, TableSpec, ddl
 from barlake.session import joins_within_buckets
@@ -45,8 +45,8 @@ class Scope:
 
     @cached_property
     def scan_filter(self) -> Column:
-        """Lets scans skip other symbols. It is worked out once, however many tables are read."""
-        return symbol_filter(self.keys)
+        """Lets scans skip by the first column. It is worked out once, however many tables are read."""
+        return pruning_filter(self.keys, self.columns[0])
 
 
 class KeyedTable:
@@ -158,9 +158,10 @@ class KeyedTable:
         return [f"{self.location.uri}/batch={batch}" for batch in finished]
 
     def _within(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        rows = rows.where(scope.scan_filter)
         if self.spec.bucketed and SYMBOL in scope.columns:
             by_bucket = scope.keys.repartition(self._buckets, SYMBOL).hint("shuffle_hash")
-            return rows.where(scope.scan_filter).join(by_bucket, scope.columns, "left_semi")
+            return rows.join(by_bucket, scope.columns, "left_semi")
         return join_lookup(rows, scope.keys, scope.columns, "left_semi")
 
     def _newest_versions(self, rows: DataFrame) -> DataFrame:

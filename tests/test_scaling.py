@@ -19,6 +19,7 @@ from barlake.schemas import BAR_KEY
 from barlake.session import joins_within_buckets
 from barlake.sources.keyed_table import Scope
 from barlake.sources.scratch import materialize, scratch_folder, scratch_scope
+from barlake.streaming.monitoring import FEED_SYMBOL_HOURS
 from tests.comparing import assert_same_rows
 
 
@@ -58,6 +59,14 @@ def test_a_few_symbols_are_read_from_their_buckets_only(spark, odd_tables, plan_
     assert "SelectedBucketsCount: 1 out of" in plan_of(silver_rows(one))
 
 
+def test_a_few_hours_reach_the_scan_of_the_monitors_state(spark, warehouse, plan_of):
+    table = warehouse.table(FEED_SYMBOL_HOURS)
+    hours = table.upsert(spark.range(9).selectExpr("'A' AS stock_symbol", "timestamp_seconds(3600 * id) AS hour_start"))
+    touched = table.read(Scope(hours.where("unix_seconds(hour_start) < 7200"), "hour_start"))
+    assert "PushedFilters: [In(hour_start" in plan_of(touched)
+    assert touched.count() == 2
+
+
 def test_series_reports_on_a_warehouse_need_no_shuffle(spark, odd_tables, plan_of):
     warehouse = TableFolder(spark, odd_tables).bronze_warehouse()
     refresh_silver(warehouse)
