@@ -17,6 +17,9 @@ MAX_HOT_KEYS = 10_000
 _SMALL_FILES = 64
 _SMALL_BYTES = 8 * 2**20
 
+# Files up to this total size usually hold one row group each, which only one task can read.
+_UNSPLIT_BYTES = 32 * 2**20
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The heaviest keys with more than ``hot_rows`` rows, marked for broadcast.
@@ -24,22 +27,32 @@ def hot_keys(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_KEY_ROWS)
     Callers give these keys a costlier route that spreads them over many tasks. All other keys take the
     plain route to the same result.
     """
-    heavy = rows.groupBy(*key).count().where(F.col("count") > hot_rows)
-    return F.broadcast(heavy.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).select(*key))
+    return _heaviest(rows.groupBy(*key).count(), key, hot_rows)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Marks rows for broadcast if they are selected from small files; otherwise they join by a shuffle."""
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Joins rows that may have hot keys to a lookup with one row per key.
 
     A small lookup is broadcast. Of a larger one only the entries for hot keys are, so the rows of those
-    keys stay where they are while all others are joined by a shuffle.
+    keys stay where they are while all others are joined by a shuffle. A caller that already has the
+    ``count`` of rows per key passes these ``counts`` and saves a pass over the rows.
     """
     key = list(key)
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows, key, hot_rows)
+    hot = hot_keys(rows, key, hot_rows) if counts is None else _heaviest(counts, key, hot_rows)
     hot_entries = F.broadcast(lookup.join(hot, key, "left_semi"))
     ordinary = rows.join(hot, key, "left_anti").join(lookup, key, how)
     return ordinary.union(rows.join(hot, key, "left_semi").join(hot_entries, key, how))
@@ -51,7 +64,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     Worth it before work that is costly per row. Larger inputs already split well and are left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _is_small(rows, max_files=cores - 1) else rows
+    return rows.repartition(cores) if _is_small(rows, cores - 1, _UNSPLIT_BYTES) else rows
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -64,7 +77,12 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
 
 
-def _is_small(rows: DataFrame, max_files: int = _SMALL_FILES) -> bool:
+def _heaviest(counts: DataFrame, key: Sequence[str], hot_rows: int) -> DataFrame:
+    heavy = counts.where(F.col("count") > hot_rows)
+    return F.broadcast(heavy.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).select(*key))
+
+
+def _is_small(rows: DataFrame, max_files: int = _SMALL_FILES, max_bytes: int = _SMALL_BYTES) -> bool:
     """Whether the files that the rows are selected from are known to be small."""
     size = input_size(rows, max_files)
-    return size is not None and size <= _SMALL_BYTES
+    return size is not None and size <= max_bytes
