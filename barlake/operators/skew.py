@@ -45,13 +45,27 @@ def join_lookup(
 ) -> DataFrame:
     """Joins rows that may have hot keys to a lookup with one row per key.
 
-    A small lookup is broadcast. Of a larger one only the entries for hot keys are, so the rows of those
-    keys stay where they are while all others are joined by a shuffle. A caller that already has the
+    A small lookup is broadcast, and a larger one joined by ``join_around_hot_keys``.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return join_around_hot_keys(rows, lookup, key, how, hot_rows, counts)
+
+
+def join_around_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot_rows: int = HOT_KEY_ROWS,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Joins rows to a lookup with one row per key by a shuffle, except for the rows of hot keys.
+
+    Those stay where they are, and the lookup's entries for them are broadcast. A caller that already has the
     ``count`` of rows per key passes these ``counts`` and saves a pass over the rows.
     """
     key = list(key)
-    if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
     hot = hot_keys(rows, key, hot_rows) if counts is None else _heaviest(counts, key, hot_rows)
     hot_entries = F.broadcast(lookup.join(hot, key, "left_semi"))
     ordinary = rows.join(hot, key, "left_anti").join(lookup, key, how)
