@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.documents import join_findings, keyed_rows, keyed_texts, unpack
 from barlake.llm.texts import map_texts, strings
-from barlake.operators.skew import join_lookup
+from barlake.operators.skew import join_around_hot_keys
 from barlake.sources.scratch import materialize
 
 # A sentence ends after its closing marks and the white space that follows, or with its line.
@@ -64,8 +64,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     firsts_in_text = spans.where("NOT again").withColumn("place", F.coalesce("key.doc_id", F.lit(_LAST_ID)))
     owners = firsts_in_text.groupBy("span").agg(F.min("place").alias("first_place"), F.count("*").alias("count"))
     shared = materialize(owners.where("count > 1"))
-    later = join_lookup(firsts_in_text, shared, ["span"], "inner", counts=shared).where("place > first_place")
-    repeats = later.select(*spans.columns).union(spans.where("again"))
+    # Shared spans grow with the corpus and outnumber its documents, so they are never broadcast.
+    matched = join_around_hot_keys(firsts_in_text, shared, ["span"], "inner", counts=shared)
+    repeats = matched.where("place > first_place").select(*spans.columns).union(spans.where("again"))
     cuts = repeats.groupBy("key").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     rows, text, is_cut = join_findings(keyed_rows(docs), cuts, "left"), F.col("row.text"), F.isnotnull("cuts")
