@@ -26,7 +26,7 @@ class PuSettings:
 
     ridge: float = 3.0
     max_passes: int = 30
-    tolerance: float = 1e-3
+    tolerance: float = 5e-4
 
 
 @dataclass(frozen=True)
@@ -166,11 +166,16 @@ def _minimise_greater(risks_at: Callable, weights: np.ndarray, settings: PuSetti
 
 
 def _newton_step(risks: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """The step and the value it promises. By duality, they are those of the blend whose minimum is highest."""
-    candidates = []
-    for share in np.linspace(0, 1, 201):
-        blend = (1 - share) * risks[0] + share * risks[1]
-        gradient, hessian = blend[1 : size + 1], blend[size + 1 :].reshape(size, size)
-        step = -np.linalg.solve(hessian, gradient)
-        candidates.append((step, blend[0] + gradient @ step / 2))
-    return max(candidates, key=lambda candidate: candidate[1])
+    """The step that minimises the greater of the two quadratic models, and the value it promises.
+
+    By duality it is the Newton step of a blend of the two. Bisection finds the blend at which they agree.
+    """
+    values, gradients, hessians = risks[:, 0], risks[:, 1 : size + 1], risks[:, size + 1 :].reshape(2, size, size)
+    low, high = 0.0, 1.0
+    while high - low > 1e-12:
+        share = (low + high) / 2
+        blend = np.array([1 - share, share])
+        step = -np.linalg.solve(np.tensordot(blend, hessians, 1), blend @ gradients)
+        first, second = values + gradients @ step + hessians @ step @ step / 2
+        low, high = (share, high) if second > first else (low, share)
+    return step, max(first, second)
