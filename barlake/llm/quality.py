@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barlake.llm.pu_learning import PuModel, PuSettings, fit_pu_model
 from barlake.llm.text_signals import SIGNALS, text_signals
 from barlake.llm.texts import map_texts
+from barlake.operators.skew import join_lookup
 from barlake.sources.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def train_quality_model(
     trusted twice once, and a null id is never trusted. With no trusted document, every score is one half.
     """
     good = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    examples = measured.join(good, "doc_id", "left").select("features", F.isnotnull("trusted").alias("trusted"))
+    examples = join_lookup(measured, good, ["doc_id"], "left").selectExpr("features", "trusted IS NOT NULL AS trusted")
     return fit_pu_model(materialize(examples), len(SIGNALS), prior, settings)
 
 
