@@ -27,11 +27,11 @@ _LEVELS_PER_PASS = 4
 
 
 def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The non-empty buckets: ``shard``, from 0 in hash order, ``depth``, ``prefix``, ``bytes`` and ``documents``.
+    """One row per ``shard``, from 0 in hash order: its bucket's ``depth`` and ``prefix``, ``bytes`` and ``documents``.
 
     A document's size is that of its text in UTF-8, 0 for null. Its hash covers id and text, so copies of a
-    text spread out. Rows equal in both cannot be parted: only a shard of nothing but one such row, or its
-    repeats, can exceed ``max_bytes``.
+    text spread out. No split can part rows equal in both, so if they exceed the limit, their bucket overflows
+    into further shards, numbered by ``page``. Only a single text can make a shard exceed ``max_bytes``.
     """
     pending = materialize(docs.select(_hash().alias("hash"), _size().alias("bytes")))
     total = pending.agg(F.sum("bytes")).first()[0] or 0
@@ -45,8 +45,8 @@ def shard_directory(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
             break
         inside = _prefix("hash", F.lit(bottom)) == F.col("prefix")
         pending, top = materialize(pending.join(broadcast_if_small(oversized), inside, "left_semi")), bottom + 1
-    numbered = with_places(reduce(DataFrame.unionByName, buckets), [], ["lowest"])
-    return materialize(numbered.selectExpr("int(place - 1) AS shard", "depth", "prefix", "bytes", "documents"))
+    numbered = with_places(_pages(reduce(DataFrame.unionByName, buckets), max_bytes), [], ["lowest", "page"])
+    return materialize(numbered.selectExpr("int(place - 1) AS shard", "depth", "prefix", "page", "bytes", "documents"))
 
 
 def with_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
@@ -54,16 +54,19 @@ def with_shards(docs: DataFrame, directory: DataFrame) -> DataFrame:
 
     Adds ``shard``, its ``shard_prefix`` as a string of bits and its ``shard_bytes``.
     """
-    shards, least_depth = directory.agg(F.count("*"), F.min("depth")).first()
+    shards, least_depth, overflows = directory.agg(F.count("*"), F.min("depth"), F.max("page") > 0).first()
     # No bucket is wider than a slot, and a slot holds only the few buckets that its own splits made.
     slot_depth = F.lit(least_depth or 0)
-    slots = directory.withColumn("slot", F.call_function("shiftright", F.col("prefix"), F.col("depth") - slot_depth))
+    slot = F.call_function("shiftright", F.col("prefix"), F.col("depth") - slot_depth)
+    slots = directory.where("page = 0").withColumn("slot", slot)
     rows = docs.select(F.struct("*").alias("row"), _hash().alias("hash"))
     placed = (
         rows.withColumn("slot", _prefix("hash", slot_depth))
         .join(F.broadcast(slots) if shards <= MAX_BROADCAST_SHARDS else slots, "slot")
         .where(_prefix("hash", F.col("depth")) == F.col("prefix"))
     )
+    if overflows:
+        placed = _dealt_over_pages(placed, directory)
     bits = F.lpad(F.bin("prefix"), F.col("depth"), "0")
     sharded = unpack(placed, shard=F.col("shard"), shard_prefix=bits, shard_bytes=F.col("bytes"))
     return sharded.repartitionById(max(shards, 1), "shard")
@@ -115,3 +118,26 @@ def _unsplit_children(tree: DataFrame, top: int) -> DataFrame:
     parents = tree.where("splits").selectExpr("depth + 1 AS depth", "prefix AS parent")
     below_top = whole.join(broadcast_if_small(parents), ["depth", "parent"], "left_semi")
     return whole.where(F.col("depth") == top).unionByName(below_top)
+
+
+def _pages(buckets: DataFrame, max_bytes: int) -> DataFrame:
+    """Each bucket as one page, or as several if it is still too large, which means that its rows are all alike."""
+    oversized, row_bytes = f"bytes > {max_bytes}", "(bytes DIV documents)"
+    return (
+        buckets.selectExpr("*", f"IF({oversized}, greatest({max_bytes} DIV {row_bytes}, 1), documents) AS capacity")
+        .selectExpr("*", "explode(sequence(0, int((documents - 1) DIV capacity))) AS page")
+        .selectExpr("*", "least(capacity, documents - page * capacity) AS rows")
+        .withColumns({"bytes": F.expr(f"IF({oversized}, rows * {row_bytes}, bytes)"), "documents": F.col("rows")})
+    )
+
+
+def _dealt_over_pages(on_first_pages: DataFrame, directory: DataFrame) -> DataFrame:
+    """Moves the rows that a bucket's first page has no room for on to its later pages."""
+    overflowing = broadcast_if_small(directory.where("page = 1").selectExpr("shard - 1 AS shard"))
+    repeats = on_first_pages.join(overflowing, "shard", "left_semi").withColumn("tie", F.monotonically_increasing_id())
+    dealt = (
+        with_places(materialize(repeats), ["shard"], ["tie"])
+        .selectExpr("row", "int(shard + (place - 1) DIV documents) AS shard")
+        .join(broadcast_if_small(directory), "shard")
+    )
+    return on_first_pages.join(overflowing, "shard", "left_anti").select(*dealt.columns).union(dealt)

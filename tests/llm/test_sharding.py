@@ -29,10 +29,10 @@ def _assert_extendible(sharded, limit):
     rows = sharded.withColumns({"bits": bits, "task": F.spark_partition_id()}).collect()
     sizes = [(row.bits, len((row.text or "").encode()), row.doc_id) for row in rows]
     assert Counter((row.doc_id, row.shard_prefix) for row in rows) == _split_one_by_one(sizes, limit)
-    prefixes, totals = sorted({row.shard_prefix for row in rows}), Counter()
+    shards, totals = sorted({(row.shard_prefix, row.shard) for row in rows}), Counter()
     for row, (_, size, _) in zip(rows, sizes):
         totals[row.shard] += size
-    assert all(row.task == row.shard == prefixes.index(row.shard_prefix) for row in rows)
+    assert [shard for _, shard in shards] == list(range(len(shards))) and all(row.task == row.shard for row in rows)
     assert all(row.shard_bytes == totals[row.shard] for row in rows)
     return rows
 
@@ -49,17 +49,18 @@ def test_only_oversized_buckets_of_the_sample_split(spark, sample, sample_docume
 def test_odd_rows_and_a_directory_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_BROADCAST_SHARDS", 0)
     copies = [(doc_id, "é" * 5) for doc_id in range(10, 2010)]
-    odd = [(1, None), (2, ""), (None, "no id"), (None, None), (3, "x" * 20_000), *[(4, "y" * 3000)] * 3]
+    odd = [(1, None), (2, ""), (None, "no id"), (None, None), (3, "x" * 20_000), *[(4, "y" * 30)] * 1000]
     docs = with_clashing_columns(documents(spark, copies + odd))
     rows = _assert_extendible(with_shards(docs, shard_directory(docs, 5000)), 5000)
     assert len(rows) == len(copies + odd)
-    assert {row.doc_id: row.shard_bytes for row in rows if row.shard_bytes > 5000} == {3: 20_000, 4: 9000}
+    assert {row.doc_id: row.shard_bytes for row in rows if row.shard_bytes > 5000} == {3: 20_000}
+    assert sorted(Counter(row.shard for row in rows if row.doc_id == 4).values()) == [4, *[166] * 6]
     assert_clashing_columns_kept(rows, replaced=["shard"])
 
 
 def test_a_bucket_exactly_at_the_limit_stays_whole_and_no_rows_give_no_shards(spark):
     docs = documents(spark, [(1, "12345"), (2, "67890")])
-    assert tally(shard_directory(docs, 10)) == Counter([(0, 0, 0, 10, 2)])
+    assert tally(shard_directory(docs, 10)) == Counter([(0, 0, 0, 0, 10, 2)])
     nothing = documents(spark, [])
     assert with_shards(nothing, shard_directory(nothing)).count() == 0
 
