@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.documents import unpack
-from barlake.operators.ranking import with_places
+from barlake.operators.ranking import with_places, with_running_total
 from barlake.operators.skew import broadcast_if_small
 from barlake.sources.scratch import materialize
 
@@ -21,6 +21,9 @@ _SPACE = r"\x20\x09-\x0D"
 # With this many ranges for each shuffle partition, even a single source fills all tasks evenly.
 _RANGES_PER_PARTITION = 8
 
+# A range with more rows, as the repeats of one row can make it, is sorted by several tasks.
+_MAX_RANGE_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -79,22 +82,35 @@ def _allot(measured: DataFrame, weights: DataFrame, settings: MixSettings) -> Da
     """Adds ``source_size``, ``target`` and ``taken``."""
     ranges = _RANGES_PER_PARTITION * int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = measured.withColumn("range", F.shiftright("draw", 63 - ranges.bit_length()))
-    sums = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("words")))
+    sums = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
     targets = _targets(sums.groupBy("origin").agg(F.sum("words").alias("source_size")), weights, settings)
 
     earlier_ranges = F.sum("words").over(Window.partitionBy("origin").orderBy("range")) - F.col("words")
     offsets = sums.select("origin", "range", earlier_ranges.alias("offset")).join(targets, "origin")
-    in_range = Window.partitionBy("origin", "range").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     whole_epochs = F.call_function("div", budget, epoch_size)
     left_over = F.greatest(budget % epoch_size - F.col("words_before"), F.lit(0))
     return (
-        rows.join(broadcast_if_small(offsets), ["origin", "range"])
-        .withColumn("words_before", F.col("offset") + F.sum("size").over(in_range) - F.col("size"))
+        _summed_within_ranges(rows, sums.where(F.col("rows") > _MAX_RANGE_ROWS))
+        .join(broadcast_if_small(offsets), ["origin", "range"])
+        .withColumn("words_before", F.expr("offset + running_total - size"))
         .withColumn("taken", whole_epochs * F.col("size") + F.least("size", left_over))
     )
 
 
+def _summed_within_ranges(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Adds the ``running_total`` of the sizes in each range, in the order of the draws."""
+    key = ["origin", "range"]
+    so_far = Window.partitionBy(*key).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    running_total = F.sum("size").over(so_far)
+    if crowded.isEmpty():
+        return rows.withColumn("running_total", running_total)
+    ordinary, many = (rows.join(broadcast_if_small(crowded), key, how) for how in ("left_anti", "left_semi"))
+    told_apart = materialize(many.withColumn("tie", F.monotonically_increasing_id()))
+    spread = with_running_total(told_apart, key, ["draw", "tie"], F.col("size")).drop("tie", "group_total")
+    return ordinary.withColumn("running_total", running_total).unionByName(spread)
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Raises the words per unit of weight until the sources, each stopped at its cap, fill the mix."""
     given = weights.where("weight > 0").groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))

@@ -5,6 +5,7 @@ from itertools import cycle
 
 import pytest
 
+from barlake.llm import mixing
 from barlake.llm.mixing import MixSettings, cycled_weights, mix_plan, mixed_documents
 from barlake.llm.queries import source_mix
 from tests.llm.corpus import (
@@ -77,6 +78,15 @@ def test_odd_rows_and_sources_that_fill_up_one_after_another(spark):
     assert_clashing_columns_kept(mixed)
 
 
+def test_a_row_repeated_very_often_is_cut_as_exactly_as_any_other(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_RANGE_ROWS", 50)
+    rows = [(None, "one two three")] * 900 + [(n, prose(n, 5), None, "a" if n % 2 else None) for n in range(200)]
+    docs = documents(spark, rows)
+    plan = mix_plan(docs, cycled_weights(docs, (5, 2, 1))).collect()
+    assert len(plan) == len(rows) and {0, 3} <= {row.taken for row in plan if row.doc_id is None}
+    _assert_exact_mix(plan)
+
+
 def test_given_weights_a_smaller_share_and_another_seed(spark):
     docs = documents(spark, [(n, "word " * 10, None, "abc"[n % 3]) for n in range(300)])
     weights = spark.createDataFrame([("a", 0.75), ("b", 0.25), ("absent", 9.0)], "source string, weight double")
