@@ -22,8 +22,10 @@ from barlake.llm.texts import map_texts
 from barlake.operators.skew import on_all_cores
 from barlake.sources.scratch import materialize
 
-# Up to this many seeds, about 40 MB, a benchmark is broadcast. A larger one is joined by a shuffle.
+# Up to this many seeds, about 40 MB, a benchmark is broadcast. A larger one is joined by a shuffle, with
+# each seed salted so many ways, since one passage may be in a large share of all documents.
 MAX_BROADCAST_SEEDS = 250_000
+_SALTS = 16
 
 # The filter has at most 2 ** 22 words, 32 MB. A seed sets three bits of one word, named by six of its bits each.
 _MAX_FILTER_BITS = 22
@@ -110,11 +112,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
     seed_count = known.count()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, seed_count))
     likely = map_texts(lambda text: _seeds_in_context(text, family, _OUTSIDE_DOCUMENT, bloom.value), _SEEDS)
-    hits = (
-        keyed_texts(docs)
-        .select("key", F.inline(likely))
-        .join(F.broadcast(known) if seed_count <= MAX_BROADCAST_SEEDS else known, "seed")
-    )
+    hits = _join_seeds(keyed_texts(docs).select("key", F.inline(likely)), known, seed_count)
     # A generator is a barrier to the optimiser, which would otherwise compare the tokens anew for each window.
     compared = hits.select("key", "position", "item_id", "needed", F.explode(F.array(_agreement(family))).alias("bits"))
     verified = compared.withColumn("bits", _within_good_windows(family)).where("bits != 0")
@@ -128,6 +126,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily) -> Data
     )
 
 
+def _join_seeds(found: DataFrame, known: DataFrame, seed_count: int) -> DataFrame:
+    if seed_count <= MAX_BROADCAST_SEEDS:
+        return found.join(F.broadcast(known), "seed")
+    every_salt = known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return found.withColumn("salt", F.pmod(F.hash("key"), _SALTS)).join(every_salt, ["seed", "salt"])
+
+
 def _benchmark_seeds(benchmark: DataFrame, family: SeedFamily) -> DataFrame:
     """Each seed once per context, however many items share it, with the agreeing tokens ``needed``."""
     seeds = map_texts(lambda text: _seeds_in_context(text, family, _OUTSIDE_ITEM), _SEEDS)
