@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from barlake.llm.__main__ import main
 from barlake.llm.queries import nearest_embeddings
 from barlake.llm.queries_sql import NEAREST_EMBEDDINGS
 from barlake.llm.search import top_k_search
@@ -70,3 +71,8 @@ def test_scores_beyond_64_bits_fail_instead_of_wrapping_around(spark):
     rows = spark.createDataFrame([(1, [0], [2**40]), (2, [0], [2**40])], _SPARSE)
     with pytest.raises(PythonException, match="64 bits"):
         top_k_search(rows, rows).collect()
+
+
+def test_the_command_line_writes_the_result(spark, sample, tmp_path):
+    main(["nearest_embeddings", sample, str(tmp_path / "result")])
+    assert set(pq.read_table(tmp_path / "result")["rank"].to_pylist()) == set(range(1, 11))
