@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before kept, and the fol
 last return the columns they were given, whatever these are, and no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from barlake.llm.queries import SOURCE_WEIGHTS, read_table
 from barlake.llm.sharding import shard_directory, with_shards
 from barlake.llm.simhash import drop_near_duplicates
 from barlake.operators.skew import on_all_cores
+from barlake.session import build_session
 from barlake.sources.scratch import materialize
 
 
@@ -66,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards, one Parquet file each")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
