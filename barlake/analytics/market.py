@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.labels import rsi_zone
-from barlake.functions.numbers import correlation, ranking_value, signal_sign, varies
+from barlake.functions.numbers import above_least, correlation, ranking_value, signal_sign, varies
 from barlake.operators.dimension import with_company_name, with_groups
 from barlake.operators.indicators import (
     LONG_TREND_PERIOD,
@@ -80,10 +80,11 @@ def equal_weighted_index(closes: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def betas(closes: DataFrame, min_returns: int = 60) -> DataFrame:
     """Per symbol and year, the least-squares line of its returns on the mean return of all symbols."""
-    returns = materialize(plausible_returns(closes))
+    excess = above_least("daily_return", SYMBOL, F.year("date"))
+    returns = materialize(plausible_returns(closes).withColumn("excess", excess))
     # One row per calendar day, whatever the number of symbols.
     market = F.broadcast(returns.groupBy("date").agg(F.avg("daily_return").alias("market")))
-    beta = F.when(varies("market"), F.try_divide(F.covar_pop("daily_return", "market"), F.var_pop("market")))
+    beta = F.when(varies("market"), F.try_divide(F.covar_pop("excess", "market"), F.var_pop("market")))
     return (
         returns.join(market, "date")
         .groupBy(SYMBOL, F.year("date").alias("year"))
@@ -91,7 +92,7 @@ def betas(closes: DataFrame, min_returns: int = 60) -> DataFrame:
             F.count("*").alias("observations"),
             beta.alias("beta"),
             (F.avg("daily_return") - beta * F.avg("market")).alias("alpha"),
-            correlation("daily_return", "market").alias("correlation"),
+            correlation("excess", "market").alias("correlation"),
         )
         .where(F.col("observations") >= min_returns)
     )

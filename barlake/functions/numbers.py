@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 TRADING_DAYS_PER_YEAR = 252
@@ -13,8 +13,6 @@ SIGNAL_PLACES = 6
 # Rankings compare values at this many decimal places, so noise never breaks a tie.
 RANKING_PLACES = 9
 
-_ROUNDING_NOISE = 1e-14
-
 
 def nan_to_null(value: Column | str) -> Column:
     """The value with NaN as null. Spark treats NaN as a number greater than all others."""
@@ -53,12 +51,17 @@ def ranking_value(value: Column | str) -> Column:
 
 
 def varies(value: Column | str) -> Column:
-    """Aggregate: whether the group's values differ by more than rounding noise.
+    """Aggregate: whether the group's values are not all equal."""
+    return F.max(value) != F.min(value)
+
+
+def above_least(value: str, *group: Column | str) -> Column:
+    """The value less the least of its group, which changes no variance or correlation.
 
-    The returns of a price that grows at a fixed rate differ in their last bits, and correlating those
-    bits would give an arbitrary number.
+    The returns of a price that grows at a fixed rate differ only in their last bits. This difference keeps
+    those bits exactly, where taking the mean off would leave mostly its rounding error.
     """
-    return F.max(value) - F.min(value) > _ROUNDING_NOISE
+    return F.col(value) - F.min(value).over(Window.partitionBy(*group))
 
 
 def correlation(left: Column | str, right: Column | str) -> Column:

@@ -71,13 +71,14 @@ class SurpriseTail:
 
 
 def bar_surprises(bars: DataFrame) -> DataFrame:
-    """Each bar's ``surprise``, and the first ``broken_rule`` that makes it impossible, if any."""
+    """Each bar's ``surprise``, and the first ``broken_rule`` that makes it unusable, if any."""
     close, level = F.col("close_price"), F.log("close_price")
 
     def side(first: int, last: int) -> Column:
         return F.sort_array(F.collect_list(level).over(series().rowsBetween(first, last)))
 
     logs = ", ".join(f"ln({name})" for name in PRICE_COLUMNS)
+    rules = {**impossible_bar_rules(), "missing_close": close.isNull()}
     return (
         bars.withColumns(
             {
@@ -96,7 +97,7 @@ def bar_surprises(bars: DataFrame) -> DataFrame:
                 f"greatest(greatest({logs}) - greatest(before, after), least(before, after) - least({logs}), 0)"
                 " / usual AS surprise"
             ),
-            F.coalesce(*(F.when(broken, rule) for rule, broken in impossible_bar_rules().items())).alias("broken_rule"),
+            F.coalesce(*(F.when(broken, rule) for rule, broken in rules.items())).alias("broken_rule"),
         )
     )
 
@@ -104,7 +105,7 @@ def bar_surprises(bars: DataFrame) -> DataFrame:
 def score_bars(bars: DataFrame, model_dir: str) -> DataFrame:
     """Each bar's ``score`` from 0 to 1, and the ``reason`` if it is more likely an error than not.
 
-    An impossible bar scores 1. ``model_dir`` receives the fitted ``tail``.
+    A bar that is impossible or has no close scores 1. ``model_dir`` receives the fitted ``tail``.
     """
     surprises = materialize(bar_surprises(bars))
     tail = SurpriseTail.fit(surprises)

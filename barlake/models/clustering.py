@@ -8,7 +8,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.numbers import varies
 from barlake.models.training import as_vectors, load_record, save_record
 from barlake.session import run_together
 
@@ -37,7 +36,7 @@ class Centres:
         count, means, deviations = points.agg(
             F.count("*"),
             F.array(*map(F.avg, features)),
-            F.array(*(F.when(varies(name), F.stddev_samp(name)).otherwise(0.0) for name in features)),
+            F.array(*(F.when(_spread_out(name), F.stddev_samp(name)).otherwise(0.0) for name in features)),
         ).first()
         scaling = cls(list(features), means, deviations)
         if not count:
@@ -79,3 +78,8 @@ class Centres:
             *(sum((value - at) ** 2 for value, at in zip(point, position)) for position in self.positions)
         ).cast("array<double>")
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _spread_out(feature: str) -> Column:
+    """Aggregate: whether a feature differs by more than rounding noise, which scaling would blow up."""
+    return F.max(feature) - F.min(feature) > 1e-14

@@ -2,7 +2,8 @@
 
 The matrix of standardised returns has a row per date and a column per symbol. Only the symbols grow
 with the market, so the eigenproblem is solved on the side of the dates: tasks add up their symbols'
-share of a small dates-by-dates product, and each loading is then a dot product with the result.
+share of the dates-by-dates product times a few directions, and each loading is then a dot product with the
+result. That product itself is never formed, so one method serves calendars of any length.
 """
 
 from collections.abc import Iterator
@@ -14,22 +15,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.numbers import varies
+from barlake.functions.numbers import above_least, varies
 from barlake.operators.indicators import plausible_returns
 from barlake.operators.similarity import dense_rows
 from barlake.schemas import SYMBOL
 from barlake.sources.scratch import materialize
 
-# Up to this many dates, the whole product (32 MB) is formed in one pass. A longer calendar is handled
-# by subspace iteration, which keeps only a few directions and takes several passes.
-MAX_DIRECT_DATES = 2048
+_DIRECTIONS_PER_PASS = 64
+_TOLERANCE = 1e-11
 
-_SUBSPACE_WIDTH = 32
-_MAX_PASSES = 500
-_TOLERANCE = 1e-10
 
-
-def factor_loadings(closes: DataFrame, min_returns: int = 200, max_direct_dates: int = MAX_DIRECT_DATES) -> DataFrame:
+def factor_loadings(closes: DataFrame, min_returns: int = 200) -> DataFrame:
     """Each symbol's ``loading`` on the first principal component, and the share of variance it explains.
 
     The loadings have unit length and a positive sum. Dates without a return count as 0.
@@ -38,7 +34,7 @@ def factor_loadings(closes: DataFrame, min_returns: int = 200, max_direct_dates:
     calendar = np.sort([row["day"] for row in columns.select(F.explode("days").alias("day")).distinct().collect()])
     if not len(calendar):
         return columns.selectExpr(SYMBOL, "observations", "0D AS loading", "0D AS explained_share")
-    variance, daily_factor = _leading_direction(columns, calendar, max_direct_dates)
+    variance, daily_factor = _leading_direction(columns, calendar)
 
     @F.pandas_udf("double")
     def exposure(days: pd.Series, scores: pd.Series) -> pd.Series:
@@ -57,6 +53,7 @@ def factor_loadings(closes: DataFrame, min_returns: int = 200, max_direct_dates:
 def _standardised_returns(closes: DataFrame, min_returns: int) -> DataFrame:
     return (
         plausible_returns(closes)
+        .withColumn("daily_return", above_least("daily_return", SYMBOL))
         .groupBy(SYMBOL)
         .agg(
             F.count("*").alias("observations"),
@@ -75,20 +72,23 @@ def _standardised_returns(closes: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _leading_direction(columns: DataFrame, calendar: np.ndarray, max_direct_dates: int) -> tuple[float, np.ndarray]:
-    """The greatest eigenvalue of the dates-by-dates product, with its unit eigenvector."""
-    if len(calendar) <= max_direct_dates:
-        basis = np.eye(len(calendar))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(calendar), _SUBSPACE_WIDTH))).Q
-    for _ in range(_MAX_PASSES):
-        image = _product_times(columns, calendar, basis)
-        values, vectors = np.linalg.eigh(basis.T @ image)
+def _leading_direction(columns: DataFrame, calendar: np.ndarray) -> tuple[float, np.ndarray]:
+    """The greatest eigenvalue of the dates-by-dates product, with its unit eigenvector, by block Lanczos.
+
+    Each pass widens the basis by the image of its newest block. A handful of passes is usual, and the
+    method cannot fail to end, because a basis of all dates gives the exact answer.
+    """
+    basis = images = np.empty((len(calendar), 0))
+    image = np.random.default_rng(0).standard_normal((len(calendar), _DIRECTIONS_PER_PASS))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, image])).Q[:, basis.shape[1] :]
+        image = _product_times(columns, calendar, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        values, vectors = np.linalg.eigh(basis.T @ images)
         direction = basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - values[-1] * direction) <= _TOLERANCE * values[-1]:
+        residual = np.linalg.norm(images @ vectors[:, -1] - values[-1] * direction)
+        if residual <= _TOLERANCE * values[-1] or basis.shape[1] == len(calendar):
             return float(values[-1]), direction
-        basis = np.linalg.qr(image).Q
-    raise RuntimeError(f"no single factor stood out after {_MAX_PASSES} passes")
 
 
 def _product_times(columns: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:

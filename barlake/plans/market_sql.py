@@ -4,9 +4,16 @@ from barlake.plans.common_sql import FROM_STORED, zone
 
 
 def _varies(value: str, window: str = "") -> str:
-    return f"max({value}) {window} - min({value}) {window} > 1e-14"
+    return f"max({value}) {window} <> min({value}) {window}"
 
 
+def _with_excess(group: str) -> str:
+    """The returns with their ``excess`` over the group's least, which keeps near-equal returns exact."""
+    return f"(SELECT *, daily_return - min(daily_return) OVER (PARTITION BY {group}) AS excess FROM plausible)"
+
+
+_YEARLY = _with_excess("stock_symbol, year(date)")
+
 TOP_MOVERS = f"""{FROM_STORED}
 SELECT date, CASE WHEN daily_return > 0 THEN 'gainer' ELSE 'loser' END AS side,
        row_number() OVER (PARTITION BY date, side ORDER BY abs(round(daily_return, 9)) DESC, stock_symbol)::INTEGER
@@ -41,23 +48,23 @@ SELECT stock_symbol, year(date)::INTEGER AS year, count(*) AS observations,
        CASE WHEN {_varies("market")} THEN regr_slope(daily_return, market) END AS beta,
        CASE WHEN {_varies("market")} THEN regr_intercept(daily_return, market) END AS alpha,
        CASE WHEN {_varies("market")} AND {_varies("daily_return")}
-            THEN corr(daily_return, market) END AS correlation
-FROM (SELECT *, avg(daily_return) OVER (PARTITION BY date) AS market FROM plausible)
+            THEN corr(excess, market) END AS correlation
+FROM (SELECT *, avg(daily_return) OVER (PARTITION BY date) AS market FROM {_YEARLY})
 GROUP BY stock_symbol, year HAVING count(*) >= 60"""
 
 CORRELATION_MATRIX = f"""{FROM_STORED},
 most_traded AS (SELECT stock_symbol FROM returns GROUP BY ALL ORDER BY sum(volume) DESC, stock_symbol LIMIT 50),
-chosen AS (SELECT * FROM plausible SEMI JOIN most_traded USING (stock_symbol))
+chosen AS (SELECT * FROM {_with_excess("stock_symbol")} SEMI JOIN most_traded USING (stock_symbol))
 SELECT a.stock_symbol AS symbol_a, b.stock_symbol AS symbol_b, count(*) AS common_days,
        CASE WHEN {_varies("a.daily_return")} AND {_varies("b.daily_return")}
-            THEN corr(a.daily_return, b.daily_return) END AS correlation
+            THEN corr(a.excess, b.excess) END AS correlation
 FROM chosen AS a JOIN chosen AS b ON a.date = b.date AND a.stock_symbol < b.stock_symbol
 GROUP BY symbol_a, symbol_b HAVING count(*) >= 60"""
 
 _PAIRS = f"""
 centred AS (
-    SELECT *, year(date)::INTEGER AS year, daily_return - avg(daily_return) OVER yearly AS deviation
-    FROM plausible WINDOW yearly AS (PARTITION BY stock_symbol, year(date))
+    SELECT *, year(date)::INTEGER AS year, excess - avg(excess) OVER yearly AS deviation
+    FROM {_YEARLY} WINDOW yearly AS (PARTITION BY stock_symbol, year(date))
     QUALIFY count(*) OVER yearly >= 150 AND {_varies("daily_return", "OVER yearly")}),
 vectors AS (
     SELECT *, deviation / sqrt(sum(deviation ** 2) OVER (PARTITION BY stock_symbol, year)) AS entry FROM centred),

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from barlake.operators.components import connected_components
 from barlake.operators.ranking import with_places, with_rank_from_top
 from barlake.operators.runs import collapse_runs
-from barlake.operators.similarity import CosineSearch, Hashing
+from barlake.operators.similarity import SIGNATURE_BITS, CosineSearch, Hashing
 from barlake.operators.skew import join_lookup
+from barlake.plans import market
 from barlake.sources.scratch import materialize
 from tests.comparing import assert_same_rows
+from tests.rows import bar, write_tables
 
 DIMENSIONS = 40
+VECTORS = "scope int, id string, indices array<int>, values array<double>"
 
 
 def plain_components(edges) -> dict:
@@ -108,33 +112,50 @@ def points(spark):
     rows.append((2, "other scope", *rows[0][2:]))
     cosines = np.triu(matrix @ matrix.T, 1)
     pairs = {(f"{a:03}", f"{b:03}"): cosines[a, b] for a, b in zip(*np.nonzero(cosines >= 0.8))}
-    return spark.createDataFrame(rows, "scope int, id string, indices array<int>, values array<double>"), pairs
+    return materialize(spark.createDataFrame(rows, VECTORS)), pairs
 
 
-@pytest.mark.parametrize("chunk_vectors", [100, 1000])
-def test_without_hashing_every_pair_is_found(points, chunk_vectors):
+@pytest.mark.parametrize("chunk_vectors", [45, 1000])
+def test_every_pair_and_group_is_found_however_buckets_are_cut(points, chunk_vectors):
     vectors, pairs = points
-    search = CosineSearch(DIMENSIONS, 0.8, chunk_vectors=chunk_vectors)
+    search = CosineSearch(DIMENSIONS, 0.8, Hashing.sufficient(600, 0.8, 1e-5), chunk_vectors)
     assert_same_rows(search.pairs(vectors).collect(), [(1, *pair, cosine) for pair, cosine in pairs.items()])
-    assert plain_components(search.links(vectors).collect()) == plain_components(pairs)
+    assert_same_rows(search.groups(vectors).collect(), plain_components(pairs).items())
 
 
-def test_a_crowd_of_copies_gives_few_links(points):
-    vectors, pairs = points
-    assert CosineSearch(DIMENSIONS, 0.8).links(vectors).count() == len(plain_components(pairs))
+def test_a_crowd_of_near_copies_is_grouped_without_verifying_its_pairs(spark):
+    matrix = 1 + np.random.default_rng(0).normal(scale=0.2, size=(500, DIMENSIONS))
+    rows = [(1, f"{n:03}", list(range(DIMENSIONS)), (row / np.linalg.norm(row)).tolist()) for n, row in enumerate(matrix)]
+    search, verify, verified = CosineSearch(DIMENSIONS, 0.8, Hashing(3, 6, 300), 200), CosineSearch._verified, []
 
+    def counting(self, candidates, vectors):
+        verified.append(candidates.count())
+        return verify(self, candidates, vectors)
 
-def test_hashing_finds_nearly_all_pairs_and_no_false_ones(points):
-    vectors, pairs = points
-    search = CosineSearch(DIMENSIONS, 0.8, Hashing(bits=4, tables=8), chunk_vectors=40)
-    found = {(row.id_a, row.id_b): row.cosine for row in search.pairs(vectors).collect()}
-    assert found == pytest.approx({pair: pairs[pair] for pair in found})
-    borderline = [pair for pair, cosine in pairs.items() if cosine < 0.85]
-    assert sum(pair in found for pair in borderline) >= 0.95 * len(borderline)
-
-
-def test_small_inputs_are_searched_exactly_and_large_ones_within_the_allowed_miss():
-    assert Hashing.cheapest(10_000, 0.8, 0.02) == Hashing.cheapest(10**9, 0.8, 0) == Hashing()
-    large = Hashing.cheapest(10**8, 0.8, 1e-12)
-    assert large.bits > 10
-    assert (1 - (1 - np.arccos(0.8) / np.pi) ** large.bits) ** large.tables <= 1e-12
+    with mock.patch.object(CosineSearch, "_verified", counting):
+        groups = search.groups(materialize(spark.createDataFrame(rows, VECTORS))).collect()
+    assert {root for _, root in groups} == {"000"} and len(groups) == 499
+    assert sum(verified) <= 6 * 500
+
+
+def test_the_queries_find_all_pairs_and_groups_in_a_market_crowded_around_the_threshold(spark, tmp_path):
+    chance = np.random.default_rng(1)
+    returns = 0.01 * (chance.normal(size=(60, 160)).repeat(4, axis=0) + chance.normal(scale=0.5, size=(240, 160)))
+    closes = np.hstack([np.ones((240, 1)), 1 + returns]).cumprod(axis=1)
+    bars = [bar(f"S{symbol:03}", n, close) for symbol, row in enumerate(closes) for n, close in enumerate(row)]
+    folder, correlations = write_tables(tmp_path, raw_stock_data=bars), np.triu(np.corrcoef(returns), 1)
+    assert np.count_nonzero(np.abs(correlations - 0.8) < 0.02) > 150
+    pairs = {(f"S{a:03}", f"S{b:03}"): correlations[a, b] for a, b in zip(*np.nonzero(correlations >= 0.8))}
+
+    found = {(row.symbol_a, row.symbol_b): row.correlation for row in market.correlated_pairs(spark, folder).collect()}
+    assert found == pytest.approx({pair: pairs[pair] for pair in found}) and len(found) >= 0.99 * len(pairs)
+    groups = market.comovement_groups(spark, folder).where("stock_symbol != group_symbol")
+    assert dict(groups.select("stock_symbol", "group_symbol").collect()) == plain_components(pairs)
+
+
+@pytest.mark.parametrize("vectors", [0, 12, 10**4, 10**8])
+def test_markets_of_every_size_are_hashed_within_the_allowed_miss(vectors):
+    hashing, apart = Hashing.sufficient(vectors, 0.8, 1e-12), np.arccos(0.8) / np.pi
+    assert hashing.bits > 0 and (1 - (1 - apart) ** hashing.bits) ** hashing.tables <= 1e-12 / 2
+    deviations = (hashing.max_differing_bits - SIGNATURE_BITS * apart) / np.sqrt(SIGNATURE_BITS * apart * (1 - apart))
+    assert 7 < deviations < 8

@@ -55,19 +55,26 @@ def best_clustering_found(points: pd.DataFrame, clusters: int) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("max_direct_dates", [10, 2048])
-def test_the_factor_is_the_first_singular_vector(spark, tables, max_direct_dates):
+def test_the_factor_is_the_first_singular_vector(spark, tables):
     returns = plausible_returns(tables)
-    returns = returns.loc[:, (returns.count() >= 200) & (returns.std() > 1e-12)]
+    returns = (returns - returns.min()).loc[:, (returns.count() >= 200) & (returns.nunique() > 1)]
     scores = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy()
     _, strengths, directions = np.linalg.svd(scores, full_matrices=False)
     loadings = directions[0] * np.sign(directions[0].sum())
     share = strengths[0] ** 2 / (scores**2).sum()
     expected = [(*entry, share) for entry in zip(returns.columns, returns.count(), loadings)]
-    found = factor_loadings(TableFolder(spark, tables).closes(), max_direct_dates=max_direct_dates)
+    found = factor_loadings(TableFolder(spark, tables).closes())
     assert_same_rows(found.collect(), expected)
 
 
+def test_the_factor_is_found_in_pure_noise_over_a_long_calendar(spark):
+    returns = np.random.default_rng(0).normal(0, 0.01, (2100, 12))
+    closes = np.vstack([np.ones(12), 1 + returns]).cumprod(axis=0)
+    direction = np.linalg.svd((returns - returns.mean(0)) / returns.std(0), full_matrices=False).Vh[0]
+    found = factor_loadings(closes_frame(spark, {f"S{n:02}": closes[:, n] for n in range(12)}))
+    assert values(found, "loading") == pytest.approx(direction * np.sign(direction.sum()), abs=1e-8)
+
+
 def test_no_point_of_the_grid_beats_the_garch_fit(spark, tables):
     returns = plausible_returns(tables)
     fits = models.garch_volatility(spark, tables).collect()
@@ -186,6 +193,7 @@ def test_every_bar_gets_a_score_and_impossible_ones_the_highest(spark, tables):
     scored = scores.where("score BETWEEN 0 AND 1").select("date", "stock_symbol", "close_price")
     assert_matches_sql(scored, tables, bars)
     assert set(values(scores.where("close_price <= 0"), "score", "reason")) == {(1, "non_positive_price")}
+    assert set(values(scores.where("close_price IS NULL"), "score")) == {1}
 
 
 def test_planted_market_phases_are_recovered(spark, tmp_path):
