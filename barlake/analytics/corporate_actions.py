@@ -1,6 +1,6 @@
 """Splits and dividends, which the feed reports and the loads drop."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_day
@@ -13,11 +13,7 @@ from barlake.sources.scratch import materialize
 
 
 def split_adjusted_closes(bars: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Stored closes on today's share basis, for the bars that were loaded before a later split.
-
-    A symbol's splits and the loads of its bars are laid on one timeline. Walking it backwards, a running
-    product gives each bar the ratios of all splits after the day on which it was loaded.
-    """
+    """Stored closes on today's share basis, for the bars that were loaded before a later split."""
     reported = materialize(delivered.where("stock_splits > 0").select(*BAR_KEY).distinct())
     versions = join_lookup(delivered, reported, BAR_KEY, "left_semi")
     splits = latest_deliveries(versions, ["stock_splits"]).where("stock_splits > 0")
@@ -26,9 +22,8 @@ def split_adjusted_closes(bars: DataFrame, delivered: DataFrame) -> DataFrame:
         .select("date", SYMBOL, "close_price", utc_day("data_ingestion_timestamp").alias("day"))
         .unionByName(splits.select(SYMBOL, F.col("date").alias("day"), "stock_splits"), allowMissingColumns=True)
     )
-    later_days = Window.partitionBy(SYMBOL).orderBy(-F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
     return (
-        timeline.withColumn("split_factor", F.product("stock_splits").over(later_days))
+        timeline.withColumn("split_factor", _later_splits("stock_splits"))
         .where("date IS NOT NULL AND split_factor IS NOT NULL")
         .selectExpr(
             "date", SYMBOL, "close_price", "split_factor", "try_divide(close_price, split_factor) AS restated_close"
@@ -39,7 +34,8 @@ def split_adjusted_closes(bars: DataFrame, delivered: DataFrame) -> DataFrame:
 def dividends(delivered: DataFrame) -> DataFrame:
     """Each payment that the newest version of a bar reports, with its yield on the close before."""
     return (
-        _with_close_before(delivered)
+        latest_deliveries(delivered, ["close_price", "dividends"])
+        .withColumn("previous_close", previous_positive(F.col("close_price")))
         .where("dividends > 0")
         .selectExpr(
             "date", SYMBOL, "dividends AS dividend", "previous_close", "dividends / previous_close AS dividend_yield"
@@ -48,20 +44,31 @@ def dividends(delivered: DataFrame) -> DataFrame:
 
 
 def total_return_closes(delivered: DataFrame) -> DataFrame:
-    """The adjusted close that the typed feed lacks: each close lowered for all dividends paid after it.
+    """The adjusted close that the typed feed lacks: on today's share basis, and lowered for later dividends.
 
-    A dividend lowers every earlier close by its share of the close before it, so returns of the adjusted
-    close include the payments. One that is not smaller than that close is ignored as a bad value.
+    The provider adjusts a bar only for the splits up to the day of its fetch, so its close and dividend are
+    first divided by the ``split_factor`` of all later ones. A dividend then lowers every earlier close by its
+    share of the close before it. One that is not smaller than that close is ignored as a bad value.
     """
-    kept = F.expr("IF(dividends > 0 AND dividends < previous_close, 1 - dividends / previous_close, 1)")
+    bars = latest_deliveries(delivered, ["close_price", "dividends", "stock_splits"])
+    fetch = F.struct(utc_day("fetched_at").alias("day"), F.lit(None).cast("double").alias("ratio"))
+    split = F.struct(F.col("date").alias("day"), F.col("stock_splits").alias("ratio"))
+    events = F.when(F.col("stock_splits") > 0, F.array(fetch, split)).otherwise(F.array(fetch))
     later = Window.partitionBy(SYMBOL).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    kept = F.product(F.expr("IF(paid_out > 0 AND paid_out < 1, 1 - paid_out, 1)")).over(later)
     return (
-        _with_close_before(delivered)
-        .withColumn("dividend_factor", F.coalesce(F.product(kept).over(later), F.lit(1.0)))
-        .selectExpr("date", SYMBOL, "close_price", "dividend_factor", "close_price * dividend_factor AS adjusted_close")
+        bars.select("*", F.inline(events))
+        .withColumn("split_factor", F.coalesce(_later_splits("ratio"), F.lit(1.0)))
+        .where("ratio IS NULL")
+        .withColumn("restated", F.try_divide("close_price", "split_factor"))
+        .withColumn("paid_out", F.try_divide("dividends", "split_factor") / previous_positive(F.col("restated")))
+        .withColumn("dividend_factor", F.coalesce(kept, F.lit(1.0)))
+        .withColumn("adjusted_close", F.expr("restated * dividend_factor"))
+        .select("date", SYMBOL, "close_price", "split_factor", "dividend_factor", "adjusted_close")
     )
 
 
-def _with_close_before(delivered: DataFrame) -> DataFrame:
-    bars = latest_deliveries(delivered, ["close_price", "dividends"])
-    return bars.withColumn("previous_close", previous_positive(F.col("close_price")))
+def _later_splits(ratio: str) -> Column:
+    """On a timeline of each symbol's events, the product of the split ratios after an event's ``day``, if any."""
+    later_days = Window.partitionBy(SYMBOL).orderBy(-F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    return F.product(ratio).over(later_days)

@@ -77,10 +77,10 @@ def load_accounts(
 
 def latest_versions(delivered: DataFrame) -> DataFrame:
     """The newest version of each bar, with the number of different feed rows that brought the bar."""
-    rows = delivered.select("date", SYMBOL, *BAR_VALUES, *_LANDING)
-    key = ["date", SYMBOL]
-    versions = rows.groupBy(*key).agg(F.count_distinct("feed_seq").alias("versions"))
-    return latest_per_key(rows, key, _LANDING).join(versions.hint("merge"), key)
+    rows = delivered.select("date", SYMBOL, *BAR_VALUES, *_LANDING).distinct()
+    newest = F.max(F.struct(*_LANDING, *BAR_VALUES))
+    bars = rows.groupBy("date", SYMBOL).agg(newest.alias("newest"), F.count("*").alias("versions"))
+    return bars.select("date", SYMBOL, *(f"newest.{name}" for name in (*BAR_VALUES, *_LANDING)), "versions")
 
 
 def unapplied_corrections(
@@ -154,20 +154,30 @@ def revision_history(delivered: DataFrame) -> DataFrame:
     )
 
 
-def revision_delays(delivered: DataFrame) -> DataFrame:
-    """Per exchange, how many days after their trading day bars are revised, and the share seen by then.
+def revision_delays(bronze: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per exchange, the revisions by how many days their bar lay behind the cursor when they came.
 
-    It tells how far behind the cursor a load would have to start to catch a given share of corrections.
+    A revision is a delivery that differs from the bar's state before it, the first of which is the stored
+    one. The cursor is the symbol's newest date that was stored or delivered on an earlier UTC day, as for a
+    daily load. So ``share_seen`` is the share of all revisions that a look-back of ``days_behind`` catches.
     """
-    days_late = F.datediff(utc_day("valid_from"), "date").cast("bigint")
+    before_all_deliveries = {"fetched_at": F.timestamp_seconds(F.lit(0)), "feed_seq": F.lit(0).cast("bigint")}
+    stored = current_bars(bronze, BAR_VALUES).withColumns(before_all_deliveries)
+    per_load = (
+        revision_history(delivered.unionByName(stored, allowMissingColumns=True))
+        .groupBy(*BAR_KEY, F.unix_date(utc_day("valid_from")).alias("load_day"))
+        .agg(F.expr("count_if(version_no > 1) AS revisions"))
+    )
+    earlier_loads = Window.partitionBy(SYMBOL).orderBy("load_day").rangeBetween(Window.unboundedPreceding, -1)
+    days_behind = F.greatest(F.datediff(F.max("date").over(earlier_loads), "date"), F.lit(0)).cast("bigint")
     delays = (
-        revision_history(delivered)
-        .where("version_no > 1")
-        .groupBy(exchange(F.col(SYMBOL)).alias("exchange"), days_late.alias("days_late"))
-        .agg(F.count("*").alias("revisions"), F.count_distinct(SYMBOL).alias("symbols"))
+        per_load.withColumn("days_behind", days_behind)
+        .where("revisions > 0")
+        .groupBy(exchange(F.col(SYMBOL)).alias("exchange"), "days_behind")
+        .agg(F.sum("revisions").alias("revisions"), F.count_distinct(SYMBOL).alias("symbols"))
     )
     venue = Window.partitionBy("exchange")
-    seen = F.sum("revisions").over(venue.orderBy("days_late")) / F.sum("revisions").over(venue)
+    seen = F.sum("revisions").over(venue.orderBy("days_behind")) / F.sum("revisions").over(venue)
     return delays.withColumn("share_seen", seen)
 
 

@@ -35,8 +35,9 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correction_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late revisions come, which tells how far back a load would have to look to catch them."""
-    return feed_audit.revision_delays(open_tables(spark, data_dir).delivered())
+    """How far behind the cursor revisions come, which tells how far back a load must look to catch them."""
+    tables = open_tables(spark, data_dir)
+    return feed_audit.revision_delays(tables.bronze(), tables.delivered())
 
 
 def prices_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def dividend_yields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dividend_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A true adjusted close for the typed feed, where loads can only copy the close."""
+    """The typed feed's closes adjusted for splits and dividends, where loads can only copy the close."""
     return corporate_actions.total_return_closes(open_tables(spark, data_dir).delivered())
 
 

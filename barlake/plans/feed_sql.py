@@ -69,15 +69,40 @@ ASOF LEFT JOIN (SELECT * FROM winners WHERE close_price > 0) AS earlier
 ON paid.stock_symbol = earlier.stock_symbol AND paid.date > earlier.date"""
 
 DIVIDEND_ADJUSTED_CLOSES = f"""{with_tables(FEED)},
-payments AS (SELECT * FROM ({DIVIDEND_YIELDS}) WHERE dividend < previous_close)
-SELECT winners.date, winners.stock_symbol, close_price, coalesce(product(1 - dividend_yield), 1) AS dividend_factor,
-       close_price * dividend_factor AS adjusted_close
-FROM winners LEFT JOIN payments ON payments.stock_symbol = winners.stock_symbol AND payments.date > winners.date
-GROUP BY winners.date, winners.stock_symbol, close_price"""
+restated AS (
+    SELECT bar.date, bar.stock_symbol, bar.close_price, coalesce(product(split.split_ratio), 1) AS split_factor,
+           bar.close_price / split_factor AS close_today, bar.dividend / split_factor AS dividend_today
+    FROM winners AS bar LEFT JOIN (SELECT * FROM winners WHERE split_ratio > 0) AS split
+    ON split.stock_symbol = bar.stock_symbol AND split.date > {utc_clock("bar.fetched_at")}::DATE
+    GROUP BY bar.date, bar.stock_symbol, bar.close_price, bar.dividend),
+payments AS (
+    SELECT paid.date, paid.stock_symbol, paid.dividend_today / earlier.close_today AS paid_out
+    FROM (SELECT * FROM restated WHERE dividend_today > 0) AS paid
+    ASOF JOIN (SELECT * FROM restated WHERE close_today > 0) AS earlier
+    ON paid.stock_symbol = earlier.stock_symbol AND paid.date > earlier.date)
+SELECT restated.date, restated.stock_symbol, close_price, split_factor,
+       coalesce(product(1 - paid_out) FILTER (paid_out < 1), 1) AS dividend_factor,
+       close_today * dividend_factor AS adjusted_close
+FROM restated LEFT JOIN payments ON payments.stock_symbol = restated.stock_symbol AND payments.date > restated.date
+GROUP BY restated.date, restated.stock_symbol, close_price, split_factor, close_today"""
 
-CORRECTION_DELAYS = f"""
-SELECT {EXCHANGE} AS exchange, {utc_clock("valid_from")}::DATE - date AS days_late, count(*) AS revisions,
-       count(DISTINCT stock_symbol) AS symbols,
-       sum(count(*)) OVER (PARTITION BY exchange ORDER BY days_late)
+CORRECTION_DELAYS = f"""{with_tables(STORED, FEED)},
+states AS (
+    SELECT stock_symbol, date, struct_pack({BAR_VALUES}) AS bar, fetched_at, feed_seq,
+           {utc_clock("fetched_at")}::DATE AS load_day
+    FROM accepted
+    UNION ALL SELECT stock_symbol, date, struct_pack({BAR_VALUES}), NULL, NULL, DATE '0001-01-01' FROM stored),
+revised AS (
+    SELECT * FROM states WINDOW landing AS (PARTITION BY stock_symbol, date ORDER BY load_day, fetched_at, feed_seq)
+    QUALIFY row_number() OVER landing > 1 AND bar IS DISTINCT FROM lag(bar) OVER landing),
+reach AS (SELECT stock_symbol, load_day, max(date) AS date FROM states GROUP BY ALL),
+behind AS (
+    SELECT stock_symbol,
+           greatest((SELECT max(date) FROM reach
+                     WHERE reach.stock_symbol = revised.stock_symbol AND reach.load_day < revised.load_day) - date,
+                    0) AS days_behind
+    FROM revised)
+SELECT {EXCHANGE} AS exchange, days_behind, count(*) AS revisions, count(DISTINCT stock_symbol) AS symbols,
+       sum(count(*)) OVER (PARTITION BY exchange ORDER BY days_behind)
            / sum(count(*)) OVER (PARTITION BY exchange) AS share_seen
-FROM ({BAR_REVISION_HISTORY}) WHERE version_no > 1 GROUP BY exchange, days_late"""
+FROM behind GROUP BY exchange, days_behind"""
