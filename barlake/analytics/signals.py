@@ -1,6 +1,7 @@
 """Trading signals read from the indicators, and what prices did after them.
 
-Signals start where Gold starts, on a symbol's 200th row. Each report is one pass over the closes.
+Signals start where Gold starts, on a symbol's 200th row. Each report is one pass over Gold rows or
+over *facts*, which are closes with their indicators.
 """
 
 from collections.abc import Sequence
@@ -11,29 +12,20 @@ from pyspark.sql import functions as F
 from barlake.functions.labels import crossing, regime, rsi_zone
 from barlake.functions.numbers import relative_change
 from barlake.functions.windows import following, previous, run_start, whole_series
-from barlake.operators.indicators import (
-    past_warm_up,
-    with_bar_numbers,
-    with_emas,
-    with_macd,
-    with_moving_averages,
-    with_returns,
-    with_rsi,
-)
+from barlake.operators.indicators import past_warm_up, with_bar_numbers, with_emas, with_macd
 from barlake.schemas import SYMBOL
 
 MACD_SIGNAL_SPAN = 9
 
 
-def rsi_zones(closes: DataFrame) -> DataFrame:
+def rsi_zones(gold: DataFrame) -> DataFrame:
     """The RSI of every Gold row, with its zone."""
-    rows = past_warm_up(with_rsi(with_returns(closes)))
-    return rows.select("date", SYMBOL, "rsi", rsi_zone(F.col("rsi")).alias("zone"))
+    return gold.select("date", SYMBOL, "rsi", rsi_zone(F.col("rsi")).alias("zone"))
 
 
-def rsi_spells(closes: DataFrame) -> DataFrame:
+def rsi_spells(gold: DataFrame) -> DataFrame:
     """Each unbroken overbought or oversold spell, with its most extreme RSI."""
-    zones = rsi_zones(closes).withColumns(
+    zones = rsi_zones(gold).withColumns(
         {"start_date": run_start(F.col("zone")), "is_last": following("date").isNull()}
     )
     return (
@@ -48,9 +40,9 @@ def rsi_spells(closes: DataFrame) -> DataFrame:
     )
 
 
-def macd_regimes(closes: DataFrame) -> DataFrame:
+def macd_regimes(gold: DataFrame) -> DataFrame:
     """The MACD of every Gold row, its regime, and the date since which that regime has held."""
-    rows = past_warm_up(with_macd(closes)).select("date", SYMBOL, "macd", regime(F.col("macd")).alias("regime"))
+    rows = gold.select("date", SYMBOL, "macd", regime(F.col("macd")).alias("regime"))
     return rows.withColumn("since_date", run_start(F.col("regime")))
 
 
@@ -62,18 +54,18 @@ def macd_turns(closes: DataFrame, signal_span: int = MACD_SIGNAL_SPAN) -> DataFr
     return turns.where("direction IS NOT NULL")
 
 
-def with_crosses(closes: DataFrame) -> DataFrame:
-    """Adds ``ma50``, ``ma200`` and, where the first passes the second, ``cross_type``."""
-    return with_moving_averages(closes).withColumn("cross_type", crossing(F.expr("ma50 - ma200"), "golden", "death"))
+def with_crosses(averages: DataFrame) -> DataFrame:
+    """Adds ``cross_type`` to the rows on which ``ma50`` passes ``ma200``."""
+    return averages.withColumn("cross_type", crossing(F.expr("ma50 - ma200"), "golden", "death"))
 
 
-def average_crosses(closes: DataFrame) -> DataFrame:
+def average_crosses(facts: DataFrame) -> DataFrame:
     """Golden and death crosses: the 50-row average rising above, or falling below, the 200-row one."""
-    crosses = with_crosses(closes).where("cross_type IS NOT NULL")
+    crosses = with_crosses(facts).where("cross_type IS NOT NULL")
     return crosses.select("date", SYMBOL, "cross_type", "close_price", "ma50", "ma200")
 
 
-def returns_after_crosses(closes: DataFrame, horizons: Sequence[int] = (5, 20, 60)) -> DataFrame:
+def returns_after_crosses(facts: DataFrame, horizons: Sequence[int] = (5, 20, 60)) -> DataFrame:
     """How closes moved over each horizon, in rows, after golden and after death crosses."""
     outcomes = [
         F.struct(
@@ -83,7 +75,7 @@ def returns_after_crosses(closes: DataFrame, horizons: Sequence[int] = (5, 20, 6
         for horizon in horizons
     ]
     return (
-        with_crosses(closes)
+        with_crosses(facts)
         .select("cross_type", F.array(*outcomes).alias("outcomes"))
         .where("cross_type IS NOT NULL")
         .select("cross_type", F.inline("outcomes"))
@@ -99,14 +91,14 @@ def returns_after_crosses(closes: DataFrame, horizons: Sequence[int] = (5, 20, 6
     )
 
 
-def trend_holdings(closes: DataFrame) -> DataFrame:
+def trend_holdings(facts: DataFrame) -> DataFrame:
     """A backtest of buying at a golden cross and selling at the next death cross.
 
     A holding that is still open is valued at the symbol's last close.
     """
     bar = F.struct("bar_no", "date", "close_price")
     crosses = (
-        with_crosses(with_bar_numbers(closes))
+        with_crosses(with_bar_numbers(facts))
         .select("date", SYMBOL, "cross_type", bar.alias("entry"), F.last(bar).over(whole_series()).alias("final"))
         .where("cross_type IS NOT NULL")
     )

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.jobs.adoption import adopt_lake
 from barlake.jobs.daily import DailySettings, current_run_time, onboard, run_daily
 from barlake.jobs.export import ExportStatus, export_tables, warehouse_exports
 from barlake.jobs.ingest import catch_up, ingest_answers, ingest_both_channels, ingest_feed, ingest_from_provider
@@ -16,15 +17,17 @@ from barlake.jobs.refresh import refresh_layers, restate
 from barlake.jobs.setup import import_bronze, import_stocks, set_up
 from barlake.operators.loading import DEFAULT_START_DATE
 from barlake.plans.catalog import all_queries
+from barlake.plans.dashboards import serve_dashboard
 from barlake.schemas import BRONZE, FEED_FILES, PRICE_FEED, STOCKS
 from barlake.session import build_session
 from barlake.sources.answers import read_answer_folder
-from barlake.sources.inputs import read_declared, read_watchlist
+from barlake.sources.inputs import read_declared, read_watchlist, table_path
+from barlake.sources.lake import DEFAULT_KEEP, Snapshots, lake_path
 from barlake.sources.provider import load_provider
 from barlake.sources.warehouse import STAR_SCHEMA, Warehouse
 from barlake.streaming.boards import QuoteBoard, RsiWatch, WeeklyBars
 from barlake.streaming.job import StreamJob
-from barlake.streaming.landing import answer_stream, parquet_stream
+from barlake.streaming.landing import DEFAULT_BATCH_BYTES, answer_stream, parquet_stream
 from barlake.streaming.layers import AnswerStream, BronzeStream, CrossAlertStream, GoldStream
 from barlake.streaming.monitoring import AnswerHealth, FeedMonitor, OutageTracker
 
@@ -35,14 +38,16 @@ class Run:
     def __init__(self, spark: SparkSession, options: argparse.Namespace):
         self.spark = spark
         self.options = options
+        self.opened: Warehouse | None = None
 
     def chosen(self, *names: str) -> dict[str, object]:
         """The named options, to pass on as keyword arguments."""
         return {name: getattr(self.options, name) for name in names}
 
     def warehouse(self) -> Warehouse:
-        inputs = filter(None, (vars(self.options).get(name) for name in ("bronze", "feed", "landing")))
-        return Warehouse(self.spark, self.options.warehouse, self.options.buckets, inputs)
+        inputs = filter(None, (vars(self.options).get(name) for name in ("bronze", "feed", "landing", "lake")))
+        self.opened = self.opened or Warehouse(self.spark, self.options.warehouse, self.options.buckets, inputs)
+        return self.opened
 
     def watchlist(self) -> DataFrame:
         if not self.options.watchlist:
@@ -85,12 +90,17 @@ _OPTIONS = {
     "--bronze": {"help": "Parquet table of existing raw bars"},
     "--start-date": {"type": dt.date.fromisoformat, "default": DEFAULT_START_DATE, "help": "first day to load"},
     "--run-time": {"type": dt.datetime.fromisoformat, "help": "audit time, UTC unless it has a zone (default: now)"},
-    "--snapshots": {"required": True, "help": "folder for the tables' snapshots"},
-    "--lake": {"help": "root of the data lake; without it, nothing is published"},
+    "--snapshots": {"help": "folder for local snapshots of the tables"},
+    "--lake": {"required": True, "help": "root of the data lake"},
+    "--keep": {"type": int, "default": DEFAULT_KEEP, "help": "older snapshots to retain (default: %(default)s)"},
+    "--time-zone": {"default": "UTC", "help": "zone of the lake's audit times, such as +05:30 or Asia/Amman"},
+    "--rebuild": {"action": "store_true", "help": "recompute whole histories, not just what has changed"},
+    "--company": {"help": "only the company of this name"},
+    "--batch-bytes": {"type": int, "default": DEFAULT_BATCH_BYTES, "help": "landed bytes per batch; 0 for all"},
     "--text-dates": {"action": "store_true", "help": "export dates and times as text"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute' (default: catch up and stop)"},
-    "--tables": {"required": True, "help": "a warehouse, or a folder of NAME.parquet tables"},
+    "--tables": {"required": True, "help": "a warehouse, a data lake, or a folder of NAME.parquet tables"},
     "--set": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE"), "help": "a parameter"},
     "--output": {"help": "new folder for the result as Parquet (default: show the first rows)"},
     "job": {"choices": list(STREAM_JOBS)},
@@ -123,6 +133,12 @@ def _import(run: Run) -> None:
         import_bronze(warehouse, read_declared(run.spark, run.options.bronze, BRONZE))
 
 
+def _adopt(run: Run) -> None:
+    """Take over all four tables from the data lake of an existing installation."""
+    for table in adopt_lake(run.warehouse(), run.options.lake, run.options.time_zone):
+        print(f"{table.table_name}: {table.rows_read} rows read, {table.rows_stored} stored")
+
+
 def _ingest(run: Run) -> DataFrame:
     """Load new bars from the feed into Bronze."""
     return ingest_feed(run.warehouse(), run.feed(), run.watchlist(), **run.chosen(*_LOAD_SETTINGS))
@@ -157,7 +173,7 @@ def _onboard(run: Run) -> DataFrame:
 
 def _refresh(run: Run) -> None:
     """Bring Silver and Gold up to date, for the watchlist's symbols or else for all."""
-    refresh_layers(run.warehouse(), run.watchlist() if run.options.watchlist else None)
+    refresh_layers(run.warehouse(), run.watchlist() if run.options.watchlist else None, run.options.rebuild)
 
 
 def _restate(run: Run) -> DataFrame:
@@ -168,7 +184,7 @@ def _restate(run: Run) -> DataFrame:
 def _export(run: Run) -> None:
     """Write snapshots of the four tables and publish them to the lake."""
     exports = [one.with_text_dates() if run.options.text_dates else one for one in warehouse_exports(run.warehouse())]
-    _report(export_tables(run.spark, exports, run.options.snapshots, run.options.lake))
+    _report(export_tables(run.spark, exports, run.options.snapshots, run.options.lake, run.options.keep))
 
 
 def _daily(run: Run) -> None:
@@ -176,7 +192,7 @@ def _daily(run: Run) -> None:
     options = run.options
     if bool(options.feed) == bool(options.provider):
         raise SystemExit("this job needs either --feed or --provider")
-    others = run.chosen(*_LOAD_SETTINGS, "provider", "connections")
+    others = run.chosen(*_LOAD_SETTINGS, "provider", "connections", "keep")
     settings = DailySettings(options.watchlist, options.feed, options.snapshots, options.lake, **others)
     _report(run_daily(run.warehouse(), settings))
 
@@ -189,6 +205,19 @@ def _compact(run: Run) -> None:
             print(folder)
 
 
+def _expired(run: Run) -> None:
+    """List the snapshot folders that are past retention or that stopped exports left behind."""
+    for path, root in ((table_path, run.options.snapshots), (lake_path, run.options.lake)):
+        for spec in STAR_SCHEMA if root else ():
+            for folder in Snapshots(run.spark, path(root, spec)).expired_folders(run.options.keep):
+                print(folder)
+
+
+def _dashboard(run: Run) -> DataFrame:
+    """Serve prices, indicators and signals from a data lake or a warehouse, computing no indicator."""
+    return serve_dashboard(run.spark, run.options.tables, run.options.company)
+
+
 def _stream(run: Run) -> None:
     """Keep a table current from a landing folder."""
     options = run.options
@@ -196,9 +225,9 @@ def _stream(run: Run) -> None:
     if options.text_files and job.source is not FEED_FILES:
         raise SystemExit(f"the {options.job} stream reads the typed feed, not text files")
     if options.text_files:
-        stream = answer_stream(run.spark, options.landing)
+        stream = answer_stream(run.spark, options.landing, options.batch_bytes)
     else:
-        stream = parquet_stream(run.spark, options.landing, job.source)
+        stream = parquet_stream(run.spark, options.landing, job.source, options.batch_bytes)
     job.start(stream, options.checkpoint, options.interval).awaitTermination()
 
 
@@ -213,27 +242,37 @@ def _query(run: Run) -> DataFrame:
 _WAREHOUSE = ("--warehouse", "--buckets")
 _LOAD = (*_WAREHOUSE, "--watchlist", "--start-date")
 _TIMED_LOAD = (*_LOAD, "--run-time", "--lookback-days")
+_TARGETS = ("--snapshots", "--lake", "--keep")
 
 _COMMANDS = {
-    "daily": (_daily, (*_TIMED_LOAD, "--feed", "--provider", "--connections", "--snapshots", "--lake")),
+    "daily": (_daily, (*_TIMED_LOAD, "--feed", "--provider", "--connections", *_TARGETS)),
     "setup": (_setup, (*_WAREHOUSE, "--watchlist", "--output")),
     "import": (_import, (*_WAREHOUSE, "--stocks", "--bronze")),
+    "adopt": (_adopt, (*_WAREHOUSE, "--lake", "--time-zone")),
     "ingest": (_ingest, (*_TIMED_LOAD, "--feed", "--output")),
     "fetch": (_fetch, (*_TIMED_LOAD, "--provider", "--connections", "--output")),
     "ingest-files": (_ingest_files, (*_LOAD, "--landing", "--text-files", "--output")),
     "ingest-both": (_ingest_both, (*_LOAD, "--feed", "--landing", "--text-files")),
     "catch-up": (_catch_up, (*_LOAD, "--feed")),
     "onboard": (_onboard, (*_LOAD, "--feed", "--run-time", "--output")),
-    "refresh": (_refresh, (*_WAREHOUSE, "--watchlist")),
+    "refresh": (_refresh, (*_WAREHOUSE, "--watchlist", "--rebuild")),
     "restate": (_restate, (*_WAREHOUSE, "--feed", "--output")),
-    "export": (_export, (*_WAREHOUSE, "--snapshots", "--lake", "--text-dates")),
+    "export": (_export, (*_WAREHOUSE, *_TARGETS, "--text-dates")),
+    "expired": (_expired, _TARGETS),
     "compact": (_compact, _WAREHOUSE),
-    "stream": (_stream, ("job", *_LOAD, "--landing", "--text-files", "--checkpoint", "--interval")),
+    "stream": (_stream, ("job", *_LOAD, "--landing", "--text-files", "--checkpoint", "--interval", "--batch-bytes")),
+    "dashboard": (_dashboard, ("--tables", "--company", "--output")),
     "query": (_query, ("query", "--tables", "--set", "--output")),
 }
 
 # Options that these commands can do without, although the others require them.
-_OPTIONAL = {"daily": ("--feed", "--provider"), "refresh": ("--watchlist",), "stream": ("--watchlist",)}
+_OPTIONAL = {
+    "daily": ("--feed", "--provider", "--lake"),
+    "refresh": ("--watchlist",),
+    "export": ("--lake",),
+    "expired": ("--lake",),
+    "stream": ("--watchlist",),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -254,7 +293,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("barlake").setLevel(logging.INFO)
-    result = options.action(Run(SparkSession.getActiveSession() or build_session(options.master), options))
+    run = Run(SparkSession.getActiveSession() or build_session(options.master), options)
+    result = options.action(run)
+    if run.opened:
+        run.opened.tidy()
     if result is None:
         return
     if options.output:

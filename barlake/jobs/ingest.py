@@ -3,19 +3,19 @@
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.feed import deliveries, latest_deliveries, rejected_fetches, rejected_rows
+from barlake.jobs.progress import bronze_status
+from barlake.operators.feed import deliveries, rejected_fetches, rejected_rows
 from barlake.operators.keys import latest_in_series
 from barlake.operators.loading import (
     DEFAULT_START_DATE,
     catch_up_batch,
     cursors,
-    from_cursor,
     incremental_batch,
-    latest_dates,
     stamped,
+    wanted_by_cursors,
 )
 from barlake.schemas import LOAD_LOG, REJECTED_FETCHES, REJECTED_FILES, SYMBOL
 from barlake.sources.answers import answer_deliveries, answer_outcomes, parse_answers, rejected_answers
@@ -26,11 +26,11 @@ from barlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def screen_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Puts rejected fetches into the quarantine table and returns the deliveries of all others."""
+def screen_feed(warehouse: Warehouse, feed: DataFrame, wanted: Column | str = "true") -> DataFrame:
+    """Puts all rejected fetches into the quarantine table, and returns the others' ``wanted`` rows as deliveries."""
     rejected = rejected_fetches(feed)
     warehouse.table(REJECTED_FETCHES).upsert(rejected_rows(feed, rejected))
-    return deliveries(feed, rejected)
+    return deliveries(feed.where(wanted), rejected)
 
 
 def screen_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
@@ -52,11 +52,12 @@ def ingest_feed(
     """The incremental load: upserts each tracked symbol's bars from its last stored date on.
 
     Symbols without stored bars are loaded from ``start_date``, and ``lookback_days`` lets in corrections
-    of recent bars. A loaded bar replaces the stored one whole, even with nulls, and is stamped with
-    ``run_time``. Returns the rows taken per symbol, which are also kept in the ``load_log`` table.
+    of recent bars. A loaded bar replaces the stored one whole, even with nulls or if it was fetched earlier,
+    and is stamped with ``run_time``. Returns the rows taken per symbol, which ``load_log`` also keeps.
     """
     starts = _cursors(warehouse, watchlist, start_date, lookback_days)
-    return _load_and_log(warehouse, incremental_batch(screen_feed(warehouse, feed), starts), run_time)
+    delivered = screen_feed(warehouse, feed, wanted_by_cursors(starts))
+    return _load_and_log(warehouse, incremental_batch(delivered, starts), run_time)
 
 
 def ingest_from_provider(
@@ -73,7 +74,7 @@ def ingest_from_provider(
     A symbol whose request fails or whose answer is unreadable is listed in ``rejected_files``. Its cursor
     stays where it is, so the next load asks for the same days again.
     """
-    starts = materialize(_cursors(warehouse, watchlist, start_date, lookback_days))
+    starts = _cursors(warehouse, watchlist, start_date, lookback_days)
     parsed = screen_answers(warehouse, fetch_answers(starts, provider, connections))
     if unanswered := rejected_answers(parsed).count():
         log.warning("no usable answer for %d of the symbols; see the table %s", unanswered, REJECTED_FILES.name)
@@ -87,7 +88,8 @@ def catch_up(
 
     Bars are stamped with the time of their delivery. Returns the bars written.
     """
-    batch = catch_up_batch(screen_feed(warehouse, feed), _cursors(warehouse, watchlist, start_date))
+    starts = _cursors(warehouse, watchlist, start_date)
+    batch = catch_up_batch(screen_feed(warehouse, feed, wanted_by_cursors(starts)), starts)
     return warehouse.bronze.upsert(stamped(batch))
 
 
@@ -113,14 +115,16 @@ def ingest_both_channels(
     Loading one channel after the other would move the cursor past days that only the second one has.
     The newest answer wins; at the same instant a file does, because it may carry an adjusted close.
     """
-    channels = (screen_feed(warehouse, feed), answer_deliveries(screen_answers(warehouse, answers)))
-    newest = (latest_deliveries(rows).withColumn("channel", F.lit(rank)) for rank, rows in enumerate(channels))
-    merged = latest_in_series(DataFrame.unionByName(*newest), ["fetched_at", "channel"])
-    return warehouse.bronze.upsert(stamped(from_cursor(merged, _cursors(warehouse, watchlist, start_date))))
+    starts = _cursors(warehouse, watchlist, start_date)
+    from_feed = screen_feed(warehouse, feed, wanted_by_cursors(starts))
+    channels = (from_feed, answer_deliveries(screen_answers(warehouse, answers)))
+    newest = (incremental_batch(rows, starts).withColumn("channel", F.lit(rank)) for rank, rows in enumerate(channels))
+    return warehouse.bronze.upsert(stamped(latest_in_series(DataFrame.unionByName(*newest), ["fetched_at", "channel"])))
 
 
 def _cursors(warehouse: Warehouse, watchlist: DataFrame, start_date: dt.date, lookback_days: int = 0) -> DataFrame:
-    return cursors(watchlist, latest_dates(warehouse.bronze.written_keys()), start_date, lookback_days)
+    stored = bronze_status(warehouse, watchlist).select(SYMBOL, "latest_date")
+    return materialize(cursors(watchlist, stored, start_date, lookback_days))
 
 
 def _load_and_log(warehouse: Warehouse, batch: DataFrame, run_time: dt.datetime) -> DataFrame:

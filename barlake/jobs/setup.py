@@ -1,11 +1,9 @@
 """Creating the warehouse, and moving existing tables into it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlake.operators.cleaning import current_bars
 from barlake.operators.dimension import new_companies
-from barlake.schemas import DELIVERY_ORDER
 from barlake.sources.warehouse import Warehouse
 
 
@@ -26,6 +24,6 @@ def import_stocks(warehouse: Warehouse, stocks: DataFrame) -> DataFrame:
 def import_bronze(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Stores an existing raw table, keeping each bar's last ingested version.
 
-    Imported bars belong to no delivery, so any delivery replaces them.
+    Imported bars replace stored ones. They belong to no delivery, so any later delivery replaces them in turn.
     """
-    return warehouse.bronze.upsert(current_bars(bronze).withColumns(dict.fromkeys(DELIVERY_ORDER, F.lit(None))))
+    return warehouse.bronze.upsert(current_bars(bronze))

@@ -120,10 +120,13 @@ def with_rsi(returns: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     return returns.withColumn("rsi", rsi(F.col("price_delta"), period))
 
 
-def with_emas(rows: DataFrame, spans: Mapping[str, int], value: str = "close_price") -> DataFrame:
+def with_emas(
+    rows: DataFrame, spans: Mapping[str, int], value: str = "close_price", starts: Mapping[str, str] | None = None
+) -> DataFrame:
     """Adds an exponential moving average of ``value`` for each name and span.
 
     An average starts at the symbol's first value and gives each new one the weight ``2 / (span + 1)``.
+    To continue an average instead, ``starts`` names the column that has its value on the first row, or null.
 
     The recursion ``y[t] = a * x[t] + (1 - a) * y[t-1]`` is a running sum of ``a * x[t] * g[t]`` divided
     by ``g[t] = (1 - a) ** -t``, so a plain window computes it without leaving the JVM.
@@ -136,12 +139,14 @@ def with_emas(rows: DataFrame, spans: Mapping[str, int], value: str = "close_pri
         # The fastest decay sets the stretch; slower ones join it if they fade out within one stretch.
         stretch = int(math.log(_MAX_EMA_WEIGHT) / -math.log(min(decays.values())))
         sharing = {name: decay for name, decay in decays.items() if decay**stretch < _NEGLIGIBLE_EMA_WEIGHT}
-        rows = _with_decayed_sums(rows, value, sharing, stretch)
+        rows = _with_decayed_sums(rows, value, sharing, stretch, starts or {})
         decays = {name: decay for name, decay in decays.items() if name not in sharing}
     return rows.drop("_row")
 
 
-def _with_decayed_sums(rows: DataFrame, value: str, decays: Mapping[str, float], stretch: int) -> DataFrame:
+def _with_decayed_sums(
+    rows: DataFrame, value: str, decays: Mapping[str, float], stretch: int, starts: Mapping[str, str]
+) -> DataFrame:
     """Restarts the weights every ``stretch`` rows, before they overflow, and carries the last sum over."""
     rows = rows.selectExpr("*", f"_row DIV {stretch} AS _stretch", f"_row % {stretch} AS _step")
     in_stretch = Window.partitionBy(SYMBOL, "_stretch").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
@@ -151,7 +156,8 @@ def _with_decayed_sums(rows: DataFrame, value: str, decays: Mapping[str, float],
     growth, sums, averages = {}, {}, {}
     for name, decay in decays.items():
         growth[f"_g_{name}"] = F.expr(f"pow({decay!r}D, -_step)")
-        term = F.expr(f"IF(_row = 0, 1D, {1 - decay!r}D) * `{value}` * `_g_{name}`")
+        first = f"coalesce(`{starts.get(name, value)}`, `{value}`)"
+        term = F.expr(f"IF(_row = 0, {first}, {1 - decay!r}D * `{value}`) * `_g_{name}`")
         sums[f"_s_{name}"] = F.sum(term).over(in_stretch)
         closing = F.expr(f"IF(_step = {stretch - 1}, {decay!r}D * `_s_{name}` / `_g_{name}`, NULL)")
         carried = F.coalesce(F.last(closing, ignorenulls=True).over(earlier), F.lit(0.0))
@@ -164,10 +170,12 @@ def _with_decayed_sums(rows: DataFrame, value: str, decays: Mapping[str, float],
     )
 
 
-def with_macd(closes: DataFrame, fast: int = MACD_FAST_SPAN, slow: int = MACD_SLOW_SPAN) -> DataFrame:
-    """Adds ``macd``: the fast exponential average of the close minus the slow one."""
+def with_macd(
+    closes: DataFrame, fast: int = MACD_FAST_SPAN, slow: int = MACD_SLOW_SPAN, starts: Sequence[str] = ()
+) -> DataFrame:
+    """Adds ``macd``: the fast exponential average of the close minus the slow one, continued from any ``starts``."""
     return (
-        with_emas(closes, {"_fast": fast, "_slow": slow})
+        with_emas(closes, {"_fast": fast, "_slow": slow}, starts=dict(zip(("_fast", "_slow"), starts)))
         .withColumn("macd", F.expr("_fast - _slow"))
         .drop("_fast", "_slow")
     )
@@ -200,7 +208,16 @@ def with_gold_columns(closes: DataFrame) -> DataFrame:
     return with_indicators(closes).select(*closes.columns, *masked)
 
 
-def gold_rows(silver: DataFrame) -> DataFrame:
-    """The Gold table of Silver rows. Symbols with under 200 rows, or without a close, have none."""
-    closes = silver.select("date", SYMBOL, "close_price").where("close_price IS NOT NULL")
-    return past_warm_up(with_indicators(closes)).select(*GOLD.columns)
+def gold_rows(silver: DataFrame, ema_starts: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+    """The Gold table of Silver rows, ``also`` with other columns. Under 200 rows, or no close, give none.
+
+    If the rows begin within a history, the columns ``ema_starts`` hold MACD's two averages on the first.
+    """
+    closes = silver.select("date", SYMBOL, "close_price", *ema_starts, *also).where("close_price IS NOT NULL")
+    return past_warm_up(with_macd(with_rolling_indicators(closes), starts=ema_starts)).select(*GOLD.columns, *also)
+
+
+def newest_gold_rows(closes: DataFrame) -> DataFrame:
+    """Each symbol's last Gold row beside its close. Only MACD is computed over the whole history."""
+    recent = newest_rows(with_macd(closes), LONG_TREND_PERIOD)
+    return past_warm_up(newest_rows(with_rolling_indicators(recent)))

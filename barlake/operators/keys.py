@@ -1,6 +1,7 @@
 """Operations on keyed rows: choosing among versions, comparing them and selecting symbols."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,23 +33,46 @@ def latest_in_series(rows: DataFrame, order: Iterable[str], step: str = "date")
     return marked.where("NOT _superseded").drop("_superseded")
 
 
+def side_by_side(key: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """A full outer join of tables with one row per key, each table's other columns as a struct of its name.
+
+    It is a union and an aggregation because these, unlike a join, need no shuffle if the tables are
+    bucketed by only a part of the key.
+    """
+    # Spark recognises that the parts of a union are bucketed alike only if they name the key afresh.
+    renamed = {f"key_{column}": column for column in key}
+    packed = (
+        rows.select(
+            *(F.col(column).alias(alias) for alias, column in renamed.items()),
+            F.struct(*(column for column in rows.columns if column not in key)).alias(name),
+        )
+        for name, rows in tables.items()
+    )
+    stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), packed)
+    structs = (F.first(name, ignorenulls=True).alias(name) for name in tables)
+    return stacked.groupBy(*renamed).agg(*structs).withColumnsRenamed(renamed)
+
+
 def diff_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], deletes: bool = False) -> DataFrame:
     """What writing ``incoming`` over ``stored`` changes. Both hold one row per key; null equals null.
 
     Returns the incoming columns, ``change`` (``insert``, ``update`` or ``delete``) and the stored values
     as the struct ``old``. Stored keys that don't come again are left alone unless ``deletes`` is set.
     """
-    values = F.struct(*(name for name in incoming.columns if name not in key))
     new, old = F.col("new"), F.col("old")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return (
-        incoming.select(*key, values.alias("new"))
-        .join(stored.select(*key, values.alias("old")).hint("merge"), list(key), "full" if deletes else "left")
-        .where(~new.eqNullSafe(old))
+        side_by_side(key, new=incoming, old=stored.select(*incoming.columns))
+        .where(~new.eqNullSafe(old) & (new.isNotNull() | deletes))
         .select(*key, "new.*", change.alias("change"), old)
     )
 
 
+def by_bucket(per_symbol: DataFrame, buckets: int) -> DataFrame:
+    """Rows dealt like the buckets of a price table, so that joining them to it moves no prices."""
+    return per_symbol.repartition(buckets, SYMBOL).hint("shuffle_hash")
+
+
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol occurs in ``symbols``, compared exactly."""
     return rows.join(symbols.select(SYMBOL), SYMBOL, "left_semi").select(*rows.columns)
@@ -61,5 +85,9 @@ def pruning_filter(rows: DataFrame, column: str = SYMBOL) -> Column:
     join on the column but does not replace it.
     """
     # Arrow keeps instants in UTC, whereas collected rows hold local times, which can be ambiguous.
-    few = rows.select(column).distinct().limit(MAX_LITERAL_VALUES + 1).toArrow()[column].to_pylist()
-    return F.col(column).isin(few) if len(few) <= MAX_LITERAL_VALUES else F.lit(True)
+    return among_few(column, rows.select(column).distinct().limit(MAX_LITERAL_VALUES + 1).toArrow()[column].to_pylist())
+
+
+def among_few(column: str, values: list) -> Column:
+    """Whether the column has one of the values, or just true if they are too many to spell out."""
+    return F.col(column).isin(values) if len(values) <= MAX_LITERAL_VALUES else F.lit(True)

@@ -1,7 +1,7 @@
 """Deciding which deliveries a load takes into Bronze.
 
-Deliveries are always reduced by bar before they are joined by symbol, so a symbol that floods the feed
-reaches the join with no more rows than its calendar has days.
+Deliveries are filtered by their symbol's cursor first, so untracked and old bars are never sorted. What is
+left is reduced by bar before anything groups it by symbol, so a symbol that floods the feed is harmless.
 """
 
 import datetime as dt
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import utc_day
 from barlake.operators.feed import latest_deliveries
-from barlake.operators.keys import latest_per_key, only_symbols
+from barlake.operators.keys import MAX_LITERAL_VALUES, among_few, latest_per_key
+from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, SYMBOL
 
 # The first day loaded for a symbol that has no stored history.
@@ -43,13 +44,21 @@ def cursors(
 
 
 def from_cursor(bars: DataFrame, starts: DataFrame) -> DataFrame:
-    """The bars dated on or after their symbol's cursor; untracked symbols have none."""
-    return bars.join(starts.hint("merge"), SYMBOL).where("date >= start_date").select(*bars.columns)
+    """The bars dated on or after their symbol's cursor; untracked symbols have none. ``starts`` should be stored."""
+    dated = join_lookup(bars, starts.select(SYMBOL, "start_date"), [SYMBOL], "inner")
+    return dated.where("date >= start_date").select(*bars.columns)
+
+
+def wanted_by_cursors(starts: DataFrame) -> Column:
+    """A condition on feed rows that reaches the scan and lets pass all that the cursors can take."""
+    earliest = starts.orderBy("start_date").take(MAX_LITERAL_VALUES + 1)
+    first_day = earliest[0].start_date if earliest else dt.date.max
+    return among_few(SYMBOL, [row[SYMBOL] for row in earliest]) & (F.col("bar_time") >= first_day.isoformat())
 
 
 def incremental_batch(delivered: DataFrame, starts: DataFrame) -> DataFrame:
     """The newest delivery of each bar from its symbol's cursor on."""
-    return from_cursor(latest_deliveries(delivered), starts)
+    return latest_deliveries(from_cursor(delivered, starts))
 
 
 def catch_up_batch(delivered: DataFrame, starts: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def catch_up_batch(delivered: DataFrame, starts: DataFrame) -> DataFrame:
         *DELIVERY_ORDER,
         F.unix_date(utc_day("fetched_at")).alias("load_day"),
     )
-    offered = from_cursor(latest_per_key(by_day, [*BAR_KEY, "load_day"], DELIVERY_ORDER), starts)
+    offered = latest_per_key(from_cursor(by_day, starts), [*BAR_KEY, "load_day"], DELIVERY_ORDER)
     earlier_loads = Window.partitionBy(SYMBOL).orderBy("load_day").rangeBetween(Window.unboundedPreceding, -1)
     taken = offered.withColumn("cursor", F.max("date").over(earlier_loads))
     return latest_deliveries(taken.where("cursor IS NULL OR date >= cursor"))
@@ -75,7 +84,8 @@ def any_age_batch(
     delivered: DataFrame, watchlist: DataFrame, start_date: dt.date = DEFAULT_START_DATE
 ) -> DataFrame:
     """The newest delivery of each tracked bar from ``start_date`` on, however far behind the cursor."""
-    return only_symbols(latest_deliveries(delivered).where(F.col("date") >= start_date), watchlist)
+    recent = delivered.where(F.col("date") >= start_date)
+    return latest_deliveries(join_lookup(recent, watchlist.select(SYMBOL).distinct(), [SYMBOL], "left_semi"))
 
 
 def corrected_closes(stored: DataFrame, delivered: DataFrame) -> DataFrame:

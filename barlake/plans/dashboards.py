@@ -1,30 +1,40 @@
 """Queries that feed dashboards and charts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.analytics import dashboards
 from barlake.analytics.thinning import thin_lines
-from barlake.plans.folder import open_tables
+from barlake.plans.folder import open_stored, open_tables
+from barlake.schemas import GOLD, SILVER, STOCKS
 
 DEFAULT_COMPANY = "Quorvane Union Bank"
 
 
+def serve_dashboard(spark: SparkSession, root: str, company_name: str | None = None) -> DataFrame:
+    """The prices, indicators and signals of all companies, or of one, from a data lake or a warehouse alone."""
+    if not (tables := open_stored(spark, root)):
+        raise FileNotFoundError(f"there is no data lake or warehouse at {root}")
+    return dashboards.signal_board(*map(tables.stored, (STOCKS, SILVER, GOLD)), company_name)
+
+
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of raw values, clean values and indicators, with company, sector and country."""
     tables = open_tables(spark, data_dir)
-    return dashboards.wide_facts(tables.stocks(), tables.bars())
+    return dashboards.wide_facts(tables.stocks(), tables.layered_facts())
 
 
 def company_slice(spark: SparkSession, data_dir: str, company_name: str = DEFAULT_COMPANY) -> DataFrame:
     """The prices and indicators behind one company's trend, RSI, MACD and volatility charts."""
     tables = open_tables(spark, data_dir)
-    return dashboards.company_history(tables.stocks(), tables.bronze(), company_name)
+    company = tables.stocks().where(F.col("company_name") == company_name)
+    return dashboards.company_history(company, tables.pruned_to(company).facts())
 
 
 def latest_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning screen: each tracked company's newest indicators and what they signal."""
     tables = open_tables(spark, data_dir)
-    return dashboards.morning_screen(tables.watchlist(), tables.closes())
+    return dashboards.morning_screen(tables.watchlist(), tables.newest_facts())
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:

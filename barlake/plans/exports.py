@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.jobs.export import Export, ExportStatus, export_tables, published_rows
 from barlake.jobs.refresh import refresh_gold
-from barlake.plans.folder import open_tables
+from barlake.plans.folder import TableFolder, open_tables
 from barlake.schemas import BRONZE, GOLD, SILVER, STOCKS, SYMBOL
 from barlake.sources.lake import lake_path, read_published, write_snapshot
 from barlake.sources.scratch import scratch_folder
@@ -18,16 +18,7 @@ def export_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each table's status, with the rows, symbols and dates found in the lake afterwards.
     """
-    tables = open_tables(spark, data_dir)
-    warehouse = tables.warehouse()
-    warehouse.silver.upsert(tables.silver())
-    refresh_gold(warehouse)
-    exports = [
-        Export(STOCKS, tables.stocks),
-        Export(BRONZE, tables.bronze),
-        Export(SILVER, warehouse.silver.read),
-        Export(GOLD, warehouse.gold.read),
-    ]
+    exports = layer_exports(open_tables(spark, data_dir))
     lake_root = scratch_folder(spark, "lake")
     statuses = export_tables(spark, exports, scratch_folder(spark, "snapshots"), lake_root)
     read_back = (published_rows(spark, lake_root, export.spec, statuses) for export in exports)
@@ -42,6 +33,19 @@ def export_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, lake_root, export.spec)
 
 
+def layer_exports(tables: TableFolder) -> list[Export]:
+    """The folder's dimension and raw table as they are, and the Silver and Gold tables that follow from them."""
+    warehouse = tables.warehouse()
+    warehouse.silver.upsert(tables.silver())
+    refresh_gold(warehouse)
+    return [
+        Export(STOCKS, tables.stocks),
+        Export(BRONZE, tables.bronze),
+        Export(SILVER, warehouse.silver.read),
+        Export(GOLD, warehouse.gold.read),
+    ]
+
+
 def _described(status: ExportStatus, rows: DataFrame) -> DataFrame:
     date = F.col("date") if "date" in rows.columns else F.lit(None).cast("date")
     return rows.select(

@@ -1,25 +1,48 @@
-"""A folder of tables, or a warehouse, as the starting point of a query."""
+"""A folder of tables, a warehouse or a data lake as the starting point of a query."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.jobs.setup import import_bronze
-from barlake.operators.cleaning import clean_bars, clean_closes, current_bars, priced
+from barlake.operators.cleaning import clean_bars, clean_closes, current_bars, fill_bars, priced
 from barlake.operators.feed import deliveries
-from barlake.schemas import BRONZE, FEED_FILES, PRICE_FEED, STOCKS, SYMBOL, WATCHLIST
-from barlake.sources.inputs import read_table, table_path
-from barlake.sources.scratch import scratch_folder
+from barlake.operators.indicators import gold_rows, newest_gold_rows, newest_rows, with_gold_columns
+from barlake.operators.keys import pruning_filter, side_by_side
+from barlake.operators.skew import join_lookup
+from barlake.schemas import (
+    BAR_KEY,
+    BRONZE,
+    FEED_FILES,
+    GOLD,
+    PRICE_FEED,
+    SILVER,
+    STOCKS,
+    SYMBOL,
+    WATCHLIST,
+    TableSpec,
+    ddl,
+)
+from barlake.sources.filesystem import Location
+from barlake.sources.inputs import read_declared, read_table, table_path
+from barlake.sources.lake import LAKE_PREFIX, Snapshots, lake_path
+from barlake.sources.scratch import materialize, scratch_folder
 from barlake.sources.warehouse import Warehouse, stored_buckets
 
 
 @dataclass(frozen=True)
 class TableFolder:
-    """The five input tables, and the views of them that most reports start from."""
+    """The five input tables, and the views of them that most reports start from.
+
+    ``price_filter`` is a condition on the symbol that is applied to every scan of stored prices.
+    """
 
     spark: SparkSession
     path: str
+    price_filter: Column | str = "true"
 
     def watchlist(self) -> DataFrame:
         return read_table(self.spark, self.path, WATCHLIST)
@@ -28,7 +51,8 @@ class TableFolder:
         return read_table(self.spark, self.path, STOCKS)
 
     def bronze(self) -> DataFrame:
-        return read_table(self.spark, self.path, BRONZE)
+        rows = read_declared(self.spark, table_path(self.path, BRONZE), BRONZE, check_every_file=False)
+        return rows.where(self.price_filter)
 
     def feed(self) -> DataFrame:
         return read_table(self.spark, self.path, PRICE_FEED)
@@ -36,6 +60,9 @@ class TableFolder:
     def answers(self) -> DataFrame:
         return read_table(self.spark, self.path, FEED_FILES)
 
+    def delivered(self) -> DataFrame:
+        return deliveries(self.feed())
+
     def bars(self) -> DataFrame:
         return current_bars(self.bronze())
 
@@ -45,8 +72,25 @@ class TableFolder:
     def closes(self, also: Sequence[str] = ()) -> DataFrame:
         return clean_closes(self.bronze(), also)
 
-    def delivered(self) -> DataFrame:
-        return deliveries(self.feed())
+    def gold(self) -> DataFrame:
+        return gold_rows(self.closes())
+
+    def facts(self) -> DataFrame:
+        """Every Silver row with its indicators, which are null where Gold has no row."""
+        return with_gold_columns(self.silver())
+
+    def newest_facts(self) -> DataFrame:
+        """Each symbol's last Gold row, with its close."""
+        return newest_gold_rows(self.closes())
+
+    def layered_facts(self) -> DataFrame:
+        """Every bar's ``raw_close`` and ``adjusted_close``, its clean close and volume, and its indicators."""
+        raw = self.bars().select(*BAR_KEY, "close_price", "adjusted_close", "volume")
+        return with_gold_columns(fill_bars(raw.withColumn("raw_close", F.col("close_price"))))
+
+    def pruned_to(self, symbols: DataFrame) -> "TableFolder":
+        """The same tables, read so that they hold these symbols' prices but not necessarily any others."""
+        return replace(self, price_filter=pruning_filter(symbols))
 
     def warehouse(self, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or a new one in scratch space, with enough buckets for these tables."""
@@ -61,31 +105,106 @@ class TableFolder:
         return warehouse
 
 
-class WarehouseFolder(TableFolder):
-    """The root of a warehouse. Its layers are already clean and bucketed, so series reports need no shuffle.
+class SnapshotFolder(TableFolder):
+    """A folder that also holds Silver and Gold, which reports read instead of computing them.
 
-    The watchlist and the feed are looked for beside its tables.
+    Only symbols that no refresh has reached yet are derived from Bronze. The watchlist and the feed are
+    looked for as ``NAME.parquet`` in the folder.
     """
 
+    def stored(self, spec: TableSpec) -> DataFrame:
+        """A table of the star schema just as it is stored; no rows if it is not."""
+        return self._read(spec) if self._has(spec) else self.spark.createDataFrame([], ddl(spec.columns)).limit(0)
+
     def stocks(self) -> DataFrame:
-        return self._stored().stocks.read()
+        return self.stored(STOCKS)
 
     def bronze(self) -> DataFrame:
-        return self._stored().bronze.read()
-
-    def bars(self) -> DataFrame:
-        return self.bronze()
+        return self.stored(BRONZE).where(self.price_filter)
 
     def silver(self) -> DataFrame:
-        return self._stored().silver.read()
+        return self._completed(SILVER, clean_bars)
 
     def closes(self, also: Sequence[str] = ()) -> DataFrame:
         return priced(self.silver().select("date", SYMBOL, "close_price", *also))
 
-    def _stored(self) -> Warehouse:
+    def gold(self) -> DataFrame:
+        return self._completed(GOLD, lambda raw: gold_rows(clean_closes(raw))) if self._has(GOLD) else super().gold()
+
+    def facts(self) -> DataFrame:
+        both = side_by_side(BAR_KEY, clean=self.silver(), gold=self.gold())
+        return both.where("clean IS NOT NULL").select("date", SYMBOL, "clean.*", "gold.*")
+
+    def newest_facts(self) -> DataFrame:
+        return newest_rows(self.facts().where("ma200 IS NOT NULL"))
+
+    def layered_facts(self) -> DataFrame:
+        raw = self.bars().select(*BAR_KEY, F.col("close_price").alias("raw_close"), "adjusted_close")
+        layers = side_by_side(BAR_KEY, raw=raw, clean=self.silver(), gold=self.gold())
+        return layers.where("raw IS NOT NULL").select("date", SYMBOL, "raw.*", "clean.*", "gold.*")
+
+    def _completed(self, spec: TableSpec, from_bronze: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        stored = self.stored(spec).where(self.price_filter)
+        return stored if self._unrefreshed is None else stored.unionByName(from_bronze(self._unrefreshed))
+
+    @cached_property
+    def _unrefreshed(self) -> DataFrame | None:
+        """The Bronze rows of the symbols that Silver lacks, if there are any."""
+        raw, clean = (self._keys(spec).where(self.price_filter).select(SYMBOL).distinct() for spec in (BRONZE, SILVER))
+        absent = materialize(raw.join(clean, SYMBOL, "left_anti"))
+        if absent.isEmpty():
+            return None
+        return join_lookup(self.bronze().where(pruning_filter(absent)), absent, [SYMBOL], "left_semi")
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        return read_declared(self.spark, self._location(spec), spec, check_every_file=False)
+
+    def _keys(self, spec: TableSpec) -> DataFrame:
+        return self.stored(spec)
+
+    def _has(self, spec: TableSpec) -> bool:
+        return Snapshots(self.spark, self._location(spec)).exists()
+
+    def _location(self, spec: TableSpec) -> str:
+        return table_path(self.path, spec)
+
+
+class LakeFolder(SnapshotFolder):
+    """The root of a data lake."""
+
+    def _location(self, spec: TableSpec) -> str:
+        return lake_path(self.path, spec)
+
+
+class WarehouseFolder(SnapshotFolder):
+    """The root of a warehouse. Its layers are bucketed, so series reports on refreshed symbols need no shuffle."""
+
+    def bars(self) -> DataFrame:
+        return self.bronze()
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        return self._warehouse.table(spec).read()
+
+    def _keys(self, spec: TableSpec) -> DataFrame:
+        return self._warehouse.table(spec).written_keys()
+
+    def _has(self, spec: TableSpec) -> bool:
+        return not self._warehouse.table(spec).is_new()
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.path)
 
 
+def open_stored(spark: SparkSession, path: str) -> SnapshotFolder | None:
+    """The warehouse, data lake or folder of snapshots at ``path``; none if it is neither."""
+    if stored_buckets(spark, path):
+        return WarehouseFolder(spark, path)
+    if Location(spark, table_path(path, SILVER)).exists():
+        return SnapshotFolder(spark, path)
+    return LakeFolder(spark, path) if Location(spark, f"{path}/{LAKE_PREFIX}").exists() else None
+
+
 def open_tables(spark: SparkSession, path: str) -> TableFolder:
-    """The tables at ``path``, which may be a folder of ``NAME.parquet`` tables or the root of a warehouse."""
-    return WarehouseFolder(spark, path) if stored_buckets(spark, path) else TableFolder(spark, path)
+    """The tables at ``path``: stored layers if it has any, else a folder of ``NAME.parquet`` inputs."""
+    return open_stored(spark, path) or TableFolder(spark, path)

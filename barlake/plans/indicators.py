@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.analytics import signals
+from barlake.analytics.backtest import monthly_signal_portfolio
 from barlake.functions.windows import previous
 from barlake.operators.indicators import (
     with_bar_numbers,
@@ -59,17 +60,17 @@ def rolling_volatility(spark: SparkSession, data_dir: str, periods: Sequence[int
 
 def rsi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Gold row as overbought, oversold or neutral."""
-    return signals.rsi_zones(open_tables(spark, data_dir).closes())
+    return signals.rsi_zones(open_tables(spark, data_dir).gold())
 
 
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken overbought or oversold spell."""
-    return signals.rsi_spells(open_tables(spark, data_dir).closes())
+    return signals.rsi_spells(open_tables(spark, data_dir).gold())
 
 
 def macd_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Gold row as bullish or bearish, and since when."""
-    return signals.macd_regimes(open_tables(spark, data_dir).closes())
+    return signals.macd_regimes(open_tables(spark, data_dir).gold())
 
 
 def macd_signal_cross(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +80,19 @@ def macd_signal_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ma_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses of the 50-day and 200-day averages."""
-    return signals.average_crosses(open_tables(spark, data_dir).closes())
+    return signals.average_crosses(open_tables(spark, data_dir).facts())
 
 
 def cross_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices did in the 5, 20 and 60 sessions after each kind of cross."""
-    return signals.returns_after_crosses(open_tables(spark, data_dir).closes())
+    return signals.returns_after_crosses(open_tables(spark, data_dir).facts())
 
 
 def trend_rule_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of holding a share from each golden cross to the next death cross."""
-    return signals.trend_holdings(open_tables(spark, data_dir).closes())
+    return signals.trend_holdings(open_tables(spark, data_dir).facts())
+
+
+def signal_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A portfolio that each month holds the shares whose indicators are bullish, against the whole market."""
+    return monthly_signal_portfolio(open_tables(spark, data_dir).gold())

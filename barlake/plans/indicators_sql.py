@@ -72,3 +72,29 @@ SELECT spells.stock_symbol, bought.date AS entry_date, sold.date AS exit_date,
 FROM spells JOIN ends USING (stock_symbol)
 JOIN returns AS bought ON bought.stock_symbol = spells.stock_symbol AND bought.bar_no = entry_no
 JOIN returns AS sold ON sold.stock_symbol = spells.stock_symbol AND sold.bar_no = coalesce(death_no, last_no)"""
+
+SIGNAL_PORTFOLIO_BACKTEST = f"""{FROM_STORED},
+monthly AS (SELECT *, date_trunc('month', date) AS month FROM gold),
+picks AS (
+    SELECT stock_symbol, month + INTERVAL 1 MONTH AS month,
+           arg_max(round(ma50 - ma200, 6) > 0 AND round(macd, 6) > 0, date) AS member
+    FROM monthly GROUP BY stock_symbol, monthly.month),
+stakes AS (
+    SELECT days.month, days.date, member,
+           product(CASE WHEN abs(daily_return) <= 0.5 THEN 1 + daily_return ELSE 1 END)
+               OVER (PARTITION BY picks.stock_symbol, days.month ORDER BY days.date) AS stake
+    FROM (SELECT DISTINCT month, date FROM monthly) AS days
+    LEFT JOIN picks ON picks.month = days.month
+    LEFT JOIN gold ON gold.stock_symbol = picks.stock_symbol AND gold.date = days.date),
+growth AS (
+    SELECT month, date, count(member) AS candidates, count(*) FILTER (member) AS members,
+           coalesce(avg(stake) FILTER (member), 1) AS portfolio, avg(stake) AS benchmark,
+           date = max(date) OVER (PARTITION BY month) AS ends_month
+    FROM stakes GROUP BY month, date),
+valued AS (
+    SELECT now.date, now.candidates, now.members,
+           100 * now.portfolio * coalesce(product(past.portfolio), 1) AS portfolio_value,
+           100 * now.benchmark * coalesce(product(past.benchmark), 1) AS benchmark_value
+    FROM growth AS now LEFT JOIN (SELECT * FROM growth WHERE ends_month) AS past ON past.month < now.month
+    GROUP BY now.date, now.candidates, now.members, now.portfolio, now.benchmark)
+SELECT *, portfolio_value / greatest(max(portfolio_value) OVER (ORDER BY date), 100) - 1 AS drawdown FROM valued"""

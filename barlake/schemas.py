@@ -27,11 +27,10 @@ class TableSpec:
         name: The table's name, which is also its folder.
         columns: Column names and Spark SQL types, in order.
         key: The columns that identify a row.
-        optional: Further columns that are read only from an input that has them.
-        guarded: Numeric columns that are checked in every file of an input, and not just in one, because
-            a file without them would blank stored values.
-        precedence: Stored columns that decide between two versions of a key, the greatest winning.
-            Without them, and between equals, the version written last wins.
+        optional: Further columns of an input, which read as null in files that lack them.
+        stand_ins: For an optional column, the column that takes its place in files that lack it.
+        precedence: Stored columns that decide whether an offered version of a key replaces the stored one.
+            The greater wins, and between equals the one written last.
         bucketed: Whether stored rows are bucketed by symbol and sorted by key, which must then be
             the symbol and a point in time.
     """
@@ -40,7 +39,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     optional: Mapping[str, str] = field(default_factory=dict)
-    guarded: tuple[str, ...] = ()
+    stand_ins: Mapping[str, str] = field(default_factory=dict)
     precedence: Mapping[str, str] = field(default_factory=dict)
     bucketed: bool = False
 
@@ -70,7 +69,7 @@ PRICE_FEED = TableSpec(
     },
     key=("feed_seq",),
     optional={"adj_close": "double", "dividends": "double", "stock_splits": "double"},
-    guarded=("open", "high", "low", "close", "volume"),
+    stand_ins={"adj_close": "close"},
 )
 
 FEED_FILES = TableSpec(

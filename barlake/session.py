@@ -1,8 +1,8 @@
 """The Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-_JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
-
 # No result depends on these settings; they only make jobs faster or their files more portable.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -34,25 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-@contextmanager
-def joins_within_buckets(spark: SparkSession) -> Iterator[None]:
-    """For a while, lets rows that are bucketed by symbol join on symbol and date without a shuffle.
-
-    This is no setting for a whole session: elsewhere, a join on only part of its key could gather a huge
-    group in one task.
-    """
-    with ExitStack() as afterwards:
-        if spark.conf.get(_JOINS_NEED_ALL_KEYS) != "false":
-            spark.conf.set(_JOINS_NEED_ALL_KEYS, "false")
-            afterwards.callback(spark.conf.set, _JOINS_NEED_ALL_KEYS, "true")
-        yield
-
-
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Runs independent actions at once, so that one job's tail doesn't leave the cluster idle.
 
-    The actions inherit the caller's job group and tags. Results come back in the order given.
+    The actions inherit the caller's job group, tags and scratch scope. Results come back in the order given.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

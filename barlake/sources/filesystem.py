@@ -38,6 +38,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""
         if not self.exists():
@@ -77,10 +81,14 @@ class TemporaryFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Lets the folder outlive the application."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         """Removes the folder now."""
         self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+        self.keep()
 
 
 def input_size(rows: DataFrame, max_files: int) -> int | None:
@@ -90,3 +98,16 @@ def input_size(rows: DataFrame, max_files: int) -> int | None:
     if not 0 < len(files) <= max_files:
         return None
     return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+
+
+def has_several_files(rows: DataFrame) -> bool:
+    """Whether the rows are read from more than one file."""
+    return len(rows._jdf.inputFiles()) > 1
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of every file listed for the rows, even of the empty ones that a scan skips."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    texts = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(texts.toDF(), spark).toDF("uri")

@@ -1,7 +1,8 @@
 """Reading Parquet inputs with their declared schemas."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -10,52 +11,76 @@ from pyspark.sql.types import StructType
 
 from barlake.functions.dates import from_utc_clock
 from barlake.schemas import WATCHLIST, TableSpec, ddl
-
-# What a guarded column holds in a file that lacks it: a number that no price or volume ever is.
-_ABSENT = -(2**62) + 2**40
+from barlake.sources.filesystem import has_several_files
+from barlake.sources.lake import Snapshots
+
+# Spark fills a column that a file lacks with the column's default. These defaults, which no real value
+# equals, tell an absent column from one full of nulls.
+_ABSENT = {
+    "int": "-2147480001",
+    "bigint": "-4611684918915760128L",
+    "float": "-3.1E38F",
+    "double": "-1.7E308D",
+    "string": "'\U0010ffff'",
+    "date": "DATE '9876-05-04'",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01Z'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
 
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its declaration requires."""
 
 
-def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The declared columns of a Parquet file or folder, and those optional ones that it has.
+def read_declared(spark: SparkSession, path: str, spec: TableSpec, check_every_file: bool = True) -> DataFrame:
+    """The declared columns of a Parquet file, folder or snapshot, in their declared types.
 
-    Spark would read an absent column as all null, and a load would then blank stored values. So the
-    files' own columns are checked first, before anything is written. A column that is stored in another
-    type, such as a date kept as text, is converted, and a value that doesn't convert is an error.
+    A column that is stored in another type, such as a date kept as text, is converted, and a value that
+    doesn't convert is an error.
     """
-    stored = dict(spark.read.parquet(path).dtypes)
-    declared = declared_columns(spec, stored, path)
-    rows = load_parquet(spark.read, path, spec, {name: stored[name] for name in declared})
-    converted = {name: _converted(name, stored[name], to) for name, to in declared.items() if stored[name] != to}
+    rows = read_as_stored(spark, path, spec, check_every_file)
+    declared = {**spec.columns, **spec.optional}
+    converted = {name: _converted(name, kind, declared[name]) for name, kind in rows.dtypes if kind != declared[name]}
     return rows.withColumns(converted) if converted else rows
 
 
-def load_parquet(
-    reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec, columns: Mapping[str, str]
-) -> DataFrame:
-    """The given columns, read so that any file without one of the guarded ones fails the job that uses it.
+def read_as_stored(spark: SparkSession, path: str, spec: TableSpec, check_every_file: bool = True) -> DataFrame:
+    """The declared columns in the types that the files have. Fails at once if a file lacks a required one.
 
-    Spark fills a column that a file lacks with the column's default, which tells it from a column of nulls
-    without another pass over the files.
+    Spark would read an absent column as all null, and a load would then drop rows or blank stored values.
+    A reader that writes nothing may do without the pass over all files, and check only one of them.
     """
-    schema, checked = StructType.fromDDL(ddl(columns)), {}
-    for name in spec.guarded:
-        if columns[name] in ("float", "double", "bigint"):
-            schema[name].metadata = {"EXISTS_DEFAULT": f"CAST({_ABSENT} AS {columns[name]})"}
-            error = f"raise_error('a file of {spec.name} lacks the column {name}')"
-            checked[name] = F.expr(f"IF({name} = {_ABSENT}, {error}, {name})")
-    rows = reader.schema(schema).parquet(path)
-    return rows.withColumns(checked) if checked else rows
-
-
-def declared_columns(spec: TableSpec, present: Collection[str], path: str) -> dict[str, str]:
-    """The columns to read from an input that has the ``present`` ones; fails if a required one is absent."""
+    files = Snapshots(spark, path).files()
+    sample = spark.read.parquet(files)
+    require_columns(spec, sample.columns, path)
+    stored = dict(sample.dtypes)
+    columns = {name: stored.get(name, kind) for name, kind in {**spec.columns, **spec.optional}.items()}
+    if check_every_file and has_several_files(sample):
+        required = [name for name in spec.columns if columns[name] in _ABSENT]
+        absences = [f"{name} = {_ABSENT[columns[name]]}" for name in required]
+        # Parquet's statistics rule the markers out, so sound files are mostly skipped after their footer.
+        incomplete = _load(spark.read, files, columns, required).where(" OR ".join(absences))
+        for row in incomplete.selectExpr(*absences).take(1):
+            require_columns(spec, set(spec.columns).difference(compress(required, row)), path)
+    return _with_stand_ins(_load(spark.read, files, columns, spec.stand_ins), spec, columns)
+
+
+def load_stream(reader: DataStreamReader, path: str, spec: TableSpec) -> DataFrame:
+    """The declared columns of files yet to land. One that lacks a required column fails the batch that uses it."""
+    columns = {**spec.columns, **spec.optional}
+    complaint = f"a file of {spec.name} lacks the column"
+    guards = {
+        name: F.expr(f"IF({name} = {_ABSENT[kind]}, raise_error('{complaint} {name}'), {name})")
+        for name, kind in spec.columns.items()
+    }
+    rows = _load(reader, path, columns, [*spec.columns, *spec.stand_ins])
+    return _with_stand_ins(rows.withColumns(guards), spec, columns)
+
+
+def require_columns(spec: TableSpec, present: Collection[str], path: str) -> None:
+    """Fails unless all required columns are among the ``present`` ones."""
     if missing := [name for name in spec.columns if name not in present]:
-        raise MissingColumnsError(f"{spec.name} at {path} lacks the columns {', '.join(missing)}")
-    return {**spec.columns, **{name: to for name, to in spec.optional.items() if name in present}}
+        raise MissingColumnsError(f"a file of {spec.name} at {path} lacks the columns {', '.join(missing)}")
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -81,6 +106,23 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return watchlist_from_mapping(spark, json.loads(spark.read.text(path, wholetext=True).first()[0]))
 
 
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, columns: Mapping[str, str], marked: Iterable[str]
+) -> DataFrame:
+    """Reads the columns so that the ``marked`` ones hold their ``_ABSENT`` value in files that lack them."""
+    schema = StructType.fromDDL(ddl(columns))
+    for name in marked:
+        schema[name].metadata = {"EXISTS_DEFAULT": _ABSENT.get(columns[name], "NULL")}
+    return reader.schema(schema).parquet(path)
+
+
+def _with_stand_ins(rows: DataFrame, spec: TableSpec, columns: Mapping[str, str]) -> DataFrame:
+    for name, stand_in in spec.stand_ins.items():
+        absent = _ABSENT.get(columns[name], "NULL")
+        rows = rows.withColumn(name, F.expr(f"IF({name} = {absent}, {stand_in}, {name})"))
+    return rows
+
+
 def _converted(name: str, stored_type: str, declared_type: str) -> Column:
     if declared_type == "timestamp" and stored_type in ("string", "timestamp_ntz"):
         return from_utc_clock(F.col(name))

@@ -1,8 +1,8 @@
 """Upserts on a plain Spark Parquet table.
 
 Parquet has no ``MERGE``, and rewriting a table to change one day is too costly. So a keyed table is an
-ordinary external table partitioned by ``batch``. Every write appends one batch with only its own rows,
-and reading takes each key's newest version. Price tables are bucketed by symbol, which makes that
+ordinary external table partitioned by ``batch`` and ``year``. Every write appends one batch with only its
+own rows, and reading takes each key's newest version. Price tables are bucketed by symbol, which makes that
 choice, and every series window after it, a local sort without a shuffle.
 
 A batch counts only once an empty marker file says that it is complete. Stored files are never changed
@@ -11,42 +11,40 @@ A table has one writer at a time.
 """
 
 import hashlib
-from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key, pruning_filter
-from barlake.operators.skew import join_lookup
+from barlake.operators.keys import diff_rows, latest_in_series, latest_per_key
 from barlake.schemas import SYMBOL, TableSpec, ddl
-from barlake.session import joins_within_buckets
 from barlake.sources.filesystem import Location
+from barlake.sources.scopes import Scope
 
-# A table is compacted when it has more batches than this, which bounds the cost of reading it.
+# ``tidy`` folds a year that is spread over more batches than this, which bounds the cost of reading it.
 MAX_LIVE_BATCHES = 32
 
-# Kinds of marker. A marker's name is a number and its kind, such as ``12.changes``.
+# Kinds of marker. A marker's name is a number, its kind and the batch's first year, such as ``12.changes.2023``.
 _BUCKETS = "buckets"
 _STARTED = "started"
 _CHANGES = "changes"
+_OFFERS = "offers"
 _FULL = "full"
 
+_AFTER_ALL_YEARS = 10**7
+
 
 class ConcurrentWriteError(RuntimeError):
     """Two jobs wrote one table at the same time, so the earlier one's rows may have been superseded."""
 
 
-class Scope:
-    """A part of a table: its rows that agree with any of the given ``rows`` in some key ``columns``."""
-
-    def __init__(self, rows: DataFrame, *columns: str):
-        self.columns = list(columns)
-        self.keys = rows.select(*columns).distinct()
+class _Batch(NamedTuple):
+    """A write. Its rows from ``end_year`` on no longer count, since a later full batch holds those years."""
 
-    @cached_property
-    def scan_filter(self) -> Column:
-        """Lets scans skip by the first column. It is worked out once, however many tables are read."""
-        return pruning_filter(self.keys, self.columns[0])
+    number: int
+    kind: str
+    first_year: int = 0
+    end_year: int = _AFTER_ALL_YEARS
 
 
 class KeyedTable:
@@ -60,7 +58,7 @@ class KeyedTable:
         self.spec = spec
         self.location = Location(spark, root) / spec.name
         self._marker_folder = self.location / "_markers"
-        self._stored_columns = {**spec.columns, **spec.precedence, "removed": "boolean"}
+        self._stored_columns = {**spec.columns, **spec.precedence, "removed": "boolean", "written": "int"}
         self._buckets = buckets
         self._catalog_name: str | None = None
         self._catalogued_batches: set[int] = set()
@@ -72,13 +70,13 @@ class KeyedTable:
         if recorded := self.stored_buckets():
             self._buckets = recorded
         else:
-            self._mark(self._buckets, _BUCKETS)
+            self._mark(_Batch(self._buckets, _BUCKETS))
         uri = self.location.qualified()
         name = f"{self.spec.name}_{hashlib.sha256(f'{uri} {self._buckets}'.encode()).hexdigest()[:16]}"
         layout = f"CLUSTERED BY ({SYMBOL}) SORTED BY ({', '.join(self.spec.key)}) INTO {self._buckets} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self._stored_columns)}, batch int) USING parquet "
-            f"PARTITIONED BY (batch) {layout if self.spec.bucketed else ''} LOCATION :uri",
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self._stored_columns)}, batch int, year int) USING parquet "
+            f"PARTITIONED BY (batch, year) {layout if self.spec.bucketed else ''} LOCATION :uri",
             args={"uri": uri},
         )
         self._catalog_name = name
@@ -86,31 +84,38 @@ class KeyedTable:
 
     def stored_buckets(self) -> int | None:
         """The number of buckets with which the table was created; none if it doesn't exist yet."""
-        return min(self._markers(_BUCKETS), default=None)
+        return min((marker.number for marker in self._markers(_BUCKETS)), default=None)
 
     def read(self, scope: Scope | None = None, with_precedence: bool = False) -> DataFrame:
         """The table as it stands now; later writes don't change the result.
 
         A ``scope`` selects rows before their versions are sorted out, which makes reading a small part cheap.
         """
-        live = self._live_batches()
-        rows = self._scan(live)
-        if scope is not None:
-            rows = self._within(rows, scope)
-        if len(live) > 1:
-            rows = self._newest_versions(rows).where("NOT removed")
+        rows = self._current(self._live_batches(), scope)
         return rows.select(*self.spec.columns, *(self.spec.precedence if with_precedence else ()))
 
     def written_keys(self) -> DataFrame:
-        """The key of every stored version, so keys repeat and withdrawn ones may appear.
+        """The key of every stored version, for questions that don't depend on which version is current."""
+        return self.versions().select(*self.spec.key)
 
-        This is a plain scan of the key columns, for questions that don't depend on which version is current.
-        """
-        return self._scan(self._live_batches()).select(*self.spec.key)
+    def versions(self, after: int = 0) -> DataFrame:
+        """A plain scan of the versions ``written`` in a later batch than the given one, withdrawn ones included."""
+        later = [batch for batch in self._live_batches() if batch.number > after]
+        rows = self._scan(later).select(*self.spec.columns, "written")
+        return rows.where(F.col("written") > after) if after else rows
+
+    def last_batch(self) -> int:
+        """The number of the last complete write; 0 if there is none."""
+        return max((batch.number for batch in self._live_batches()), default=0)
+
+    def state(self) -> str:
+        """A text that differs after every write, even if the table was built anew in the same place."""
+        times = [self._marker(batch).modified() for batch in self._live_batches()[-1:]]
+        return f"{self.location.qualified()} {self.last_batch()} {times}"
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
-        return not self._live_batches()
+        return not self.last_batch()
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Inserts new keys and replaces stored ones whole, without reading the table.
@@ -118,7 +123,11 @@ class KeyedTable:
         ``rows`` must hold each key once. No rows leave the table untouched. Like all writes, this
         returns the rows as written, which is cheaper than computing them again.
         """
-        return self._append(rows.withColumn("removed", F.lit(False)), _CHANGES)
+        return self._append(rows, self._claim(_CHANGES))
+
+    def offer(self, rows: DataFrame) -> DataFrame:
+        """Like ``upsert``, but a stored row stays if it is greater in the table's ``precedence`` columns."""
+        return self._append(rows, self._claim(_OFFERS))
 
     def upsert_changed(self, rows: DataFrame, scope: Scope | None = None) -> DataFrame:
         """Like ``upsert``, but writes and returns only the rows that differ from the stored ones.
@@ -135,84 +144,121 @@ class KeyedTable:
         if self.is_new():
             return self.upsert(rows)
         changes = diff_rows(rows.select(*self.spec.columns), self.read(scope), self.spec.key, deletes=True)
-        return self._append(changes.withColumn("removed", F.expr("change = 'delete'")), _CHANGES)
+        return self._append(changes, self._claim(_CHANGES), removed="change = 'delete'")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Makes the whole table equal to ``rows``."""
-        return self._append(rows.withColumn("removed", F.lit(False)), _FULL)
+        return self._append(rows, self._claim(_FULL))
 
     def clear(self) -> None:
         """Empties the table."""
-        self._commit(self._claim_batch(), _FULL)
+        self._commit(self._claim(_FULL))
 
-    def compact(self) -> None:
-        """Folds all batches into one. Its number is claimed first, so it can't hide a batch that it didn't read."""
-        batch = self._claim_batch()
-        self._append(self.read(with_precedence=True).withColumn("removed", F.lit(False)), _FULL, batch)
+    def compact(self, from_year: int = 0) -> None:
+        """Folds the given year and all later ones into one batch. The files of earlier years stay as they are."""
+        # The number is claimed first, so the batch can't hide one that it didn't read.
+        batch = self._claim(_FULL)._replace(first_year=from_year)
+        self._append(self._current(self._live_batches(), from_year=from_year), batch, written="written")
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of compacted or abandoned batches, which a retention policy may expire."""
+    def tidy(self) -> None:
+        """Compacts from the first year on that is spread over too many batches, if any is."""
         live = self._live_batches()
-        written = {int(name.partition("=")[2]) for name in self.location.names() if name.startswith("batch=")}
-        finished = sorted(batch for batch in written.difference(live) if batch < max(live, default=0))
-        return [f"{self.location.uri}/batch={batch}" for batch in finished]
-
-    def _within(self, rows: DataFrame, scope: Scope) -> DataFrame:
-        rows = rows.where(scope.scan_filter)
-        if self.spec.bucketed and SYMBOL in scope.columns:
-            by_bucket = scope.keys.repartition(self._buckets, SYMBOL).hint("shuffle_hash")
-            return rows.join(by_bucket, scope.columns, "left_semi")
-        return join_lookup(rows, scope.keys, scope.columns, "left_semi")
-
-    def _newest_versions(self, rows: DataFrame) -> DataFrame:
-        order = (*self.spec.precedence, "batch")
+        for year in sorted({batch.first_year for batch in live}):
+            if sum(batch.first_year <= year < batch.end_year for batch in live) > MAX_LIVE_BATCHES:
+                return self.compact(year)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders of compacted or abandoned rows, which a retention policy may expire."""
+        end_years, folders = {batch.number: batch.end_year for batch in self._live_batches()}, []
+        for number in _partition_values(self.location):
+            folder = self.location / f"batch={number}"
+            if number in end_years:
+                folders += [f"{folder.uri}/year={y}" for y in _partition_values(folder) if y >= end_years[number]]
+            elif number < max(end_years, default=0):
+                folders.append(folder.uri)
+        return folders
+
+    def _current(self, live: list[_Batch], scope: Scope | None = None, from_year: int = 0) -> DataFrame:
+        rows = self._scan(live).where(F.col("year") >= from_year)
+        if scope is not None:
+            rows = scope.select(rows, self._buckets if self.spec.bucketed else None)
+        return self._newest_versions(rows, live).where("NOT removed") if len(live) > 1 else rows
+
+    def _newest_versions(self, rows: DataFrame, live: list[_Batch]) -> DataFrame:
+        """An upsert beats all versions before it. Among it and the offers after it, precedence decides."""
+        order, upserts = ["batch"], [batch.number for batch in live if batch.kind == _CHANGES]
+        if any(batch.kind == _OFFERS for batch in live):
+            order = [*self.spec.precedence, "batch"]
+            if max(upserts, default=0) > live[0].number:
+                upserted = F.when(F.col("batch").isin(upserts), F.col("batch")).otherwise(0)
+                last_upsert = F.max(upserted).over(Window.partitionBy(*self.spec.key))
+                rows = rows.withColumn("last_upsert", last_upsert).where("batch >= last_upsert")
         if self.spec.bucketed:
             return latest_in_series(rows, order, step=self.spec.key[1])
         return latest_per_key(rows, self.spec.key, order)
 
-    def _append(self, rows: DataFrame, kind: str, claimed: int | None = None) -> DataFrame:
-        name, batch = self.create(), claimed or self._claim_batch()
-        typed = [f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in self._stored_columns.items()]
-        rows = rows.selectExpr(*typed, f"{batch} AS batch")
-        if self.spec.bucketed:
-            with joins_within_buckets(rows.sparkSession):
-                rows.repartition(self._buckets, SYMBOL).write.insertInto(name)
-        else:
-            rows.write.insertInto(name)
-        self._catalogued_batches.add(batch)
-        if kind == _FULL or (self.location / f"batch={batch}").exists():
-            self._commit(batch, kind)
+    def _append(self, rows: DataFrame, batch: _Batch, removed: str = "false", written: str | None = None) -> DataFrame:
+        name = self.create()
+        values = {column: "NULL" for column in self.spec.precedence if column not in rows.columns}
+        values |= {"removed": removed, "written": written or batch.number}
+        typed = [f"CAST({values.get(c, f'`{c}`')} AS {to}) AS `{c}`" for c, to in self._stored_columns.items()]
+        year = "greatest(year(date), 0)" if self.spec.bucketed and "date" in self.spec.key else 0
+        rows = rows.selectExpr(*typed).selectExpr("*", f"{batch.number} AS batch", f"{year} AS year")
+        (rows.repartition(self._buckets, SYMBOL) if self.spec.bucketed else rows).write.insertInto(name)
+        self._catalogued_batches.add(batch.number)
+        if batch.kind == _FULL:
+            self._commit(batch)
+        elif years := _partition_values(self.location / f"batch={batch.number}"):
+            self._commit(batch._replace(first_year=years[0]))
         return self._scan([batch]).where("NOT removed").select(*self.spec.columns)
 
-    def _claim_batch(self) -> int:
+    def _claim(self, kind: str) -> _Batch:
         """A number is claimed before it is used, so the files of a broken write never join a later batch."""
-        batch = max(self._markers(_STARTED), default=0) + 1
-        self._mark(batch, _STARTED)
-        return batch
-
-    def _commit(self, batch: int, kind: str) -> None:
-        self._mark(batch, kind)
-        if max(self._markers(_STARTED)) > batch:
+        number = self._last_claimed() + 1
+        self._mark(_Batch(number, _STARTED))
+        return _Batch(number, kind)
+
+    def _commit(self, batch: _Batch) -> None:
+        if self._last_claimed() == batch.number:
+            self._mark(batch)
+        if self._last_claimed() > batch.number:
             raise ConcurrentWriteError(f"another job is writing {self.location.uri}; run this one again after it")
-        if len(self._live_batches()) > MAX_LIVE_BATCHES:
-            self.compact()
 
-    def _scan(self, batches: list[int]) -> DataFrame:
-        name = self.create()
-        if not self._catalogued_batches.issuperset(batches):
+    def _scan(self, batches: list[_Batch]) -> DataFrame:
+        name, numbers = self.create(), [batch.number for batch in batches]
+        if not self._catalogued_batches.issuperset(numbers):
             self.spark.catalog.recoverPartitions(name)
-            self._catalogued_batches.update(batches)
-        return self.spark.table(name).where(F.col("batch").isin(batches))
-
-    def _live_batches(self) -> list[int]:
-        """The last full batch and all complete ones after it."""
-        complete = self._markers(_FULL, _CHANGES)
-        base = max((batch for batch, kind in complete.items() if kind == _FULL), default=0)
-        return sorted(batch for batch in complete if batch >= base)
-
-    def _markers(self, *kinds: str) -> dict[int, str]:
-        names = (name.partition(".") for name in self._marker_folder.names())
-        return {int(number): kind for number, _, kind in names if kind in kinds}
-
-    def _mark(self, number: int, kind: str) -> None:
-        (self._marker_folder / f"{number}.{kind}").make_empty_file()
+            self._catalogued_batches.update(numbers)
+        live = F.col("batch").isin(numbers)
+        for batch in batches:
+            if batch.end_year < _AFTER_ALL_YEARS:
+                live &= F.expr(f"batch != {batch.number} OR year < {batch.end_year}")
+        return self.spark.table(name).where(live)
+
+    def _live_batches(self) -> list[_Batch]:
+        """The complete batches, oldest first, that no later full batch hides entirely."""
+        live, end_year = [], _AFTER_ALL_YEARS
+        for batch in sorted(self._markers(_FULL, _CHANGES, _OFFERS), reverse=True):
+            if batch.first_year < end_year:
+                live.append(batch._replace(end_year=end_year))
+                end_year = batch.first_year if batch.kind == _FULL else end_year
+        return live[::-1]
+
+    def _last_claimed(self) -> int:
+        return max((marker.number for marker in self._markers(_STARTED)), default=0)
+
+    def _markers(self, *kinds: str) -> list[_Batch]:
+        names = [name.split(".") for name in self._marker_folder.names()]
+        if any(len(parts) != 3 for parts in names):
+            raise RuntimeError(f"{self.location.uri} is not partitioned by year; export it and adopt the lake")
+        return [_Batch(int(number), kind, int(year)) for number, kind, year in names if kind in kinds]
+
+    def _mark(self, batch: _Batch) -> None:
+        self._marker(batch).make_empty_file()
+
+    def _marker(self, batch: _Batch) -> Location:
+        return self._marker_folder / f"{batch.number}.{batch.kind}.{batch.first_year}"
+
+
+def _partition_values(folder: Location) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.names() if "=" in name)

@@ -1,8 +1,16 @@
-"""The data lake: full snapshots as flat Parquet folders that any tool can read."""
+"""The data lake: full Parquet snapshots of tables, which replace one another atomically.
 
-import datetime as dt
+A snapshot is written once, to a folder of its own in ``TABLE/_snapshots``. It takes effect when an empty
+marker file, named after that folder, appears in ``TABLE/_commits``; the last marker in the order of names is
+the current one. Nothing is renamed or overwritten, so readers get the old or the new snapshot whole on any
+file system or object store.
+"""
+
+import hashlib
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.schemas import BRONZE, GOLD, SILVER, STOCKS, TableSpec, ddl
 from barlake.sources.filesystem import Location, TemporaryFolder
@@ -17,6 +25,84 @@ LAKE_FOLDERS = {
 }
 DEFAULT_LAKE_FOLDER = "curated_data"
 
+# Older snapshots that are kept for readers still at work on them, and to roll back to.
+DEFAULT_KEEP = 1
+
+# The snapshot folders that this application made, by name. It never removes any other.
+_own_folders: dict[str, TemporaryFolder] = {}
+
+
+class Contents(NamedTuple):
+    """What a snapshot holds: its number of ``rows``, a ``digest`` of them, and a label for their ``origin``."""
+
+    rows: int
+    digest: str
+    origin: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, origin: str = "") -> "Contents":
+        """Reads the rows once. The digest covers their types and repeats, but not their order."""
+        columns = [F.col(f"`{name}`") for name in rows.columns]
+        row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
+        count, total = rows.agg(F.count("*"), F.sum(row_hash)).first()
+        return cls(count, short_hash(f"{rows.dtypes} {count} {total}"), origin or "unknown")
+
+
+class Snapshots:
+    """The snapshots of one table, in the folder at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = Location(spark, path)
+        self._folders, self._markers = self._table / "_snapshots", self._table / "_commits"
+
+    def exists(self) -> bool:
+        """Whether there is a snapshot to read, which a first publish that stopped midway does not leave."""
+        names = self._table.names()
+        return bool(self._committed()) if self._folders.name in names else bool(names)
+
+    def contents(self) -> Contents | None:
+        """What readers get now; none if nothing was published yet."""
+        return next(reversed(self._committed().values()), None)
+
+    def files(self) -> str:
+        """The folder of the current snapshot's Parquet files. Plain Parquet at ``path`` is its own snapshot."""
+        committed = self._committed()
+        return (self._folders / max(committed)).uri if committed else self._table.uri
+
+    def publish(self, rows: DataFrame, contents: Contents | None = None, keep: int = DEFAULT_KEEP) -> bool:
+        """Makes these rows the current snapshot unless they already are, and says whether it wrote them.
+
+        Of the ``expired_folders``, it then removes those that this application made.
+        """
+        contents, committed = contents or Contents.of(rows), self._committed()
+        changed = not committed or committed[max(committed)].digest != contents.digest
+        if changed:
+            folder = TemporaryFolder(self._folders, f"{_version(max(committed, default='0')) + 1:010}")
+            _own_folders[folder.name] = folder
+            rows.write.mode("append").parquet(folder.uri)
+            self._commit(folder, contents)
+        for name in self._expired(keep):
+            if name in _own_folders:
+                _own_folders.pop(name).remove()
+        return changed
+
+    def expired_folders(self, keep: int = DEFAULT_KEEP) -> list[str]:
+        """What stopped publishes left behind, and the snapshots before the current one and ``keep`` older ones."""
+        return [(self._folders / name).uri for name in self._expired(keep)]
+
+    def _expired(self, keep: int) -> list[str]:
+        kept = list(self._committed())[-max(keep, 0) - 1 :]
+        current = _version(max(kept, default="0"))
+        return [name for name in self._folders.names() if name not in kept and _version(name) <= current]
+
+    def _commit(self, folder: TemporaryFolder, contents: Contents) -> None:
+        folder.keep()
+        (self._markers / ".".join([folder.name, *map(str, contents)])).make_empty_file()
+
+    def _committed(self) -> dict[str, Contents]:
+        markers = (name.split(".") for name in self._markers.names())
+        return {folder: Contents(int(rows), digest, origin) for folder, rows, digest, origin in markers}
+
 
 def lake_folder(spec: TableSpec) -> str:
     return LAKE_FOLDERS.get(spec.name, DEFAULT_LAKE_FOLDER)
@@ -27,33 +113,24 @@ def lake_path(lake_root: str, spec: TableSpec) -> str:
 
 
 def read_snapshot(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """A snapshot, with its declared columns and types."""
-    return spark.read.schema(ddl(spec.columns)).parquet(path)
+    """The current snapshot at ``path``, with its declared columns and types."""
+    return spark.read.schema(ddl(spec.columns)).parquet(Snapshots(spark, path).files())
 
 
 def read_published(spark: SparkSession, lake_root: str, spec: TableSpec) -> DataFrame:
-    """The latest snapshot of a table in the lake."""
+    """The current snapshot of a table in the lake."""
     return read_snapshot(spark, lake_path(lake_root, spec), spec)
 
 
-def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Makes the folder at ``path`` hold exactly these rows.
-
-    The rows are written beside the target and moved in only when complete, so readers never see half a
-    snapshot and a failed write leaves the earlier one in place. The earlier snapshot is kept in the
-    sibling folder ``_history``, to roll back to.
-    """
-    target = Location(rows.sparkSession, path)
-    staged = TemporaryFolder(target.parent / "_staging", f"{target.name}-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}")
-    rows.write.mode("append").parquet(staged.uri)
-    if not target.exists():
-        staged.move_to(target)
-        return
-    earlier = target.parent / "_history" / staged.name
-    earlier.parent.make_folder()
-    target.move_to(earlier)
-    try:
-        staged.move_to(target)
-    except Exception:
-        earlier.move_to(target)
-        raise
+def write_snapshot(rows: DataFrame, path: str, keep: int = DEFAULT_KEEP) -> bool:
+    """Makes these rows the current snapshot at ``path``; see ``Snapshots.publish``."""
+    return Snapshots(rows.sparkSession, path).publish(rows, keep=keep)
+
+
+def short_hash(text: str) -> str:
+    """A digest that is safe in a file name."""
+    return hashlib.sha256(text.encode()).hexdigest()[:24]
+
+
+def _version(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])

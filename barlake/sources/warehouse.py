@@ -46,6 +46,11 @@ class Warehouse:
         for spec in STAR_SCHEMA:
             self.table(spec).create()
 
+    def tidy(self) -> None:
+        """Compacts what needs it in the tables opened so far. Jobs do this last, when their results are safe."""
+        for table in self._tables.values():
+            table.tidy()
+
     def table(self, spec: TableSpec) -> KeyedTable:
         if spec.name not in self._tables:
             self._tables[spec.name] = KeyedTable(self.spark, self.root, spec, self.buckets)

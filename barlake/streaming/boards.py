@@ -11,10 +11,12 @@ from barlake.operators.cleaning import fill_bars, priced
 from barlake.operators.dimension import with_company_name
 from barlake.operators.feed import deliveries, latest_deliveries
 from barlake.operators.indicators import RSI_PERIOD, newest_rows, with_bar_numbers, with_returns, with_rsi
+from barlake.operators.keys import by_bucket
 from barlake.schemas import BAR_KEY, BAR_VALUES, DELIVERY_ORDER, PRICE_COLUMNS, SILVER, SYMBOL, TableSpec
-from barlake.sources.keyed_table import Scope
+from barlake.sources.scopes import Scope, Since
 from barlake.sources.warehouse import Warehouse
 from barlake.streaming.job import StreamJob
+from barlake.streaming.lead_in import lead_ins
 
 QUOTE_BOARD = TableSpec(
     "quote_board",
@@ -68,12 +70,17 @@ class FeedView(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.update(self.bars.upsert(latest_deliveries(deliveries(batch), self.values)))
+        self.update(self.bars.offer(latest_deliveries(deliveries(batch), self.values)))
 
     @abstractmethod
     def update(self, arrived: DataFrame) -> None:
         """Recomputes the part of the view that the newly arrived bars touch."""
 
+    def last_bars(self, arrived: DataFrame, closes: int) -> DataFrame:
+        """The end of each arrived symbol's history, long enough to hold so many known closes if it has them."""
+        touched = arrived.groupBy(SYMBOL).agg(F.max("date").alias("touched_on"))
+        return self.bars.read(Since(lead_ins(self.bars, touched, closes), "read_from"), with_precedence=True)
+
 
 class QuoteBoard(FeedView):
     """Each symbol's newest close and its change from the close before."""
@@ -86,9 +93,8 @@ class QuoteBoard(FeedView):
         self.stocks = stocks
 
     def update(self, arrived: DataFrame) -> None:
-        touched = Scope(arrived, SYMBOL)
-        quoted = self.bars.read(touched, with_precedence=True).where("close_price IS NOT NULL")
-        self.table.sync(with_company_name(newest_rows(with_returns(quoted)), self.stocks), touched)
+        quoted = self.last_bars(arrived, closes=2).where("close_price IS NOT NULL")
+        self.table.sync(with_company_name(newest_rows(with_returns(quoted)), self.stocks), Scope(arrived, SYMBOL))
 
 
 class RsiWatch(FeedView):
@@ -98,10 +104,9 @@ class RsiWatch(FeedView):
     values = ("close_price",)
 
     def update(self, arrived: DataFrame) -> None:
-        touched = Scope(arrived, SYMBOL)
-        recent = newest_rows(priced(fill_bars(self.bars.read(touched))), RSI_PERIOD + 1)
+        recent = newest_rows(priced(fill_bars(self.last_bars(arrived, RSI_PERIOD + 1))), RSI_PERIOD + 1)
         current = with_rsi(with_returns(with_bar_numbers(recent))).where(F.col("bar_no") > RSI_PERIOD)
-        self.table.sync(current.withColumn("zone", rsi_zone(F.col("rsi"))), touched)
+        self.table.sync(current.withColumn("zone", rsi_zone(F.col("rsi"))), Scope(arrived, SYMBOL))
 
 
 class WeeklyBars(FeedView):
@@ -112,14 +117,11 @@ class WeeklyBars(FeedView):
 
     def update(self, arrived: DataFrame) -> None:
         week_start = F.trunc("date", "week")
-        touched_days = (
-            arrived.select(SYMBOL, week_start.alias("monday"))
-            .distinct()
-            .selectExpr(SYMBOL, "monday", "explode(sequence(0, 6)) AS weekday")
-            .selectExpr(SYMBOL, "date_add(monday, weekday) AS date")
-        )
+        touched = arrived.groupBy(SYMBOL).agg(F.min(week_start).alias("first"), F.collect_set(week_start).alias("all"))
         weeks = (
-            self.bars.read(Scope(touched_days, *BAR_KEY))
+            self.bars.read(Since(touched, "first"))
+            .join(by_bucket(touched, self.warehouse.buckets), SYMBOL)
+            .where(F.array_contains("all", week_start))
             .groupBy(SYMBOL, week_start.alias("week_start"))
             .agg(
                 F.min_by("open_price", _date_if_known("open_price")).alias("open_price"),

@@ -10,7 +10,7 @@ from barlake.operators.feed import bar_date
 from barlake.operators.runs import collapse_runs
 from barlake.schemas import FEED_FILES, SYMBOL, TableSpec
 from barlake.sources.answers import OUTCOMES, parse_answers
-from barlake.sources.keyed_table import Scope
+from barlake.sources.scopes import Scope
 from barlake.sources.scratch import materialize
 from barlake.streaming.job import StreamJob
 

@@ -11,7 +11,7 @@ from barlake.jobs.ingest import ingest_answers
 from barlake.plans.files import file_outcomes, scan_csv_files, scan_json_files
 from barlake.plans.folder import TableFolder
 from barlake.schemas import FEED_FILES, REJECTED_FILES, WATCHLIST
-from barlake.sources.answers import answer_bars, answer_outcomes, parse_answers
+from barlake.sources.answers import answer_bars, answer_outcomes, parse_answers, read_answer_folder
 from tests.rows import answer, entries, frame, values
 
 FIELDS = ["Date", "Open", "High", "Low", "Close", "Volume"]
@@ -146,10 +146,20 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path):
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(body.encode())
     from_csv, from_json = (scan(spark, "", landing_dir=str(tmp_path)) for scan in (scan_csv_files, scan_json_files))
-    assert values(from_csv, "stock_symbol", "file_id", "volume") == [("007", 1, 10)]
+    assert values(from_csv, "stock_symbol", "bar_no", "volume") == [("007", 1, 10)]
     assert values(from_json, "stock_symbol", "close_price") == [("a.XN ", 1.5)]
 
 
+def test_files_of_one_name_stay_apart_and_files_of_zero_bytes_are_empty(spark, tmp_path):
+    folder = tmp_path / "landed 100%"
+    for symbol, body in {"A": "<html>", "B": "<html>", "%5EC+ ": "", "%5ED+ ": f"{HEADER}\n{LINE}"}.items():
+        (folder / f"stock_symbol={symbol}").mkdir(parents=True)
+        (folder / f"stock_symbol={symbol}" / "20230102.csv").write_text(body)
+    outcomes = values(parse_answers(read_answer_folder(spark, str(folder))), "stock_symbol", "outcome", "file_id")
+    assert [row[:2] for row in outcomes] == [("A", "bad"), ("B", "bad"), ("^C+ ", "empty"), ("^D+ ", "ok")]
+    assert len({row[2] for row in outcomes}) == 4
+
+
 def test_a_load_quarantines_bad_answers_and_takes_the_last_line_of_the_newest(spark, warehouse):
     twice = f"{HEADER}\n{LINE}1\n{LINE}2"
     rows = [answer(1, twice, hours=1), answer(2, f"{HEADER}\n{LINE}")]

@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from barlake.jobs.export import Export, export_tables, published_rows
+from barlake.jobs.export import Export, export_tables, published_rows, warehouse_exports
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BRONZE, SILVER, STOCKS
-from barlake.sources.filesystem import TemporaryFolder
+from barlake.sources import lake
 from barlake.sources.inputs import read_table
-from barlake.sources.lake import lake_path, read_published, read_snapshot, write_snapshot
+from barlake.sources.lake import Snapshots, lake_path, read_published, read_snapshot, write_snapshot
 from tests.comparing import assert_matches_sql
 from tests.rows import LOADED, bar, day, frame, values
 
@@ -20,8 +20,8 @@ from tests.rows import LOADED, bar, day, frame, values
 def exporting(spark, tmp_path):
     """Exports to a fixed snapshot folder and lake, and returns the statuses."""
 
-    def run(*exports: Export, lake: bool = True) -> list[str]:
-        statuses = export_tables(spark, exports, str(tmp_path / "local"), str(tmp_path) if lake else None)
+    def run(*exports: Export, to_lake: bool = True) -> list[str]:
+        statuses = export_tables(spark, exports, str(tmp_path / "local"), str(tmp_path) if to_lake else None)
         return [status.status for status in statuses]
 
     return run
@@ -35,11 +35,13 @@ def test_a_snapshot_replaces_the_earlier_one_and_reads_back_exactly(spark, odd_t
     exporting(bars(spark, BRONZE, 1.0))
     assert exporting(Export(BRONZE, TableFolder(spark, odd_tables).bronze)) == ["published"]
     assert_matches_sql(read_published(spark, str(tmp_path), BRONZE), odd_tables, "SELECT * FROM raw_stock_data")
-    assert pq.read_table(tmp_path / "data-lake/bronze_layer/raw_stock_data").column_names == list(BRONZE.columns)
+    table = tmp_path / "data-lake/bronze_layer/raw_stock_data"
+    current = max(marker.name for marker in table.glob("_commits/[0-9]*")).partition(".")[0]
+    assert pq.read_table(table / "_snapshots" / current).column_names == list(BRONZE.columns)
 
 
 def test_without_a_lake_only_the_local_snapshot_is_written(spark, tmp_path, exporting):
-    assert exporting(bars(spark, BRONZE, 1.0), lake=False) == ["local_only"]
+    assert exporting(bars(spark, BRONZE, 1.0), to_lake=False) == ["local_only"]
     assert [path.name for path in tmp_path.iterdir()] == ["local"]
     assert read_table(spark, str(tmp_path / "local"), BRONZE).count() == 1
 
@@ -74,14 +76,55 @@ def test_one_failed_upload_does_not_stop_the_others(spark, tmp_path):
         published_rows(spark, str(tmp_path), BRONZE, statuses)
 
 
-def test_a_write_that_breaks_off_leaves_the_earlier_snapshot(spark, tmp_path):
-    path = str(tmp_path / "table")
-    write_snapshot(spark.range(3), path)
+def test_a_publish_that_stops_at_any_step_leaves_the_earlier_snapshot_and_is_cleaned_up(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    with mock.patch.object(Snapshots, "_commit", side_effect=OSError), pytest.raises(OSError):
+        snapshots.publish(spark.range(2))
+    assert not snapshots.exists()
+    snapshots.publish(spark.range(3))
+    breaks_off = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
     with pytest.raises(PySparkException):
-        write_snapshot(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), path)
-    with mock.patch.object(TemporaryFolder, "move_to", side_effect=OSError), pytest.raises(OSError):
-        write_snapshot(spark.range(100), path)
-    assert spark.read.parquet(path).count() == 3
+        snapshots.publish(breaks_off.coalesce(1), lake.Contents.of(spark.range(100)))
+    with mock.patch.object(Snapshots, "_commit", side_effect=OSError), pytest.raises(OSError):
+        snapshots.publish(spark.range(100))
+    assert spark.read.parquet(snapshots.files()).count() == 3
+
+    for rows in (4, 5):
+        snapshots.publish(spark.range(rows), keep=1)
+    assert [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("_snapshots/*"))] == [4, 5]
+
+
+def test_folders_of_other_applications_are_listed_as_expired_but_not_removed(spark, tmp_path, monkeypatch):
+    snapshots = Snapshots(spark, str(tmp_path))
+    snapshots.publish(spark.range(1))
+    earlier = snapshots.files()
+    monkeypatch.setattr(lake, "_own_folders", {})
+    snapshots.publish(spark.range(2), keep=0)
+    assert snapshots.expired_folders(keep=0) == [earlier] and Path(earlier).exists()
+    assert snapshots.expired_folders(keep=1) == []
+
+
+def test_only_different_rows_are_written_again(spark, tmp_path):
+    def publish(*rows) -> bool:
+        return write_snapshot(spark.sql(f"SELECT int(a), int(b) FROM VALUES {', '.join(rows)} t(a, b)"), str(tmp_path))
+
+    assert publish("(1, NULL)", "(2, 2)")
+    assert not publish("(2, 2)", "(1, NULL)")
+    assert publish("(2, 2)", "(NULL, 1)")
+    assert publish("(2, 2)", "(2, 2)", "(2, 2)", "(NULL, 1)")
+
+
+def test_a_table_whose_state_is_published_is_not_even_read(spark, warehouse, tmp_path):
+    def export() -> list[bool]:
+        silver = [one for one in warehouse_exports(warehouse) if one.spec is SILVER]
+        return [status.unchanged for status in export_tables(spark, silver, None, str(tmp_path))]
+
+    warehouse.silver.upsert(bars(spark, SILVER, 1.0).read())
+    assert export() == [False]
+    with mock.patch.object(lake.Contents, "of", side_effect=AssertionError):
+        assert export() == [True]
+    warehouse.silver.upsert(bars(spark, SILVER, 2.0).read())
+    assert export() == [False]
 
 
 def test_text_dates_are_utc_and_can_be_read_in_again(spark, tmp_path, exporting):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.schemas import BRONZE, SILVER, STOCKS
 from barlake.sources import keyed_table
+from barlake.sources.scopes import Scope
 from barlake.sources.warehouse import Warehouse
 from tests.rows import bar, frame, values
 
@@ -57,7 +58,7 @@ def test_a_read_keeps_showing_the_table_as_it_was(spark, warehouse):
 
 def test_sync_withdraws_rows_only_within_its_scope_and_they_can_return(spark, warehouse):
     warehouse.silver.upsert(silver(spark, ("A", 1, 1.0), ("A", 2, 2.0), ("B", 1, 3.0)))
-    scope = keyed_table.Scope(spark.createDataFrame([("A",)], "stock_symbol string"), "stock_symbol")
+    scope = Scope(spark.createDataFrame([("A",)], "stock_symbol string"), "stock_symbol")
     warehouse.silver.sync(silver(spark, ("A", 2, 2.5)), scope)
     assert values(warehouse.silver.read(), "close_price") == [2.5, 3]
     warehouse.silver.sync(silver(spark, ("A", 1, 1.0)), scope)
@@ -78,16 +79,27 @@ def test_a_write_that_fails_or_is_not_committed_loses_and_adds_nothing(spark, wa
     assert values(table.read(), "close_price") == [10, 11]
 
 
-def test_a_write_that_another_overtakes_fails_instead_of_vanishing(spark, warehouse):
+def test_a_write_that_another_overtakes_fails_and_leaves_no_trace(spark, warehouse):
     table, rival = warehouse.silver, Warehouse(spark, warehouse.root).silver
     commit = table._commit
 
-    def commit_after_the_rival(batch, kind):
-        rival.compact()
-        commit(batch, kind)
+    def commit_after_the_rival(batch):
+        rival.upsert(silver(spark, ("B", 1, 2.0)))
+        commit(batch)
 
     with mock.patch.object(table, "_commit", commit_after_the_rival), pytest.raises(keyed_table.ConcurrentWriteError):
         table.upsert(silver(spark, ("A", 1, 1.0)))
+    assert values(table.read(), "stock_symbol") == ["B"]
+
+
+def test_an_offer_competes_with_the_stored_row_but_an_upsert_replaces_it(spark, warehouse):
+    def version(number: int, close: float, feed_seq: int):
+        return frame(spark, BRONZE, [bar("A", number, close)]).withColumn("feed_seq", F.lit(feed_seq))
+
+    warehouse.bronze.offer(version(1, 1.0, 9).union(version(2, 1.0, 9)).union(version(3, 1.0, 9)))
+    warehouse.bronze.upsert(version(1, 2.0, 5).union(version(2, 2.0, 5)))
+    warehouse.bronze.offer(version(1, 3.0, 4).union(version(2, 3.0, 6)).union(version(3, 3.0, 6)))
+    assert values(warehouse.bronze.read(), "close_price") == [2, 3, 1]
 
 
 def test_a_table_keeps_its_buckets_when_opened_with_another_number(spark, warehouse):
@@ -116,6 +128,7 @@ def test_many_batches_are_compacted_and_then_listed_as_obsolete(spark, warehouse
     monkeypatch.setattr(keyed_table, "MAX_LIVE_BATCHES", 2)
     for number in range(4):
         written = warehouse.silver.upsert(silver(spark, ("A", 0, float(number)), ("A", number + 1, 9.0)))
+        warehouse.tidy()
         assert written.count() == 2
     assert values(warehouse.silver.read(), "close_price") == [3, 9, 9, 9, 9]
     obsolete = warehouse.silver.obsolete_folders()
@@ -123,8 +136,23 @@ def test_many_batches_are_compacted_and_then_listed_as_obsolete(spark, warehouse
     assert not any(folder in file for folder in obsolete for file in warehouse.silver.read().inputFiles())
 
 
-def test_each_symbol_is_stored_in_one_file_in_date_order(spark, warehouse):
-    warehouse.silver.upsert(silver(spark, *((symbol, -number, 1.0) for number in range(50) for symbol in "ABCDEF")))
+def test_small_writes_leave_the_files_of_earlier_years_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_BATCHES", 2)
+    table = warehouse.silver
+    table.upsert(silver(spark, ("A", 0, 1.0), ("A", 400, 2.0), ("A", 800, 3.0)))
+    early = {file for file in data_files(warehouse) if file.parent.name != "year=2022"}
+    for number in range(5):
+        table.upsert(silver(spark, ("A", 800, float(number))))
+        assert number > 1 or not table.obsolete_folders()
+        table.tidy()
+    assert {file for file in data_files(warehouse) if file.parent.name != "year=2022"} == early
+    obsolete = [folder.removeprefix(f"{table.location.uri}/") for folder in table.obsolete_folders()]
+    assert obsolete == ["batch=1/year=2022", *(f"batch={number}" for number in range(2, 7))]
+    assert values(reopened(warehouse).silver.read(), "close_price") == [1, 2, 4]
+
+
+def test_a_symbols_year_is_stored_in_one_file_in_date_order(spark, warehouse):
+    warehouse.silver.upsert(silver(spark, *((symbol, 50 - number, 1.0) for number in range(50) for symbol in "ABCDEF")))
     files = [pq.ParquetFile(file).read().to_pandas() for file in data_files(warehouse)]
     assert sum(rows["stock_symbol"].nunique() for rows in files) == 6
     assert all(rows.set_index(["stock_symbol", "date"]).index.is_monotonic_increasing for rows in files)

@@ -3,10 +3,12 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
+from barlake.jobs.ingest import ingest_feed
 from barlake.jobs.refresh import refresh_silver
 from barlake.operators.cleaning import silver_rows
 from barlake.operators.feed import latest_deliveries
@@ -16,11 +18,11 @@ from barlake.operators.loading import latest_dates
 from barlake.plans import dashboards, feed, indicators, market, quality
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BAR_KEY
-from barlake.session import joins_within_buckets
-from barlake.sources.keyed_table import Scope
+from barlake.sources.scopes import Scope
 from barlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from barlake.streaming.monitoring import FEED_SYMBOL_HOURS
 from tests.comparing import assert_same_rows
+from tests.rows import RUN_TIME
 
 
 @pytest.fixture
@@ -49,8 +51,7 @@ def test_a_refresh_neither_shuffles_nor_leaves_the_jvm(spark, odd_tables, plan_o
         diff_rows(silver_rows(warehouse.bronze.read()), warehouse.silver.read(), BAR_KEY),
         diff_rows(gold_rows(warehouse.silver.read()), warehouse.gold.read(), BAR_KEY),
     ):
-        with joins_within_buckets(spark):
-            assert not re.search("Exchange|Python|Pandas|Arrow", plan_of(changes))
+        assert not re.search("Exchange|Python|Pandas|Arrow", plan_of(changes))
 
 
 def test_a_few_symbols_are_read_from_their_buckets_only(spark, odd_tables, plan_of):
@@ -88,6 +89,17 @@ def test_versions_of_a_bar_are_reduced_before_they_are_shuffled(spark, odd_table
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(newest))
 
 
+def test_a_load_filters_by_cursor_and_watchlist_before_it_sorts_out_versions(spark, odd_tables, warehouse, plan_of):
+    tables, plans = TableFolder(spark, odd_tables), []
+    assert warehouse.buckets != int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with mock.patch.object(warehouse.bronze, "upsert", lambda rows: plans.append(plan_of(rows)) or rows):
+        ingest_feed(warehouse, tables.feed(), tables.watchlist(), RUN_TIME)
+    above, below = re.split(r"WindowGroupLimit.*Partial", plans[0])
+    assert "start_date" not in above
+    assert re.search(r"BroadcastHashJoin \[stock_symbol.*>= start_date", below) and "Exchange hash" not in below
+    assert re.search(r"PushedFilters: .*In\(stock_symbol.*GreaterThanOrEqual\(bar_time,2020-01-01\)", below)
+
+
 def test_a_company_filter_reaches_the_scan(spark, odd_tables, plan_of):
     plan = plan_of(dashboards.company_slice(spark, odd_tables))
     scans = re.findall(r"raw_stock_data.*PushedFilters: \[(.*?)ReadSchema", plan)
