@@ -202,7 +202,7 @@ class KeyedTable:
         values = {column: "NULL" for column in self.spec.precedence if column not in rows.columns}
         values |= {"removed": removed, "written": written or batch.number}
         typed = [f"CAST({values.get(c, f'`{c}`')} AS {to}) AS `{c}`" for c, to in self._stored_columns.items()]
-        year = "greatest(year(date), 0)" if self.spec.bucketed and "date" in self.spec.key else 0
+        year = "greatest(year(date), 0)" if "date" in self.spec.key else 0
         rows = rows.selectExpr(*typed).selectExpr("*", f"{batch.number} AS batch", f"{year} AS year")
         (rows.repartition(self._buckets, SYMBOL) if self.spec.bucketed else rows).write.insertInto(name)
         self._catalogued_batches.add(batch.number)

@@ -31,7 +31,7 @@ class Scope:
 
 
 class Since(Scope):
-    """A price table's bars of each symbol from the date in its row's ``start`` column on; all if that is null."""
+    """Of a table keyed by symbol and date, each symbol's rows from its ``start`` on; all if that is null."""
 
     def __init__(self, one_per_symbol: DataFrame, start: str):
         super().__init__(one_per_symbol, SYMBOL)
