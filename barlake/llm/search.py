@@ -42,7 +42,7 @@ def top_k_search(
 
     Every candidate competes, with a score of 0 if it shares no term. Ties go to the smaller id. Rows with a
     null anywhere in ``id``, ``terms`` or ``weights``, or with unequal numbers of the two, take no part. Of
-    rows that share an id, the greatest vector counts. Scores that might not fit 64 bits raise an error.
+    rows that share an id, the greatest vector counts. A score that does not fit 64 bits is an error.
     """
     queries, candidates = _one_vector_per_id(queries), _one_vector_per_id(candidates)
     blocks = _tiles_needed(queries, tile_entries)
@@ -96,11 +96,15 @@ class _PostingLists:
         order = np.argsort(terms, kind="stable")
         return cls(len(lists), terms[order], rows[order], weights[order], norms.max(initial=0))
 
+    def overflows(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The rows whose inner product with the query doesn't fit 64 bits."""
+        if np.abs(weights.astype(float)).max(initial=0) * self.largest_norm < 2**63:
+            return self.rows[:0]
+        return np.flatnonzero(np.abs(self.scores(terms, weights.astype(float))) >= 2**63)
+
     def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The inner product of one query with every row."""
-        if np.abs(weights.astype(float)).max(initial=0) * self.largest_norm >= 2**63:
-            raise OverflowError("scores may not fit 64 bits; quantize the vectors on a smaller scale")
-        scores = np.zeros(self.row_count, np.int64)
+        scores = np.zeros(self.row_count, weights.dtype)
         starts, ends = np.searchsorted(self.terms, terms, "left"), np.searchsorted(self.terms, terms, "right")
         for start, end, weight in zip(starts.tolist(), ends.tolist(), weights.tolist()):
             if weight and start < end:
@@ -113,11 +117,14 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) ->
     ids, postings = shard["id"].to_numpy(), _PostingLists.of(shard)
     found = [np.empty((3, 0), np.int64)]
     for query_id, terms, weights in zip(block["id"].to_pylist(), block["terms"], block["weights"]):
-        scores = postings.scores(terms.values.to_numpy(), weights.values.to_numpy())
+        query = terms.values.to_numpy(), weights.values.to_numpy()
+        skipped = query_id if skip_own_id else None
+        if np.any(ids[postings.overflows(*query)] != skipped):
+            raise OverflowError(f"a score of query {query_id} doesn't fit 64 bits; quantize on a smaller scale")
+        scores = postings.scores(*query)
         # One more than k, in case the query's own row is among them.
         best = _highest(scores, k + 1)
-        if skip_own_id:
-            best = best[ids[best] != query_id]
+        best = best[ids[best] != skipped]
         found.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "id", "score"])
 

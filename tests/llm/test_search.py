@@ -71,6 +71,8 @@ def test_scores_beyond_64_bits_fail_instead_of_wrapping_around(spark):
     rows = spark.createDataFrame([(1, [0], [2**40]), (2, [0], [2**40])], _SPARSE)
     with pytest.raises(PythonException, match="64 bits"):
         top_k_search(rows, rows).collect()
+    small = spark.createDataFrame([(3, [0], [2])], _SPARSE)
+    assert tally(top_k_search(rows.where("id = 1"), rows.where("id = 1").union(small))) == Counter([(1, 1, 3, 2**41)])
 
 
 def test_the_command_line_writes_the_result(spark, sample, tmp_path):
