@@ -19,17 +19,21 @@ _FORMATS = {
     "phone": re.compile(r"\+[0-9](?P<rest>[ ().0-9-]+[0-9])"),
 }
 
-# A candidate is a number of seven or more digits with separators, or a token with a digit or an at sign.
+# A candidate is a number of seven or more digits with separators, an address with its at sign spelled out
+# in brackets, or a token with a digit, an at sign, an underscore or an inner dot.
 _CANDIDATE = re.compile(
     r"""(?<![\w@.+-])(?:
         [+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![\w@]|:\w)
-      | (?=[\w.+-]*?[0-9@])[\w@]++(?:[.:+-]++[\w@]++)*+
+      | [\w.+-]++[ ]?[(\[](?i:at)[)\]][ ]?[\w-]++(?:(?:\.|[ ]?[(\[](?i:dot)[)\]][ ]?)[\w-]++)++
+      | (?=[\w.+-]*?(?:[0-9@_]|\w\.\w))[\w@]++(?:[.:+-]++[\w@]++)*+
     )""",
     re.VERBOSE,
 )
 _MIN_CANDIDATE_CHARS = 6
 
-_DIGIT_OR_AT = re.compile("[0-9@]")
+# Every identifier and candidate has one of these, and looking for them is far quicker.
+_TELLTALE = re.compile(r"[0-9@_(\[.](?:(?<!\.)|\w)")
+
 _CONTEXT_WORD = re.compile(r"\b[^\W\d_]+\b")
 _CONTEXT_CHARS = 60
 
@@ -46,7 +50,7 @@ class Mention(NamedTuple):
 
 def mentions(text: str) -> list[Mention]:
     """The identifiers of a known format, with their index in ``KINDS``, and the candidates clear of them, without."""
-    if not _DIGIT_OR_AT.search(text):
+    if not _TELLTALE.search(text):
         return []
     known = sorted(_known_spans(text))
     starts = [start for start, _, _ in known]

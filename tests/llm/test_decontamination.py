@@ -25,7 +25,7 @@ def _overlapping_tokens(text, item):
     """The text's tokens that agree with the item in a good window, trying every alignment."""
     text, item, covered = _tokens(text), _tokens(item), set()
     for shift in range(-len(item), len(text)) if len(item) >= 7 else ():
-        agreeing = [n + shift for n, token in enumerate(item) if 0 <= n + shift < len(text) and text[n + shift] == token]
+        agreeing = [n for n, token in enumerate(item, shift) if 0 <= n < len(text) and text[n] == token]
         for first in agreeing:
             window = [n for n in agreeing if first <= n < first + 13]
             covered.update(window if len(window) >= min(11, len(item)) else ())
@@ -72,7 +72,8 @@ def test_the_sample_loses_the_documents_that_quote_an_item(spark, sample, sample
 
 def test_odd_rows(spark):
     item = prose(1, 15)
-    leaks = [(None, item), (4, item.upper().replace(" ", ",\n")), (4, item), (4, item), (5, f"{prose(2, 60_000)} {item}")]
+    leaks = [(None, item), (4, item.upper().replace(" ", ",\n")), (4, item), (4, item)]
+    leaks.append((5, f"{prose(2, 60_000)} {item}"))
     clean = [(1, None), (2, ""), (None, prose(3, 20)), (4, prose(4, 20)), (6, "twice"), (6, "twice")]
     docs = with_clashing_columns(documents(spark, leaks + clean))
     benchmark = with_clashing_columns(_benchmark(spark, [(8, item), (7, item), (None, item), (2, None), (3, "")]))

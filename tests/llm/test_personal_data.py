@@ -50,9 +50,15 @@ def test_known_formats_match_the_plain_expressions(text):
     assert [(KINDS[kind], start, end) for kind, start, end in known] == _plain_spans(text)
 
 
+def test_strings_shaped_like_identifiers_are_candidates_and_plain_words_are_not():
+    for shaped in ("(202) 555-0100", "ann [at] example [dot] com", "ann(AT)example.com", "ann_le", "ann.le", "fe80::1"):
+        assert [found[:3] for found in mentions(f"Tel:{shaped}.")] == [(4, 4 + len(shaped), None)]
+    assert not mentions("Well-known words (at times), e.g. these... and 1999.")
+
+
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for run in ("a", "1", "1.", "1 ", "a.", "+1", "a@", "a:", "("):
+    for run in ("a", "1", "1.", "1 ", "a.", "+1", "a@", "a:", "(", "a(at)", "a-"):
         mentions(run * 100_000 + " @")
     assert time.process_time() - started < 20
 
@@ -90,7 +96,8 @@ def test_patterns_discover_instances_that_teach_further_patterns(spark, monkeypa
     docs, texts = _two_step_corpus(spark)
     first_step = {("phone", texts[key][-8:], key) for key in range(20, 40)}
     assert _learned(personal_data_spans(docs, BootstrapSettings(iterations=1)), texts) == first_step
-    assert {row.pattern for row in learned_patterns(docs).collect()} == {"call _", "please call _", "fax _", "our fax _"}
+    patterns = {row.pattern for row in learned_patterns(docs).collect()}
+    assert patterns == {"call _", "please call _", "fax _", "our fax _"}
     monkeypatch.setattr(skew, "_is_small", lambda *_: False)
     assert _learned(personal_data_spans(docs), texts) == first_step | {("phone", "555-0399", key) for key in (40, 41)}
 

@@ -36,7 +36,8 @@ def _brute_force(texts, rule):
 
 def test_the_sample_matches_brute_force(spark, sample, sample_documents):
     originals = [sample_documents[key]["text"] for key in sorted(sample_documents)]
-    split = [[" ".join(s.split()) for s in re.split(r"(?<=[.!?])\s+|\n\s*", text.lower().strip())] for text in originals]
+    split = [re.split(r"(?<=[.!?])\s+|\n\s*", text.lower().strip()) for text in originals]
+    split = [[" ".join(sentence.split()) for sentence in sentences] for sentences in split]
     rows = repeated_passages(spark, sample).orderBy("doc_id").collect()
     assert [" ".join(row.text.lower().split()) for row in rows] == _brute_force(split, SpanRule())
     assert all((row.text == text) == (row.removed_chars == 0) for row, text in zip(rows, originals))
