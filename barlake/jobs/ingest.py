@@ -2,8 +2,9 @@
 
 import datetime as dt
 import logging
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.jobs.progress import bronze_status
@@ -18,6 +19,7 @@ from barlake.operators.loading import (
     wanted_by_cursors,
 )
 from barlake.schemas import LOAD_LOG, REJECTED_FETCHES, REJECTED_FILES, SYMBOL
+from barlake.session import run_together
 from barlake.sources.answers import answer_deliveries, answer_outcomes, parse_answers, rejected_answers
 from barlake.sources.provider import Provider, fetch_answers
 from barlake.sources.scratch import materialize
@@ -26,11 +28,9 @@ from barlake.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def screen_feed(warehouse: Warehouse, feed: DataFrame, wanted: Column | str = "true") -> DataFrame:
-    """Puts all rejected fetches into the quarantine table, and returns the others' ``wanted`` rows as deliveries."""
-    rejected = rejected_fetches(feed)
-    warehouse.table(REJECTED_FETCHES).upsert(rejected_rows(feed, rejected))
-    return deliveries(feed.where(wanted), rejected)
+def screen_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Puts rejected fetches into the quarantine table and returns the deliveries of all others."""
+    return deliveries(feed, _quarantine(warehouse, feed))
 
 
 def screen_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
@@ -55,8 +55,7 @@ def ingest_feed(
     of recent bars. A loaded bar replaces the stored one whole, even with nulls or if it was fetched earlier,
     and is stamped with ``run_time``. Returns the rows taken per symbol, which ``load_log`` also keeps.
     """
-    starts = _cursors(warehouse, watchlist, start_date, lookback_days)
-    delivered = screen_feed(warehouse, feed, wanted_by_cursors(starts))
+    delivered, starts = _deliveries_and_cursors(warehouse, feed, watchlist, start_date, lookback_days)
     return _load_and_log(warehouse, incremental_batch(delivered, starts), run_time)
 
 
@@ -88,8 +87,7 @@ def catch_up(
 
     Bars are stamped with the time of their delivery. Returns the bars written.
     """
-    starts = _cursors(warehouse, watchlist, start_date)
-    batch = catch_up_batch(screen_feed(warehouse, feed, wanted_by_cursors(starts)), starts)
+    batch = catch_up_batch(*_deliveries_and_cursors(warehouse, feed, watchlist, start_date))
     return warehouse.bronze.upsert(stamped(batch))
 
 
@@ -115,13 +113,27 @@ def ingest_both_channels(
     Loading one channel after the other would move the cursor past days that only the second one has.
     The newest answer wins; at the same instant a file does, because it may carry an adjusted close.
     """
-    starts = _cursors(warehouse, watchlist, start_date)
-    from_feed = screen_feed(warehouse, feed, wanted_by_cursors(starts))
+    from_feed, starts = _deliveries_and_cursors(warehouse, feed, watchlist, start_date)
     channels = (from_feed, answer_deliveries(screen_answers(warehouse, answers)))
     newest = (incremental_batch(rows, starts).withColumn("channel", F.lit(rank)) for rank, rows in enumerate(channels))
     return warehouse.bronze.upsert(stamped(latest_in_series(DataFrame.unionByName(*newest), ["fetched_at", "channel"])))
 
 
+def _quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    rejected = rejected_fetches(feed)
+    warehouse.table(REJECTED_FETCHES).upsert(rejected_rows(feed, rejected))
+    return rejected
+
+
+def _deliveries_and_cursors(
+    warehouse: Warehouse, feed: DataFrame, watchlist: DataFrame, start_date: dt.date, lookback_days: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Screens the whole feed, but returns only the deliveries that the cursors might take."""
+    finding_cursors = partial(_cursors, warehouse, watchlist, start_date, lookback_days)
+    starts, rejected = run_together(warehouse.spark, [finding_cursors, partial(_quarantine, warehouse, feed)])
+    return deliveries(feed.where(wanted_by_cursors(starts)), rejected), starts
+
+
 def _cursors(warehouse: Warehouse, watchlist: DataFrame, start_date: dt.date, lookback_days: int = 0) -> DataFrame:
     stored = bronze_status(warehouse, watchlist).select(SYMBOL, "latest_date")
     return materialize(cursors(watchlist, stored, start_date, lookback_days))

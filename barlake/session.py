@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One micro-batch generates more classes than the default cache holds, so each would be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every query and every adaptive step renders its plan as text, which in full takes longer than small jobs.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
