@@ -5,9 +5,14 @@ import pytest
 
 from barlake.session import build_session
 from barlake.sources.warehouse import Warehouse
+from tests import workers
 from tests.odd_market import write_odd_market
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(workers)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a far-off time zone with a half-hour offset, since no result may depend on the zone."""
@@ -15,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
         # The tests' queries are too short to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
