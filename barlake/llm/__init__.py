@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models.
 
-*Documents* are rows with a ``doc_id`` and a ``text``; any further columns are carried along or ignored.
+*Documents* are rows with an integer ``doc_id`` and a ``text``; other columns are carried along or ignored.
 Operators that add columns replace existing ones of the same name. Nothing else in the library depends on
 this package.
 """

@@ -71,6 +71,7 @@ def test_signals_of_a_small_text():
 
 def test_odd_rows(spark):
     good = [(n, f"{prose(n, 40)}.") for n in range(100, 200)]
+    # The spam is made up for the test.
     junk = [(n, "BUY NOW $$$ " * (n % 9 + 5)) for n in range(200, 240)]
     odd = [(1, None), (2, ""), (None, good[0][1]), good[0], (3, f"{prose(3, 3000)} {'BUY NOW $$$ ' * 30_000}")]
     docs = with_clashing_columns(documents(spark, good + junk + odd))
