@@ -7,7 +7,9 @@ from barlake.functions.labels import exchange
 from barlake.functions.windows import forward_fill, previous, previous_positive, run_start
 from barlake.operators.cleaning import current_bars, fill_bars, priced
 from barlake.operators.indicators import FIRST_GOLD_BAR, with_bar_numbers
+from barlake.operators.skew import join_lookup
 from barlake.schemas import BAR_VALUES, PRICE_COLUMNS, SYMBOL
+from barlake.sources.scratch import materialize
 
 
 def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -110,13 +112,12 @@ def session_gaps(bronze: DataFrame) -> DataFrame:
         F.lag("date").over(in_order).alias("before"),
         F.lead("date").over(in_order).alias("after"),
     )
-    calendar = bronze.select(venue, "date").distinct().withColumn("session", session)
+    calendar = materialize(bronze.select(venue, "date").distinct().withColumn("session", session))
+    bars = current_bars(bronze, values=()).select(SYMBOL, "date", venue, previous("date").alias("paused"))
+    pauses = bars.where("datediff(date, paused) > 1")
+    pauses = join_lookup(pauses, calendar.toDF("exchange", "paused", "pause"), ["exchange", "paused"], "inner")
     return (
-        current_bars(bronze, values=())
-        .select(SYMBOL, "date", venue, previous("date").alias("paused"))
-        .where("datediff(date, paused) > 1")
-        .join(calendar.toDF("exchange", "paused", "pause"), ["exchange", "paused"])
-        .join(calendar.toDF("exchange", "date", "resumption"), ["exchange", "date"])
+        join_lookup(pauses, calendar.toDF("exchange", "date", "resumption"), ["exchange", "date"], "inner")
         .selectExpr(
             SYMBOL,
             "exchange",

@@ -152,6 +152,7 @@ def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path):
 
 def test_files_of_one_name_stay_apart_and_files_of_zero_bytes_are_empty(spark, tmp_path):
     folder = tmp_path / "landed 100%"
+    # The two corrupt bodies are made up for the test.
     for symbol, body in {"A": "<html>", "B": "<html>", "%5EC+ ": "", "%5ED+ ": f"{HEADER}\n{LINE}"}.items():
         (folder / f"stock_symbol={symbol}").mkdir(parents=True)
         (folder / f"stock_symbol={symbol}" / "20230102.csv").write_text(body)
