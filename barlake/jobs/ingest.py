@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.jobs.progress import bronze_status
+from barlake.jobs.progress import latest_stored_dates
 from barlake.operators.feed import deliveries, rejected_fetches, rejected_rows
 from barlake.operators.keys import latest_in_series
 from barlake.operators.loading import (
@@ -135,8 +135,7 @@ def _deliveries_and_cursors(
 
 
 def _cursors(warehouse: Warehouse, watchlist: DataFrame, start_date: dt.date, lookback_days: int = 0) -> DataFrame:
-    stored = bronze_status(warehouse, watchlist).select(SYMBOL, "latest_date")
-    return materialize(cursors(watchlist, stored, start_date, lookback_days))
+    return materialize(cursors(watchlist, latest_stored_dates(warehouse, watchlist), start_date, lookback_days))
 
 
 def _load_and_log(warehouse: Warehouse, batch: DataFrame, run_time: dt.datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barlake.functions.windows import fill_gaps, following, forward_fill
 from barlake.operators.indicators import LONG_TREND_PERIOD, MACD_FAST_SPAN, MACD_SLOW_SPAN, with_emas
 from barlake.operators.keys import MAX_LITERAL_VALUES
+from barlake.operators.loading import latest_dates
 from barlake.schemas import PRICE_COLUMNS, SYMBOL, TableSpec
 from barlake.sources.warehouse import Warehouse
 
@@ -74,6 +75,13 @@ def bronze_status(warehouse: Warehouse, symbols: DataFrame, from_scratch: bool =
     )
 
 
+def latest_stored_dates(warehouse: Warehouse, symbols: DataFrame) -> DataFrame:
+    """The ``latest_date`` in Bronze of at least the given symbols, read from its new batches only where possible."""
+    if warehouse.table(REFRESH_PROGRESS).is_new():
+        return latest_dates(warehouse.bronze.written_keys())
+    return bronze_status(warehouse, symbols).select(SYMBOL, "latest_date")
+
+
 def with_resumed_prices(bars: DataFrame) -> DataFrame:
     """Gives the bar at each symbol's ``resume`` point the prices known by then, so that gaps fill from there."""
     at_start = F.expr("date = resume.date")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from barlake.jobs.setup import import_bronze
 from barlake.operators.cleaning import clean_bars, clean_closes, current_bars, fill_bars, priced
 from barlake.operators.feed import deliveries
-from barlake.operators.indicators import gold_rows, newest_gold_rows, newest_rows, with_gold_columns
+from barlake.operators.indicators import (
+    gold_rows,
+    newest_gold_rows,
+    newest_rows,
+    with_gold_columns,
+    with_moving_averages,
+)
 from barlake.operators.keys import pruning_filter, side_by_side
 from barlake.operators.skew import join_lookup
 from barlake.schemas import (
@@ -79,6 +85,10 @@ class TableFolder:
         """Every Silver row with its indicators, which are null where Gold has no row."""
         return with_gold_columns(self.silver())
 
+    def averages(self) -> DataFrame:
+        """The part of ``facts`` that crosses are read from: closes with ``ma50`` and ``ma200``."""
+        return with_moving_averages(self.closes())
+
     def newest_facts(self) -> DataFrame:
         """Each symbol's last Gold row, with its close."""
         return newest_gold_rows(self.closes())
@@ -135,6 +145,9 @@ class SnapshotFolder(TableFolder):
         both = side_by_side(BAR_KEY, clean=self.silver(), gold=self.gold())
         return both.where("clean IS NOT NULL").select("date", SYMBOL, "clean.*", "gold.*")
 
+    def averages(self) -> DataFrame:
+        return self.facts()
+
     def newest_facts(self) -> DataFrame:
         return newest_rows(self.facts().where("ma200 IS NOT NULL"))
 

@@ -80,17 +80,17 @@ def macd_signal_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ma_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses of the 50-day and 200-day averages."""
-    return signals.average_crosses(open_tables(spark, data_dir).facts())
+    return signals.average_crosses(open_tables(spark, data_dir).averages())
 
 
 def cross_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices did in the 5, 20 and 60 sessions after each kind of cross."""
-    return signals.returns_after_crosses(open_tables(spark, data_dir).facts())
+    return signals.returns_after_crosses(open_tables(spark, data_dir).averages())
 
 
 def trend_rule_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of holding a share from each golden cross to the next death cross."""
-    return signals.trend_holdings(open_tables(spark, data_dir).facts())
+    return signals.trend_holdings(open_tables(spark, data_dir).averages())
 
 
 def signal_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
