@@ -4,69 +4,37 @@ Only hashes and offsets are shuffled to find each span's first document. Texts a
 and only those with something to cut go through Python a second time.
 """
 
-import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
-
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.documents import join_findings, keyed_rows, keyed_texts, unpack
+from barlake.llm.sentence_spans import SpanRule, hashed_spans, merged
 from barlake.llm.texts import map_texts, strings
 from barlake.operators.skew import join_around_hot_keys
 from barlake.sources.scratch import materialize
 
-# A sentence ends after its closing marks and the white space that follows, or with its line.
-_SENTENCE_END = re.compile(r"""[.!?…]["')\]”’»]*+\s+|[。！？\n]\s*""")
-
 _RANGES = "array<struct<start: int, end: int>>"
 _LAST_ID = 2**63 - 1
 
 
-@dataclass(frozen=True)
-class SpanRule:
-    """Which runs of sentences are too long to recur by chance.
-
-    These are the runs of at least ``sentences`` sentences and ``min_words`` words, and all runs of at least
-    ``long_words`` words, so that a passage of few but long sentences counts too.
-    """
-
-    sentences: int = 3
-    min_words: int = 20
-    long_words: int = 40
-
-    def spans(self, word_counts: Sequence[int]) -> list[tuple[int, int]]:
-        """The shortest such run that starts at each sentence, and that ends at each, as index ranges in order."""
-        totals, found = list(accumulate(word_counts, initial=0)), set()
-        for edge, total in enumerate(totals):
-            end = max(edge + self.sentences, bisect_left(totals, total + self.min_words))
-            found.add((edge, min(end, bisect_left(totals, total + self.long_words))))
-            start = min(edge - self.sentences, bisect_right(totals, total - self.min_words) - 1)
-            found.add((max(start, bisect_right(totals, total - self.long_words) - 1), edge))
-        return sorted((start, end) for start, end in found if start >= 0 and end < len(totals))
-
-
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cuts from ``text`` every sentence covered by a span that occurred before, ignoring case and spacing.
 
+    Where a repeated passage holds too few whole sentences, the words of its stand-in spans are cut instead.
+
     "Before" means in a document with a smaller id, or earlier in the same text. Null ids come last, and
     rows that share an id don't count against each other. Adds ``removed_spans``, the code point ranges cut
     from the original text, and ``removed_chars``. Every row stays, even if no text is left; null stays null.
     """
-    hashed = map_texts(
-        lambda text: _hashed_spans(text, rule), "array<struct<span: long, start: int, end: int, again: boolean>>"
-    )
+    hashed = map_texts(lambda text: hashed_spans(text, rule), "array<struct<span: long, start: int, end: int>>")
     spans = materialize(keyed_texts(docs).select("key", F.inline(hashed)))
-    firsts_in_text = spans.where("NOT again").withColumn("place", F.coalesce("key.doc_id", F.lit(_LAST_ID)))
+    firsts_in_text = spans.where("span IS NOT NULL").withColumn("place", F.coalesce("key.doc_id", F.lit(_LAST_ID)))
     owners = firsts_in_text.groupBy("span").agg(F.min("place").alias("first_place"), F.count("*").alias("count"))
     shared = materialize(owners.where("count > 1"))
     # Shared spans grow with the corpus and outnumber its documents, so they are never broadcast.
     matched = join_around_hot_keys(firsts_in_text, shared, ["span"], "inner", counts=shared)
-    repeats = matched.where("place > first_place").select(*spans.columns).union(spans.where("again"))
+    repeats = matched.where("place > first_place").select(*spans.columns).union(spans.where("span IS NULL"))
     cuts = repeats.groupBy("key").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
     rows, text, is_cut = join_findings(keyed_rows(docs), cuts, "left"), F.col("row.text"), F.isnotnull("cuts")
@@ -79,42 +47,13 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     )
 
 
-def _hashed_spans(text: str, rule: SpanRule) -> list[tuple[int, int, int, bool]]:
-    """Each span's hash and code point range, and whether the text had it before."""
-    edges = [len(text) - len(text.lstrip())]
-    edges += [end.end() for end in _SENTENCE_END.finditer(text, edges[0])]
-    if edges[-1] < len(text):
-        edges.append(len(text))
-    word_counts, digests = [], bytearray()
-    for start, end in pairwise(edges):
-        words = text[start:end].lower().split()
-        word_counts.append(len(words))
-        digests += xxhash.xxh3_64_digest(" ".join(words).encode())
-    spans, seen = [], set()
-    for first, end in rule.spans(word_counts):
-        span = xxhash.xxh3_64_intdigest(digests[8 * first : 8 * end]) - 2**63
-        spans.append((span, edges[first], edges[end], span in seen))
-        seen.add(span)
-    return spans
-
-
 def _merged(ranges: Column) -> Column:
-    """The ranges in order, with those that touch or overlap joined."""
-
     @F.arrow_udf(_RANGES)
     def merge_ranges(batch: pa.Array) -> pa.Array:
-        results = []
-        for ordered in batch:
-            merged = []
-            for start, end in zip(*(bound.to_numpy().tolist() for bound in ordered.values.flatten())):
-                if merged and start <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(end, merged[-1]["end"])
-                else:
-                    merged.append({"start": start, "end": end})
-            results.append(merged)
-        return pa.array(results, batch.type)
-
-    return merge_ranges(F.sort_array(ranges))
+        bounds = ((bound.to_numpy().tolist() for bound in listed.values.flatten()) for listed in batch)
+        return pa.array([merged(zip(starts, ends)) for starts, ends in bounds], batch.type)
+
+    return merge_ranges(ranges)
 
 
 def _cut_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -1,9 +1,13 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
+
+from xxhash import xxh3_64_intdigest
 
 from barlake.llm.queries import repeated_passages
-from barlake.llm.sentence_dedup import SpanRule, remove_repeated_spans
+from barlake.llm.sentence_dedup import remove_repeated_spans
+from barlake.llm.sentence_spans import SpanRule, hashed_spans
 from barlake.operators import skew
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, tally, with_clashing_columns
 
@@ -13,7 +17,7 @@ def _sentences(seed, count, words=8):
 
 
 def _brute_force(texts, rule):
-    """The sentences left of each list of sentences, trying every run in turn."""
+    """The words left of each list of sentences, trying every run and every window in turn."""
 
     def is_long(run):
         words = len(" ".join(run).split())
@@ -21,16 +25,25 @@ def _brute_force(texts, rule):
 
     seen, left = set(), []
     for sentences in texts:
-        covered = set()
+        words, runs = " ".join(sentences).split(), set()
+        totals = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
         for start in range(len(sentences)):
             for end in range(start + 1, len(sentences) + 1):
                 run = tuple(sentences[start:end])
                 if is_long(run[1:]) and is_long(run[:-1]):
                     break
                 if is_long(run):
-                    covered.update(range(start, end) if run in seen else ())
-                    seen.add(run)
-        left.append(" ".join(sentence for n, sentence in enumerate(sentences) if n not in covered))
+                    runs.add((totals[start], totals[end]))
+        with_a_run = {n for a, b in runs for n in range(a - rule.sure_words, a) if b < n + rule.sure_words}
+        for window in set(range(len(words) - rule.sure_words + 1)) - with_a_run:
+            starts = range(window, window + rule.sure_words - rule.long_words + 1)
+            start = min(starts, key=lambda n: xxh3_64_intdigest(" ".join(words[n : n + rule.long_words]).encode()))
+            runs.add((start, start + rule.long_words))
+        covered = set()
+        for start, end in sorted(runs):
+            covered.update(range(start, end) if tuple(words[start:end]) in seen else ())
+            seen.add(tuple(words[start:end]))
+        left.append(" ".join(word for n, word in enumerate(words) if n not in covered))
     return left
 
 
@@ -71,6 +84,40 @@ def test_a_passage_stays_only_in_its_first_document_and_line_breaks_survive(spar
     assert result[2].removed_spans == [(16, 17 + len(passage))] and result[2].removed_chars == len(passage) + 1
 
 
+def test_every_sample_text_that_repeats_over_fifty_words_of_an_earlier_one_is_cut(spark, sample, sample_documents):
+    seen, repeating = set(), set()
+    for key in sorted(sample_documents):
+        words = sample_documents[key]["text"].split()
+        passages = {hash(tuple(words[n : n + 51])) for n in range(len(words) - 50)}
+        repeating.update([key] if passages & seen else ())
+        seen |= passages
+    cut = {row.doc_id for row in repeated_passages(spark, sample).where("removed_chars > 0").collect()}
+    assert repeating and repeating <= cut
+
+
+def test_texts_that_share_over_fifty_words_share_a_span_wherever_their_sentences_end():
+    dice = random.Random(5)
+
+    def words(count, stops):
+        endings = dice.choices([" ", ". ", "\n"], [1, stops, stops / 3], k=count)
+        return "".join(word + ending for word, ending in zip(prose(dice.getrandbits(32), count).split(), endings))
+
+    for stops in [0, 0.02, 0.05, 0.1, 0.5] * 200:
+        passage = words(51, stops).rstrip()
+        texts = [words(dice.randrange(60), stops) + passage + gap + words(dice.randrange(60), stops) for gap in " \n"]
+        first, second = ({found.span for found in hashed_spans(text, SpanRule())} for text in texts)
+        assert first & second
+
+
+def test_a_transcript_without_full_stops_loses_the_repeated_passage_and_nothing_else(spark):
+    passage, before, after = prose(1, 300), prose(2, 70), prose(3, 70)
+    rows = [(1, f"{prose(4, 33)} {passage}"), (2, f"{before} {passage} {after}"), (3, "la " * 5000)]
+    result = remove_repeated_spans(documents(spark, rows)).orderBy("doc_id")
+    first, second, stutter = (row.text for row in result.collect())
+    assert first == rows[0][1] and stutter == "la " * (1 + 11)
+    assert second.startswith(before) and second.endswith(after) and len(second.split()) <= 140 + 2 * 11
+
+
 def test_odd_rows(spark):
     passage, long_text = _sentences(1, 3), _sentences(2, 8000)
     rows = [(1, None), (2, ""), (3, " \n "), (4, passage), (4, passage), (None, passage), (5, f"{long_text} {passage}")]
