@@ -24,6 +24,8 @@ MAX_MODEL_CELLS = 2**25
 _PIECE_CHARS = 2**16
 _STEP_NGRAMS = 2**18
 
+_VERDICT = "struct<language: string, probability: double, familiarity: double>"
+
 _GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
 _IS_LETTER = np.strings.isalpha(ALPHABET)
 
@@ -110,12 +112,22 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, languages: Iterable[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.65,
+    languages: Iterable[str] | None = None,
+    min_familiarity: float = 0.4,
 ) -> DataFrame:
-    """The documents identified, with at least ``min_score``, as one of the languages; by default as any."""
+    """The documents identified, with at least ``min_score``, as one of the languages; by default as any.
+
+    The score only compares the known languages, so it is near 1 even for a long text in none of them. A text
+    must therefore also be familiar: its language must make ``min_familiarity`` of its n-grams likelier than
+    an even spread over the buckets would. Null texts and those without a letter go.
+    """
     verdict = _verdict(docs.sparkSession, model)
     wanted = list(model.languages if languages is None else languages)
-    return docs.where(verdict["language"].isin(wanted) & (verdict["probability"] >= min_score))
+    is_clear = (verdict["probability"] >= min_score) & (verdict["familiarity"] >= min_familiarity)
+    return docs.where(verdict["language"].isin(wanted) & is_clear)
 
 
 def _letters(text: str) -> np.ndarray:
@@ -151,20 +163,29 @@ def _count_by_language(labelled: DataFrame, languages: tuple[str, ...], hasher:
 
 def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("probability"))
-    matrix = spark.sparkContext.broadcast(model.log_probabilities)
-    hasher, languages, log_priors = model.hasher, np.array(model.languages, dtype=object), model.log_priors
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_VERDICT)
+    shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("language string, probability double")
+    @F.arrow_udf(_VERDICT)
     def identify_language(texts: pa.Array) -> pa.Array:
-        scores, has_letters = np.tile(log_priors, (len(texts), 1)), np.zeros(len(texts), bool)
-        for rows, buckets, counts in hasher.count(enumerate(strings(texts))):
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            has_letters[rows[starts]] = True
-            for language, log_probabilities in enumerate(matrix.value):
-                scores[rows[starts], language] += np.add.reduceat(log_probabilities[buckets] * counts, starts)
-        posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(np.where(has_letters, languages[scores.argmax(axis=1)], UNDETERMINED), pa.string())
-        return pa.StructArray.from_arrays([best, pa.array(posterior * has_letters)], ["language", "probability"])
+        return _judge(texts, shared.value)
 
     return identify_language("text")
+
+
+def _judge(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
+    scores = np.tile(model.log_priors, (len(texts), 1))
+    ngrams, familiar, chance = np.zeros(len(texts)), np.zeros_like(scores), -np.log(model.hasher.buckets)
+    for rows, buckets, counts in model.hasher.count(enumerate(strings(texts))):
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        ngrams[rows[starts]] += np.add.reduceat(counts, starts)
+        for language, log_probabilities in enumerate(model.log_probabilities):
+            evidence = log_probabilities[buckets]
+            scores[rows[starts], language] += np.add.reduceat(evidence * counts, starts)
+            familiar[rows[starts], language] += np.add.reduceat(counts * ((chance < evidence) & (evidence < 0)), starts)
+    best, has_letters = scores.argmax(axis=1), ngrams > 0
+    names = np.where(has_letters, np.array(model.languages, dtype=object)[best], UNDETERMINED)
+    posterior = has_letters / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+    familiarity = familiar[np.arange(len(texts)), best] / np.maximum(ngrams, 1)
+    columns = [pa.array(names, pa.string()), pa.array(posterior), pa.array(familiarity)]
+    return pa.StructArray.from_arrays(columns, ["language", "probability", "familiarity"])
