@@ -8,8 +8,8 @@ the exponential averages there. Everything after that bar follows exactly from t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.windows import fill_gaps, following, forward_fill
-from barlake.operators.indicators import LONG_TREND_PERIOD, MACD_FAST_SPAN, MACD_SLOW_SPAN, with_emas
+from barlake.functions.windows import bar_number, fill_gaps, whole_series
+from barlake.operators.indicators import LONG_TREND_PERIOD, MACD_FAST_SPAN, MACD_SLOW_SPAN
 from barlake.operators.keys import MAX_LITERAL_VALUES
 from barlake.operators.loading import latest_dates
 from barlake.schemas import PRICE_COLUMNS, SYMBOL, TableSpec
@@ -94,24 +94,31 @@ def resume_points(bars: DataFrame) -> DataFrame:
     A symbol has none while its history is short, or while a price there is only filled from a later bar.
     """
     bars_after = LONG_TREND_PERIOD + REVISABLE_BARS - 2
-    is_point = following("date", bars_after).isNotNull() & following("date", bars_after + 1).isNull()
-    for price in PRICE_COLUMNS:
-        is_point &= fill_gaps(price).eqNullSafe(forward_fill(price))
-    marked = bars.select(
-        "date",
-        SYMBOL,
-        *(forward_fill(price).alias(price) for price in PRICE_COLUMNS),
-        fill_gaps("close_price").alias("clean_close"),
-        following("date", LONG_TREND_PERIOD - 1).alias("covers_from"),
-        is_point.alias("is_point"),
-        F.col("resume.fast_ema").alias("fast_start"),
-        F.col("resume.slow_ema").alias("slow_start"),
-        following("date", bars_after).isNotNull().alias("leads_to_point"),
-    )
-    spans = {"fast_ema": MACD_FAST_SPAN, "slow_ema": MACD_SLOW_SPAN}
-    starts = {"fast_ema": "fast_start", "slow_ema": "slow_start"}
-    averaged = with_emas(marked.where("leads_to_point"), spans, "clean_close", starts)
-    return averaged.where("is_point").select(SYMBOL, F.struct(*_RESUME_FIELDS).alias("next_resume"))
+    # A bar's age counts back from the point, so later bars have a negative one.
+    aged = bars.withColumns(
+        {
+            "clean_close": fill_gaps("close_price"),
+            "bar_no": bar_number(),
+            "bars": F.count("*").over(whole_series()),
+        }
+    ).withColumn("age", F.expr(f"bars - bar_no - {bars_after}"))
+    fields = {
+        "date": "max(IF(age = 0, date, NULL))",
+        "covers_from": f"max(IF(age = {1 - LONG_TREND_PERIOD}, date, NULL))",
+        **{price: f"max_by({price}, IF(age >= 0 AND {price} IS NOT NULL, date, NULL))" for price in PRICE_COLUMNS},
+        "fast_ema": _ema_at_point(MACD_FAST_SPAN, "resume.fast_ema"),
+        "slow_ema": _ema_at_point(MACD_SLOW_SPAN, "resume.slow_ema"),
+    }
+    settled = " AND ".join(f"({fields[price]} IS NOT NULL OR count({price}) = 0)" for price in PRICE_COLUMNS)
+    point = ", ".join(f"{fields[name]} AS {name}" for name in _RESUME_FIELDS)
+    return aged.groupBy(SYMBOL).agg(F.expr(f"IF(max(age) >= 0 AND {settled}, struct({point}), NULL) AS next_resume"))
+
+
+def _ema_at_point(span: int, start: str) -> str:
+    """The exponential average at age 0 as one weighted sum, continued from ``start`` unless that is null."""
+    weight = 2 / (span + 1)
+    term = f"IF(bar_no = 1, coalesce({start}, clean_close), {weight!r}D * clean_close)"
+    return f"sum(IF(age >= 0, pow({1 - weight!r}D, age) * {term}, NULL))"
 
 
 def _unseen_versions(warehouse: Warehouse, known: DataFrame) -> DataFrame:
