@@ -39,10 +39,29 @@ class Since(Scope):
 
     @cached_property
     def scan_filter(self) -> Column:
-        earliest = self.keys.orderBy(F.asc_nulls_first("since")).take(MAX_LITERAL_VALUES + 1)
-        first_year = earliest[0].since.year if earliest and earliest[0].since else 0
-        return among_few(SYMBOL, [row[SYMBOL] for row in earliest]) & (F.col("year") >= first_year)
+        first_year = min(self._first_years.values(), default=0)
+        return among_few(SYMBOL, list(self._first_years)) & (F.col("year") >= first_year)
 
     def select(self, stored: DataFrame, buckets: int | None) -> DataFrame:
-        rows = stored.where(self.scan_filter).join(by_bucket(self.keys, buckets) if buckets else self.keys, SYMBOL)
+        rows = self._scanned(stored).join(by_bucket(self.keys, buckets) if buckets else self.keys, SYMBOL)
         return rows.where("since IS NULL OR date >= since")
+
+    @cached_property
+    def _first_years(self) -> dict[str, int]:
+        """The year in which each of the symbols that reach back furthest starts."""
+        earliest = self.keys.orderBy(F.asc_nulls_first("since")).take(MAX_LITERAL_VALUES + 1)
+        return {row[SYMBOL]: row.since.year if row.since else 0 for row in earliest}
+
+    def _scanned(self, stored: DataFrame) -> DataFrame:
+        """Years that only a few of many symbols need get a scan of their own, of just those symbols' buckets."""
+        rows, common_year = stored.where(self.scan_filter), max(self._first_years.values(), default=0)
+        early = [symbol for symbol, year in self._first_years.items() if year < common_year]
+        if not early or len(self._first_years) <= MAX_LITERAL_VALUES:
+            return rows
+        is_recent = F.col("year") >= common_year
+        # Spark recognises that the parts of a union are bucketed alike only if they name the key afresh.
+        recent, older = (
+            rows.where(part).withColumnRenamed(SYMBOL, "symbol")
+            for part in (is_recent, ~is_recent & F.col(SYMBOL).isin(early))
+        )
+        return recent.union(older).withColumnRenamed("symbol", SYMBOL)
