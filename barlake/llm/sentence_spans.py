@@ -1,18 +1,23 @@
 """Reading one text for the spans by which its passages are recognised in other texts."""
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
-from itertools import accumulate, chain, pairwise
-from typing import NamedTuple
 
+import numpy as np
 import xxhash
 
+from barlake.llm.texts import ALPHABET, code_points
+
 # A sentence ends after its closing marks and the white space that follows, or with its line.
 _SENTENCE_END = re.compile(r"""[.!?…]["')\]”’»]*+\s+|[。！？\n]\s*""")
-_WORD = re.compile(r"\S+")
+_IS_SPACE = np.strings.isspace(ALPHABET)
+
+# These closing marks need no space after them, so they also end a word.
+_UNSPACED_ENDS = "。！？"
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 2**64)
 
 Range = tuple[int, int]
 
@@ -38,51 +43,65 @@ class SpanRule:
         if not 0 < self.long_words <= self.sure_words:
             raise ValueError("long_words must be from 1 to sure_words")
 
-    def runs(self, totals: Sequence[int]) -> list[Range]:
+    def runs(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word ranges of the shortest run that starts, and that ends, at each of these sentence edges."""
-        found = set()
-        for edge, total in enumerate(totals):
-            end = max(edge + self.sentences, bisect_left(totals, total + self.min_words))
-            found.add((edge, min(end, bisect_left(totals, total + self.long_words))))
-            start = min(edge - self.sentences, bisect_right(totals, total - self.min_words) - 1)
-            found.add((max(start, bisect_right(totals, total - self.long_words) - 1), edge))
-        return [(totals[start], totals[end]) for start, end in found if start >= 0 and end < len(totals)]
-
-    def stand_ins(self, words: Sequence[str], runs: Iterable[Range]) -> set[Range]:
-        """Word ranges for the windows of ``sure_words`` that have no run strictly inside.
-
-        Of a window's ranges, that with the least hash is taken, as in winnowing (Schleimer et al., 2003). The
-        choice depends on nothing outside the window, so all texts that share the window choose alike.
+        edges = np.arange(len(totals))
+        lasts = np.maximum(edges + self.sentences, totals.searchsorted(totals + self.min_words))
+        lasts = np.minimum(lasts, totals.searchsorted(totals + self.long_words))
+        firsts = np.minimum(edges - self.sentences, totals.searchsorted(totals - self.min_words, "right") - 1)
+        firsts = np.maximum(firsts, totals.searchsorted(totals - self.long_words, "right") - 1)
+        starts, ends = np.concatenate([edges, firsts]), np.concatenate([lasts, edges])
+        inside = (starts >= 0) & (ends < len(totals))
+        return totals[starts[inside]], totals[ends[inside]]
+
+    def stand_ins(self, words: "_HashedWords", run_starts: np.ndarray, run_ends: np.ndarray) -> np.ndarray:
+        """Where ``long_words`` start that stand for each window of ``sure_words`` with no run strictly inside.
+
+        Of a window's choices, that with the least hash is taken, as in winnowing (Schleimer et al., 2003).
+        This depends on nothing outside the window, so all texts that share the window choose alike.
         """
-        served = sorted((end - self.sure_words + 1, start) for start, end in runs if end - start < self.sure_words - 1)
-        windows, choices = len(words) - self.sure_words + 1, self.sure_words - self.long_words + 1
-        starts, position = set(), 0
-        for first, after_last in [*served, (windows, windows)]:
-            if position < first:
-                hashes = [_hash(words[n : n + self.long_words]) for n in range(position, first + choices - 1)]
-                starts.update(position + n for n in _window_minima(hashes, choices))
-            position = max(position, after_last)
-        return {(start, start + self.long_words) for start in starts}
-
-
-class Span(NamedTuple):
-    """A code point range. It has no hash if it only repeats what its own text had before."""
-
-    span: int | None
-    start: int
-    end: int
-
-
-def hashed_spans(text: str, rule: SpanRule) -> list[Span]:
-    """The first occurrence of each span in the text, and then the ranges that the later ones cover."""
-    firsts, again = {}, []
-    for words, start, end in _spans(text, rule):
-        span = _hash(words)
-        if span in firsts:
-            again.append((start, end))
-        else:
-            firsts[span] = Span(span, start, end)
-    return [*firsts.values(), *(Span(None, *covered) for covered in merged(again))]
+        windows = np.arange(words.count - self.sure_words + 1)
+        earliest_end = np.full(words.count + 1, words.count)
+        np.minimum.at(earliest_end, run_starts, run_ends)
+        earliest_end = np.minimum.accumulate(earliest_end[::-1])[::-1]
+        bare = windows[earliest_end[windows + 1] >= windows + self.sure_words]
+        if not len(bare):
+            return bare
+        starts = np.arange(words.count - self.long_words + 1)
+        hashes = words.hashes(starts, starts + self.long_words)
+        return bare + hashes[bare[:, None] + np.arange(self.sure_words - self.long_words + 1)].argmin(axis=1)
+
+
+class _HashedWords:
+    """Prefix sums of a polynomial hash, from which the hash of any range of the words follows in one step."""
+
+    def __init__(self, words: list[str]):
+        self.count = len(words)
+        powers = np.full((self.count + 1, 2), np.array([_BASE, _INVERSE_BASE], np.uint64)).cumprod(axis=0)
+        terms = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, self.count)
+        self._sums = np.zeros(self.count + 1, np.uint64)
+        (terms * powers[1:, 0]).cumsum(out=self._sums[1:])
+        self._inverse_powers = powers[:, 1]
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
+
+
+def hashed_spans(text: str, rule: SpanRule) -> list[tuple[int | None, int, int]]:
+    """The hash and code point range of each span's first occurrence, then with no hash what later ones cover."""
+    spaced = text.lower()
+    for mark in _UNSPACED_ENDS:
+        spaced = spaced.replace(mark, f"{mark} ")
+    words, (offsets, totals) = _HashedWords(spaced.split()), _layout(text)
+    starts, ends = rule.runs(totals)
+    stand_ins, size = rule.stand_ins(words, starts, ends), words.count + 1
+    ranges = np.concatenate([starts * size + ends, stand_ins * size + stand_ins + rule.long_words])
+    starts, ends = np.divmod(np.unique(ranges), size)
+    hashes, firsts, again = words.hashes(starts, ends).view(np.int64), {}, []
+    for span in zip(hashes.tolist(), offsets[starts].tolist(), offsets[ends].tolist()):
+        if firsts.setdefault(span[0], span) is not span:
+            again.append(span[1:])
+    return [*firsts.values(), *((None, *covered) for covered in merged(again))]
 
 
 def merged(ranges: Iterable[Range]) -> list[Range]:
@@ -96,36 +115,12 @@ def merged(ranges: Iterable[Range]) -> list[Range]:
     return joined
 
 
-def _spans(text: str, rule: SpanRule) -> Iterator[tuple[list[str], int, int]]:
-    """The lower-case words and the code point range of each span, in order."""
-    edges = [len(text) - len(text.lstrip())]
-    edges += [end.end() for end in _SENTENCE_END.finditer(text, edges[0])]
-    if edges[-1] < len(text):
-        edges.append(len(text))
-    sentences = [text[start:end].lower().split() for start, end in pairwise(edges)]
-    words, totals = list(chain.from_iterable(sentences)), list(accumulate(map(len, sentences), initial=0))
-
-    @cache
-    def word_offsets(sentence: int) -> list[int]:
-        return [word.start() for word in _WORD.finditer(text, edges[sentence], edges[sentence + 1])]
-
-    def offset(word: int) -> int:
-        sentence = bisect_right(totals, word) - 1
-        return edges[sentence] if word == totals[sentence] else word_offsets(sentence)[word - totals[sentence]]
-
-    runs = rule.runs(totals)
-    for start, end in sorted(rule.stand_ins(words, runs).union(runs)):
-        yield words[start:end], offset(start), offset(end)
-
-
-def _hash(words: Sequence[str]) -> int:
-    return xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63
-
-
-def _window_minima(values: list[int], width: int) -> Iterator[int]:
-    """The index of the first least value of every ``width`` consecutive ones, each index once."""
-    least = -1
-    for start in range(len(values) - width + 1):
-        if least < start or values[start + width - 1] < values[least]:
-            least = values.index(min(values[start : start + width]), start)
-            yield least
+def _layout(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The offset of each word and of the text's end, and the number of words before each sentence edge."""
+    first = len(text) - len(text.lstrip())
+    edges = sorted({first, *(end.end() for end in _SENTENCE_END.finditer(text, first)), len(text)})
+    is_space = _IS_SPACE.take(code_points(f" {text} "), mode="clip")
+    starts_word = is_space[:-1] & ~is_space[1:]
+    starts_word[edges] = True
+    offsets = np.flatnonzero(starts_word)
+    return offsets, offsets.searchsorted(edges)

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 from xxhash import xxh3_64_intdigest
@@ -16,6 +17,11 @@ def _sentences(seed, count, words=8):
     return " ".join(f"{prose(seed * 100_000 + n, words)}." for n in range(count))
 
 
+@lru_cache
+def _hash(words):
+    return reduce(lambda h, word: (h + xxh3_64_intdigest(word.encode())) * 0x9E3779B97F4A7C15 % 2**64, words[::-1], 0)
+
+
 def _brute_force(texts, rule):
     """The words left of each list of sentences, trying every run and every window in turn."""
 
@@ -37,7 +43,7 @@ def _brute_force(texts, rule):
         with_a_run = {n for a, b in runs for n in range(a - rule.sure_words, a) if b < n + rule.sure_words}
         for window in set(range(len(words) - rule.sure_words + 1)) - with_a_run:
             starts = range(window, window + rule.sure_words - rule.long_words + 1)
-            start = min(starts, key=lambda n: xxh3_64_intdigest(" ".join(words[n : n + rule.long_words]).encode()))
+            start = min(starts, key=lambda n: _hash(tuple(words[n : n + rule.long_words])))
             runs.add((start, start + rule.long_words))
         covered = set()
         for start, end in sorted(runs):
@@ -105,7 +111,7 @@ def test_texts_that_share_over_fifty_words_share_a_span_wherever_their_sentences
     for stops in [0, 0.02, 0.05, 0.1, 0.5] * 200:
         passage = words(51, stops).rstrip()
         texts = [words(dice.randrange(60), stops) + passage + gap + words(dice.randrange(60), stops) for gap in " \n"]
-        first, second = ({found.span for found in hashed_spans(text, SpanRule())} for text in texts)
+        first, second = ({span for span, _, _ in hashed_spans(text, SpanRule())} for text in texts)
         assert first & second
 
 
@@ -118,6 +124,11 @@ def test_a_transcript_without_full_stops_loses_the_repeated_passage_and_nothing_
     assert second.startswith(before) and second.endswith(after) and len(second.split()) <= 140 + 2 * 11
 
 
+def test_sentences_need_no_spaces_between_them():
+    sentences = [f"{chr(0x4E00 + n) * 5}。" for n in range(21)]
+    assert [found[1:] for found in hashed_spans("\u3000" + "".join(sentences), SpanRule())] == [(1, 121), (7, 127)]
+
+
 def test_odd_rows(spark):
     passage, long_text = _sentences(1, 3), _sentences(2, 8000)
     rows = [(1, None), (2, ""), (3, " \n "), (4, passage), (4, passage), (None, passage), (5, f"{long_text} {passage}")]
