@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.documents import unpack
 from barlake.operators.ranking import with_places, with_running_total
-from barlake.operators.skew import broadcast_if_small
+from barlake.operators.skew import broadcast_if_small, join_lookup
 from barlake.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
@@ -24,6 +24,8 @@ _RANGES_PER_PARTITION = 8
 # A range with more rows, as the repeats of one row can make it, is sorted by several tasks.
 _MAX_RANGE_ROWS = 500_000
 
+_RANGE = ["origin", "range"]
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -47,24 +49,27 @@ def mix_plan(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     Sources share the mix by their ``weight``; one that has none, or none above 0, gives nothing. What a source
     cannot give within ``max_epochs`` is shared among the others. A source's taken words, repeats counted,
     add up to its rounded target. Null is a source like any other, and a null text has no words. Repeated
-    rows each count, and reruns agree.
+    rows each count, and reruns agree. Other columns are ignored, and no rows give no rows.
     """
-    measured = materialize(_measured(docs, F.struct("doc_id"), settings.seed))
-    allotted = _allot(measured, weights, settings)
-    return allotted.select("row.doc_id", "origin.source", "size", "source_size", "target", "taken")
+    rows = materialize(_measured(docs, F.struct("doc_id"), settings.seed))
+    ranges = _ranges(rows, weights, settings)
+    placed = _summed_within_ranges(rows, ranges).join(broadcast_if_small(ranges), _RANGE)
+    return placed.select("row.doc_id", "origin.source", "size", "source_size", "target", _taken())
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix that ``mix_plan`` describes: each row, with all its columns, once for every epoch that takes it.
 
     In at most one row per source, the text ends at the word where the budget does. Texts without words go.
+    The prefix sums of the ranges settle all but the range in which a budget ends, so only its texts are sorted.
     """
-    allotted = _allot(_measured(docs, F.struct("*"), settings.seed), weights, settings).where("taken > 0")
-    repeated = allotted.withColumn("epoch", F.explode(F.expr("sequence(0, int((taken - 1) DIV size))")))
-    words, text = F.expr("taken - epoch * size"), F.col("row.text")
-    leading_words = F.format_string(f"^(?:[{_SPACE}]*+[^{_SPACE}]++){{%d}}+", words)
-    cut = F.when(words < F.col("size"), F.regexp_substr(text, leading_words)).otherwise(text)
-    return unpack(repeated, text=cut)
+    rows = _measured(docs, F.struct("*"), settings.seed)
+    ends = materialize(_last_ranges(_ranges(rows, weights, settings)))
+    placed = join_lookup(rows, ends.withColumnRenamed("range", "last_range"), ["origin"], "inner", counts=ends)
+    whole = F.expr("(epochs + int(range < last_range)) * size AS taken")
+    settled = placed.where("range != last_range").select("row", "size", whole)
+    at_the_end = _summed_within_ranges(placed.where("range = last_range"), ends).select("row", "size", _taken())
+    return _repeated(settled.union(at_the_end))
 
 
 def _origin() -> Column:
@@ -73,44 +78,63 @@ def _origin() -> Column:
 
 
 def _measured(docs: DataFrame, carried: Column, seed: int) -> DataFrame:
+    """Each ``row`` with its ``origin``, its ``size``, the hash ``draw`` that orders it, and that draw's ``range``."""
+    ranges = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("long")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text"), 1)
-    return docs.select(carried.alias("row"), _origin(), size.alias("size"), draw.alias("draw"))
+    measured = docs.select(carried.alias("row"), _origin(), size.alias("size"), draw.alias("draw"))
+    return measured.withColumn("range", F.shiftright("draw", 63 - ranges.bit_length()))
 
 
-def _allot(measured: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``taken``."""
-    ranges = _RANGES_PER_PARTITION * int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = measured.withColumn("range", F.shiftright("draw", 63 - ranges.bit_length()))
-    sums = materialize(rows.groupBy("origin", "range").agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
-    targets = _targets(sums.groupBy("origin").agg(F.sum("words").alias("source_size")), weights, settings)
+def _ranges(rows: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+    """Each range with its ``rows``, the words before it as ``offset``, and its source's budget.
 
-    earlier_ranges = F.sum("words").over(Window.partitionBy("origin").orderBy("range")) - F.col("words")
-    offsets = sums.select("origin", "range", earlier_ranges.alias("offset")).join(targets, "origin")
+    The budget is so many whole ``epochs``, and then the ``rest`` in words.
+    """
+    sums = materialize(rows.groupBy(*_RANGE).agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
+    targets = _targets(sums.groupBy("origin").agg(F.sum("words").alias("source_size")), weights, settings)
     budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    whole_epochs = F.call_function("div", budget, epoch_size)
-    left_over = F.greatest(budget % epoch_size - F.col("words_before"), F.lit(0))
-    return (
-        _summed_within_ranges(rows, sums.where(F.col("rows") > _MAX_RANGE_ROWS))
-        .join(broadcast_if_small(offsets), ["origin", "range"])
-        .withColumn("words_before", F.expr("offset + running_total - size"))
-        .withColumn("taken", whole_epochs * F.col("size") + F.least("size", left_over))
-    )
+    budgets = targets.withColumns({"epochs": F.call_function("div", budget, epoch_size), "rest": budget % epoch_size})
+    offset = F.sum("words").over(Window.partitionBy("origin").orderBy("range")) - F.col("words")
+    return sums.select(*_RANGE, "rows", offset.alias("offset")).join(budgets, "origin")
+
 
+def _last_ranges(ranges: DataFrame) -> DataFrame:
+    """Per source, the range in which its budget ends, and the ``count`` of all its rows."""
+    last = F.max_by(F.struct("*"), F.when(F.col("offset") <= F.col("rest"), F.col("range")))
+    return ranges.groupBy("origin").agg(last.alias("last"), F.sum("rows").alias("count")).select("last.*", "count")
 
-def _summed_within_ranges(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+
+def _summed_within_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """Adds the ``running_total`` of the sizes in each range, in the order of the draws."""
-    key = ["origin", "range"]
-    so_far = Window.partitionBy(*key).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_RANGE).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     running_total = F.sum("size").over(so_far)
+    crowded = ranges.where(F.col("rows") > _MAX_RANGE_ROWS).select(*_RANGE)
     if crowded.isEmpty():
         return rows.withColumn("running_total", running_total)
-    ordinary, many = (rows.join(broadcast_if_small(crowded), key, how) for how in ("left_anti", "left_semi"))
+    ordinary, many = (rows.join(broadcast_if_small(crowded), _RANGE, how) for how in ("left_anti", "left_semi"))
     told_apart = materialize(many.withColumn("tie", F.monotonically_increasing_id()))
-    spread = with_running_total(told_apart, key, ["draw", "tie"], F.col("size")).drop("tie", "group_total")
+    spread = with_running_total(told_apart, _RANGE, ["draw", "tie"], F.col("size")).drop("tie", "group_total")
     return ordinary.withColumn("running_total", running_total).unionByName(spread)
 
 
+def _taken() -> Column:
+    """A row's words in the whole epochs, and as many more as the rest has left after the rows before it."""
+    words_before = F.col("offset") + F.col("running_total") - F.col("size")
+    left_over = F.greatest(F.col("rest") - words_before, F.lit(0))
+    return (F.col("epochs") * F.col("size") + F.least("size", left_over)).alias("taken")
+
+
+def _repeated(allotted: DataFrame) -> DataFrame:
+    """Each ``row`` as often as its ``taken`` words need, the last time cut short if they run out."""
+    epochs = F.when(F.col("taken") > 0, F.expr("sequence(0, int((taken - 1) DIV size))"))
+    repeated = allotted.withColumn("epoch", F.explode(epochs))
+    words, text = F.expr("taken - epoch * size"), F.col("row.text")
+    leading_words = F.format_string(f"^(?:[{_SPACE}]*+[^{_SPACE}]++){{%d}}+", words)
+    cut = F.when(words < F.col("size"), F.regexp_substr(text, leading_words)).otherwise(text)
+    return unpack(repeated, text=cut)
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Raises the words per unit of weight until the sources, each stopped at its cap, fill the mix."""
     given = weights.where("weight > 0").groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))

@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import partial
 from itertools import cycle
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from barlake.llm import mixing
 from barlake.llm.mixing import MixSettings, cycled_weights, mix_plan, mixed_documents
 from barlake.llm.queries import source_mix
+from barlake.operators.skew import join_around_hot_keys
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     assert_runs_no_python,
@@ -48,6 +50,15 @@ def _assert_exact_mix(plan):
         assert max(epochs) <= 3 and max(epochs) - min(epochs) <= 1 and sum(n % 1 > 0 for n in epochs) <= 1
 
 
+def _assert_mixed_as_planned(mixed, plan):
+    planned, emitted = Counter(), Counter()
+    for row in plan:
+        planned[row.doc_id] += row.taken
+    for row in mixed:
+        emitted[row.doc_id] += _words(row.text)
+    assert emitted == +planned
+
+
 def test_the_sample_is_mixed_to_the_word(spark, sample, sample_documents):
     result = source_mix(spark, sample)
     plan = result.collect()
@@ -68,12 +79,7 @@ def test_odd_rows_and_sources_that_fill_up_one_after_another(spark):
     _assert_exact_mix(plan)
 
     mixed, texts = mixed_documents(docs.repartition(5), weights).collect(), {row[0]: row[1] for row in rows}
-    planned, emitted = Counter(), Counter()
-    for row in plan:
-        planned[row.doc_id] += row.taken
-    for row in mixed:
-        emitted[row.doc_id] += _words(row.text)
-    assert emitted == +planned
+    _assert_mixed_as_planned(mixed, plan)
     assert all(texts[row.doc_id].startswith(row.text) for row in mixed)
     assert_clashing_columns_kept(mixed)
 
@@ -82,9 +88,18 @@ def test_a_row_repeated_very_often_is_cut_as_exactly_as_any_other(spark, monkeyp
     monkeypatch.setattr(mixing, "_MAX_RANGE_ROWS", 50)
     rows = [(None, "one two three")] * 900 + [(n, prose(n, 5), None, "a" if n % 2 else None) for n in range(200)]
     docs = documents(spark, rows)
-    plan = mix_plan(docs, cycled_weights(docs, (5, 2, 1))).collect()
+    weights = cycled_weights(docs, (5, 2, 1))
+    plan = mix_plan(docs, weights).collect()
     assert len(plan) == len(rows) and {0, 3} <= {row.taken for row in plan if row.doc_id is None}
     _assert_exact_mix(plan)
+    _assert_mixed_as_planned(mixed_documents(docs, weights).collect(), plan)
+
+
+def test_sources_too_many_to_broadcast_give_the_same_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "join_lookup", partial(join_around_hot_keys, hot_rows=50))
+    docs = documents(spark, [(n, prose(n, n % 9), None, f"site{n % 40}" if n % 3 else None) for n in range(600)])
+    weights = cycled_weights(docs, (5, 2, 1))
+    _assert_mixed_as_planned(mixed_documents(docs, weights).collect(), mix_plan(docs, weights).collect())
 
 
 def test_given_weights_a_smaller_share_and_another_seed(spark):
@@ -98,4 +113,6 @@ def test_given_weights_a_smaller_share_and_another_seed(spark):
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, None)], [(1, None, 0, 0, 0.0, 0)])])
 def test_a_corpus_without_words(spark, rows, expected):
     docs = documents(spark, rows)
-    assert tally(mix_plan(docs, cycled_weights(docs, (1,)))) == Counter(expected)
+    weights = cycled_weights(docs, (1,))
+    assert tally(mix_plan(docs, weights)) == Counter(expected)
+    assert mixed_documents(docs, weights).isEmpty()
