@@ -45,8 +45,10 @@ class NgramHasher:
         """For pairs of a row and a text, sparse matrices (rows, buckets, counts) that add up to their counts."""
         cells, pending = [], 0
         for row, text in texts:
+            # Cells sort much faster in 32 bits, which hold those of all but the rows of a very long batch.
+            first_cell = np.uint32(row << self.bits) if row << self.bits < 2**32 else np.int64(row << self.bits)
             for buckets in self._hash(_letters(text)):
-                cells.append(buckets + np.int64(row << self.bits))
+                cells.append(buckets + first_cell)
                 pending += len(buckets)
                 if pending >= _STEP_NGRAMS:
                     yield self._tally(cells)
@@ -65,7 +67,7 @@ class NgramHasher:
 
     def _tally(self, cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         distinct, counts = np.unique(np.concatenate(cells), return_counts=True)
-        return distinct >> self.bits, distinct & (self.buckets - 1), counts
+        return distinct >> np.int64(self.bits), distinct & np.int64(self.buckets - 1), counts
 
 
 @dataclass(frozen=True)
