@@ -44,11 +44,13 @@ class TableFolder:
     """The five input tables, and the views of them that most reports start from.
 
     ``price_filter`` is a condition on the symbol that is applied to every scan of stored prices.
+    Their columns are checked in one file, or with ``check_every_file`` in all, at the cost of a pass over them.
     """
 
     spark: SparkSession
     path: str
     price_filter: Column | str = "true"
+    check_every_file: bool = False
 
     def watchlist(self) -> DataFrame:
         return read_table(self.spark, self.path, WATCHLIST)
@@ -57,7 +59,7 @@ class TableFolder:
         return read_table(self.spark, self.path, STOCKS)
 
     def bronze(self) -> DataFrame:
-        rows = read_declared(self.spark, table_path(self.path, BRONZE), BRONZE, check_every_file=False)
+        rows = read_declared(self.spark, table_path(self.path, BRONZE), BRONZE, self.check_every_file)
         return rows.where(self.price_filter)
 
     def feed(self) -> DataFrame:
@@ -109,9 +111,10 @@ class TableFolder:
         return Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"), buckets, inputs)
 
     def bronze_warehouse(self) -> Warehouse:
-        """A new warehouse whose Bronze table starts as the folder's ``raw_stock_data``."""
+        """A new warehouse whose Bronze table starts as the folder's ``raw_stock_data``, if no file lacks a column."""
+        stored = replace(self, check_every_file=True).bronze()
         warehouse = self.warehouse()
-        import_bronze(warehouse, self.bronze())
+        import_bronze(warehouse, stored)
         return warehouse
 
 
@@ -170,7 +173,7 @@ class SnapshotFolder(TableFolder):
         return join_lookup(self.bronze().where(pruning_filter(absent)), absent, [SYMBOL], "left_semi")
 
     def _read(self, spec: TableSpec) -> DataFrame:
-        return read_declared(self.spark, self._location(spec), spec, check_every_file=False)
+        return read_declared(self.spark, self._location(spec), spec, self.check_every_file)
 
     def _keys(self, spec: TableSpec) -> DataFrame:
         return self.stored(spec)
