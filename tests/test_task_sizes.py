@@ -8,6 +8,10 @@ import pyarrow as pa
 import pytest
 
 from barlake.operators.similarity import CosineSearch, Hashing
+from barlake.plans import loads
+from barlake.schemas import BRONZE
+from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.warehouse import bucket_count
 
 VECTORS = "scope int, id string, indices array<int>, values array<double>"
 
@@ -38,3 +42,35 @@ def test_a_tile_that_spans_several_batches_loses_no_pair(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(pairs) == [(1, f"{a:02}", f"{b:02}", 1.0) for a in range(30) for b in range(a + 3, 30, 3)]
+
+
+@pytest.fixture
+def misplaced(monkeypatch):
+    """Runs a query, and counts per write to a price table the rows that had yet to be moved to their bucket."""
+    append = KeyedTable._append
+
+    def run(query, spec) -> list[int]:
+        counts = []
+
+        def counting(table, rows, *others, **options):
+            if table.spec is spec:
+                table.create()
+                places = rows.selectExpr("spark_partition_id()", f"pmod(hash(stock_symbol), {table.stored_buckets()})")
+                counts.append(sum(task != bucket for task, bucket in places.collect()))
+            return append(table, rows, *others, **options)
+
+        monkeypatch.setattr(KeyedTable, "_append", counting)
+        query()
+        return counts
+
+    return run
+
+
+def test_a_bucket_holds_no_more_input_than_a_task_can_sort_in_memory(spark, tmp_path):
+    with open(tmp_path / "input", "wb") as sparse:
+        sparse.truncate(2**32)
+    assert bucket_count(spark, [str(tmp_path / "input")]) >= 256
+
+
+def test_a_load_sorts_out_deliveries_in_the_buckets_that_store_them(spark, odd_tables, misplaced):
+    assert misplaced(lambda: loads.bronze_first_load(spark, odd_tables), BRONZE) == [0]
