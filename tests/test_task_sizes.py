@@ -1,5 +1,6 @@
 """A task's memory doesn't grow with the market, and prices are not moved or stored more than they must be."""
 
+import re
 import tracemalloc
 from unittest import mock
 
@@ -7,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from barlake.analytics.dashboards import dashboard_rows
 from barlake.operators.similarity import CosineSearch, Hashing
 from barlake.plans import loads
-from barlake.schemas import BRONZE
+from barlake.plans.folder import TableFolder
+from barlake.schemas import BRONZE, GOLD, ddl
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.warehouse import bucket_count
+from tests.rows import bar, frame
 
 VECTORS = "scope int, id string, indices array<int>, values array<double>"
 
@@ -74,3 +78,28 @@ def test_a_bucket_holds_no_more_input_than_a_task_can_sort_in_memory(spark, tmp_
 
 def test_a_load_sorts_out_deliveries_in_the_buckets_that_store_them(spark, odd_tables, misplaced):
     assert misplaced(lambda: loads.bronze_first_load(spark, odd_tables), BRONZE) == [0]
+
+
+@pytest.fixture
+def symbol_shuffles(monkeypatch, capsys):
+    """The number of tasks after each shuffle of fixed width by symbol, if a task could take only 50 bars."""
+    monkeypatch.setattr("barlake.operators.skew.ROWS_PER_TASK", 50)
+
+    def widths(rows) -> list[int]:
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "ENSURE_REQUIREMENTS" not in plan.partition("REPARTITION_BY_NUM")[0]
+        return [int(tasks) for tasks in re.findall(r"stock_symbol#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+    return widths
+
+
+def test_an_import_sorts_out_versions_in_the_buckets_that_store_them(spark, odd_tables, misplaced):
+    assert misplaced(TableFolder(spark, odd_tables).bronze_warehouse, BRONZE) == [0]
+
+
+def test_dashboard_rows_are_put_together_by_one_shuffle_into_bounded_tasks(spark, odd_tables, symbol_shuffles):
+    tables = TableFolder(spark, odd_tables)
+    silver = frame(spark, BRONZE, [bar("A", n, 1.0) for n in range(1000)])
+    gold = spark.createDataFrame([], ddl(GOLD.columns))
+    assert symbol_shuffles(dashboard_rows(tables.stocks(), silver, gold)) == [20, 20, 20]
