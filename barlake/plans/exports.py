@@ -35,8 +35,7 @@ def export_text_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_exports(tables: TableFolder) -> list[Export]:
     """The folder's dimension and raw table as they are, and the Silver and Gold tables that follow from them."""
-    warehouse = tables.warehouse()
-    warehouse.silver.upsert(tables.silver())
+    warehouse = tables.silver_warehouse()
     refresh_gold(warehouse)
     return [
         Export(STOCKS, tables.stocks),

@@ -6,6 +6,7 @@ from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barlake.analytics.dashboards import dashboard_rows
@@ -14,6 +15,7 @@ from barlake.plans import loads
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BRONZE, GOLD, ddl
 from barlake.sources.keyed_table import KeyedTable
+from barlake.sources.lake import write_snapshot
 from barlake.sources.warehouse import bucket_count
 from tests.rows import bar, frame
 
@@ -103,3 +105,9 @@ def test_dashboard_rows_are_put_together_by_one_shuffle_into_bounded_tasks(spark
     silver = frame(spark, BRONZE, [bar("A", n, 1.0) for n in range(1000)])
     gold = spark.createDataFrame([], ddl(GOLD.columns))
     assert symbol_shuffles(dashboard_rows(tables.stocks(), silver, gold)) == [20, 20, 20]
+
+
+def test_tables_and_snapshots_are_stored_with_zstd(spark, warehouse, tmp_path):
+    write_snapshot(warehouse.bronze.upsert(frame(spark, BRONZE, [bar("A", 0, 1.0)])), str(tmp_path / "snapshot"))
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert [file.row_group(0).column(0).compression for file in files if file.num_rows] == ["ZSTD", "ZSTD"]
