@@ -7,6 +7,7 @@ from barlake.analytics import dashboards
 from barlake.analytics.thinning import thin_lines
 from barlake.plans.folder import open_stored, open_tables
 from barlake.schemas import GOLD, SILVER, STOCKS
+from barlake.sources.warehouse import stored_buckets
 
 DEFAULT_COMPANY = "Quorvane Union Bank"
 
@@ -15,7 +16,8 @@ def serve_dashboard(spark: SparkSession, root: str, company_name: str | None = N
     """The prices, indicators and signals of all companies, or of one, from a data lake or a warehouse alone."""
     if not (tables := open_stored(spark, root)):
         raise FileNotFoundError(f"there is no data lake or warehouse at {root}")
-    return dashboards.signal_board(*map(tables.stored, (STOCKS, SILVER, GOLD)), company_name)
+    stocks, silver, gold = map(tables.stored, (STOCKS, SILVER, GOLD))
+    return dashboards.signal_board(stocks, silver, gold, company_name, stored_buckets(spark, root))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from barlake.analytics.dashboards import dashboard_rows
+from barlake.analytics.dashboards import dashboard_rows, signal_board
 from barlake.operators.similarity import CosineSearch, Hashing
 from barlake.plans import loads
 from barlake.plans.folder import TableFolder
@@ -111,3 +111,16 @@ def test_tables_and_snapshots_are_stored_with_zstd(spark, warehouse, tmp_path):
     write_snapshot(warehouse.bronze.upsert(frame(spark, BRONZE, [bar("A", 0, 1.0)])), str(tmp_path / "snapshot"))
     files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert [file.row_group(0).column(0).compression for file in files if file.num_rows] == ["ZSTD", "ZSTD"]
+
+
+def test_the_signal_board_shuffles_each_layer_once_into_bounded_tasks(spark, odd_tables, symbol_shuffles):
+    silver = frame(spark, BRONZE, [bar("A", n, 1.0) for n in range(1000)])
+    gold = spark.createDataFrame([], ddl(GOLD.columns))
+    assert symbol_shuffles(signal_board(TableFolder(spark, odd_tables).stocks(), silver, gold)) == [20, 20, 20]
+
+
+def test_a_first_snapshot_computes_its_rows_once_and_is_recognised_later(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(1,), (2,)], 1).map(lambda row: computed.add(1) or row).toDF("n int")
+    assert write_snapshot(rows, str(tmp_path)) and computed.value == 2
+    assert not write_snapshot(rows, str(tmp_path))
