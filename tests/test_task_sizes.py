@@ -124,3 +124,7 @@ def test_a_first_snapshot_computes_its_rows_once_and_is_recognised_later(spark,
     rows = spark.sparkContext.parallelize([(1,), (2,)], 1).map(lambda row: computed.add(1) or row).toDF("n int")
     assert write_snapshot(rows, str(tmp_path)) and computed.value == 2
     assert not write_snapshot(rows, str(tmp_path))
+
+
+def test_a_silver_upsert_sorts_stored_and_delivered_bars_bucket_by_bucket(spark, odd_tables, misplaced):
+    assert misplaced(lambda: loads.silver_upsert(spark, odd_tables), BRONZE) == [0, 0]
