@@ -11,7 +11,7 @@ import pytest
 
 from barlake.analytics.dashboards import dashboard_rows, signal_board
 from barlake.operators.similarity import CosineSearch, Hashing
-from barlake.plans import loads
+from barlake.plans import loads, quality
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BRONZE, GOLD, ddl
 from barlake.sources.keyed_table import KeyedTable
@@ -128,3 +128,14 @@ def test_a_first_snapshot_computes_its_rows_once_and_is_recognised_later(spark,
 
 def test_a_silver_upsert_sorts_stored_and_delivered_bars_bucket_by_bucket(spark, odd_tables, misplaced):
     assert misplaced(lambda: loads.silver_upsert(spark, odd_tables), BRONZE) == [0, 0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.frozen_price_runs,
+    ],
+)
+def test_series_reports_get_more_tasks_for_more_bars(spark, odd_tables, symbol_shuffles, query):
+    (tasks,) = symbol_shuffles(query(spark, odd_tables))
+    assert tasks >= TableFolder(spark, odd_tables).bronze().count() / 50
