@@ -11,7 +11,7 @@ import pytest
 
 from barlake.analytics.dashboards import dashboard_rows, signal_board
 from barlake.operators.similarity import CosineSearch, Hashing
-from barlake.plans import indicators, loads, quality
+from barlake.plans import indicators, loads, performance, quality
 from barlake.plans.folder import TableFolder
 from barlake.schemas import BRONZE, GOLD, ddl
 from barlake.sources.keyed_table import KeyedTable
@@ -135,6 +135,7 @@ def test_a_silver_upsert_sorts_stored_and_delivered_bars_bucket_by_bucket(spark,
     [
         quality.frozen_price_runs,
         indicators.macd_signal_cross,
+        performance.year_range_breakouts,
     ],
 )
 def test_series_reports_get_more_tasks_for_more_bars(spark, odd_tables, symbol_shuffles, query):
