@@ -11,9 +11,9 @@ import pytest
 
 from barlake.analytics.dashboards import dashboard_rows, signal_board
 from barlake.operators.similarity import CosineSearch, Hashing
-from barlake.plans import indicators, loads, performance, quality
+from barlake.plans import exports, indicators, loads, performance, quality
 from barlake.plans.folder import TableFolder
-from barlake.schemas import BRONZE, GOLD, ddl
+from barlake.schemas import BRONZE, GOLD, SILVER, ddl
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.lake import write_snapshot
 from barlake.sources.warehouse import bucket_count
@@ -141,3 +141,7 @@ def test_a_silver_upsert_sorts_stored_and_delivered_bars_bucket_by_bucket(spark,
 def test_series_reports_get_more_tasks_for_more_bars(spark, odd_tables, symbol_shuffles, query):
     (tasks,) = symbol_shuffles(query(spark, odd_tables))
     assert tasks >= TableFolder(spark, odd_tables).bronze().count() / 50
+
+
+def test_layers_for_an_export_are_cleaned_bucket_by_bucket(spark, odd_tables, misplaced):
+    assert misplaced(lambda: exports.layer_exports(TableFolder(spark, odd_tables)), SILVER) == [0]
