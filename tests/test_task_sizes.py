@@ -145,3 +145,7 @@ def test_series_reports_get_more_tasks_for_more_bars(spark, odd_tables, symbol_s
 
 def test_layers_for_an_export_are_cleaned_bucket_by_bucket(spark, odd_tables, misplaced):
     assert misplaced(lambda: exports.layer_exports(TableFolder(spark, odd_tables)), SILVER) == [0]
+
+
+def test_layers_for_a_reconciliation_are_cleaned_bucket_by_bucket(spark, odd_tables, misplaced):
+    assert misplaced(lambda: quality.layer_reconciliation(spark, odd_tables), SILVER) == [0]
