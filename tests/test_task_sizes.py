@@ -17,6 +17,7 @@ from barlake.schemas import BRONZE, GOLD, SILVER, ddl
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.lake import write_snapshot
 from barlake.sources.warehouse import bucket_count
+from barlake.streaming.layers import GoldStream
 from tests.rows import bar, frame
 
 VECTORS = "scope int, id string, indices array<int>, values array<double>"
@@ -149,3 +150,8 @@ def test_layers_for_an_export_are_cleaned_bucket_by_bucket(spark, odd_tables, mi
 
 def test_layers_for_a_reconciliation_are_cleaned_bucket_by_bucket(spark, odd_tables, misplaced):
     assert misplaced(lambda: quality.layer_reconciliation(spark, odd_tables), SILVER) == [0]
+
+
+def test_a_stream_sorts_out_deliveries_in_the_buckets_that_store_them(spark, odd_tables, warehouse, misplaced):
+    tables = TableFolder(spark, odd_tables)
+    assert misplaced(lambda: GoldStream(warehouse, tables.watchlist()).process(tables.feed(), 0), BRONZE) == [0]
