@@ -155,3 +155,7 @@ def test_layers_for_a_reconciliation_are_cleaned_bucket_by_bucket(spark, odd_tab
 def test_a_stream_sorts_out_deliveries_in_the_buckets_that_store_them(spark, odd_tables, warehouse, misplaced):
     tables = TableFolder(spark, odd_tables)
     assert misplaced(lambda: GoldStream(warehouse, tables.watchlist()).process(tables.feed(), 0), BRONZE) == [0]
+
+
+def test_corrections_are_found_bucket_by_bucket(spark, odd_tables, misplaced):
+    assert misplaced(lambda: loads.gold_restatement(spark, odd_tables), BRONZE) == [0, 0]
