@@ -137,6 +137,7 @@ def test_a_silver_upsert_sorts_stored_and_delivered_bars_bucket_by_bucket(spark,
         quality.frozen_price_runs,
         indicators.macd_signal_cross,
         performance.year_range_breakouts,
+        indicators.moving_averages,
     ],
 )
 def test_series_reports_get_more_tasks_for_more_bars(spark, odd_tables, symbol_shuffles, query):
