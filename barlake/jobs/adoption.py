@@ -19,6 +19,9 @@ from barlake.sources.warehouse import STAR_SCHEMA, Warehouse
 # The name under which a lake written from one machine keeps each table.
 _SINGLE_FILE = "data.parquet"
 
+# As many days as a bigint has bits.
+_DAYS_PER_BLOCK = 64
+
 
 class UnfitSnapshotError(ValueError):
     """A snapshot has rows that a typed, keyed table cannot hold."""
@@ -83,10 +86,18 @@ def _typed(value: Column, stored_type: str, declared_type: str, time_zone: str)
 def _checked_count(rows: DataFrame, spec: TableSpec) -> int:
     needed = [name for name, kind in spec.columns.items() if name in spec.key or kind == "timestamp"]
     unreadable = F.expr(" OR ".join(f"{name} IS NULL" for name in needed))
-    keys = rows.groupBy(*spec.key).agg(F.count("*").alias("rows"), F.count_if(unreadable).alias("unreadable"))
-    count, broken, repeated = keys.agg(F.sum("rows"), F.sum("unreadable"), F.expr("count_if(rows > 1)")).first()
+    # Days are grouped in blocks with a bit for each, so a block has a repeat if it has more rows than bits.
+    day = "unix_date(date)" if "date" in spec.key else "0"
+    block = [*(name for name in spec.key if name != "date"), F.expr(f"floor({day} / {_DAYS_PER_BLOCK})")]
+    blocks = rows.groupBy(*block).agg(
+        F.count("*").alias("rows"),
+        F.count_if(unreadable).alias("unreadable"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, pmod({day}, {_DAYS_PER_BLOCK})))) AS keys"),
+    )
+    count, broken, keys = blocks.agg(F.sum("rows"), F.sum("unreadable"), F.sum("keys")).first()
     if broken:
         raise UnfitSnapshotError(f"{broken} rows of {spec.name} have no readable {' or '.join(needed)}")
-    if repeated:
+    if count != keys:
+        repeated = rows.groupBy(*spec.key).count().where("count > 1").count()
         raise UnfitSnapshotError(f"{repeated} keys of {spec.name} are repeated")
     return count or 0

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.analytics.dashboards import dashboard_rows, signal_board
+from barlake.jobs import adoption
 from barlake.operators.similarity import CosineSearch, Hashing
 from barlake.plans import exports, indicators, loads, performance, quality
 from barlake.plans.folder import TableFolder
@@ -160,3 +161,12 @@ def test_a_stream_sorts_out_deliveries_in_the_buckets_that_store_them(spark, odd
 
 def test_corrections_are_found_bucket_by_bucket(spark, odd_tables, misplaced):
     assert misplaced(lambda: loads.gold_restatement(spark, odd_tables), BRONZE) == [0, 0]
+
+
+def test_an_adoption_finds_repeated_keys_without_grouping_sound_rows_by_day(spark):
+    rows = spark.range(-200, 200).selectExpr("'A' AS stock_symbol", "date_from_unix_date(int(id)) AS date")
+    with mock.patch.object(type(rows), "groupBy", autospec=True, side_effect=type(rows).groupBy) as grouped:
+        assert adoption._checked_count(rows, SILVER) == 400
+    assert rows.select(*grouped.call_args_list[0].args[1:]).distinct().count() == 8
+    with pytest.raises(adoption.UnfitSnapshotError, match="^3 keys"):
+        adoption._checked_count(rows.union(rows.where("unix_date(date) IN (-1, 0, 63)")), SILVER)
