@@ -170,3 +170,10 @@ def test_an_adoption_finds_repeated_keys_without_grouping_sound_rows_by_day(spar
     assert rows.select(*grouped.call_args_list[0].args[1:]).distinct().count() == 8
     with pytest.raises(adoption.UnfitSnapshotError, match="^3 keys"):
         adoption._checked_count(rows.union(rows.where("unix_date(date) IN (-1, 0, 63)")), SILVER)
+
+
+def test_a_backtest_gets_more_tasks_for_more_bars(spark, odd_tables, monkeypatch, capsys):
+    monkeypatch.setattr("barlake.operators.skew.ROWS_PER_TASK", 50)
+    indicators.signal_portfolio_backtest(spark, odd_tables).explain()
+    tasks = re.search(r"Exchange hashpartitioning\(stock_symbol#\d+, (\d+)\)", capsys.readouterr().out)[1]
+    assert int(tasks) >= TableFolder(spark, odd_tables).bronze().count() / 50
