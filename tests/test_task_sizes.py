@@ -2,6 +2,7 @@
 
 import re
 import tracemalloc
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -18,8 +19,8 @@ from barlake.schemas import BRONZE, GOLD, SILVER, ddl
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.lake import write_snapshot
 from barlake.sources.warehouse import bucket_count
-from barlake.streaming.layers import GoldStream
-from tests.rows import bar, frame
+from barlake.streaming.layers import CrossAlertStream, GoldStream
+from tests.rows import bar, day, frame, values
 
 VECTORS = "scope int, id string, indices array<int>, values array<double>"
 
@@ -177,3 +178,16 @@ def test_a_backtest_gets_more_tasks_for_more_bars(spark, odd_tables, monkeypatch
     indicators.signal_portfolio_backtest(spark, odd_tables).explain()
     tasks = re.search(r"Exchange hashpartitioning\(stock_symbol#\d+, (\d+)\)", capsys.readouterr().out)[1]
     assert int(tasks) >= TableFolder(spark, odd_tables).bronze().count() / 50
+
+
+def test_an_old_correction_recomputes_alerts_only_from_the_baseline_on(spark, warehouse):
+    stored = warehouse.bronze.upsert(frame(spark, BRONZE, [bar("A", n, 1.0) for n in range(1150)]))
+    job = CrossAlertStream(warehouse, stored)
+    job.prepare()
+    arrived = frame(spark, BRONZE, [bar("A", 400, 5.0), bar("A", 1150, 9.0)])
+    warehouse.bronze.upsert(arrived)
+    (first_year,) = Path(warehouse.root).rglob("year=2020/*.parquet")
+    # Deliberately corrupt, made up for the test, so that any job which opens the file fails.
+    first_year.write_bytes(bytes(first_year.stat().st_size))
+    job.follow_up(arrived)
+    assert values(job.table.read(), "date", "cross_type") == [(day(1150), "golden")]
