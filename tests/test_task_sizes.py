@@ -15,12 +15,13 @@ from barlake.jobs import adoption
 from barlake.operators.similarity import CosineSearch, Hashing
 from barlake.plans import exports, indicators, loads, performance, quality
 from barlake.plans.folder import TableFolder
-from barlake.schemas import BRONZE, GOLD, SILVER, ddl
+from barlake.schemas import BRONZE, GOLD, PRICE_FEED, SILVER, ddl
 from barlake.sources.keyed_table import KeyedTable
 from barlake.sources.lake import write_snapshot
 from barlake.sources.warehouse import bucket_count
+from barlake.streaming import landing
 from barlake.streaming.layers import CrossAlertStream, GoldStream
-from tests.rows import bar, day, frame, values
+from tests.rows import bar, day, feed_row, frame, values
 
 VECTORS = "scope int, id string, indices array<int>, values array<double>"
 
@@ -191,3 +192,14 @@ def test_an_old_correction_recomputes_alerts_only_from_the_baseline_on(spark, wa
     first_year.write_bytes(bytes(first_year.stat().st_size))
     job.follow_up(arrived)
     assert values(job.table.read(), "date", "cross_type") == [(day(1150), "golden")]
+
+
+def test_a_replay_lands_whole_answers_from_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("barlake.operators.skew.ROWS_PER_TASK", 50)
+    feed = frame(spark, PRICE_FEED, [feed_row(n, "A", n, 1.0, fetch_id=n // 2) for n in range(1000)])
+    with mock.patch.object(landing, "parquet_stream") as stream:
+        landing.replay(mock.Mock(source=PRICE_FEED), feed, waves=1)
+    landed = spark.read.parquet(stream.call_args.args[1], recursiveFileLookup=True)
+    files = landed.select("fetch_id", "_metadata.file_name").toPandas()
+    assert len(files) == 1000 and files["file_name"].value_counts().max() <= 100
+    assert len(files.drop_duplicates()) == 500
