@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -31,6 +32,10 @@ def bars(spark, spec, *closes) -> Export:
     return Export(spec, lambda: frame(spark, spec, [bar("A", n, close) for n, close in enumerate(closes)]))
 
 
+def stored(warehouse, spec) -> Export:
+    return next(one for one in warehouse_exports(warehouse) if one.spec is spec)
+
+
 def test_a_snapshot_replaces_the_earlier_one_and_reads_back_exactly(spark, odd_tables, tmp_path, exporting):
     exporting(bars(spark, BRONZE, 1.0))
     assert exporting(Export(BRONZE, TableFolder(spark, odd_tables).bronze)) == ["published"]
@@ -127,6 +132,50 @@ def test_a_table_whose_state_is_published_is_not_even_read(spark, warehouse, tmp
     assert export() == [False]
 
 
+def test_a_stored_table_is_read_once_whether_or_not_its_rows_have_changed(spark, warehouse, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+    for close, unchanged in ((1.0, False), (None, False), (None, True)):
+        rows = warehouse.silver.upsert(bars(spark, SILVER, close).read())
+        counted = spark.sparkContext.parallelize(rows.collect(), 1).mapPartitions(lambda part: passes.add(1) or part)
+        export = replace(stored(warehouse, SILVER), read=mock.Mock(return_value=counted.toDF(rows.schema)))
+        passes.value = 0
+        with mock.patch.object(lake, "TemporaryFolder", wraps=lake.TemporaryFolder) as folders:
+            (status,) = export_tables(spark, [export], str(tmp_path / "local"), str(tmp_path))
+        assert (status.unchanged, folders.called, passes.value) == (unchanged, not unchanged, 1)
+        assert Snapshots(spark, lake_path(str(tmp_path), SILVER)).contents()[:2] == lake.Contents.of(rows)[:2]
+
+
+def test_written_rows_that_a_table_does_not_show_change_no_snapshot(spark, warehouse, tmp_path):
+    for _ in range(2):
+        warehouse.silver.upsert(frame(spark, SILVER, [bar("A", 0, 1.0, date=None)]))
+    repeats = Export(BRONZE, lambda: frame(spark, BRONZE, [bar("A", 0, 1.0), bar(None, 0, None)] * 2))
+    export_tables(spark, [repeats], None, str(tmp_path))
+    warehouse.bronze.upsert(bars(spark, BRONZE, 2.0).read())
+    exports = [stored(warehouse, STOCKS), stored(warehouse, SILVER)]
+    exports.append(replace(stored(warehouse, BRONZE), read=repeats.read))
+    statuses = export_tables(spark, exports, None, str(tmp_path))
+    assert [(one.status, one.unchanged) for one in statuses] == [("empty", False)] * 2 + [("published", True)]
+    assert len(list(tmp_path.glob("data-lake/*/*/_snapshots/*"))) == 1
+
+
+def test_a_stored_table_replaces_a_damaged_snapshot_unless_it_is_damaged_itself(spark, warehouse, tmp_path, exporting):
+    def damage(folder: Path) -> None:
+        for file in folder.rglob("part-*.parquet"):
+            # Deliberately corrupt, made up for the test.
+            file.write_bytes(bytes(file.stat().st_size))
+
+    for close in (1.0, 2.0):
+        damage(tmp_path / "local")
+        warehouse.silver.upsert(bars(spark, SILVER, close).read())
+        assert exporting(stored(warehouse, SILVER)) == ["published"]
+    warehouse.silver.upsert(bars(spark, SILVER, 3.0).read())
+    with mock.patch.object(Snapshots, "_commit", side_effect=OSError):
+        assert exporting(stored(warehouse, SILVER)) == ["failed"]
+    damage(Path(warehouse.root, SILVER.name, "batch=1"))
+    assert exporting(stored(warehouse, SILVER)) == ["unreadable"]
+    assert values(read_published(spark, str(tmp_path), SILVER), "close_price") == [2]
+
+
 def test_text_dates_are_utc_and_can_be_read_in_again(spark, tmp_path, exporting):
     export = bars(spark, BRONZE, 1.0).with_text_dates()
     exporting(export)
