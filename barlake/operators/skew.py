lake_dashboard: don't reread published layers to count them

Symptom: Freshly published Silver was scanned three times, and Gold and the dimension twice, to serve one dashboard.
Evidence: The event log shows each first snapshot read back for its row count and digest, and Silver counted again to size the tasks: 1.3 million of 9.0 million rows read at 0.01 GB.
Fix: A first snapshot is counted and digested while it is written, and the dashboard sizes its tasks from the count in the commit marker.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2486 -> 3224 s, shuffle 4.95 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 6.23 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 15426 -> 12082 s, shuffle 28.91 -> 28.77 GB, spill 4.85 -> 4.85 GB, read 54.67 -> 45.60 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2707 -> 2482 s, shuffle 4.88 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 6.08 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -90,13 +90,14 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _is_small(rows, cores - 1, _UNSPLIT_BYTES) else rows
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, known_count: int | None = None) -> int:
     """How many tasks the rows need so that none is larger for a larger input, in full rounds of all cores.
 
-    Spark sizes tasks by compressed bytes, and prices take many times that in memory. The rows are counted,
-    so they should be stored.
+    Spark sizes tasks by compressed bytes, and prices take many times that in memory. Without a ``known_count``
+    the rows are counted, so they should be stored.
     """
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    count = rows.count() if known_count is None else known_count
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     at_once = min(cores, count // _ROWS_PER_CORE + 1)
     # After a single partition Spark plans no further shuffle, which would leave all later steps to one task.
     return max(at_once * math.ceil(count / (ROWS_PER_TASK * at_once)), 2)

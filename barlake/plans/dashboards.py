@@ -7,6 +7,7 @@ from barlake.analytics import dashboards
 from barlake.analytics.thinning import thin_lines
 from barlake.plans.folder import open_stored, open_tables
 from barlake.schemas import GOLD, SILVER, STOCKS
+from barlake.sources.lake import Snapshots, lake_path
 from barlake.sources.warehouse import stored_buckets
 
 DEFAULT_COMPANY = "Quorvane Union Bank"
@@ -17,7 +18,9 @@ def serve_dashboard(spark: SparkSession, root: str, company_name: str | None = N
     if not (tables := open_stored(spark, root)):
         raise FileNotFoundError(f"there is no data lake or warehouse at {root}")
     stocks, silver, gold = map(tables.stored, (STOCKS, SILVER, GOLD))
-    return dashboards.signal_board(stocks, silver, gold, company_name, stored_buckets(spark, root))
+    published = Snapshots(spark, lake_path(root, SILVER)).contents()
+    silver_count = published.rows if published else None
+    return dashboards.signal_board(stocks, silver, gold, company_name, stored_buckets(spark, root), silver_count)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

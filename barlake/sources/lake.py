@@ -100,9 +100,9 @@ class Snapshots:
     ) -> bool:
         """Makes these rows the current snapshot unless they already are, and says whether it did.
 
-        Unknown ``contents`` are labelled with ``origin`` and worked out before anything is written or, if there is
-        reason to ``expect_change``, during the write. Of the ``expired_folders``, it then removes those that this
-        application made.
+        Unknown ``contents`` are labelled with ``origin`` and worked out before anything is written or, for a first
+        snapshot or with reason to ``expect_change``, during the write. Of the ``expired_folders``, it then removes
+        those that this application made.
         """
         committed = self._committed()
 
@@ -112,15 +112,13 @@ class Snapshots:
         def write(snapshot: DataFrame) -> None:
             snapshot.write.mode("append").parquet(folder.uri, compression=COMPRESSION)
 
-        # A first snapshot is compared with nothing, so its files are read for the digest and the rows computed once.
         if committed and not contents and not expect_change:
             contents = Contents.of(rows, origin)
         if not is_current():
             folder = TemporaryFolder(self._folders, f"{_version(max(committed, default='0')) + 1:010}")
             _own_folders[folder.name] = folder
-            if contents or not expect_change:
+            if contents:
                 write(rows)
-                contents = contents or Contents.of(rows.sparkSession.read.parquet(folder.uri), origin)
             else:
                 contents = Contents.of(rows, origin, write)
             if is_current():
